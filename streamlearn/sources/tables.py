@@ -6,13 +6,20 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from streamlearn.session import ship_package
+
 
 def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``folder``."""
+    """Read table ``name`` from ``folder``.
+
+    Jobs read their inputs through here, so this is also where the package
+    is made importable on executors for its Python UDFs (once per context).
+    """
+    ship_package(spark)
     return spark.read.parquet(table_path(folder, name))
 
 
