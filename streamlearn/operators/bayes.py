@@ -20,6 +20,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,9 +59,12 @@ class NaiveBayes:
     def rows_seen(self) -> int:
         return int(sum(self.totals.values()))
 
-    def add_counts(self, counts: DataFrame) -> "NaiveBayes":
-        """Add a (label, feature, n) count table (at most 2 D + 2 rows) to the state."""
-        pdf = counts.toPandas()
+    def add_counts(self, counts) -> "NaiveBayes":
+        """Add a (label, feature, n) count table (at most 2 D + 2 rows) to the state.
+
+        ``counts`` is a Spark DataFrame or an already collected pandas one.
+        """
+        pdf = counts if isinstance(counts, pd.DataFrame) else counts.toPandas()
         for c in self.classes:
             part = pdf[pdf["label"] == c]
             total = part[part["feature"].isna()]["n"].sum()
@@ -90,7 +94,6 @@ class NaiveBayes:
 
     def state_table(self, spark) -> DataFrame:
         """The counts as a (label, feature, n) table: non-zero buckets plus per-label totals."""
-        import pandas as pd
         frames = []
         for c in self.classes:
             idx = np.flatnonzero(self.counts[c])

@@ -74,13 +74,14 @@ def row_dots(rows: np.ndarray, keys: np.ndarray, values: np.ndarray, vector: np.
 
 
 def with_dots(df: DataFrame, features_col: str, vectors: dict[str, np.ndarray], keep: list[str],
-              binary: bool = False, with_norm: bool = False) -> DataFrame:
+              binary: bool | set[str] = False, with_norm: bool = False) -> DataFrame:
     """``keep`` columns plus one DOUBLE column per named vector: the row's dot product with it.
 
-    With ``binary`` the dot product counts present entries (value above 0)
-    instead of values. With ``with_norm`` a ``sq_norm`` column holds the
-    row's squared Euclidean norm.
+    For vectors named in ``binary`` (or all, when it is True) the dot product
+    counts present entries (value above 0) instead of values. With
+    ``with_norm`` a ``sq_norm`` column holds the row's squared Euclidean norm.
     """
+    binary_names = set(vectors) if binary is True else set(binary or ())
     spark = SparkSession.getActiveSession()
     for v in vectors.values():
         check_dense_size(len(v))
@@ -98,7 +99,8 @@ def with_dots(df: DataFrame, features_col: str, vectors: dict[str, np.ndarray],
             rows, keys, values = map_buffers(batch.column(batch.schema.get_field_index("__features")))
             columns = [batch.column(batch.schema.get_field_index(k)) for k in keep]
             for name in names:
-                columns.append(pa.array(row_dots(rows, keys, values, model[name], n, binary), pa.float64()))
+                columns.append(pa.array(row_dots(rows, keys, values, model[name], n, name in binary_names),
+                                        pa.float64()))
             if with_norm:
                 columns.append(pa.array(np.bincount(rows, weights=values * values, minlength=n), pa.float64()))
             yield pa.RecordBatch.from_arrays(columns, schema=pa.schema(
