@@ -5,7 +5,8 @@ table is range-partitioned and sorted within partitions on the order key;
 each row's position inside its partition comes from
 ``monotonically_increasing_id`` (partition index in the upper bits, position
 in the lower 33); a tiny per-partition count gives each partition's starting
-offset. Only one number per partition reaches the Spark driver.
+offset. Only one number per partition reaches the Spark driver. The sorted
+partitions are checkpointed so that counts and positions see the same rows.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamlearn.session import checkpointed
+
 _POSITION_BITS = 33
 
 
@@ -27,7 +30,9 @@ def number_rows(df: DataFrame, order: list[Column], num_partitions: int | None =
     if num_partitions is None:
         num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(num_partitions, *order).sortWithinPartitions(*order)
-    tagged = ordered.withColumn("__mid", F.monotonically_increasing_id())
+    # Range bounds come from sampling, so the partitioning is materialized once
+    # and both the per-partition counts and the positions are read from it.
+    tagged = checkpointed(ordered.withColumn("__mid", F.monotonically_increasing_id()))
     partition = F.shiftright(F.col("__mid"), _POSITION_BITS)
     position = F.col("__mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
     sizes = {r["p"]: r["n"] for r in tagged.groupBy(partition.alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()}

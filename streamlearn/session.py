@@ -78,3 +78,23 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(path, os.path.relpath(path, parent))
     sc.addPyFile(target)
     _SHIPPED.add(id(sc))
+
+
+def checkpointed(df):
+    """``df`` materialized by a reliable checkpoint in the session's checkpoint folder.
+
+    Used where two jobs must see exactly the same partitioning of the same
+    rows. The folder comes from ``spark.checkpoint.dir``; a local temporary
+    folder is only used when Spark runs in local mode and none is set.
+    """
+    import tempfile
+
+    spark = df.sparkSession
+    folder = checkpoint_dir(spark)
+    if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a shared folder")
+        folder = tempfile.mkdtemp(prefix="streamlearn-ckpt-")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)
