@@ -26,10 +26,22 @@ def number_rows(df: DataFrame, order: list[Column], num_partitions: int | None =
     Rows equal in every order column are interchangeable, so their relative
     order is not fixed. The result does not depend on the input partitioning.
     """
+    return number_rows_counted(df, order, num_partitions, out_col)[0]
+
+
+def number_rows_counted(df: DataFrame, order: list[Column], num_partitions: int | None = None,
+                        out_col: str = "row_no") -> tuple[DataFrame, int]:
+    """:func:`number_rows` and the total row count. Each partition holds a contiguous range of numbers."""
     spark = df.sparkSession
     if num_partitions is None:
         num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(num_partitions, *order).sortWithinPartitions(*order)
+    # Rows equal in every order column are interchangeable; a unique final
+    # tiebreak lets the range partitioner split a heavily repeated key
+    # instead of sending all its copies to one task.
+    full_order = [*order, F.col("__tiebreak")]
+    ordered = (df.withColumn("__tiebreak", F.monotonically_increasing_id())
+               .repartitionByRange(num_partitions, *full_order).sortWithinPartitions(*full_order)
+               .drop("__tiebreak"))
     # Range bounds come from sampling, so the partitioning is materialized once
     # and both the per-partition counts and the positions are read from it.
     tagged = checkpointed(ordered.withColumn("__mid", F.monotonically_increasing_id()))
@@ -41,18 +53,24 @@ def number_rows(df: DataFrame, order: list[Column], num_partitions: int | None =
         offsets.append(running)
         running += sizes.get(p, 0)
     if not offsets:
-        return tagged.drop("__mid").withColumn(out_col, F.lit(None).cast("bigint"))
+        return tagged.drop("__mid").withColumn(out_col, F.lit(None).cast("bigint")), 0
     offset_of = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), (partition + 1).cast("int"))
-    return tagged.withColumn(out_col, offset_of + position + 1).drop("__mid")
+    return tagged.withColumn(out_col, offset_of + position + 1).drop("__mid"), running
 
 
 def assign_batches(df: DataFrame, order: list[Column], size: int, num_partitions: int | None = None,
                    row_col: str = "row_no", batch_col: str = "batch_no") -> DataFrame:
     """Add 1-based ``row_no`` in ``order`` and ``batch_no = (row_no - 1) div size``."""
+    return assign_batches_counted(df, order, size, num_partitions, row_col, batch_col)[0]
+
+
+def assign_batches_counted(df: DataFrame, order: list[Column], size: int, num_partitions: int | None = None,
+                           row_col: str = "row_no", batch_col: str = "batch_no") -> tuple[DataFrame, int]:
+    """:func:`assign_batches` and the total row count; every batch but the last has ``size`` rows."""
     if size <= 0:
         raise ValueError("batch size must be positive")
-    numbered = number_rows(df, order, num_partitions, row_col)
-    return numbered.withColumn(batch_col, F.floor((F.col(row_col) - 1) / F.lit(size)).cast("bigint"))
+    numbered, total = number_rows_counted(df, order, num_partitions, row_col)
+    return numbered.withColumn(batch_col, F.floor((F.col(row_col) - 1) / F.lit(size)).cast("bigint")), total
 
 
 def corpus_order() -> list[Column]:

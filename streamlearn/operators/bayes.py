@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamlearn.operators.dense import check_dense_size, with_dots
+from streamlearn.operators.dense import BucketVector, check_dense_size, with_dots
 from streamlearn.operators.evaluate import CLASSES
 from streamlearn.operators.features import present_buckets
 
@@ -78,18 +78,25 @@ class NaiveBayes:
     def fit_batch(self, df: DataFrame, label_col: str = "label", features_col: str = "features") -> "NaiveBayes":
         return self.add_counts(nb_counts(df, label_col, features_col))
 
-    def log_tables(self, alpha: float = 1.0) -> tuple[dict[int, float], dict[int, np.ndarray]]:
-        """Per class: the constant term and the present-bucket log-odds vector."""
+    def log_tables(self, alpha: float = 1.0) -> tuple[dict[int, float], dict[int, BucketVector]]:
+        """Per class: the constant term and the present-bucket log-odds vector.
+
+        Buckets a class has never seen all share one log-odds value, the
+        vector's default, so only seen buckets are shipped to tasks.
+        """
         n = float(self.rows_seen)
         constants, log_odds = {}, {}
         with np.errstate(divide="ignore"):
             for c in self.classes:
                 nc = float(self.totals[c])
+                seen = self.counts[c] > 0
                 p = (self.counts[c] + alpha) / (nc + 2.0 * alpha)
                 log_p, log_q = np.log(p), np.log1p(-p)
                 prior = np.log(nc / n) if n > 0 and nc > 0 else -np.inf
                 constants[c] = float(prior + log_q.sum())
-                log_odds[c] = log_p - log_q
+                p0 = alpha / (nc + 2.0 * alpha)
+                unseen = float(np.log(p0) - np.log1p(-p0))
+                log_odds[c] = BucketVector.from_dense(log_p - log_q, unseen, where=seen)
         return constants, log_odds
 
     def state_table(self, spark) -> DataFrame:

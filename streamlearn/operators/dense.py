@@ -2,7 +2,8 @@
 
 Model state is indexed by bucket, so its size is bounded by the bucket count
 D, never by the data. It is aggregated by Spark, brought to the Spark driver
-as dense NumPy vectors (at most D entries each), broadcast once, and applied
+as NumPy vectors (at most D entries each), broadcast as their non-default
+entries (:class:`BucketVector`), and applied
 to each Arrow record batch of feature rows with vectorized NumPy: the map
 column's flat key and value buffers are gathered against the vectors and
 summed per row. The rows are never exploded or regrouped, so scoring is a
@@ -28,6 +29,57 @@ def check_dense_size(size: int) -> None:
         raise ValueError(f"dense model vectors of {size} entries exceed the broadcast bound {MAX_DENSE_SIZE}")
 
 
+class BucketVector:
+    """A bucket-indexed vector shipped as its non-default entries: sorted keys, values, a default.
+
+    Model vectors are mostly one value (0 for weights and centres; the
+    unseen-bucket log-odds for naive Bayes), so only the other entries are
+    broadcast; tasks look keys up by binary search.
+    """
+
+    def __init__(self, size: int, default: float, keys: np.ndarray, values: np.ndarray):
+        check_dense_size(size)
+        self.size = size
+        self.default = float(default)
+        self.keys = np.asarray(keys, dtype=np.int64)
+        self.values = np.asarray(values, dtype=np.float64)
+
+    @classmethod
+    def from_dense(cls, vector: np.ndarray, default: float = 0.0, where: np.ndarray | None = None) -> "BucketVector":
+        """Keep the entries that differ from ``default`` (or those flagged in ``where``)."""
+        keep = np.flatnonzero(vector != default) if where is None else np.flatnonzero(where)
+        return cls(len(vector), default, keep, vector[keep])
+
+    def lookup(self, keys: np.ndarray) -> np.ndarray:
+        out = np.full(len(keys), self.default)
+        if len(self.keys) and len(keys):
+            pos = np.searchsorted(self.keys, keys)
+            pos = np.minimum(pos, len(self.keys) - 1)
+            hit = self.keys[pos] == keys
+            out[hit] = self.values[pos[hit]]
+        return out
+
+    def dense(self) -> np.ndarray:
+        out = np.full(self.size, self.default)
+        out[self.keys] = self.values
+        return out
+
+    def dot(self, other: "BucketVector | np.ndarray") -> float:
+        dense = other.dense() if isinstance(other, BucketVector) else other
+        return float(np.dot(self.dense(), dense))
+
+
+def as_bucket_vector(vector):
+    """A vector in its cheaper shipping form: sparse when mostly zero, else left dense."""
+    if isinstance(vector, BucketVector):
+        return vector
+    vector = np.asarray(vector, dtype=np.float64)
+    check_dense_size(len(vector))
+    if np.count_nonzero(vector) * 4 > len(vector):
+        return vector
+    return BucketVector.from_dense(vector, 0.0)
+
+
 def dense_vector(df: DataFrame, key_col: str, value_col: str, size: int) -> np.ndarray:
     """Collect a (key, value) table with keys in [0, size) into a dense vector.
 
@@ -62,15 +114,17 @@ def map_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return rows, keys, values
 
 
-def row_dots(rows: np.ndarray, keys: np.ndarray, values: np.ndarray, vector: np.ndarray, n: int,
+def row_dots(rows: np.ndarray, keys: np.ndarray, values: np.ndarray, vector, n: int,
              binary: bool = False) -> np.ndarray:
     """Per row, the sum over its entries of ``value * vector[key]`` (or ``vector[key]`` for
-    present entries when ``binary``)."""
+    present entries when ``binary``). ``vector`` is dense or a :class:`BucketVector`."""
+    def at(k):
+        return vector.lookup(k) if isinstance(vector, BucketVector) else vector[k]
+
     if binary:
         present = values > 0
-        weights = vector[keys[present]]
-        return np.bincount(rows[present], weights=weights, minlength=n)
-    return np.bincount(rows, weights=values * vector[keys], minlength=n)
+        return np.bincount(rows[present], weights=at(keys[present]), minlength=n)
+    return np.bincount(rows, weights=values * at(keys), minlength=n)
 
 
 def with_dots(df: DataFrame, features_col: str, vectors: dict[str, np.ndarray], keep: list[str],
@@ -83,9 +137,7 @@ def with_dots(df: DataFrame, features_col: str, vectors: dict[str, np.ndarray],
     """
     binary_names = set(vectors) if binary is True else set(binary or ())
     spark = SparkSession.getActiveSession()
-    for v in vectors.values():
-        check_dense_size(len(v))
-    shared = spark.sparkContext.broadcast({k: np.asarray(v, dtype=np.float64) for k, v in vectors.items()})
+    shared = spark.sparkContext.broadcast({k: as_bucket_vector(v) for k, v in vectors.items()})
     names = list(vectors)
     source = df.select(*keep, F.col(features_col).alias("__features"))
     fields = [f for f in source.schema.fields if f.name in keep]
@@ -116,8 +168,11 @@ def with_scaled_features(df: DataFrame, features_col: str, factor: np.ndarray, k
     """``keep`` columns plus ``out_col``: each value times ``factor[key]``, then optionally
     scaled to unit Euclidean length. Empty maps stay empty."""
     spark = SparkSession.getActiveSession()
-    check_dense_size(len(factor))
-    shared = spark.sparkContext.broadcast(np.asarray(factor, dtype=np.float64))
+    shared = spark.sparkContext.broadcast(as_bucket_vector(factor))
+
+    def lookup(weights, keys):
+        return weights.lookup(keys) if isinstance(weights, BucketVector) else weights[keys]
+
     source = df.select(*keep, F.col(features_col).alias("__features"))
     fields = [f for f in source.schema.fields if f.name in keep]
     map_type = T.MapType(T.IntegerType(), T.DoubleType())
@@ -132,7 +187,7 @@ def with_scaled_features(df: DataFrame, features_col: str, factor: np.ndarray, k
             if column.null_count:
                 column = pa.compute.fill_null(column, pa.scalar([], type=column.type))
             rows, keys, values = map_buffers(column)
-            scaled = values * weights[keys]
+            scaled = values * lookup(weights, keys)
             if normalize:
                 norms = np.sqrt(np.bincount(rows, weights=scaled * scaled, minlength=n))
                 div = norms[rows]

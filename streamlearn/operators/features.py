@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from streamlearn.functions.columns import let
 from streamlearn.functions.hashing import hashed_counts, murmur3_column
 from streamlearn.functions.text import vectorizer_words
-from streamlearn.operators.dense import dense_vector, with_scaled_features
+from streamlearn.operators.dense import BucketVector, dense_vector, with_scaled_features
 
 DEFAULT_NUM_FEATURES = 1 << 20
 
@@ -57,7 +57,7 @@ def exploded_features(df: DataFrame, keys: list[str], features_col: str = "featu
 
 
 def idf_vector(df: DataFrame, features_col: str = "features",
-               num_features: int = DEFAULT_NUM_FEATURES) -> np.ndarray:
+               num_features: int = DEFAULT_NUM_FEATURES) -> BucketVector:
     """Smoothed IDF ``ln((1 + N) / (1 + df_j)) + 1`` per bucket over the rows of ``df``.
 
     Document frequencies come from one aggregation over the exploded buckets,
@@ -67,7 +67,8 @@ def idf_vector(df: DataFrame, features_col: str = "features",
               .groupBy("feature").count())
     n_rows = df.count()
     doc_freq = dense_vector(counts, "feature", "count", num_features)
-    return np.log((1.0 + n_rows) / (1.0 + doc_freq)) + 1.0
+    idf = np.log((1.0 + n_rows) / (1.0 + doc_freq)) + 1.0
+    return BucketVector.from_dense(idf, float(np.log(1.0 + n_rows) + 1.0), where=doc_freq > 0)
 
 
 def tfidf(df: DataFrame, keep: list[str], features_col: str = "features",

@@ -25,7 +25,6 @@ Update rules, with ``y`` in {-1, +1}, ``f = w.x + b``:
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -34,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from streamlearn.operators.dense import check_dense_size, map_buffers
+from streamlearn.operators.dense import BucketVector, check_dense_size, map_buffers
 
 INTERCEPT_DECAY = 0.01
 DEFAULT_ALPHA = 1e-4
@@ -119,64 +118,80 @@ def _pa_pass(w, b, spec, rows_idx, rows_val, labels):
     return w, b
 
 
-DELTA_SCHEMA = T.StructType([
+UPDATE_SCHEMA = T.StructType([
     T.StructField("model_id", T.StringType()),
+    T.StructField("label", T.IntegerType()),
     T.StructField("feature", T.IntegerType()),
-    T.StructField("delta", T.DoubleType()),
-    T.StructField("l1_delta", T.DoubleType()),
-    T.StructField("rows", T.LongType()),
-    T.StructField("scale", T.DoubleType()),
-    T.StructField("intercept", T.DoubleType()),
+    T.StructField("value", T.DoubleType()),
+    T.StructField("aux", T.DoubleType()),
     T.StructField("steps", T.LongType()),
-    T.StructField("l1_total", T.DoubleType()),
 ])
+_ARROW_UPDATE = pa.schema([("model_id", pa.string()), ("label", pa.int32()), ("feature", pa.int32()),
+                           ("value", pa.float64()), ("aux", pa.float64()), ("steps", pa.int64())])
 
+# Marker features carrying a linear model's scalars: -1 holds the weighted
+# scale and intercept, -2 the L1 total (max) and the rows learned.
+SCALE_MARKER = -1
+TOTAL_MARKER = -2
 
-def _shard_pass(models_bc, positive: int):
-    def run(table: pa.Table) -> Iterator[pa.RecordBatch] | pa.Table:
-        state = models_bc.value
+
+def _shard_pass(state_bc, positive: int, total_rows: int, count_classes: tuple[int, ...]):
+    """The per-shard step: naive Bayes counts and every linear model's sequential pass.
+
+    Linear results are weighted by the shard's share of the batch, so the
+    per-bucket sums over shards are the size-weighted average directly.
+    """
+    def run(table: pa.Table) -> pa.Table:
+        specs = state_bc.value
         table = table.sort_by([("__order", "ascending"), ("__key", "ascending")])
         n = table.num_rows
+        share = n / float(total_rows)
         rows, keys, values = map_buffers(table.column("features"))
-        labels = np.where(table.column("label").to_numpy(zero_copy_only=False) == positive, 1.0, -1.0)
-        bounds = np.searchsorted(rows, np.arange(n + 1))
-        rows_idx = [keys[bounds[i]:bounds[i + 1]] for i in range(n)]
-        rows_val = [values[bounds[i]:bounds[i + 1]] for i in range(n)]
-        touched = np.unique(keys)
-        out = {name: [] for name in DELTA_SCHEMA.names}
-
-        def emit(model_id, feats, delta, l1_delta, scale, intercept, steps, l1_total):
+        raw_labels = table.column("label").to_numpy(zero_copy_only=False)
+        out = {name: [] for name in UPDATE_SCHEMA.names}
+
+        def emit(model_id, label, feats, value, aux, steps):
             m = len(feats)
             out["model_id"] += [model_id] * m
-            out["feature"] += feats.astype(np.int32).tolist()
-            out["delta"] += delta.tolist()
-            out["l1_delta"] += l1_delta.tolist()
-            out["rows"] += [n] * m
-            out["scale"] += [scale] * m
-            out["intercept"] += [intercept] * m
+            out["label"] += [label] * m
+            out["feature"] += np.asarray(feats, dtype=np.int64).tolist()
+            out["value"] += np.broadcast_to(np.asarray(value, dtype=np.float64), (m,)).tolist()
+            out["aux"] += np.broadcast_to(np.asarray(aux, dtype=np.float64), (m,)).tolist()
             out["steps"] += [steps] * m
-            out["l1_total"] += [l1_total] * m
 
-        for spec, w0, q0 in state:
+        for c in count_classes:
+            mine = raw_labels[rows] == c
+            present = keys[mine & (values > 0)]
+            feats, counts = np.unique(present, return_counts=True)
+            emit("nb", int(c), feats, counts, 0.0, None)
+            emit("nb", int(c), [SCALE_MARKER], float(np.sum(raw_labels == c)), 0.0, None)
+
+        if specs:
+            labels = np.where(raw_labels == positive, 1.0, -1.0)
+            bounds = np.searchsorted(rows, np.arange(n + 1))
+            rows_idx = [keys[bounds[i]:bounds[i + 1]] for i in range(n)]
+            rows_val = [values[bounds[i]:bounds[i + 1]] for i in range(n)]
+            touched = np.unique(keys)
+        for spec, w_vec, q_vec in specs:
+            w0 = w_vec.dense()
+            q0 = q_vec.dense() if q_vec is not None else None
             w = w0.copy()
             if spec["kind"] == "sgd":
                 q = q0.copy() if q0 is not None else np.zeros(0)
                 scale, w, q, b, steps, u = _sgd_pass(w, q, spec["intercept"], spec["steps"], spec["l1_total"],
                                                      spec, rows_idx, rows_val, labels)
-                delta = scale * w[touched] - scale * w0[touched]
+                delta = scale * (w[touched] - w0[touched])
                 l1_delta = (q[touched] - q0[touched]) if q0 is not None else np.zeros(len(touched))
             else:
                 w, b = _pa_pass(w, spec["intercept"], spec, rows_idx, rows_val, labels)
                 scale, steps, u = 1.0, spec["steps"] + n, 0.0
                 delta = w[touched] - w0[touched]
                 l1_delta = np.zeros(len(touched))
-            # One marker row (feature -1) carries the scalars even when no bucket was touched.
-            emit(spec["model_id"], np.array([-1]), np.zeros(1), np.zeros(1), scale, b, steps, u)
-            emit(spec["model_id"], touched, delta, l1_delta, scale, b, steps, u)
-        return pa.Table.from_pydict(out, schema=pa.schema([
-            ("model_id", pa.string()), ("feature", pa.int32()), ("delta", pa.float64()),
-            ("l1_delta", pa.float64()), ("rows", pa.int64()), ("scale", pa.float64()),
-            ("intercept", pa.float64()), ("steps", pa.int64()), ("l1_total", pa.float64())]))
+            mid = spec["model_id"]
+            emit(mid, None, touched, delta * share, l1_delta * share, None)
+            emit(mid, None, [SCALE_MARKER], scale * share, b * share, steps)
+            emit(mid, None, [TOTAL_MARKER], u, float(n), steps)
+        return pa.Table.from_pydict(out, schema=_ARROW_UPDATE)
 
     return run
 
@@ -185,66 +200,57 @@ def shard_count(n_rows: int, shard_rows: int = DEFAULT_SHARD_ROWS) -> int:
     return max(1, math.ceil(n_rows / shard_rows))
 
 
-UPDATE_COLUMNS = ["model_id", "label", "feature", "n", "wd", "qd", "scale_w", "b_w", "steps", "u"]
-
-
-def linear_updates(models: list[LinearModel], batch: DataFrame, key_col: str, n_rows: int,
-                   label_col: str = "label", features_col: str = "features", positive: int = 4,
-                   shard_rows: int = DEFAULT_SHARD_ROWS, seed: int = 0):
-    """Lazy per-(model, bucket) sums of shard results for one batch, and the broadcast to release.
+def batch_updates(models: list[LinearModel], batch: DataFrame, key_col: str, n_rows: int,
+                  count_classes: tuple[int, ...] = (), label_col: str = "label", features_col: str = "features",
+                  positive: int = 4, shard_rows: int = DEFAULT_SHARD_ROWS, seed: int = 0):
+    """Lazy per-(model, label, bucket) sums of one batch's shard results, and the broadcast to release.
 
-    Rows with ``feature`` -1 carry the per-model scalars: rows learned,
-    size-weighted scale and intercept, steps and L1 total. Columns are
-    ``UPDATE_COLUMNS``; ``label`` is null.
+    Columns: model_id, label, feature, value (sum), aux (sum), steps (max),
+    top (max of value). Naive Bayes counts come as model ``nb`` per class,
+    feature -1 holding the class's row count.
     """
     spark = SparkSession.getActiveSession()
     shards = shard_count(n_rows, shard_rows)
-    state = [(m.spec, m.weights, m.l1_applied) for m in models]
+    state = [(m.spec, BucketVector.from_dense(m.weights, 0.0),
+              BucketVector.from_dense(m.l1_applied, 0.0) if m.l1_applied is not None else None) for m in models]
     shared = spark.sparkContext.broadcast(state)
     key = F.col(key_col).cast("string")
     rows = batch.select(
         F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(shards)).alias("__shard"),
         F.xxhash64(key, F.lit(seed + 1)).alias("__order"), key.alias("__key"),
-        F.col(label_col).alias("label"), F.col(features_col).alias("features"))
-    deltas = rows.groupBy("__shard").applyInArrow(_shard_pass(shared, positive), DELTA_SCHEMA)
-    marker = F.col("feature") == -1
-    summary = deltas.groupBy("model_id", "feature").agg(
-        F.sum(F.when(marker, F.col("rows"))).alias("n"),
-        F.sum(F.col("delta") * F.col("rows")).alias("wd"),
-        F.sum(F.col("l1_delta") * F.col("rows")).alias("qd"),
-        F.sum(F.when(marker, F.col("scale") * F.col("rows"))).alias("scale_w"),
-        F.sum(F.when(marker, F.col("intercept") * F.col("rows"))).alias("b_w"),
-        F.max(F.when(marker, F.col("steps"))).alias("steps"),
-        F.max(F.when(marker, F.col("l1_total"))).alias("u"))
-    return summary.select("model_id", F.lit(None).cast("int").alias("label"), "feature", "n", "wd", "qd",
-                          "scale_w", "b_w", "steps", "u"), shared
+        F.col(label_col).cast("int").alias("label"), F.col(features_col).alias("features"))
+    updates = rows.groupBy("__shard").applyInArrow(_shard_pass(shared, positive, n_rows, count_classes),
+                                                   UPDATE_SCHEMA)
+    summary = updates.groupBy("model_id", "label", "feature").agg(
+        F.sum("value").alias("value"), F.sum("aux").alias("aux"), F.max("steps").alias("steps"),
+        F.max("value").alias("top"))
+    return summary, shared
 
 
 def apply_linear_updates(models: list[LinearModel], updates) -> None:
-    """Apply collected :func:`linear_updates` rows (a pandas DataFrame) to the models in place."""
+    """Apply collected :func:`batch_updates` rows (a pandas DataFrame) to the models in place."""
     for m in models:
         part = updates[updates["model_id"] == m.model_id]
-        head = part[part["feature"] == -1]
-        if head.empty:
+        scale = part[part["feature"] == SCALE_MARKER]
+        total = part[part["feature"] == TOTAL_MARKER]
+        if scale.empty:
             continue
-        fact = head.iloc[0]
-        n = float(fact["n"])
         body = part[part["feature"] >= 0]
         idx = body["feature"].to_numpy(dtype=np.int64)
-        m.weights *= float(fact["scale_w"]) / n
-        m.weights[idx] += body["wd"].to_numpy(dtype=np.float64) / n
+        m.weights *= float(scale["value"].iloc[0])
+        m.weights[idx] += body["value"].to_numpy(dtype=np.float64)
         if m.l1_applied is not None:
-            m.l1_applied[idx] += body["qd"].to_numpy(dtype=np.float64) / n
-        m.intercept = float(fact["b_w"]) / n
-        m.steps = int(fact["steps"])
-        m.l1_total = float(fact["u"] or 0.0)
-        m.rows_seen += int(n)
+            m.l1_applied[idx] += body["aux"].to_numpy(dtype=np.float64)
+        m.intercept = float(scale["aux"].iloc[0])
+        m.steps = int(scale["steps"].iloc[0])
+        m.l1_total = float(total["top"].iloc[0] or 0.0)
+        m.rows_seen += int(round(float(total["aux"].iloc[0])))
 
 
 def fit_linear_batch(models: list[LinearModel], batch: DataFrame, key_col: str, n_rows: int, **kwargs) -> None:
     """Learn one batch with every model in ``models`` (in place), in one pass over the batch."""
     if not models or n_rows == 0:
         return
-    updates, shared = linear_updates(models, batch, key_col, n_rows, **kwargs)
+    updates, shared = batch_updates(models, batch, key_col, n_rows, **kwargs)
     apply_linear_updates(models, updates.toPandas())
     shared.unpersist()

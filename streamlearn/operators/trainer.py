@@ -1,8 +1,8 @@
 """The per-batch step shared by table replays and streams.
 
-``learn`` runs one Spark job per batch: naive Bayes counts (an aggregation)
-and the linear models' shard passes, unioned and collected together as
-model-sized updates. ``score`` applies every model to feature rows in one
+``learn`` runs one Spark job per batch: one pass over the batch's shards
+computes the naive Bayes counts and the linear models' sequential passes,
+and one aggregation combines them into model-sized updates. ``score`` applies every model to feature rows in one
 narrow pass. Metrics are aggregated by Spark; only counts reach the driver.
 """
 
@@ -14,10 +14,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamlearn.operators.bayes import NaiveBayes, nb_counts
+from streamlearn.operators.bayes import NaiveBayes
 from streamlearn.operators.dense import with_dots
 from streamlearn.operators.evaluate import POSITIVE, confusion
-from streamlearn.operators.linear import UPDATE_COLUMNS, LinearModel, apply_linear_updates, linear_updates
+from streamlearn.operators.linear import SCALE_MARKER, LinearModel, apply_linear_updates, batch_updates
 
 METRICS = ("accuracy", "f1", "precision", "recall")
 
@@ -55,30 +55,24 @@ class Trainer:
         return list(self.nb_ids) + [m.model_id for m in self.linear]
 
     def learn(self, batch: DataFrame, n_rows: int, key_col: str = "row_key") -> None:
-        """Update every model with one batch (features L2-normalised, ``label`` 0 or 4)."""
+        """Update every model with one batch (features L2-normalised, ``label`` 0 or 4).
+
+        One pass over the batch computes the naive Bayes counts and every
+        linear model's shard results; one aggregation combines them.
+        """
         if n_rows == 0:
             return
-        parts = []
-        shared = None
-        if self.nb_ids:
-            counts = nb_counts(batch)
-            parts.append(counts.select(F.lit("nb").alias("model_id"), "label", "feature",
-                                       F.col("n").cast("long").alias("n"),
-                                       *[F.lit(None).cast(t).alias(c) for c, t in
-                                         [("wd", "double"), ("qd", "double"), ("scale_w", "double"),
-                                          ("b_w", "double"), ("steps", "long"), ("u", "double")]]))
-        if self.linear:
-            updates, shared = linear_updates(self.linear, batch, key_col, n_rows, seed=self.seed)
-            parts.append(updates)
-        union = parts[0]
-        for p in parts[1:]:
-            union = union.unionByName(p)
-        collected = union.select(*UPDATE_COLUMNS).toPandas()
-        if shared is not None:
-            shared.unpersist()
+        classes = self.bayes.classes if self.nb_ids else ()
+        updates, shared = batch_updates(self.linear, batch, key_col, n_rows, count_classes=classes,
+                                        seed=self.seed)
+        collected = updates.toPandas()
+        shared.unpersist()
         if self.nb_ids:
             nb = collected[collected["model_id"] == "nb"]
-            self.bayes.add_counts(pd.DataFrame({"label": nb["label"], "feature": nb["feature"], "n": nb["n"]}))
+            totals = nb["feature"] == SCALE_MARKER
+            counts = pd.DataFrame({"label": nb["label"], "feature": nb["feature"].where(~totals),
+                                   "n": nb["value"].round().astype("int64")})
+            self.bayes.add_counts(counts)
         if self.linear:
             apply_linear_updates(self.linear, collected[collected["model_id"] != "nb"])
 

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from streamlearn.functions import text as T
 from streamlearn.functions.columns import let
 from streamlearn.operators.batching import assign_batches as cut_batches
-from streamlearn.operators.batching import corpus_order
+from streamlearn.operators.batching import assign_batches_counted, corpus_order
 from streamlearn.operators.evaluate import CLASSES
 from streamlearn.operators.features import DEFAULT_NUM_FEATURES, hash_features, tfidf, word_hashes
 from streamlearn.operators.preprocess import Preprocessor, lemmatize_tokens, stem_tokens
 from streamlearn.sources.dictionaries import lemma_dict, read_lemmas, stopword_list
-from streamlearn.sources.tables import read_table
+from streamlearn.sources.tables import read_table, spread
 
 
 class Corpus:
@@ -31,7 +31,7 @@ class Corpus:
 
     @cached_property
     def tweets(self) -> DataFrame:
-        return read_table(self.spark, self.folder, "tweets")
+        return spread(read_table(self.spark, self.folder, "tweets"))
 
     @cached_property
     def stopwords(self) -> list[str]:
@@ -66,6 +66,10 @@ class Corpus:
         """Labelled rows of one split with ``row_no`` and ``batch_no`` in corpus order."""
         return cut_batches(self.labelled(split), corpus_order(), size)
 
+    def batched_counted(self, split: str = "train", size: int = 5000) -> tuple[DataFrame, int]:
+        """:meth:`batched` and the number of rows."""
+        return assign_batches_counted(self.labelled(split), corpus_order(), size)
+
 
 def labelled_records(spark: SparkSession, folder: str) -> DataFrame:
     """Label and text of every message labelled 0 or 4; repeats and null texts kept."""
@@ -241,20 +245,24 @@ def bucket_collisions(spark: SparkSession, folder: str, sizes: tuple[int, ...] =
                                F.lit(0.0)).alias("collision_share")))
 
 
-def vocabulary_size_estimate(spark: SparkSession, folder: str, relative_error: float = 0.01) -> DataFrame:
+def vocabulary_size_estimate(spark: SparkSession, folder: str, lg_config_k: int = 14) -> DataFrame:
     """Approximate distinct words per (split, author) and per split, with exact row counts.
 
-    One pass: each row's distinct words are exploded (rows without words keep
-    one null entry so they still count), and HyperLogLog sketches are merged
-    map-side for both grouping levels at once.
+    Each row's distinct words are exploded (rows without words keep one null
+    entry so they still count) into one HyperLogLog sketch per (split,
+    author); the per-split sketches are unions of those, so the corpus is
+    read once. The sketches stay small for authors with few words, and
+    ``lg_config_k = 14`` gives a relative standard error below 1 %.
     """
     c = Corpus(spark, folder)
     rows = c.processed().select("split", "handle", F.array_distinct(T.vectorizer_words(F.col("text"))).alias("w"))
     exploded = rows.select("split", "handle", F.posexplode_outer("w").alias("pos", "word"))
-    grouped = exploded.rollup("split", "handle").agg(
-        F.approx_count_distinct("word", relative_error).alias("distinct_words"),
-        F.count_if(F.coalesce(F.col("pos"), F.lit(0)) == 0).alias("rows"),
-        F.grouping_id().alias("level"))
-    return grouped.where(F.col("level") < 3).select(
-        "split", F.when(F.col("level") == 0, F.col("handle")).alias("handle"),
-        F.col("distinct_words").cast("bigint"), F.col("rows").cast("bigint"))
+    per_author = exploded.groupBy("split", "handle").agg(
+        F.hll_sketch_agg("word", lg_config_k).alias("sketch"),
+        F.count_if(F.coalesce(F.col("pos"), F.lit(0)) == 0).alias("rows"))
+    per_split = per_author.groupBy("split").agg(F.hll_union_agg("sketch").alias("sketch"), F.sum("rows").alias("rows"))
+    authors = per_author.select("split", "handle", F.hll_sketch_estimate("sketch").alias("distinct_words"), "rows")
+    splits = per_split.select("split", F.lit(None).cast("string").alias("handle"),
+                              F.hll_sketch_estimate("sketch").alias("distinct_words"), "rows")
+    return authors.unionByName(splits).select("split", "handle", F.col("distinct_words").cast("bigint"),
+                                              F.col("rows").cast("bigint"))

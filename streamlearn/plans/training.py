@@ -10,10 +10,7 @@ lost executor costs a partition, never a rerun from the corpus.
 
 from __future__ import annotations
 
-import os
-import tempfile
-import uuid
-
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +20,7 @@ from streamlearn.operators.features import DEFAULT_NUM_FEATURES
 from streamlearn.operators.linear import LinearModel
 from streamlearn.operators.trainer import Trainer, metric_rows, standard_linear
 from streamlearn.plans.corpus import Corpus
-from streamlearn.session import checkpoint_dir
+from streamlearn.session import work_folder
 from streamlearn.sources.model_store import ModelStore
 
 TRAIN_BATCH_SIZE = 5000
@@ -39,20 +36,6 @@ METRIC_SCHEMA = T.StructType([
 ])
 
 
-def work_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for intermediate tables under the session's checkpoint folder.
-
-    Without a configured checkpoint folder a local temporary folder is used,
-    which is only allowed when Spark runs in local mode.
-    """
-    base = checkpoint_dir(spark)
-    if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a shared folder for intermediate tables")
-        base = tempfile.mkdtemp(prefix="streamlearn-work-")
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
-
-
 class FeatureBlocks:
     """Featurized labelled rows of one split, written once, readable batch by batch.
 
@@ -66,13 +49,20 @@ class FeatureBlocks:
         self.spark = spark
         self.block_size = block_size
         self.path = work_folder(spark, f"features-{split}")
-        rows = corpus.batched(split, block_size)
+        rows, total = corpus.batched_counted(split, block_size)
         featurized = corpus.featurized(rows, num_features=num_features, normalize=True)
+        # Numbered rows sit in contiguous ranges per partition, so writing by
+        # block needs no further shuffle; a block split across two partitions
+        # simply gets two files.
         (featurized.select(F.col("batch_no").alias("block"), F.col("row_no").alias("row_key"),
                            "tweet_id", F.col("label").cast("int").alias("label"), "features")
-         .repartition("block").write.mode("overwrite").partitionBy("block").parquet(self.path))
-        counts = spark.read.parquet(self.path).groupBy("block").count().collect()
-        self.block_rows = {int(r["block"]): int(r["count"]) for r in counts}
+         .write.mode("overwrite").partitionBy("block").parquet(self.path))
+        full, rest = divmod(total, block_size)
+        self.block_rows = {b: block_size for b in range(full)}
+        if rest:
+            self.block_rows[full] = rest
+        self._table = spark.read.parquet(self.path) if total else spark.createDataFrame(
+            [], "row_key long, tweet_id long, label int, features map<int,double>, block long")
 
     @property
     def total_rows(self) -> int:
@@ -90,10 +80,10 @@ class FeatureBlocks:
         return sum(self.block_rows.get(k, 0) for k in range(first, last + 1))
 
     def read(self, first: int, last: int) -> DataFrame:
-        return self.spark.read.parquet(self.path).where(F.col("block").between(first, last))
+        return self._table.where(F.col("block").between(first, last))
 
     def read_all(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        return self._table
 
 
 def train_over(blocks: FeatureBlocks, trainer: Trainer, size: int, score_each: bool = False,
@@ -154,14 +144,17 @@ def test_metrics(corpus: Corpus, trainer: Trainer, batch_size: int = TEST_BATCH_
 
 
 def holdout_evaluation(spark: SparkSession, folder: str, size: int = TRAIN_BATCH_SIZE,
-                       num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
+                       num_features: int = DEFAULT_NUM_FEATURES, metrics_path: str | None = None) -> DataFrame:
     """Train the three classifiers on the training split batch by batch, then score the
-    held-out split in batches of 1,000 with the final models."""
+    held-out split in batches of 1,000 with the final models (which scoring never changes).
+    The test metrics are written to ``metrics_path`` and read back."""
     corpus = Corpus(spark, folder)
     blocks = FeatureBlocks(corpus, "train", size, num_features)
     trainer = Trainer(num_features, standard_linear(num_features))
     train_over(blocks, trainer, size)
-    return test_metrics(corpus, trainer, num_features=num_features)
+    target = metrics_path or work_folder(spark, "test-metrics")
+    test_metrics(corpus, trainer, num_features=num_features).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
 
 
 def batch_size_study(spark: SparkSession, folder: str, sizes: tuple[int, ...] = STUDY_BATCH_SIZES,
@@ -187,8 +180,9 @@ def batch_size_study(spark: SparkSession, folder: str, sizes: tuple[int, ...] =
     metrics = frames[0]
     for f in frames[1:]:
         metrics = metrics.unionByName(f)
-    if metrics_path:
-        metrics.write.mode("overwrite").partitionBy("run_id").parquet(metrics_path)
+    target = metrics_path or work_folder(spark, "study-metrics")
+    metrics.write.mode("overwrite").partitionBy("run_id").parquet(target)
+    metrics = spark.read.parquet(target)
     return (metrics.where(F.col("metric").isin("f1", "accuracy"))
             .groupBy("model_id", "batch_size")
             .agg((F.avg(F.when(F.col("metric") == "f1", F.col("value"))) * 100.0).alias("mean_f1_pct"),
@@ -206,7 +200,6 @@ def _weights_summary(spark: SparkSession, history: list[dict]) -> DataFrame:
 
 def _linear_history(spark: SparkSession, folder: str, models: list[LinearModel], size: int,
                     num_features: int) -> DataFrame:
-    import numpy as np
     corpus = Corpus(spark, folder)
     blocks = FeatureBlocks(corpus, "train", size, num_features)
     trainer = Trainer(num_features, models, nb_ids={})

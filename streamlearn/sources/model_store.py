@@ -3,11 +3,11 @@
 Layout under the store folder::
 
     state/version=<v>/     (model_id, slot, feature, value, aux) for every model
-    metrics/version=<v>/   the batch's metric rows, if any
     manifest/version=<v>/  one row per model: kind, rows seen, bucket count,
-                           scalars and the text and hash settings
+                           scalars, the text and hash settings, and the
+                           batch's metrics for that model (JSON)
 
-A version is written state first, manifest last, and each folder is
+A version is written state first, manifest last (two writes), and each folder is
 replaced whole, so saving a version again replaces it. Readers only trust
 versions that have a manifest row for the model, so a version whose state
 was written but whose manifest was not is never loaded.
@@ -44,6 +44,7 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("d", T.IntegerType()),
     T.StructField("scalars", T.StringType()),
     T.StructField("settings", T.StringType()),
+    T.StructField("metrics", T.StringType()),
 ])
 
 METRIC_SCHEMA = T.StructType([
@@ -76,6 +77,14 @@ class ModelStore:
         self.path = path
         self.run_id = run_id
         self.num_features = num_features
+        self._complete: set[int] | None = None
+
+    def complete_versions(self) -> set[int]:
+        """Versions with a manifest; read once, then kept current as versions are saved."""
+        if self._complete is None:
+            rows = self.manifest().where(F.col("run_id") == self.run_id).select("version").distinct().collect()
+            self._complete = {int(r["version"]) for r in rows}
+        return self._complete
 
     def _folder(self, part: str, version: int) -> str:
         return os.path.join(self.path, part, f"version={version}")
@@ -119,16 +128,19 @@ class ModelStore:
         state["feature"] = state["feature"].astype("Int64")
         self.spark.createDataFrame(state, STATE_SCHEMA).coalesce(1).write.mode("overwrite") \
             .parquet(self._folder("state", version))
-        if metrics is not None:
-            mdf = pd.DataFrame(metrics, columns=METRIC_SCHEMA.names)
-            self.spark.createDataFrame(mdf, METRIC_SCHEMA).coalesce(1).write.mode("overwrite") \
-                .parquet(self._folder("metrics", version))
+        by_model: dict[str, list] = {}
+        for r in metrics or []:
+            by_model.setdefault(r["model_id"], []).append(
+                {"metric": r["metric"], "value": r["value"], "n": int(r["n"]), "batch_no": int(r["batch_no"])})
         manifest = pd.DataFrame([{
             "run_id": self.run_id, "model_id": mid, "kind": kind, "rows_seen": int(rows),
-            "d": self.num_features, "scalars": json.dumps(scalars), "settings": json.dumps(FEATURE_SETTINGS)}
+            "d": self.num_features, "scalars": json.dumps(scalars), "settings": json.dumps(FEATURE_SETTINGS),
+            "metrics": json.dumps(by_model.get(mid, []))}
             for mid, kind, _, scalars, rows in models], columns=MANIFEST_SCHEMA.names)
         self.spark.createDataFrame(manifest, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite") \
             .parquet(self._folder("manifest", version))
+        if self._complete is not None:
+            self._complete.add(version)
 
     def save(self, trainer, version: int, metrics: list[dict] | None = None, extra: list | None = None) -> None:
         self.save_models(self.trainer_models(trainer) + list(extra or []), version, metrics)
@@ -152,9 +164,7 @@ class ModelStore:
 
     def latest_common_version(self, trainer, extra_ids: tuple[str, ...] = ()) -> int | None:
         """The newest version that has a manifest row for every model of the trainer."""
-        ids = trainer.model_ids_for_store() if hasattr(trainer, "model_ids_for_store") else \
-            (["nb"] if trainer.nb_ids else []) + [m.model_id for m in trainer.linear]
-        ids = list(ids) + list(extra_ids)
+        ids = (["nb"] if trainer.nb_ids else []) + [m.model_id for m in trainer.linear] + list(extra_ids)
         m = self.manifest().where((F.col("run_id") == self.run_id) & F.col("model_id").isin(*ids))
         full = m.groupBy("version").agg(F.countDistinct("model_id").alias("k")).where(F.col("k") == len(ids))
         row = full.agg(F.max("version").alias("v")).collect()
@@ -207,9 +217,13 @@ class ModelStore:
         model.counts = np.array(scalars["counts"], dtype=np.int64)
         model.rows_seen = int(manifest[model.model_id]["rows_seen"])
 
+    def metrics(self) -> DataFrame:
+        """Every saved batch metric of the run: batch_no, model_id, metric, value, n."""
+        rows = self.manifest().where(F.col("run_id") == self.run_id).select(
+            "model_id", F.explode(F.from_json("metrics", "array<struct<metric:string,value:double,n:long,"
+                                                          "batch_no:long>>")).alias("m"))
+        return rows.select(F.col("m.batch_no").alias("batch_no"), "model_id", F.col("m.metric").alias("metric"),
+                           F.col("m.value").alias("value"), F.col("m.n").alias("n"))
+
     def read_metrics(self, before: int) -> list[dict]:
-        folder = os.path.join(self.path, "metrics")
-        if not os.path.isdir(folder):
-            return []
-        df = self.spark.read.parquet(folder).where(F.col("version") < before)
-        return df.select(*METRIC_SCHEMA.names).toPandas().to_dict("records")
+        return self.metrics().where(F.col("batch_no") < before).toPandas().to_dict("records")

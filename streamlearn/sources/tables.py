@@ -34,3 +34,18 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list:
     if len(rows) > limit:
         raise ValueError(f"{what} has more than {limit} rows; it is meant to be a small lookup table")
     return rows
+
+
+def spread(df: DataFrame, factor: int = 2) -> DataFrame:
+    """Spread rows over at least ``factor`` x the default parallelism, if the scan gave fewer partitions.
+
+    Text cleaning and hashing are CPU-bound per row. A table stored as a few
+    large row groups scans as a few partitions, which would leave most
+    cores idle; then a round-robin repartition spreads the rows. A table
+    stored as many files already has enough partitions and is left as it is.
+    """
+    spark = df.sparkSession
+    target = spark.sparkContext.defaultParallelism * factor
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from streamlearn.sources.envelope import decode_envelopes
-from streamlearn.sources.tables import read_table
+from streamlearn.session import work_folder
+from streamlearn.sources.tables import read_table, spread
 
 # Declared schema of a payload line, for streams and tables alike.
 WIRE_SCHEMA = T.StructType([
@@ -17,15 +18,17 @@ WIRE_SCHEMA = T.StructType([
 ])
 
 
-def decode_envelope(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record of every stored payload line, in envelope order."""
-    lines = read_table(spark, folder, "wire_lines")
-    records, _ = decode_envelopes(lines, ["line_id", "stream"])
+def decode_envelope(spark: SparkSession, folder: str, rejects_path: str | None = None) -> DataFrame:
+    """Every record of every stored payload line, in envelope order; lines that are not one JSON
+    object are kept aside (line_id, line_index, text) in ``rejects_path``."""
+    lines = spread(read_table(spark, folder, "wire_lines"))
+    records, rejects = decode_envelopes(lines, ["line_id", "stream"])
+    rejects.write.mode("overwrite").parquet(rejects_path or work_folder(spark, "envelope-rejects"))
     return records
 
 
 def envelope_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Stored payload lines that are not one JSON object, with their text."""
-    lines = read_table(spark, folder, "wire_lines")
+    lines = spread(read_table(spark, folder, "wire_lines"))
     _, rejects = decode_envelopes(lines, ["line_id", "stream"])
     return rejects

@@ -69,27 +69,33 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 
 class EpochLog:
-    """Per trigger: its lines, labelled record count and batch number, one folder per epoch."""
+    """Per trigger: its lines, labelled record count and batch number, one folder per epoch.
+
+    The log is read once when the job starts (so a restart continues the
+    numbering) and then kept current in memory as triggers are recorded.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        recorded = self.table().select("epoch_id", "batch_no").distinct().collect()
+        self._batch_of = {int(r["epoch_id"]): r["batch_no"] for r in recorded}
 
     def table(self) -> DataFrame:
         return _read_or_empty(self.spark, self.path, EPOCH_SCHEMA).select(*EPOCH_SCHEMA.names)
 
     def lookup(self, epoch_id: int) -> int | None | bool:
         """The batch number recorded for an epoch; None if it had no records; False if unseen."""
-        rows = self.table().where(F.col("epoch_id") == epoch_id).select("batch_no").limit(1).collect()
-        if not rows:
+        if epoch_id not in self._batch_of:
             return False
-        return rows[0]["batch_no"]
+        return self._batch_of[epoch_id]
 
     def next_batch_no(self, epoch_id: int) -> int:
-        row = self.table().where(F.col("epoch_id") < epoch_id).agg(F.max("batch_no").alias("b")).collect()[0]
-        return 0 if row["b"] is None else int(row["b"]) + 1
+        earlier = [b for e, b in self._batch_of.items() if e < epoch_id and b is not None]
+        return max(earlier) + 1 if earlier else 0
 
     def record(self, epoch_id: int, lines: list[int], n: int, batch_no: int | None) -> None:
+        self._batch_of[epoch_id] = batch_no
         rows = pd.DataFrame([{"epoch_id": epoch_id, "line_id": line, "n": n, "batch_no": batch_no}
                              for line in (lines or [None])], columns=EPOCH_SCHEMA.names)
         rows["batch_no"] = rows["batch_no"].astype("Int64")
@@ -127,20 +133,35 @@ class FeedStep:
                            .alias("features"))
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
-    query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+def _run(stream: DataFrame, handler, checkpoint: str, stop_marker: str | None = None,
+         processing_time: str | None = None) -> None:
+    """Run ``handler`` per trigger until the input is drained (or, with ``processing_time``, forever).
+
+    When ``stop_marker`` names a path that comes to exist, the query is
+    stopped after the trigger in progress; the checkpoint then records
+    exactly the triggers that were handled.
+    """
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    query = writer.start()
+    while not query.awaitTermination(2):
+        if stop_marker and os.path.exists(stop_marker):
+            query.stop()
+            break
 
 
 def run_micro_batches(spark: SparkSession, stream: DataFrame, out: str, preprocessor: Preprocessor,
-                      handler=None) -> DataFrame:
-    """Fire ``handler(batch_no, features, epoch_id)`` for every trigger with labelled records.
+                      handler=None, stop_marker: str | None = None, processing_time: str | None = None,
+                      num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
+    """Fire ``handler(batch_no, features, n, epoch_id)`` for every trigger with labelled records.
 
     Returns the epoch log: one row per (trigger, line) with the labelled
-    record count and the batch number (null for empty triggers).
+    record count and the batch number (null for empty triggers). The job
+    stops when the input is drained, or after the current trigger once
+    ``stop_marker`` exists; ``processing_time`` (such as '3 seconds') runs
+    it as a continuing service instead.
     """
-    step = FeedStep(spark, out, preprocessor)
+    step = FeedStep(spark, out, preprocessor, num_features)
 
     def on_trigger(lines: DataFrame, epoch_id: int) -> None:
         seen = step.epochs.lookup(epoch_id)
@@ -157,7 +178,7 @@ def run_micro_batches(spark: SparkSession, stream: DataFrame, out: str, preproce
             handler(batch_no, features, n, epoch_id)
         step.epochs.record(epoch_id, line_ids, n, batch_no)
 
-    _run(stream, on_trigger, os.path.join(out, "checkpoint"))
+    _run(stream, on_trigger, os.path.join(out, "checkpoint"), stop_marker, processing_time)
     return step.epochs.table()
 
 
@@ -193,13 +214,12 @@ def train_stream(spark: SparkSession, stream: DataFrame, out: str, preprocessor:
         store.save(trainer, batch_no, metrics=rows, extra=extra)
         loaded["v"] = batch_no
 
-    run_micro_batches(spark, stream, out, preprocessor, handler)
-    return _metrics_table(spark, os.path.join(out, "models", "metrics"))
+    run_micro_batches(spark, stream, out, preprocessor, handler, num_features=num_features)
+    return store.metrics()
 
 
 def _version_complete(store: ModelStore, version: int) -> bool:
-    m = store.manifest().where((F.col("version") == version) & (F.col("run_id") == store.run_id))
-    return m.limit(1).count() > 0
+    return version in store.complete_versions()
 
 
 def cluster_stream(spark: SparkSession, stream: DataFrame, out: str, preprocessor: Preprocessor,
@@ -237,7 +257,7 @@ def cluster_stream(spark: SparkSession, stream: DataFrame, out: str, preprocesso
         store.save_models([ModelStore.kmeans_model(km)], batch_no)
         loaded["v"] = batch_no
 
-    run_micro_batches(spark, stream, out, preprocessor, handler)
+    run_micro_batches(spark, stream, out, preprocessor, handler, num_features=num_features)
     return _read_or_empty(spark, metrics_path, CLUSTER_METRIC_SCHEMA).select(*CLUSTER_METRIC_SCHEMA.names)
 
 
@@ -265,7 +285,7 @@ def score_stream(spark: SparkSession, stream: DataFrame, out: str, preprocessor:
         spark.createDataFrame(pdf, METRIC_SCHEMA).coalesce(1) \
             .write.mode("overwrite").parquet(os.path.join(metrics_path, f"version={batch_no}"))
 
-    run_micro_batches(spark, stream, out, preprocessor, handler)
+    run_micro_batches(spark, stream, out, preprocessor, handler, num_features=num_features)
     return _metrics_table(spark, metrics_path).select("batch_no", "model_id", "metric", "value", "n")
 
 
@@ -288,8 +308,8 @@ def sweep_stream(spark: SparkSession, stream: DataFrame, out: str, preprocessor:
         store.save(trainer, batch_no, metrics=rows)
         loaded["v"] = batch_no
 
-    run_micro_batches(spark, stream, out, preprocessor, handler)
-    m = _metrics_table(spark, os.path.join(out, "models", "metrics"))
+    run_micro_batches(spark, stream, out, preprocessor, handler, num_features=num_features)
+    m = store.metrics()
     return m.select("batch_no", F.col("model_id").alias("setting"), F.col("value").alias("accuracy"), "n")
 
 

@@ -20,8 +20,8 @@ def _nb(rows):
 def test_naive_bayes_worked_example():
     model = _nb([(0, {0}), (4, {1}), (4, {1, 2})])
     const, odds = model.log_tables(1.0)
-    joint0 = math.exp(const[0] + odds[0][0])
-    joint4 = math.exp(const[4] + odds[4][0])
+    joint0 = math.exp(const[0] + odds[0].lookup(np.array([0]))[0])
+    joint4 = math.exp(const[4] + odds[4].lookup(np.array([0]))[0])
     assert math.isclose(joint0, 16 / 243) and math.isclose(joint4, 1 / 64)
     assert math.isclose(math.exp(const[0]), 8 / 243) and math.isclose(math.exp(const[4]), 3 / 64)
 

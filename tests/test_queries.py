@@ -15,9 +15,31 @@ QUERIES = {
     "strip_markers": corpus.strip_markers,
     "shrink_whitespace": corpus.shrink_whitespace,
     "read_lemmas": corpus.read_lemma_table,
+    "read_metric_log": reports.read_metric_log_query,
+    "model_curves": reports.model_curves,
+    "metric_profile": reports.metric_profile,
+    "batch_size_effect": reports.batch_size_effect,
+    "sweep_report": reports.sweep_report,
+    "compare_cluster_runs": reports.compare_cluster_runs,
+    "overfit_report": reports.overfit_report,
 }
 
 
+def _canonical(df, cols):
+    out = df[cols].copy()
+    for c in cols:
+        if out[c].dtype.kind in "iu" or str(out[c].dtype) in ("Int64", "Int32"):
+            out[c] = out[c].astype("Int64")
+        elif out[c].dtype.kind == "f":
+            values = out[c].dropna()
+            if len(values) and (values == values.round()).all() and c in ("batch_size", "batch_no", "rank"):
+                out[c] = out[c].astype("Int64")
+            else:
+                out[c] = out[c].round(9)
+    out = out.astype(str).replace({"<NA>": "None", "nan": "None", "NaT": "None"})
+    return out.sort_values(cols).reset_index(drop=True)
+
+
 def _duck(folder, sql):
     con = duckdb.connect()
     for name in ("tweets", "lemmas", "stopwords", "metric_logs"):
@@ -33,8 +55,8 @@ def test_matches_reference_sql(spark, data_dir, name):
         ref = _duck(folder, oracle.sql_for(name))
         cols = list(ours.columns)
         assert cols == list(ref.columns)
-        a = ours.astype(str).sort_values(cols).reset_index(drop=True)
-        b = ref[cols].astype(str).sort_values(cols).reset_index(drop=True)
+        a = _canonical(ours, cols)
+        b = _canonical(ref, cols)
         assert a.equals(b), name
 
 
