@@ -75,9 +75,6 @@ class NaiveBayes:
                           buckets["n"].to_numpy(dtype=np.float64))
         return self
 
-    def fit_batch(self, df: DataFrame, label_col: str = "label", features_col: str = "features") -> "NaiveBayes":
-        return self.add_counts(nb_counts(df, label_col, features_col))
-
     def log_tables(self, alpha: float = 1.0) -> tuple[dict[int, float], dict[int, BucketVector]]:
         """Per class: the constant term and the present-bucket log-odds vector.
 
@@ -99,18 +96,6 @@ class NaiveBayes:
                 log_odds[c] = BucketVector.from_dense(log_p - log_q, unseen, where=seen)
         return constants, log_odds
 
-    def state_table(self, spark) -> DataFrame:
-        """The counts as a (label, feature, n) table: non-zero buckets plus per-label totals."""
-        frames = []
-        for c in self.classes:
-            idx = np.flatnonzero(self.counts[c])
-            frames.append(pd.DataFrame({"label": c, "feature": idx.astype("float64"),
-                                        "n": self.counts[c][idx].astype(np.int64)}))
-            frames.append(pd.DataFrame({"label": [c], "feature": [np.nan], "n": [self.totals[c]]}))
-        pdf = pd.concat(frames, ignore_index=True)
-        sdf = spark.createDataFrame(pdf)
-        return sdf.select(F.col("label").cast("int"), F.col("feature").cast("int"), F.col("n").cast("long"))
-
 
 def nb_scores(model: NaiveBayes, df: DataFrame, keep: list[str], features_col: str = "features",
               alphas: tuple[float, ...] = (1.0,)) -> DataFrame:

@@ -10,7 +10,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamlearn.functions.columns import let
 from streamlearn.functions.hashing import hashed_counts, murmur3_column
 from streamlearn.functions.text import vectorizer_words
 from streamlearn.operators.dense import BucketVector, dense_vector, with_scaled_features
@@ -27,35 +26,11 @@ def hash_features(text: Column, num_features: int = DEFAULT_NUM_FEATURES, normal
     return hashed_counts(vectorizer_words(text), num_features, normalize)
 
 
-def l2_normalize(features: Column) -> Column:
-    """Each value divided by the row's Euclidean norm; an empty map stays empty."""
-    def scale(norm: Column) -> Column:
-        return F.transform_values(features, lambda k, v: F.when(norm > 0, v / norm).otherwise(v))
-
-    norm = F.sqrt(F.aggregate(F.map_values(features), F.lit(0.0), lambda acc, v: acc + v * v))
-    return let(norm, scale)
-
-
-def squared_norm(features: Column) -> Column:
-    return F.aggregate(F.map_values(features), F.lit(0.0), lambda acc, v: acc + v * v)
-
-
-def add_hashed_features(df: DataFrame, text_col: str = "text", out_col: str = "features",
-                        num_features: int = DEFAULT_NUM_FEATURES, normalize: bool = True) -> DataFrame:
-    """Append the (optionally L2-normalised) hashed feature map of ``text_col``."""
-    return df.withColumn(out_col, hash_features(F.col(text_col), num_features, normalize))
-
-
 def present_buckets(features: Column) -> Column:
     """Buckets whose value is above zero."""
     return F.map_keys(F.map_filter(features, lambda k, v: v > 0))
 
 
-def exploded_features(df: DataFrame, keys: list[str], features_col: str = "features") -> DataFrame:
-    """One row per (row keys, feature, value); rows with empty maps give no rows."""
-    return df.select(*keys, F.explode(F.col(features_col)).alias("feature", "value"))
-
-
 def idf_vector(df: DataFrame, features_col: str = "features",
                num_features: int = DEFAULT_NUM_FEATURES) -> BucketVector:
     """Smoothed IDF ``ln((1 + N) / (1 + df_j)) + 1`` per bucket over the rows of ``df``.
