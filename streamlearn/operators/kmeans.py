@@ -52,12 +52,14 @@ def assign(model: KMeansModel, df: DataFrame, keep: list[str], features_col: str
 
 
 def cluster_sums(assigned: DataFrame, features_col: str = "features") -> DataFrame:
-    """(cluster, feature, s) sums of assigned rows' values, plus (cluster, -1, rows) counts."""
-    sums = (assigned.select("cluster", F.explode(F.col(features_col)).alias("feature", "value"))
+    """(cluster, feature, s) sums of assigned rows' values, plus (cluster, -1, rows) counts.
+
+    Every row carries one extra entry (-1, 1.0), so a single pass over the
+    assigned rows yields both, and rows without features are still counted.
+    """
+    entries = F.map_concat(F.col(features_col), F.create_map(F.lit(-1), F.lit(1.0)))
+    return (assigned.select("cluster", F.explode(entries).alias("feature", "value"))
             .groupBy("cluster", "feature").agg(F.sum("value").alias("s")))
-    counts = assigned.groupBy("cluster").agg(F.count(F.lit(1)).cast("double").alias("s")) \
-        .select("cluster", F.lit(-1).alias("feature"), "s")
-    return sums.unionByName(counts)
 
 
 def update(model: KMeansModel, batch: DataFrame, features_col: str = "features") -> dict:
@@ -108,7 +110,6 @@ def seed_plus_plus(df: DataFrame, key_col: str, num_features: int, k: int = 2, s
     uniform ``u`` (an exponential race), among rows with ``d > 0``.
     """
     model = KMeansModel(num_features, k=k)
-    chosen = []
 
     def uniform(salt: int) -> Column:
         h = F.xxhash64(F.col(key_col).cast("string"), F.lit(seed), F.lit(salt))
@@ -118,7 +119,6 @@ def seed_plus_plus(df: DataFrame, key_col: str, num_features: int, k: int = 2, s
                                                      key_col).limit(1).collect()
     if not first:
         return model
-    chosen.append(first[0])
     model.centres[0] = _dense_row(first[0][features_col], num_features)
     for j in range(1, k):
         partial = KMeansModel(num_features, k=j, centres=model.centres[:j])

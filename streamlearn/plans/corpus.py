@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from streamlearn.functions import text as T
 from streamlearn.functions.columns import let
-from streamlearn.operators.batching import assign_batches as cut_batches
 from streamlearn.operators.batching import assign_batches_counted, corpus_order
 from streamlearn.operators.evaluate import CLASSES
 from streamlearn.operators.features import DEFAULT_NUM_FEATURES, hash_features, tfidf, word_hashes
@@ -63,12 +62,17 @@ class Corpus:
         return rows.withColumn("features", hash_features(F.col("text"), num_features, normalize))
 
     def batched(self, split: str = "train", size: int = 5000) -> DataFrame:
-        """Labelled rows of one split with ``row_no`` and ``batch_no`` in corpus order."""
-        return cut_batches(self.labelled(split), corpus_order(), size)
+        """Labelled rows of one split (id, label, text) with ``row_no`` and ``batch_no`` in corpus order."""
+        return self.batched_counted(split, size)[0]
 
     def batched_counted(self, split: str = "train", size: int = 5000) -> tuple[DataFrame, int]:
-        """:meth:`batched` and the number of rows."""
-        return assign_batches_counted(self.labelled(split), corpus_order(), size)
+        """:meth:`batched` and the number of rows.
+
+        Only the columns the learners need are kept: numbering checkpoints
+        the rows, and column pruning cannot reach past a checkpoint.
+        """
+        rows = self.labelled(split).select("tweet_id", "sentiment", "tweet", "label")
+        return assign_batches_counted(rows, corpus_order(), size)
 
 
 def labelled_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,7 +36,7 @@ from streamlearn.operators.features import DEFAULT_NUM_FEATURES, hash_features
 from streamlearn.operators.preprocess import Preprocessor
 from streamlearn.operators.silhouette import batch_silhouette
 from streamlearn.operators.trainer import Trainer, metric_rows, standard_linear, sweep_linear
-from streamlearn.sources.envelope import decode_envelopes
+from streamlearn.sources.envelope import parse_lines, payload_lines, records_of, rejects_of
 from streamlearn.sources.model_store import METRIC_SCHEMA, ModelStore
 from streamlearn.sources.wire import WIRE_SCHEMA
 
@@ -104,6 +104,20 @@ class EpochLog:
             .parquet(os.path.join(self.path, f"epoch={epoch_id}"))
 
 
+def write_decoded(lines: DataFrame, records_path: str, rejects_path: str) -> None:
+    """Decode a trigger's lines once and write its records and rejects, each folder replaced whole.
+
+    The parsed lines are kept for the two writes; if an executor is lost they
+    are recomputed from the trigger's input, which the source can replay.
+    """
+    parsed = parse_lines(payload_lines(lines, RECORD_KEYS)).persist()
+    try:
+        records_of(parsed, RECORD_KEYS).write.mode("overwrite").parquet(records_path)
+        rejects_of(parsed, RECORD_KEYS).write.mode("overwrite").parquet(rejects_path)
+    finally:
+        parsed.unpersist()
+
+
 class FeedStep:
     """Decoding and featurizing one trigger's lines; writes records and rejects under the epoch."""
 
@@ -116,11 +130,9 @@ class FeedStep:
         self.epochs = EpochLog(spark, os.path.join(out, "epochs"))
 
     def decode(self, lines: DataFrame, epoch_id: int) -> tuple[DataFrame, list[int]]:
-        """Records of the trigger (persisted), after writing them and the rejects under the epoch."""
-        records, rejects = decode_envelopes(lines, RECORD_KEYS)
-        rejects.write.mode("overwrite").parquet(os.path.join(self.out, "rejects", f"epoch={epoch_id}"))
+        """Records of the trigger (as written), after writing them and the rejects under the epoch."""
         path = os.path.join(self.out, "records", f"epoch={epoch_id}")
-        records.write.mode("overwrite").parquet(path)
+        write_decoded(lines, path, os.path.join(self.out, "rejects", f"epoch={epoch_id}"))
         line_ids = [r["line_id"] for r in lines.select("line_id").collect()]
         return self.spark.read.parquet(path), line_ids
 
@@ -321,9 +333,8 @@ def ingest_wire_lines(spark: SparkSession, stream: DataFrame, out: str) -> DataF
     committed trigger.
     """
     def on_trigger(lines: DataFrame, epoch_id: int) -> None:
-        records, rejects = decode_envelopes(lines, RECORD_KEYS)
-        records.write.mode("overwrite").parquet(os.path.join(out, "records", f"epoch={epoch_id}"))
-        rejects.write.mode("overwrite").parquet(os.path.join(out, "rejects", f"epoch={epoch_id}"))
+        write_decoded(lines, os.path.join(out, "records", f"epoch={epoch_id}"),
+                      os.path.join(out, "rejects", f"epoch={epoch_id}"))
 
     _run(stream, on_trigger, os.path.join(out, "checkpoint"))
     return spark.read.parquet(os.path.join(out, "records")).select(
