@@ -131,11 +131,17 @@ class ModelStore:
         by_model: dict[str, list] = {}
         for r in metrics or []:
             by_model.setdefault(r["model_id"], []).append(
-                {"metric": r["metric"], "value": r["value"], "n": int(r["n"]), "batch_no": int(r["batch_no"])})
+                {"model_id": r["model_id"], "metric": r["metric"], "value": r["value"], "n": int(r["n"]),
+                 "batch_no": int(r["batch_no"])})
+        def metrics_of(mid: str, kind: str, scalars: dict) -> list:
+            # One naive Bayes state serves every smoothing setting scored from it.
+            ids = [mid] + ([a for a in scalars.get("alphas", {}) if a != mid] if kind == "nb" else [])
+            return [m for i in ids for m in by_model.get(i, [])]
+
         manifest = pd.DataFrame([{
             "run_id": self.run_id, "model_id": mid, "kind": kind, "rows_seen": int(rows),
             "d": self.num_features, "scalars": json.dumps(scalars), "settings": json.dumps(FEATURE_SETTINGS),
-            "metrics": json.dumps(by_model.get(mid, []))}
+            "metrics": json.dumps(metrics_of(mid, kind, scalars))}
             for mid, kind, _, scalars, rows in models], columns=MANIFEST_SCHEMA.names)
         self.spark.createDataFrame(manifest, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite") \
             .parquet(self._folder("manifest", version))
@@ -220,10 +226,11 @@ class ModelStore:
     def metrics(self) -> DataFrame:
         """Every saved batch metric of the run: batch_no, model_id, metric, value, n."""
         rows = self.manifest().where(F.col("run_id") == self.run_id).select(
-            "model_id", F.explode(F.from_json("metrics", "array<struct<metric:string,value:double,n:long,"
-                                                          "batch_no:long>>")).alias("m"))
-        return rows.select(F.col("m.batch_no").alias("batch_no"), "model_id", F.col("m.metric").alias("metric"),
-                           F.col("m.value").alias("value"), F.col("m.n").alias("n"))
+            F.explode(F.from_json("metrics", "array<struct<model_id:string,metric:string,value:double,n:long,"
+                                             "batch_no:long>>")).alias("m"))
+        return rows.select(F.col("m.batch_no").alias("batch_no"), F.col("m.model_id").alias("model_id"),
+                           F.col("m.metric").alias("metric"), F.col("m.value").alias("value"),
+                           F.col("m.n").alias("n"))
 
     def read_metrics(self, before: int) -> list[dict]:
         return self.metrics().where(F.col("batch_no") < before).toPandas().to_dict("records")

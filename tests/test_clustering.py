@@ -50,3 +50,11 @@ def test_sampled_silhouette_is_exact_on_small_batches(spark):
         b = d[i, ~own].mean()
         s.append((b - a) / max(a, b))
     assert abs(np.mean(s) - exact) < 1e-9
+
+
+def test_rows_without_features_are_counted(spark):
+    df = _points(spark, [(0, 0), (0, 1), (4, 0)], [4, 4, 0])
+    model = K.KMeansModel(2, centres=[np.array([0.0, 0.5]), np.array([4.0, 0.0])])
+    step = K.update(model, df)
+    assert step["m"] == [2, 1]
+    assert np.allclose(model.centres[0], [0.0, 0.5])

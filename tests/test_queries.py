@@ -96,3 +96,14 @@ def test_preprocess_equals_stage_by_stage(spark, small):
         return sorted((r.tweet_id, tuple(r.tokens)) for r in df.itertuples())
 
     assert key(fused) == key(staged)
+
+
+def test_numbering_splits_a_heavily_repeated_key(spark):
+    from streamlearn.operators.batching import number_rows_counted
+    rows = [(7, 4, "same text")] * 3000 + [(i, 0, f"t{i}") for i in range(500)]
+    df = spark.createDataFrame(rows, "tweet_id long, sentiment int, tweet string").repartition(5)
+    numbered, total = number_rows_counted(df, [F.col("tweet_id"), F.col("sentiment"), F.col("tweet")], 8)
+    got = numbered.toPandas().sort_values("row_no")
+    assert total == 3500 and list(got.row_no) == list(range(1, 3501))
+    assert list(got.tweet_id[:7]) == list(range(7))
+    assert (got.tweet_id.iloc[7:3007] == 7).all()

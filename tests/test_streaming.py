@@ -87,3 +87,17 @@ def test_ingest_equals_table_decoding(spark):
     assert sorted(map(tuple, streamed.select(cols).collect())) == sorted(map(tuple, records.select(cols).collect()))
     stored_rejects = spark.read.parquet(os.path.join(out, "rejects"))
     assert stored_rejects.select(F.count(F.lit(1))).first()[0] == rejects.count() == 1
+
+
+def test_sweep_stream_logs_every_setting(spark):
+    landing, out = tempfile.mkdtemp(), tempfile.mkdtemp()
+    _write_lines(landing, [0, 1, 2, 3])
+    sweep = jobs.sweep_stream(spark, jobs.wire_stream(spark, landing), out, _pre(), num_features=1 << 10).toPandas()
+    assert len(sweep) == 3 * 7
+    assert sorted(set(sweep.setting)) == sorted(["nb_alpha_1", "nb_alpha_2", "nb_alpha_4", "sgd_l1", "sgd_l2",
+                                                 "pa_c_1", "pa_c_5"])
+    train = jobs.train_stream(spark, jobs.wire_stream(spark, landing), tempfile.mkdtemp(), _pre(),
+                              num_features=1 << 10, cluster=False).toPandas()
+    nb = train[(train.model_id == "nb") & (train.metric == "accuracy")].set_index("batch_no").value
+    alpha1 = sweep[sweep.setting == "nb_alpha_1"].set_index("batch_no").accuracy
+    assert (nb.sort_index() - alpha1.sort_index()).abs().max() < 1e-12
