@@ -13,6 +13,8 @@ from __future__ import annotations
 from functools import lru_cache
 
 import pandas as pd
+from pyspark.ml import Transformer
+from pyspark.ml.param.shared import HasInputCol, HasOutputCol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -93,3 +95,19 @@ class Preprocessor:
 
     def __call__(self, df: DataFrame, **kwargs) -> DataFrame:
         return self.transform(df, **kwargs)
+
+
+class PreprocessTransformer(Transformer, HasInputCol, HasOutputCol):
+    """The cleaning step as a ``pyspark.ml`` Transformer, for use inside ML pipelines.
+
+    Adds ``outputCol`` (the final tokens) computed from ``inputCol``.
+    """
+
+    def __init__(self, preprocessor: Preprocessor, inputCol: str = "tweet", outputCol: str = "tokens"):
+        super().__init__()
+        self.preprocessor = preprocessor
+        self._set(inputCol=inputCol, outputCol=outputCol)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        finished = self.preprocessor.finished_text(F.col(self.getInputCol()))
+        return dataset.withColumn(self.getOutputCol(), T.split_tokens(finished))

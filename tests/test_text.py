@@ -47,3 +47,12 @@ def test_stopwords_keep_order_and_repeats(spark):
 def test_strip_markers_order(spark):
     df = spark.createDataFrame([("R#T ok: PARTY rt Rt",)], "t string")
     assert df.select(T.strip_markers(F.col("t"))).first()[0] == " ok PAY rt Rt"
+
+
+def test_preprocess_transformer(spark):
+    from streamlearn.operators.preprocess import Preprocessor, PreprocessTransformer
+    # Made-up messages for the test.
+    df = spark.createDataFrame([("RT @bob: loving the #Spark movies",), (None,)], "tweet string")
+    step = PreprocessTransformer(Preprocessor(["the"], {"movi": "film"}))
+    out = [r.tokens for r in step.transform(df).collect()]
+    assert out == [["love", "spark", "film"], []]
