@@ -4,15 +4,16 @@ The chain is: delete links, delete mentions, delete markers, shrink
 whitespace, tokenize, normalize, drop stop words, Porter-stem, then replace
 stems found in the lemma dictionary. Everything up to the stop words is
 built-in string expressions on one space-separated string; only the stemmer
-and the lemma lookup run in Python, as one Arrow-batched pandas UDF that
-stems each distinct word once per worker process.
+and the lemma lookup run in Python, as one Arrow UDF that handles each
+distinct token of a record batch once (and caches stems per worker).
 """
 
 from __future__ import annotations
 
 from functools import lru_cache
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import Transformer
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol
 from pyspark.sql import Column, DataFrame
@@ -28,28 +29,38 @@ def _stem_cached(word: str) -> str:
     return stem(word)
 
 
-def _map_tokens(values: pd.Series, do_stem: bool, lemmas: dict[str, str] | None) -> pd.Series:
-    out = []
-    for value in values:
-        if value is None or value == "":
-            out.append("" if value is not None else None)
-            continue
-        tokens = value.split(" ")
-        if do_stem:
-            tokens = [_stem_cached(t) for t in tokens]
-        if lemmas:
-            tokens = [lemmas.get(t, t) for t in tokens]
-        out.append(" ".join(tokens))
-    return pd.Series(out, dtype=object)
+def map_token_strings(values: pa.Array, do_stem: bool, lemmas: dict[str, str] | None) -> pa.Array:
+    """Stem and/or look up every token of space-separated token strings; nulls stay null.
+
+    The batch's tokens are dictionary-encoded, so each distinct token is
+    stemmed and looked up once; the results are gathered back by index and
+    re-joined per row with Arrow compute functions.
+    """
+    if isinstance(values, pa.ChunkedArray):
+        values = values.combine_chunks()
+    lists = pc.split_pattern(values, " ")
+    flat = lists.flatten()
+    if len(flat) == 0:
+        return values
+    encoded = pc.dictionary_encode(flat)
+    distinct = encoded.dictionary.to_pylist()
+    mapped = [_stem_cached(t) if do_stem else t for t in distinct]
+    if lemmas:
+        mapped = [lemmas.get(t, t) for t in mapped]
+    tokens = pa.array(mapped, pa.string()).take(encoded.indices)
+    offsets = lists.offsets.to_numpy(zero_copy_only=False)
+    offsets = pa.array(offsets - offsets[0], pa.int32())
+    rebuilt = pa.ListArray.from_arrays(offsets, tokens, mask=lists.is_null())
+    return pc.binary_join(rebuilt, " ")
 
 
 def token_mapper(do_stem: bool = True, lemmas: dict[str, str] | None = None):
-    """A pandas UDF over space-separated token strings: stem and/or lemma lookup per token."""
+    """An Arrow UDF over space-separated token strings: stem and/or lemma lookup per token."""
     lookup = dict(lemmas) if lemmas else None
 
-    @F.pandas_udf("string")
-    def map_tokens(values: pd.Series) -> pd.Series:
-        return _map_tokens(values, do_stem, lookup)
+    @F.arrow_udf("string")
+    def map_tokens(values: pa.Array) -> pa.Array:
+        return map_token_strings(values, do_stem, lookup)
 
     return map_tokens
 
