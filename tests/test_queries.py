@@ -15,6 +15,9 @@ QUERIES = {
     "strip_markers": corpus.strip_markers,
     "shrink_whitespace": corpus.shrink_whitespace,
     "read_lemmas": corpus.read_lemma_table,
+    "tokenize": corpus.tokenize,
+    "normalize_tokens": corpus.normalize_tokens,
+    "remove_stopwords": corpus.remove_stopwords,
     "read_metric_log": reports.read_metric_log_query,
     "model_curves": reports.model_curves,
     "metric_profile": reports.metric_profile,
@@ -25,10 +28,17 @@ QUERIES = {
 }
 
 
+def _is_list_column(series):
+    values = series.dropna()
+    return series.dtype == object and len(values) > 0 and not isinstance(values.iloc[0], str)
+
+
 def _canonical(df, cols):
     out = df[cols].copy()
     for c in cols:
-        if out[c].dtype.kind in "iu" or str(out[c].dtype) in ("Int64", "Int32"):
+        if _is_list_column(out[c]):
+            out[c] = out[c].map(lambda v: None if v is None else tuple(v))
+        elif out[c].dtype.kind in "iu" or str(out[c].dtype) in ("Int64", "Int32"):
             out[c] = out[c].astype("Int64")
         elif out[c].dtype.kind == "f":
             values = out[c].dropna()
@@ -49,7 +59,7 @@ def _duck(folder, sql):
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_matches_reference_sql(spark, data_dir, name):
-    for sf in ("sf0.001", "sf0.01"):
+    for sf in ("sf0.001", "sf0.01", "odd"):
         folder = os.path.join(data_dir, sf)
         ours = QUERIES[name](spark, folder).toPandas()
         ref = _duck(folder, oracle.sql_for(name))
