@@ -11,13 +11,17 @@ A batch step assigns with the old centres, sums the assigned rows per
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from streamlearn.operators.dense import check_dense_size, dense_vector, with_dots
+from streamlearn.operators.dense import (as_bucket_vector, check_dense_size, dense_vector, map_buffers, row_dots,
+                                         with_dots)
 
 
 @dataclass
@@ -62,16 +66,66 @@ def cluster_sums(assigned: DataFrame, features_col: str = "features") -> DataFra
             .groupBy("cluster", "feature").agg(F.sum("value").alias("s")))
 
 
-def update(model: KMeansModel, batch: DataFrame, features_col: str = "features") -> dict:
-    """One mini-batch step in place; returns per cluster ``m`` (rows assigned) and ``shift``."""
-    assigned = assign(model, batch, [features_col], features_col)
-    pdf = cluster_sums(assigned, features_col).toPandas()
+# Batches up to this many rows are assigned and summed in one task, without a shuffle.
+SINGLE_TASK_ROWS = 50_000
+
+_SUMS_SCHEMA = T.StructType([T.StructField("cluster", T.IntegerType()), T.StructField("feature", T.IntegerType()),
+                             T.StructField("s", T.DoubleType())])
+
+
+def _assign_and_sum(shared, num_features: int):
+    """Per task: assign each row to its nearest centre and sum the rows per (cluster, bucket) in NumPy."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        centres, norms = shared.value
+        k = len(centres)
+        totals: dict[int, float] = {}
+        counts = np.zeros(k)
+        for batch in batches:
+            n = batch.num_rows
+            rows, keys, values = map_buffers(batch.column(0))
+            sq = np.bincount(rows, weights=values * values, minlength=n)
+            dist = np.stack([np.maximum(0.0, sq - 2.0 * row_dots(rows, keys, values, centres[j], n) + norms[j])
+                             for j in range(k)])
+            cluster = np.argmin(dist, axis=0)
+            counts += np.bincount(cluster, minlength=k)
+            combined = cluster[rows].astype(np.int64) * num_features + keys
+            unique, inverse = np.unique(combined, return_inverse=True)
+            sums = np.bincount(inverse, weights=values)
+            for key, value in zip(unique.tolist(), sums.tolist()):
+                totals[key] = totals.get(key, 0.0) + value
+        keys_out = np.array(list(totals.keys()), dtype=np.int64)
+        out = {"cluster": (keys_out // num_features).astype(np.int32).tolist() + list(range(k)),
+               "feature": (keys_out % num_features).astype(np.int32).tolist() + [-1] * k,
+               "s": list(totals.values()) + counts.tolist()}
+        yield pa.RecordBatch.from_pydict(out, schema=pa.schema([("cluster", pa.int32()), ("feature", pa.int32()),
+                                                                ("s", pa.float64())]))
+    return run
+
+
+def batch_sums(model: KMeansModel, batch: DataFrame, n_rows: int | None = None,
+               features_col: str = "features") -> DataFrame:
+    """(cluster, feature, s) sums of the batch's rows under the current centres, plus (cluster, -1, rows)."""
+    if n_rows is not None and n_rows <= SINGLE_TASK_ROWS:
+        spark = batch.sparkSession
+        vectors = [as_bucket_vector(c) for c in model.centres]
+        shared = spark.sparkContext.broadcast((vectors, [float(np.dot(c, c)) for c in model.centres]))
+        return batch.select(features_col).coalesce(1).mapInArrow(_assign_and_sum(shared, model.num_features),
+                                                                 _SUMS_SCHEMA)
+    return cluster_sums(assign(model, batch, [features_col], features_col), features_col)
+
+
+def update(model: KMeansModel, batch: DataFrame, features_col: str = "features", n_rows: int | None = None) -> dict:
+    """One mini-batch step in place; returns per cluster ``m`` (rows assigned) and ``shift``.
+
+    With ``n_rows`` known and small, assignment and sums run in one task.
+    """
+    pdf = batch_sums(model, batch, n_rows, features_col).toPandas()
     before = model.copy_centres()
     m = np.zeros(model.k, dtype=np.int64)
     for k in range(model.k):
         part = pdf[pdf["cluster"] == k]
         head = part[part["feature"] == -1]
-        mk = int(head["s"].sum()) if len(head) else 0
+        mk = int(round(head["s"].sum())) if len(head) else 0
         m[k] = mk
         if mk == 0:
             continue

@@ -219,8 +219,18 @@ def batch_updates(models: list[LinearModel], batch: DataFrame, key_col: str, n_r
         F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(shards)).alias("__shard"),
         F.xxhash64(key, F.lit(seed + 1)).alias("__order"), key.alias("__key"),
         F.col(label_col).cast("int").alias("label"), F.col(features_col).alias("features"))
-    updates = rows.groupBy("__shard").applyInArrow(_shard_pass(shared, positive, n_rows, count_classes),
-                                                   UPDATE_SCHEMA)
+    shard_pass = _shard_pass(shared, positive, n_rows, count_classes)
+    if shards == 1:
+        # One shard: the whole batch goes through one task without a shuffle,
+        # and every (model, label, bucket) key comes out exactly once.
+        def single(batches):
+            table = pa.Table.from_batches(list(batches))
+            if table.num_rows:
+                yield from shard_pass(table).to_batches()
+
+        updates = rows.coalesce(1).mapInArrow(single, UPDATE_SCHEMA)
+        return updates.withColumn("top", F.col("value")), shared
+    updates = rows.groupBy("__shard").applyInArrow(shard_pass, UPDATE_SCHEMA)
     summary = updates.groupBy("model_id", "label", "feature").agg(
         F.sum("value").alias("value"), F.sum("aux").alias("aux"), F.max("steps").alias("steps"),
         F.max("value").alias("top"))

@@ -221,7 +221,7 @@ def train_stream(spark: SparkSession, stream: DataFrame, out: str, preprocessor:
         if km is not None:
             if batch_no == 0:
                 km.centres = K.seed_plus_plus(features, "row_key", num_features, k=km.k).centres
-            K.update(km, features)
+            K.update(km, features, n_rows=n)
             extra.append(ModelStore.kmeans_model(km))
         store.save(trainer, batch_no, metrics=rows, extra=extra)
         loaded["v"] = batch_no
@@ -258,7 +258,7 @@ def cluster_stream(spark: SparkSession, stream: DataFrame, out: str, preprocesso
         if batch_no == 0:
             km.centres = K.seed_plus_plus(features, "row_key", num_features, k=km.k, seed=seed).centres
             km.counts = np.zeros(km.k, dtype=np.int64)
-        K.update(km, features)
+        K.update(km, features, n_rows=n)
         assigned = K.assign(km, features, ["row_key", "label", "features"])
         agg = assigned.agg(F.sum("dist2").alias("sse"), F.count(F.lit(1)).alias("n"),
                            F.avg(F.when(((F.col("cluster") == 1) & (F.col("label") == 4))

@@ -58,3 +58,16 @@ def test_rows_without_features_are_counted(spark):
     step = K.update(model, df)
     assert step["m"] == [2, 1]
     assert np.allclose(model.centres[0], [0.0, 0.5])
+
+
+def test_single_task_update_equals_shuffled_update(spark):
+    rng = np.random.default_rng(5)
+    pts = [tuple(p) for p in rng.normal(size=(200, 4))]
+    df = _points(spark, pts, [0] * 200)
+    start = [np.array(pts[0]), np.array(pts[1])]
+    a = K.KMeansModel(4, centres=[c.copy() for c in start])
+    b = K.KMeansModel(4, centres=[c.copy() for c in start])
+    step_a = K.update(a, df, n_rows=200)
+    step_b = K.update(b, df)
+    assert step_a["m"] == step_b["m"]
+    assert all(np.allclose(x, y) for x, y in zip(a.centres, b.centres))
