@@ -178,17 +178,20 @@ def run_micro_batches(spark: SparkSession, stream: DataFrame, out: str, preproce
     def on_trigger(lines: DataFrame, epoch_id: int) -> None:
         seen = step.epochs.lookup(epoch_id)
         records, line_ids = step.decode(lines, epoch_id)
-        features = step.labelled_features(records)
-        features.write.mode("overwrite").parquet(os.path.join(out, "features", f"epoch={epoch_id}"))
-        features = spark.read.parquet(os.path.join(out, "features", f"epoch={epoch_id}"))
-        n = features.count()
-        if seen is not False:
-            batch_no = seen
-        else:
-            batch_no = step.epochs.next_batch_no(epoch_id) if n > 0 else None
-        if batch_no is not None and handler is not None:
-            handler(batch_no, features, n, epoch_id)
-        step.epochs.record(epoch_id, line_ids, n, batch_no)
+        # The batch's features feed several jobs (learn, score, save); they are
+        # kept for the trigger and recomputed from its replayable input if lost.
+        features = step.labelled_features(records).persist()
+        try:
+            n = features.count()
+            if seen is not False:
+                batch_no = seen
+            else:
+                batch_no = step.epochs.next_batch_no(epoch_id) if n > 0 else None
+            if batch_no is not None and handler is not None:
+                handler(batch_no, features, n, epoch_id)
+            step.epochs.record(epoch_id, line_ids, n, batch_no)
+        finally:
+            features.unpersist()
 
     _run(stream, on_trigger, os.path.join(out, "checkpoint"), stop_marker, processing_time)
     return step.epochs.table()
