@@ -21,21 +21,12 @@ from streamlearn.operators.linear import LinearModel
 from streamlearn.operators.trainer import Trainer, metric_rows, standard_linear
 from streamlearn.plans.corpus import Corpus
 from streamlearn.session import work_folder
-from streamlearn.sources.model_store import ModelStore
+from streamlearn.sources.model_store import METRIC_SCHEMA, ModelStore
 
 TRAIN_BATCH_SIZE = 5000
 TEST_BATCH_SIZE = 1000
 STUDY_BATCH_SIZES = (2500, 5000, 10000, 20000)
 
-METRIC_SCHEMA = T.StructType([
-    T.StructField("batch_no", T.LongType()),
-    T.StructField("model_id", T.StringType()),
-    T.StructField("metric", T.StringType()),
-    T.StructField("value", T.DoubleType()),
-    T.StructField("n", T.LongType()),
-])
-
-
 class FeatureBlocks:
     """Featurized labelled rows of one split, written once, readable batch by batch.
 
@@ -130,8 +121,8 @@ def replay_train_table(spark: SparkSession, folder: str, size: int = TRAIN_BATCH
     blocks = FeatureBlocks(corpus, "train", size, num_features)
     trainer = Trainer(num_features, standard_linear(num_features))
     store = ModelStore(spark, store_path or work_folder(spark, "models"), run_id="replay", num_features=num_features)
-    rows = train_over(blocks, trainer, size, score_each=True, store=store, resume=True)
-    return _metrics_frame(spark, rows)
+    train_over(blocks, trainer, size, score_each=True, store=store, resume=True)
+    return store.metrics()
 
 
 def test_metrics(corpus: Corpus, trainer: Trainer, batch_size: int = TEST_BATCH_SIZE,
