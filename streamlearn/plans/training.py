@@ -27,11 +27,20 @@ TRAIN_BATCH_SIZE = 5000
 TEST_BATCH_SIZE = 1000
 STUDY_BATCH_SIZES = (2500, 5000, 10000, 20000)
 
+# Rows per folder of written features, and the Parquet row-group size inside it.
+SEGMENT_ROWS = 1_000_000
+ROW_GROUP_BYTES = 4 * 1024 * 1024
+
+
 class FeatureBlocks:
     """Featurized labelled rows of one split, written once, readable batch by batch.
 
     ``block`` is ``(row_no - 1) div block_size``; a batch of any size that is
-    a multiple of ``block_size`` is a contiguous block range.
+    a multiple of ``block_size`` is a contiguous block range. Rows are stored
+    in row order, in folders of about a million rows (``segment``) with small
+    row groups, so reading a batch prunes to one or two folders and then to
+    the row groups whose ``block`` range overlaps it, however many batches
+    there are.
     """
 
     def __init__(self, corpus: Corpus, split: str, block_size: int,
@@ -39,21 +48,26 @@ class FeatureBlocks:
         spark = corpus.spark
         self.spark = spark
         self.block_size = block_size
+        self.blocks_per_segment = max(1, SEGMENT_ROWS // block_size)
         self.path = work_folder(spark, f"features-{split}")
         rows, total = corpus.batched_counted(split, block_size)
         featurized = corpus.featurized(rows, num_features=num_features, normalize=True)
         # Numbered rows sit in contiguous ranges per partition, so writing by
-        # block needs no further shuffle; a block split across two partitions
-        # simply gets two files.
-        (featurized.select(F.col("batch_no").alias("block"), F.col("row_no").alias("row_key"),
-                           "tweet_id", F.col("label").cast("int").alias("label"), "features")
-         .write.mode("overwrite").partitionBy("block").parquet(self.path))
+        # segment needs no further shuffle; the sort only orders each task's
+        # rows by row number, which they almost are already.
+        segment = F.floor(F.col("batch_no") / F.lit(self.blocks_per_segment)).cast("long")
+        (featurized.select(segment.alias("segment"), F.col("batch_no").alias("block"),
+                           F.col("row_no").alias("row_key"), "tweet_id", F.col("label").cast("int").alias("label"),
+                           "features")
+         .sortWithinPartitions("segment", "row_key")
+         .write.mode("overwrite").option("parquet.block.size", ROW_GROUP_BYTES)
+         .partitionBy("segment").parquet(self.path))
         full, rest = divmod(total, block_size)
         self.block_rows = {b: block_size for b in range(full)}
         if rest:
             self.block_rows[full] = rest
         self._table = spark.read.parquet(self.path) if total else spark.createDataFrame(
-            [], "row_key long, tweet_id long, label int, features map<int,double>, block long")
+            [], "block long, row_key long, tweet_id long, label int, features map<int,double>, segment long")
 
     @property
     def total_rows(self) -> int:
@@ -71,7 +85,8 @@ class FeatureBlocks:
         return sum(self.block_rows.get(k, 0) for k in range(first, last + 1))
 
     def read(self, first: int, last: int) -> DataFrame:
-        return self._table.where(F.col("block").between(first, last))
+        segments = F.col("segment").between(first // self.blocks_per_segment, last // self.blocks_per_segment)
+        return self._table.where(segments & F.col("block").between(first, last))
 
     def read_all(self) -> DataFrame:
         return self._table
