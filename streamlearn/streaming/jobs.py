@@ -250,7 +250,6 @@ def cluster_stream(spark: SparkSession, stream: DataFrame, out: str, preprocesso
     and label agreement are logged and the centres saved per version."""
     store = ModelStore(spark, os.path.join(out, "models"), "cluster", num_features)
     km = K.KMeansModel(num_features)
-    metrics_path = os.path.join(out, "cluster_metrics")
     loaded = {"v": -1}
 
     def handler(batch_no: int, features: DataFrame, n: int, epoch_id: int) -> None:
@@ -270,17 +269,19 @@ def cluster_stream(spark: SparkSession, stream: DataFrame, out: str, preprocesso
         keyed = assigned.select(F.lit(batch_no).cast("long").alias("batch_no"),
                                 F.xxhash64("row_key").alias("row_key"), "cluster", "features")
         sil = batch_silhouette(keyed).collect()
-        row = pd.DataFrame([{"batch_no": batch_no, "n": int(agg["n"]), "sse": float(agg["sse"] or 0.0),
-                             "silhouette": sil[0]["silhouette"] if sil else None,
-                             "agreement": float(agg["agreement"])}])
-        row["silhouette"] = row["silhouette"].astype("float64")
-        spark.createDataFrame(row, CLUSTER_METRIC_SCHEMA).coalesce(1).write.mode("overwrite") \
-            .parquet(os.path.join(metrics_path, f"version={batch_no}"))
-        store.save_models([ModelStore.kmeans_model(km)], batch_no)
+        measures = {"sse": float(agg["sse"] or 0.0), "silhouette": sil[0]["silhouette"] if sil else None,
+                    "agreement": float(agg["agreement"])}
+        rows = [{"batch_no": batch_no, "model_id": km.model_id, "metric": k, "value": v, "n": int(agg["n"])}
+                for k, v in measures.items()]
+        store.save_models([ModelStore.kmeans_model(km)], batch_no, metrics=rows)
         loaded["v"] = batch_no
 
     run_micro_batches(spark, stream, out, preprocessor, handler, num_features=num_features)
-    return _read_or_empty(spark, metrics_path, CLUSTER_METRIC_SCHEMA).select(*CLUSTER_METRIC_SCHEMA.names)
+    m = store.metrics()
+    return m.groupBy("batch_no").agg(
+        F.max("n").alias("n"), *[F.max(F.when(F.col("metric") == k, F.col("value"))).alias(k)
+                                 for k in ("sse", "silhouette", "agreement")]
+    ).select(*CLUSTER_METRIC_SCHEMA.names)
 
 
 def score_stream(spark: SparkSession, stream: DataFrame, out: str, preprocessor: Preprocessor, models_path: str,

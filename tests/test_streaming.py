@@ -101,3 +101,16 @@ def test_sweep_stream_logs_every_setting(spark):
     nb = train[(train.model_id == "nb") & (train.metric == "accuracy")].set_index("batch_no").value
     alpha1 = sweep[sweep.setting == "nb_alpha_1"].set_index("batch_no").accuracy
     assert (nb.sort_index() - alpha1.sort_index()).abs().max() < 1e-12
+
+
+def test_cluster_stream_laws_and_restart(spark):
+    landing, out = tempfile.mkdtemp(), tempfile.mkdtemp()
+    _write_lines(landing, [0, 1, 2])
+    jobs.cluster_stream(spark, jobs.wire_stream(spark, landing), out, _pre(), num_features=1 << 10)
+    _write_lines(landing, [3, 4])
+    metrics = jobs.cluster_stream(spark, jobs.wire_stream(spark, landing), out, _pre(),
+                                  num_features=1 << 10).toPandas().sort_values("batch_no")
+    assert list(metrics.columns) == ["batch_no", "n", "sse", "silhouette", "agreement"]
+    assert list(metrics.batch_no) == [0, 1, 2, 3] and list(metrics.n) == [12, 12, 12, 12]
+    assert (metrics.sse >= 0).all() and metrics.agreement.between(0, 1).all()
+    assert metrics.silhouette.dropna().between(-1, 1).all()
