@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 from streamlearn.operators import kmeans as K
 from streamlearn.operators.features import DEFAULT_NUM_FEATURES, hash_features
 from streamlearn.operators.preprocess import Preprocessor
-from streamlearn.operators.silhouette import batch_silhouette
+from streamlearn.operators.silhouette import SINGLE_TASK_ROWS, batch_silhouette, single_batch_silhouette
 from streamlearn.operators.trainer import Trainer, metric_rows, standard_linear, sweep_linear
 from streamlearn.sources.envelope import parse_lines, payload_lines, records_of, rejects_of
 from streamlearn.sources.model_store import METRIC_SCHEMA, ModelStore
@@ -266,9 +266,12 @@ def cluster_stream(spark: SparkSession, stream: DataFrame, out: str, preprocesso
                            F.avg(F.when(((F.col("cluster") == 1) & (F.col("label") == 4))
                                         | ((F.col("cluster") == 0) & (F.col("label") == 0)), 1.0)
                                  .otherwise(0.0)).alias("agreement")).collect()[0]
-        keyed = assigned.select(F.lit(batch_no).cast("long").alias("batch_no"),
-                                F.xxhash64("row_key").alias("row_key"), "cluster", "features")
-        sil = batch_silhouette(keyed).collect()
+        if n <= SINGLE_TASK_ROWS:
+            sil = single_batch_silhouette(assigned, batch_no, km.k).collect()
+        else:
+            keyed = assigned.select(F.lit(batch_no).cast("long").alias("batch_no"),
+                                    F.xxhash64("row_key").alias("row_key"), "cluster", "features")
+            sil = batch_silhouette(keyed).collect()
         measures = {"sse": float(agg["sse"] or 0.0), "silhouette": sil[0]["silhouette"] if sil else None,
                     "agreement": float(agg["agreement"])}
         rows = [{"batch_no": batch_no, "model_id": km.model_id, "metric": k, "value": v, "n": int(agg["n"])}

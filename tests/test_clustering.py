@@ -71,3 +71,15 @@ def test_single_task_update_equals_shuffled_update(spark):
     step_b = K.update(b, df)
     assert step_a["m"] == step_b["m"]
     assert all(np.allclose(x, y) for x, y in zip(a.centres, b.centres))
+
+
+def test_single_task_silhouette_equals_tiled(spark):
+    from streamlearn.operators.silhouette import single_batch_silhouette
+    rng = np.random.default_rng(11)
+    pts = rng.normal(size=(90, 3)) + np.repeat([[0, 0, 0], [2, 2, 2], [0, 3, 0]], 30, axis=0)
+    df = _points(spark, [tuple(p) for p in pts], [0] * 90)
+    model = K.KMeansModel(3, centres=[pts[:45].mean(axis=0), pts[45:].mean(axis=0)])
+    assigned = K.assign(model, df, ["row_key", "features"]).withColumn("batch_no", F.lit(0).cast("long"))
+    tiled = batch_silhouette(assigned, tile_rows=13).first()["silhouette"]
+    single = single_batch_silhouette(assigned, 0, tile_rows=17).first()["silhouette"]
+    assert abs(tiled - single) < 1e-9
