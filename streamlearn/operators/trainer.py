@@ -10,16 +10,20 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamlearn.operators.bayes import NaiveBayes
-from streamlearn.operators.dense import with_dots
+from streamlearn.operators.dense import as_bucket_vector, map_buffers, row_dots, with_dots
 from streamlearn.operators.evaluate import POSITIVE, confusion
 from streamlearn.operators.linear import SCALE_MARKER, LinearModel, apply_linear_updates, batch_updates
 
 METRICS = ("accuracy", "f1", "precision", "recall")
+# A batch of up to this many rows is scored and counted in one task.
+SINGLE_TASK_ROWS = 50_000
 
 
 def standard_linear(num_features: int, seed: int = 0) -> list[LinearModel]:
@@ -76,8 +80,8 @@ class Trainer:
         if self.linear:
             apply_linear_updates(self.linear, collected[collected["model_id"] != "nb"])
 
-    def predictions(self, df: DataFrame, keep: list[str], features_col: str = "features") -> DataFrame:
-        """``keep`` plus one ``pred_<model_id>`` column (0 or 4) per model."""
+    def _score_vectors(self) -> tuple[dict, dict, set]:
+        """Named model vectors, their constant terms, and which are scored on presence only."""
         vectors, constants, binary = {}, {}, set()
         for model_id, alpha in self.nb_ids.items():
             const, odds = self.bayes.log_tables(alpha)
@@ -86,7 +90,12 @@ class Trainer:
                 vectors[name], constants[name] = odds[c], const[c]
                 binary.add(name)
         for m in self.linear:
-            vectors[m.model_id], constants[m.model_id] = m.weights, m.intercept
+            vectors[m.model_id], constants[m.model_id] = as_bucket_vector(m.weights), m.intercept
+        return vectors, constants, binary
+
+    def predictions(self, df: DataFrame, keep: list[str], features_col: str = "features") -> DataFrame:
+        """``keep`` plus one ``pred_<model_id>`` column (0 or 4) per model."""
+        vectors, constants, binary = self._score_vectors()
         dots = with_dots(df, features_col, vectors, keep, binary=binary)
         preds = []
         for model_id in self.nb_ids:
@@ -98,6 +107,48 @@ class Trainer:
             preds.append(F.when(score > 0, F.lit(4)).otherwise(F.lit(0)).alias(f"pred_{m.model_id}"))
         return dots.select(*keep, *preds)
 
+    def batch_confusion(self, df: DataFrame, n_rows: int, label_col: str = "label",
+                        features_col: str = "features") -> pd.DataFrame:
+        """Confusion counts of every model over one batch (model_id, n, tp, fp, fn, tn), collected.
+
+        A batch that fits one task is scored and counted there in one pass;
+        a larger one goes through :meth:`confusion_by`.
+        """
+        if n_rows > SINGLE_TASK_ROWS:
+            return self.confusion_by(df, [], label_col).toPandas()
+        vectors, constants, binary = self._score_vectors()
+        spark = df.sparkSession
+        shared = spark.sparkContext.broadcast((vectors, constants, binary))
+        nb_ids, linear_ids = list(self.nb_ids), [m.model_id for m in self.linear]
+
+        def count(batches):
+            vecs, consts, binary_names = shared.value
+            table = pa.Table.from_batches(list(batches))
+            n = table.num_rows
+            labels = table.column(0).to_numpy(zero_copy_only=False) if n else np.zeros(0)
+            rows, keys, values = map_buffers(table.column(1)) if n else (np.zeros(0, np.int64),) * 2 + (
+                np.zeros(0),)
+
+            def score(name):
+                raw = row_dots(rows, keys, values, vecs[name], n, name in binary_names) + consts[name]
+                return np.round(raw, 9)
+
+            out = {k: [] for k in ("model_id", "n", "tp", "fp", "fn", "tn")}
+            positive = labels == POSITIVE
+            for mid in nb_ids + linear_ids:
+                said = score(f"{mid}__4") > score(f"{mid}__0") if mid in nb_ids else score(mid) > 0
+                for key, value in (("model_id", mid), ("n", n), ("tp", int(np.sum(positive & said))),
+                                   ("fp", int(np.sum(~positive & said))), ("fn", int(np.sum(positive & ~said))),
+                                   ("tn", int(np.sum(~positive & ~said)))):
+                    out[key].append(value)
+            yield pa.RecordBatch.from_pydict(out)
+
+        schema = "model_id string, n long, tp long, fp long, fn long, tn long"
+        counted = df.select(F.col(label_col).cast("int"), features_col).coalesce(1).mapInArrow(count, schema)
+        result = counted.toPandas()
+        shared.unpersist()
+        return result
+
     def confusion_by(self, df: DataFrame, keys: list[str], label_col: str = "label") -> DataFrame:
         """Per key and model: n, tp, fp, fn, tn, from one aggregation."""
         preds = self.predictions(df, [*keys, label_col])

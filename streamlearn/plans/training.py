@@ -115,7 +115,7 @@ def train_over(blocks: FeatureBlocks, trainer: Trainer, size: int, score_each: b
         trainer.learn(batch, n, key_col="row_key")
         batch_rows = []
         if score_each:
-            counts = trainer.confusion_by(batch, []).toPandas()
+            counts = trainer.batch_confusion(batch, n)
             batch_rows = metric_rows(counts, batch_no)
             rows.extend(batch_rows)
         if store is not None:

@@ -218,8 +218,7 @@ def train_stream(spark: SparkSession, stream: DataFrame, out: str, preprocessor:
             if km is not None:
                 store.load_kmeans(km, batch_no - 1)
         trainer.learn(features, n, key_col="row_key")
-        counts = trainer.confusion_by(features, []).toPandas()
-        rows = metric_rows(counts, batch_no)
+        rows = metric_rows(trainer.batch_confusion(features, n), batch_no)
         extra = []
         if km is not None:
             if batch_no == 0:
@@ -299,8 +298,7 @@ def score_stream(spark: SparkSession, stream: DataFrame, out: str, preprocessor:
     metrics_path = os.path.join(out, "test_metrics")
 
     def handler(batch_no: int, features: DataFrame, n: int, epoch_id: int) -> None:
-        counts = trainer.confusion_by(features, []).toPandas()
-        pdf = pd.DataFrame(metric_rows(counts, batch_no))
+        pdf = pd.DataFrame(metric_rows(trainer.batch_confusion(features, n), batch_no))
         spark.createDataFrame(pdf, METRIC_SCHEMA).coalesce(1) \
             .write.mode("overwrite").parquet(os.path.join(metrics_path, f"version={batch_no}"))
 
@@ -322,8 +320,7 @@ def sweep_stream(spark: SparkSession, stream: DataFrame, out: str, preprocessor:
         if loaded["v"] != batch_no - 1 and batch_no > 0:
             store.load_into(trainer, batch_no - 1)
         trainer.learn(features, n, key_col="row_key")
-        counts = trainer.confusion_by(features, []).toPandas()
-        rows = [r for r in metric_rows(counts, batch_no) if r["metric"] == "accuracy"]
+        rows = [r for r in metric_rows(trainer.batch_confusion(features, n), batch_no) if r["metric"] == "accuracy"]
         store.save(trainer, batch_no, metrics=rows)
         loaded["v"] = batch_no
 

@@ -21,3 +21,15 @@ def test_holdout_nb_equals_pooled_nb_predict(spark, small):
     weighted = (nb.value * nb.n).sum() / nb.n.sum()
     assert abs(weighted - (pooled.label == pooled.prediction).mean()) < 1e-12
     assert set(metrics.model_id) == {"nb", "sgd", "pa"}
+
+
+def test_batch_confusion_single_task_equals_aggregation(spark, small):
+    from streamlearn.operators.trainer import Trainer, standard_linear
+    blocks = training.FeatureBlocks(training.Corpus(spark, small), "train", 50, 1 << 12)
+    trainer = Trainer(1 << 12, standard_linear(1 << 12))
+    batch = blocks.read(0, 0)
+    trainer.learn(batch, blocks.rows_in(0, 0), key_col="row_key")
+    single = trainer.batch_confusion(batch, blocks.rows_in(0, 0)).set_index("model_id").sort_index()
+    shuffled = trainer.confusion_by(batch, []).toPandas().set_index("model_id").sort_index()
+    for col in ("n", "tp", "fp", "fn", "tn"):
+        assert list(single[col]) == list(shuffled[col])
