@@ -6,7 +6,7 @@ import pyarrow as pa
 from streamlearn.functions.hashing import buckets, hashed_counts_arrow, murmur3_32
 
 
-def reference_murmur3(data: bytes, seed: int = 0) -> int:
+def plain_murmur3(data: bytes, seed: int = 0) -> int:
     """Plain MurmurHash3 x86_32, written from the published algorithm, for comparison."""
     mask = 0xFFFFFFFF
 
@@ -32,12 +32,12 @@ def reference_murmur3(data: bytes, seed: int = 0) -> int:
     return h - (1 << 32) if h >= 1 << 31 else h
 
 
-def test_matches_reference_on_random_words():
+def test_matches_plain_implementation_on_random_words():
     rng = random.Random(7)
     alphabet = "abcxyz_09éü日本İ"
     words = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 40))) for _ in range(2000)]
     got = murmur3_32(pa.array(words))
-    expected = np.array([reference_murmur3(w.encode("utf-8")) for w in words], dtype=np.int32)
+    expected = np.array([plain_murmur3(w.encode("utf-8")) for w in words], dtype=np.int32)
     assert (got == expected).all()
 
 

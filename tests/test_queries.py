@@ -110,6 +110,7 @@ def test_preprocess_equals_stage_by_stage(spark, small):
 
 def test_numbering_splits_a_heavily_repeated_key(spark):
     from streamlearn.operators.batching import number_rows_counted
+    # Made-up rows for the test: one message repeated 3,000 times among 500 others.
     rows = [(7, 4, "same text")] * 3000 + [(i, 0, f"t{i}") for i in range(500)]
     df = spark.createDataFrame(rows, "tweet_id long, sentiment int, tweet string").repartition(5)
     numbered, total = number_rows_counted(df, [F.col("tweet_id"), F.col("sentiment"), F.col("tweet")], 8)
