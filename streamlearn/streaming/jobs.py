@@ -59,6 +59,26 @@ def wire_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -
             .parquet(landing))
 
 
+def text_line_stream(spark: SparkSession, folder: str | None = None, stream_name: str = "train",
+                     host: str | None = None, port: int | None = None) -> DataFrame:
+    """Plain text lines (a folder of text files, or a socket) as payload lines with the declared schema.
+
+    Each line becomes one payload. For files, ``line_id`` is a hash of the
+    file name and the line, so it is the same when the source replays a
+    trigger (identical lines of one file share it); ``received_at`` is the
+    time the trigger ran. A socket source cannot replay, so its lines are
+    keyed by text and arrival time and get no exactly-once guarantee.
+    """
+    if folder is not None:
+        raw = spark.readStream.text(folder)
+        line_id = F.xxhash64(F.input_file_name(), F.col("value"))
+    else:
+        raw = spark.readStream.format("socket").option("host", host).option("port", port).load()
+        line_id = F.xxhash64(F.col("value"), F.current_timestamp())
+    return raw.select(line_id.alias("line_id"), F.lit(stream_name).alias("stream"),
+                      F.current_timestamp().alias("received_at"), F.col("value"))
+
+
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     if os.path.isdir(path):
         try:

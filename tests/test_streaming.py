@@ -114,3 +114,13 @@ def test_cluster_stream_laws_and_restart(spark):
     assert list(metrics.batch_no) == [0, 1, 2, 3] and list(metrics.n) == [12, 12, 12, 12]
     assert (metrics.sse >= 0).all() and metrics.agreement.between(0, 1).all()
     assert metrics.silhouette.dropna().between(-1, 1).all()
+
+
+def test_text_line_stream_feeds_ingest(spark):
+    landing, out = tempfile.mkdtemp(), tempfile.mkdtemp()
+    for i in (0, 1):
+        with open(os.path.join(landing, f"part-{i}.txt"), "w", encoding="utf-8") as f:
+            f.write(_payload(i) + "\n")
+    records = jobs.ingest_wire_lines(spark, jobs.text_line_stream(spark, landing), out)
+    assert records.count() == 24
+    assert records.select("line_id").distinct().count() == 2
