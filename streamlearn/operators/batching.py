@@ -32,6 +32,15 @@ def number_rows(df: DataFrame, order: list[Column], num_partitions: int | None =
 def number_rows_counted(df: DataFrame, order: list[Column], num_partitions: int | None = None,
                         out_col: str = "row_no") -> tuple[DataFrame, int]:
     """:func:`number_rows` and the total row count. Each partition holds a contiguous range of numbers."""
+    numbered, offsets = number_rows_by_partition(df, order, num_partitions, out_col)
+    return numbered.drop("part"), offsets[-1] if offsets else 0
+
+
+def number_rows_by_partition(df: DataFrame, order: list[Column], num_partitions: int | None = None,
+                             out_col: str = "row_no") -> tuple[DataFrame, list[int]]:
+    """:func:`number_rows` plus a ``part`` column: the partition, which holds rows
+    ``offsets[part] + 1`` to ``offsets[part + 1]``. Returns the frame and ``offsets``
+    (one more entry than partitions; the last is the total)."""
     spark = df.sparkSession
     if num_partitions is None:
         num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -53,9 +62,11 @@ def number_rows_counted(df: DataFrame, order: list[Column], num_partitions: int
         offsets.append(running)
         running += sizes.get(p, 0)
     if not offsets:
-        return tagged.drop("__mid").withColumn(out_col, F.lit(None).cast("bigint")), 0
+        empty = tagged.drop("__mid").withColumn(out_col, F.lit(None).cast("bigint"))
+        return empty.withColumn("part", F.lit(None).cast("int")), []
     offset_of = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), (partition + 1).cast("int"))
-    return tagged.withColumn(out_col, offset_of + position + 1).drop("__mid"), running
+    numbered = tagged.withColumn(out_col, offset_of + position + 1).withColumn("part", partition.cast("int"))
+    return numbered.drop("__mid"), offsets + [running]
 
 
 def assign_batches(df: DataFrame, order: list[Column], size: int, num_partitions: int | None = None,

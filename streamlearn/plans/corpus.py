@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from streamlearn.functions import text as T
 from streamlearn.functions.columns import let
-from streamlearn.operators.batching import assign_batches_counted, corpus_order
+from streamlearn.operators.batching import assign_batches_counted, corpus_order, number_rows_by_partition
 from streamlearn.operators.evaluate import CLASSES
 from streamlearn.operators.features import DEFAULT_NUM_FEATURES, hash_features, tfidf, word_hashes
 from streamlearn.operators.preprocess import Preprocessor, lemmatize_tokens, stem_tokens
@@ -65,6 +65,12 @@ class Corpus:
         """Labelled rows of one split (id, label, text) with ``row_no`` and ``batch_no`` in corpus order."""
         return self.batched_counted(split, size)[0]
 
+    def batched_by_partition(self, split: str = "train", size: int = 5000) -> tuple[DataFrame, list[int]]:
+        """:meth:`batched` with a ``part`` column and the row offset at which each part starts."""
+        rows = self.labelled(split).select("tweet_id", "sentiment", "tweet", "label")
+        numbered, offsets = number_rows_by_partition(rows, corpus_order())
+        return numbered.withColumn("batch_no", F.floor((F.col("row_no") - 1) / F.lit(size)).cast("bigint")), offsets
+
     def batched_counted(self, split: str = "train", size: int = 5000) -> tuple[DataFrame, int]:
         """:meth:`batched` and the number of rows.
 

@@ -10,6 +10,8 @@ lost executor costs a partition, never a rerun from the corpus.
 
 from __future__ import annotations
 
+import bisect
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +29,7 @@ TRAIN_BATCH_SIZE = 5000
 TEST_BATCH_SIZE = 1000
 STUDY_BATCH_SIZES = (2500, 5000, 10000, 20000)
 
-# Rows per folder of written features, and the Parquet row-group size inside it.
-SEGMENT_ROWS = 1_000_000
+# Parquet row-group size of written features.
 ROW_GROUP_BYTES = 4 * 1024 * 1024
 
 
@@ -36,11 +37,13 @@ class FeatureBlocks:
     """Featurized labelled rows of one split, written once, readable batch by batch.
 
     ``block`` is ``(row_no - 1) div block_size``; a batch of any size that is
-    a multiple of ``block_size`` is a contiguous block range. Rows are stored
-    in row order, in folders of about a million rows (``segment``) with small
-    row groups, so reading a batch prunes to one or two folders and then to
-    the row groups whose ``block`` range overlaps it, however many batches
-    there are.
+    a multiple of ``block_size`` is a contiguous block range. Numbering
+    leaves each partition holding one contiguous range of rows, so each
+    partition is written as its own folder (``segment``) with small row
+    groups: a batch read prunes to the one or two folders its rows fall in,
+    then to the row groups whose ``block`` range overlaps it. There is no
+    extra shuffle, and the folder count follows the partition count, not the
+    batch count.
     """
 
     def __init__(self, corpus: Corpus, split: str, block_size: int,
@@ -48,18 +51,14 @@ class FeatureBlocks:
         spark = corpus.spark
         self.spark = spark
         self.block_size = block_size
-        self.blocks_per_segment = max(1, SEGMENT_ROWS // block_size)
         self.path = work_folder(spark, f"features-{split}")
-        rows, total = corpus.batched_counted(split, block_size)
+        rows, offsets = corpus.batched_by_partition(split, block_size)
+        self.offsets = offsets
+        total = offsets[-1] if offsets else 0
         featurized = corpus.featurized(rows, num_features=num_features, normalize=True)
-        # Numbered rows sit in contiguous ranges per partition, so writing by
-        # segment needs no further shuffle; the sort only orders each task's
-        # rows by row number, which they almost are already.
-        segment = F.floor(F.col("batch_no") / F.lit(self.blocks_per_segment)).cast("long")
-        (featurized.select(segment.alias("segment"), F.col("batch_no").alias("block"),
+        (featurized.select(F.col("part").alias("segment"), F.col("batch_no").alias("block"),
                            F.col("row_no").alias("row_key"), "tweet_id", F.col("label").cast("int").alias("label"),
                            "features")
-         .sortWithinPartitions("segment", "row_key")
          .write.mode("overwrite").option("parquet.block.size", ROW_GROUP_BYTES)
          .partitionBy("segment").parquet(self.path))
         full, rest = divmod(total, block_size)
@@ -67,7 +66,15 @@ class FeatureBlocks:
         if rest:
             self.block_rows[full] = rest
         self._table = spark.read.parquet(self.path) if total else spark.createDataFrame(
-            [], "block long, row_key long, tweet_id long, label int, features map<int,double>, segment long")
+            [], "block long, row_key long, tweet_id long, label int, features map<int,double>, segment int")
+
+    def _segments(self, first: int, last: int) -> tuple[int, int]:
+        """Partitions holding rows of blocks ``first`` to ``last``."""
+        lo_row = first * self.block_size + 1
+        hi_row = (last + 1) * self.block_size
+        lo = max(0, bisect.bisect_left(self.offsets, lo_row) - 1)
+        hi = max(lo, bisect.bisect_left(self.offsets, hi_row) - 1)
+        return lo, hi
 
     @property
     def total_rows(self) -> int:
@@ -85,8 +92,8 @@ class FeatureBlocks:
         return sum(self.block_rows.get(k, 0) for k in range(first, last + 1))
 
     def read(self, first: int, last: int) -> DataFrame:
-        segments = F.col("segment").between(first // self.blocks_per_segment, last // self.blocks_per_segment)
-        return self._table.where(segments & F.col("block").between(first, last))
+        lo, hi = self._segments(first, last)
+        return self._table.where(F.col("segment").between(lo, hi) & F.col("block").between(first, last))
 
     def read_all(self) -> DataFrame:
         return self._table
