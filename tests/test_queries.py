@@ -118,3 +118,23 @@ def test_numbering_splits_a_heavily_repeated_key(spark):
     assert total == 3500 and list(got.row_no) == list(range(1, 3501))
     assert list(got.tweet_id[:7]) == list(range(7))
     assert (got.tweet_id.iloc[7:3007] == 7).all()
+
+
+def test_written_metric_logs_read_back_to_the_long_table(spark, small):
+    long = reports.long_metrics(spark, small).toPandas()
+    lines = reports.write_metric_log(spark, small).toPandas().sort_values(["file_name", "line_no"])
+    back = []
+    for name, part in lines.groupby("file_name"):
+        run_id, phase = name.split("/")[1], name.split("/")[2][:-4]
+        header = part.line.iloc[0].split(",")
+        assert header[0] == "batch_no" and header[1:] == sorted(header[1:], key=lambda h: tuple(h.split(" ")))
+        for line in part.line.iloc[1:]:
+            fields = line.split(",")
+            for col, text in zip(header[1:], fields[1:]):
+                if text != "":
+                    model_id, metric = col.split(" ")
+                    back.append((run_id, phase, int(fields[0]), model_id, metric, float(text)))
+    expected = sorted((r.run_id, r.phase, int(r.batch_no), r.model_id, r.metric, float(r.value))
+                      for r in long.itertuples() if r.value == r.value and r.value is not None
+                      and r.batch_no == r.batch_no)
+    assert sorted(back) == expected

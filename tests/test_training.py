@@ -33,3 +33,10 @@ def test_batch_confusion_single_task_equals_aggregation(spark, small):
     shuffled = trainer.confusion_by(batch, []).toPandas().set_index("model_id").sort_index()
     for col in ("n", "tp", "fp", "fn", "tn"):
         assert list(single[col]) == list(shuffled[col])
+
+
+def test_batch_size_study_naive_bayes_is_the_same_for_every_size(spark, small):
+    study = training.batch_size_study(spark, small, sizes=(50, 100)).toPandas()
+    nb = study[study.model_id == "nb"]
+    assert len(nb) == 2 and nb.mean_f1_pct.nunique() == 1 and nb.mean_accuracy_pct.nunique() == 1
+    assert set(study.model_id) == {"nb", "sgd", "pa"} and set(study.batch_size) == {50, 100}
