@@ -61,10 +61,8 @@ class FeatureBlocks:
                            "features")
          .write.mode("overwrite").option("parquet.block.size", ROW_GROUP_BYTES)
          .partitionBy("segment").parquet(self.path))
-        full, rest = divmod(total, block_size)
-        self.block_rows = {b: block_size for b in range(full)}
-        if rest:
-            self.block_rows[full] = rest
+        self.total = total
+        self.n_blocks = -(-total // block_size)
         self._table = spark.read.parquet(self.path) if total else spark.createDataFrame(
             [], "block long, row_key long, tweet_id long, label int, features map<int,double>, segment int")
 
@@ -78,18 +76,19 @@ class FeatureBlocks:
 
     @property
     def total_rows(self) -> int:
-        return sum(self.block_rows.values())
+        return self.total
 
-    def batches(self, size: int) -> list[tuple[int, int, int]]:
-        """(batch_no, first block, last block) for batches of ``size`` rows."""
+    def batches(self, size: int):
+        """(batch_no, first block, last block) for batches of ``size`` rows, in order."""
         if size % self.block_size:
             raise ValueError("batch size must be a multiple of the block size")
         per = size // self.block_size
-        n_blocks = max(self.block_rows, default=-1) + 1
-        return [(b, b * per, min(n_blocks, (b + 1) * per) - 1) for b in range((n_blocks + per - 1) // per)]
+        for b in range(-(-self.n_blocks // per)):
+            yield b, b * per, min(self.n_blocks, (b + 1) * per) - 1
 
     def rows_in(self, first: int, last: int) -> int:
-        return sum(self.block_rows.get(k, 0) for k in range(first, last + 1))
+        """Rows in blocks ``first`` to ``last``: every block is full but the last one."""
+        return max(0, min(self.total, (last + 1) * self.block_size) - first * self.block_size)
 
     def read(self, first: int, last: int) -> DataFrame:
         lo, hi = self._segments(first, last)
