@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlearn.llm.storage import saved
@@ -149,13 +149,9 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     placed = dealt.join(best, "block").select("block", F.inline(F.arrays_zip("pieces", "bins"))).select(
         F.col("pieces.piece").alias("piece"), F.col("pieces.row").alias("row"),
         (F.shiftleft(F.col("block"), 32) + F.col("bins")).alias("sequence_id"))
-    before = F.sum("piece.length").over(_within_sequence())
+    upto = Window.partitionBy("sequence_id").orderBy("row").rowsBetween(Window.unboundedPreceding, 0)
+    before = F.sum("piece.length").over(upto)
     placed = placed.select("piece.*", "sequence_id", (before - F.col("piece.length")).alias("offset"))
     alone = rows.filter(full).select("piece.*", (-1 - F.col("row")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     return placed.union(alone)
 
-
-def _within_sequence():
-    from pyspark.sql import Window
-
-    return Window.partitionBy("sequence_id").orderBy("row").rowsBetween(Window.unboundedPreceding, 0)
