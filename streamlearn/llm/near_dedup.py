@@ -9,10 +9,12 @@
    ``shared - min_matches + 1`` keys of each (the prefix). The frequent keys,
    which common passages make, are thus skipped.
 3. Within a posting list, members are compared with one hub, the member with
-   the most widely shared signature, not with each other. Only members which
-   that leaves outside the list's largest group are compared with the others.
-4. A candidate counts collisions over the whole signature, then the link is
-   confirmed on the full shingle sets.
+   the most widely shared signature, not with each other. That joins most of
+   a large group of copies.
+4. What is left are links between different groups. Two such nodes must share
+   one of their rarest shingles, the first ``1 - similarity`` of each set, so
+   heavily edited copies and texts around a common passage do not meet.
+5. Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -24,15 +26,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamlearn.llm.array_files import mapped_array, write_array
 from streamlearn.llm.components import connected_components
+from streamlearn.llm.key_counts import by_shard, counted, hash_shard, merged
 from streamlearn.llm.storage import saved
 from streamlearn.llm.words import mix, split_words, text_chunks, word_hashes
-from streamlearn.session import ship_package
+from streamlearn.session import ship_package, work_folder
 
 #: Signature coordinates.
 COORDINATES = 32
 #: Standard deviations below the expected matches at the threshold; about one link in 2,000 at the very threshold is missed.
 SLACK = 3.6
+#: Sets in a group from which on a node is compared with the group's sets in blocks, and sets in a block on average.
+LARGE_GROUP, BLOCK_SETS = 32, 256
+#: Bytes of shingle hashes that are counted together.
+SHARD_BYTES = 32 << 20
 
 
 def shingle_sets(texts: pa.Array, words_per_shingle: int) -> Iterator[np.ndarray]:
@@ -107,6 +115,46 @@ def full_sets(documents: DataFrame, nodes: DataFrame, words_per_shingle: int) ->
     return texts.select("set_id", "text").mapInArrow(run, "set_id binary, shingles binary")
 
 
+def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """``key`` and ``set_id``: the rarest shingles of each set, one of which any two similar sets share.
+
+    Sets that are ``percent`` per cent alike differ in fewer shingles than
+    this prefix has, whatever the order. Shingles of one set alone are left out.
+    """
+    folder = work_folder(sets.sparkSession, "shingle-counts")
+    shards = 1 + int(sets.agg(F.sum(F.octet_length("shingles"))).first()[0] or 0) // SHARD_BYTES
+
+    def store(table: pa.Table) -> pa.Table:
+        shard, keys, counts = merged(table)
+        write_array(folder, f"keys-{shard}", keys[counts > 1])
+        write_array(folder, f"counts-{shard}", counts[counts > 1])
+        return pa.table({"shard": pa.array([shard], pa.int32())})
+
+    def count_of(keys: np.ndarray) -> np.ndarray:
+        counts = np.ones(len(keys), np.int64)
+        for shard, part in by_shard(hash_shard(keys, shards)):
+            stored = mapped_array(folder, f"keys-{shard}", "uint64")
+            if len(stored):
+                at = np.minimum(np.searchsorted(stored, keys[part]), len(stored) - 1)
+                counts[part] = np.where(stored[at] == keys[part], mapped_array(folder, f"counts-{shard}", "int64")[at], 1)
+        return counts
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for set_id, data in zip(batch["set_id"], batch["shingles"]):
+                keys = np.frombuffer(data.as_buffer(), np.uint64)
+                counts = count_of(keys)
+                first = np.argsort(counts, kind="stable")[:len(keys) - -(-percent * len(keys) // 100) + 1]
+                first = first[counts[first] > 1]
+                yield pa.RecordBatch.from_arrays([pa.array(keys[first].view(np.int64)), pa.array([set_id.as_py()] * len(first), pa.binary())],
+                                                 ["key", "set_id"])
+
+    hashes = counted(sets.select("shingles"), lambda column: np.frombuffer(b"".join(x.as_buffer() for x in column), np.uint64),
+                     lambda keys: hash_shard(keys, shards))
+    hashes.groupBy("shard").applyInArrow(store, "shard int").collect()
+    return sets.mapInArrow(run, "key long, set_id binary")
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose full sets are at least ``percent`` per cent alike."""
 
@@ -158,11 +206,10 @@ def near_duplicates(documents: DataFrame, words_per_shingle: int = 5, percent: i
                                words_per_shingle), "shingles")
 
     first = saved(confirmed(_hub_pairs(lists), shingles, percent), "links")
-    rest = _stray_pairs(lists, connected_components(first))
-    keys = nodes.select("set_id", F.col("keys.key").alias("keys"))
-    rest = (rest.join(keys.toDF("a", "left"), "a").join(keys.toDF("b", "right"), "b")
-            .filter(F.size(F.array_intersect("left", "right")) >= needed).select("a", "b"))
-    links = first.union(saved(confirmed(rest, shingles, percent), "links"))
+    grouped = _grouped(nodes, connected_components(first))
+    posts = saved(rare_shingles(shingles, percent).join(grouped, "set_id"), "rare")
+    links = first.union(saved(confirmed(_small_pairs(posts), shingles, percent), "links")).union(
+        saved(_group_links(posts, grouped, shingles, percent), "links"))
 
     groups = connected_components(links).toDF("set_id", "group")
     members = groups.join(sets.select("set_id", "doc_id"), "set_id")
@@ -184,16 +231,55 @@ def _hub_pairs(lists: DataFrame) -> DataFrame:
     return best.select(F.col("set_id").alias("a"), F.col("best.hub.set_id").alias("b"))
 
 
-def _stray_pairs(lists: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs that meet in a posting list but are in different groups, each from outside the list's largest group."""
-    members = lists.join(groups.toDF("set_id", "group"), "set_id", "left").select(
-        "key", "set_id", F.coalesce("group", "set_id").alias("group"))
-    members = saved(members, "members")
-    sizes = members.groupBy("key", "group").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("key").agg(F.max(F.struct("n", "group"))["group"].alias("largest"),
-                                       F.count("*").alias("groups")).filter("groups > 1")
-    mixed = members.join(largest, "key")
-    strays = mixed.filter("group <> largest").select("key", F.col("set_id").alias("a"), F.col("group").alias("a_group"))
-    others = mixed.select("key", F.col("set_id").alias("b"), F.col("group").alias("b_group"), "largest")
-    pairs = strays.join(others, "key").filter("a_group <> b_group AND (b_group = largest OR a < b)")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+def _grouped(nodes: DataFrame, groups: DataFrame) -> DataFrame:
+    """``set_id``, ``group`` and ``members`` of all nodes; a node without links is a group of its own."""
+    groups = groups.toDF("set_id", "group")
+    found = nodes.select("set_id").join(groups, "set_id", "left").join(
+        groups.groupBy("group").agg(F.count("*").alias("members")), "group", "left")
+    return saved(found.select("set_id", F.coalesce("group", "set_id").alias("group"), F.coalesce("members", F.lit(1)).alias("members")), "groups")
+
+
+def _small_pairs(posts: DataFrame) -> DataFrame:
+    """Pairs from different small groups that share a rare shingle."""
+    small = posts.filter(F.col("members") < LARGE_GROUP)
+    side = lambda name: small.select("key", F.col("set_id").alias(name), F.col("group").alias(f"{name}_group"))
+    return side("a").join(side("b"), "key").filter("a < b AND a_group <> b_group").select("a", "b").distinct()
+
+
+def _group_links(posts: DataFrame, grouped: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """A link (``a``, ``b``) from each node to each large group that it belongs with.
+
+    A node that shares a rare shingle with a large group is compared with all
+    of it, block by block, and the first link found is enough.
+    """
+    large = posts.filter(F.col("members") >= LARGE_GROUP).select("key", F.struct("members", "group").alias("large")).distinct()
+    asked = posts.join(large, "key").filter(F.struct("members", "group") < F.col("large")).select("set_id", "large.*").distinct()
+    asked = saved(asked, "asked")
+    parts = asked.groupBy("group", F.ceil(F.col("members") / BLOCK_SETS).alias("blocks")).agg(F.ceil(F.count("*") / BLOCK_SETS).alias("chunks"))
+    part_of = lambda count: F.pmod(F.xxhash64("set_id"), F.col(count))
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    left = asked.drop("members").join(parts, "group").select("group", part_of("chunks").alias("chunk"), every("blocks").alias("block"), "set_id")
+    right = grouped.drop("members").join(parts, "group").select("group", every("chunks").alias("chunk"), part_of("blocks").alias("block"), "set_id")
+
+    def compare(asked: pa.Table, stored: pa.Table) -> pa.Table:
+        links = []
+        if len(asked) and len(stored):
+            members = [np.frombuffer(x.as_buffer(), np.uint64) for x in stored["shingles"]]
+            sizes = np.array([len(x) for x in members])
+            flat = np.concatenate(members)
+            order = np.argsort(flat, kind="stable")
+            owners, keys = np.repeat(np.arange(len(members)), sizes)[order], flat[order]
+            for i, data in enumerate(asked["own"]):
+                mine = np.frombuffer(data.as_buffer(), np.uint64)
+                start, end = np.searchsorted(keys, mine, "left"), np.searchsorted(keys, mine, "right")
+                count = end - start
+                hits = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+                common = np.bincount(owners[hits], minlength=len(members))
+                found = np.flatnonzero(100 * common >= percent * (len(mine) + sizes - common))
+                if len(found):
+                    links.append((asked["set_id"][i].as_py(), stored["set_id"][int(found[0])].as_py()))
+        return pa.table({name: pa.array([link[i] for link in links], pa.binary()) for i, name in enumerate("ab")})
+
+    keys = ["group", "chunk", "block"]
+    own = sets.select("set_id", F.col("shingles").alias("own"))
+    return left.join(own, "set_id").groupBy(keys).cogroup(right.join(sets, "set_id").groupBy(keys)).applyInArrow(compare, "a binary, b binary")

@@ -21,7 +21,7 @@ word. Ids fit in 32 bits, so a model holds up to 4.29 billion distinct words.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -29,15 +29,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamlearn.llm.array_files import mapped_array, pack, unpack, write_array
+from streamlearn.llm.array_files import mapped_array, pack, write_array
+from streamlearn.llm.key_counts import BLOBS, by_shard, counted, hash_shard, merged
 from streamlearn.llm.storage import saved
 from streamlearn.llm.words import split_words, text_chunks, word_hashes
 from streamlearn.session import ship_package, work_folder
 
 END = np.uint64(0x456E64)
-#: Text bytes for each shard of the model, and tokens that a task sums up before it sends them.
-SHARD_BYTES, BUFFER_TOKENS = 32 << 20, 1 << 22
-BLOBS = "shard int, keys binary, counts binary"
+#: Text bytes for each shard of the model.
+SHARD_BYTES = 32 << 20
 
 
 class Model(NamedTuple):
@@ -78,17 +78,6 @@ def previous(tokens: np.ndarray, end: int) -> np.ndarray:
     return np.concatenate([np.array([end], tokens.dtype), tokens[:-1]])
 
 
-def word_shard(hashes: np.ndarray, shards: int) -> np.ndarray:
-    return ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
-
-
-def by_shard(shards: np.ndarray) -> Iterator[tuple[int, slice]]:
-    """Each shard that occurs in the ascending ``shards``, with its places."""
-    found, starts = np.unique(shards, return_index=True)
-    for shard, start, end in zip(found, starts, [*starts[1:], len(shards)]):
-        yield int(shard), slice(start, end)
-
-
 def find(model: Model, keys: np.ndarray, shards: np.ndarray, name: str) -> np.ndarray:
     """The place of each of the ascending ``keys`` in its shard of the stored array, or -1."""
     places = np.full(len(keys), -1)
@@ -121,7 +110,7 @@ class Lookup(NamedTuple):
 
 
 def look_up(model: Model, hashes: np.ndarray) -> Lookup:
-    shard = word_shard(hashes, model.shards)
+    shard = hash_shard(hashes, model.shards)
     place = find(model, hashes, shard, "words")
     upto = gather(model, "running", "int64", shard, place)
     first = np.where(place > 0, gather(model, "running", "int64", shard, place - 1), 0)
@@ -136,42 +125,6 @@ def pair_shard(model: Model, context: np.ndarray, count: np.ndarray, first: np.n
     return np.minimum((place * model.shards).astype(np.int64), model.shards - 1)
 
 
-def counted(documents: DataFrame, keys_of: Callable, shards_of: Callable) -> DataFrame:
-    """Summed counts of the keys of all texts, as blobs for each shard."""
-
-    def blobs(buffer: list[np.ndarray]) -> pa.RecordBatch:
-        keys, counts = np.unique(np.concatenate(buffer), return_counts=True)
-        parts = list(by_shard(shards_of(keys)))
-        return pa.RecordBatch.from_arrays([
-            pa.array([shard for shard, _ in parts], pa.int32()),
-            pa.array([pack(keys[part]) for _, part in parts], pa.binary()),
-            pa.array([pack(counts[part].astype(np.uint32)) for _, part in parts], pa.binary()),
-        ], ["shard", "keys", "counts"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        buffer, size = [], 0
-        for batch in text_chunks(batches):
-            buffer.append(keys_of(batch["text"]))
-            size += len(buffer[-1])
-            if size >= BUFFER_TOKENS:
-                yield blobs(buffer)
-                buffer, size = [], 0
-        if size:
-            yield blobs(buffer)
-
-    return documents.select("text").mapInArrow(run, BLOBS)
-
-
-def merged(table: pa.Table) -> tuple[int, np.ndarray, np.ndarray]:
-    """A shard's number, its distinct keys in order and their summed counts."""
-    keys = np.concatenate([unpack(x.as_buffer(), "uint64") for x in table["keys"]])
-    counts = np.concatenate([unpack(x.as_buffer(), "uint32") for x in table["counts"]])
-    order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], counts[order].astype(np.int64)
-    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    return table["shard"][0].as_py(), keys[starts], np.add.reduceat(counts, starts)
-
-
 def discounts(n: np.ndarray) -> np.ndarray:
     """Chen and Goodman's discounts for counts 0, 1, 2 and 3 or more, from how many n-grams have counts 1 to 4."""
     if not n.all():
@@ -195,7 +148,7 @@ def train(documents: DataFrame, folder: str | None = None) -> Model:
         write_array(folder, f"running-{shard}", np.cumsum(counts))
         return pa.table({"shard": pa.array([shard], pa.int32()), "words": [len(hashes)], "tokens": [int(counts.sum())]})
 
-    words = counted(documents, lambda texts: token_hashes(texts)[0], lambda keys: word_shard(keys, shards))
+    words = counted(documents.select("text"), lambda texts: token_hashes(texts)[0], lambda keys: hash_shard(keys, shards))
     sizes = np.zeros((2, shards + 1), np.int64)
     for row in words.groupBy("shard").applyInArrow(store_words, "shard int, words long, tokens long").collect():
         sizes[:, row.shard + 1] = row.words, row.tokens
@@ -239,7 +192,7 @@ def _count_pairs(documents: DataFrame, model: Model) -> Model:
         return pa.table([pa.array(x, kind) for x, kind in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))],
                         ["shard", "keys", "counts"])
 
-    pairs = counted(documents, keys_of, shards_of).groupBy("shard").applyInArrow(store_pairs, BLOBS)
+    pairs = counted(documents.select("text"), keys_of, shards_of).groupBy("shard").applyInArrow(store_pairs, BLOBS)
     seen = saved(pairs, "ngram-stats")
     total = sum(np.frombuffer(row.keys, np.int64) for row in seen.filter("shard < 0").collect())
     model = model._replace(discounts=discounts(total))
