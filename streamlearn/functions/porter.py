@@ -14,29 +14,33 @@ from __future__ import annotations
 _VOWELS = frozenset("aeiou")
 
 
+def _consonants(word: str) -> list[bool]:
+    """For each letter whether it is a consonant."""
+    found: list[bool] = []
+    for ch in word:
+        found.append(not found or not found[-1] if ch == "y" else ch not in _VOWELS)
+    return found
+
+
 def _is_consonant(word: str, i: int) -> bool:
-    ch = word[i]
-    if ch in _VOWELS:
-        return False
-    if ch == "y":
-        return i == 0 or not _is_consonant(word, i - 1)
-    return True
+    if word[i] != "y":
+        return word[i] not in _VOWELS
+    before = i
+    while before and word[before - 1] == "y":
+        before -= 1
+    # the letters of a run of y alternate, from what stands before the run
+    first = before == 0 or word[before - 1] in _VOWELS
+    return first == ((i - before) % 2 == 0)
 
 
 def _measure(stem: str) -> int:
     """m in [C](VC)^m[V]."""
-    m = 0
-    prev_vowel = False
-    for i in range(len(stem)):
-        cons = _is_consonant(stem, i)
-        if cons and prev_vowel:
-            m += 1
-        prev_vowel = not cons
-    return m
+    flags = _consonants(stem)
+    return sum(here and not before for before, here in zip(flags, flags[1:]))
 
 
 def _has_vowel(stem: str) -> bool:
-    return any(not _is_consonant(stem, i) for i in range(len(stem)))
+    return not all(_consonants(stem))
 
 
 def _ends_double_consonant(word: str) -> bool:

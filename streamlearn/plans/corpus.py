@@ -239,7 +239,7 @@ def bucket_collisions(spark: SparkSession, folder: str, sizes: tuple[int, ...] =
     c = Corpus(spark, folder)
     hashed = word_hashes(c.processed(), "text")
     per_size = hashed.select("word", F.explode(F.array(*[F.lit(d) for d in sizes])).alias("d"), "h") \
-        .select("d", "word", F.pmod(F.abs(F.col("h")), F.col("d")).alias("bucket"))
+        .select("d", "word", F.pmod(F.abs(F.col("h").cast("bigint")), F.col("d")).alias("bucket"))
     per_bucket = per_size.groupBy("d", "bucket").agg(F.count(F.lit(1)).alias("k"))
     summary = per_bucket.groupBy("d").agg(
         F.count(F.lit(1)).alias("buckets_used"),

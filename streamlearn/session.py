@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "double": pa.float64()}
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -52,6 +56,18 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return fallback
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system its path names."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+
+
+def from_pandas(spark: SparkSession, rows, schema: T.StructType) -> DataFrame:
+    """A DataFrame of pandas rows; goes through Arrow, so integers may be null whatever the session's settings."""
+    fields = pa.schema([pa.field(f.name, ARROW_TYPES[f.dataType.simpleString()]) for f in schema])
+    return spark.createDataFrame(pa.Table.from_pandas(rows, schema=fields, preserve_index=False), schema)
+
+
 _SHIPPED: set[int] = set()
 
 

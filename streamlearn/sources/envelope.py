@@ -5,10 +5,9 @@ object (an envelope); each member whose value is an object is one record, in
 document order. Lines that do not parse as an object are set aside as
 rejects, with their position and text, instead of failing the batch.
 
-Parsing uses built-in expressions only: ``from_json`` into a map keeps the
-envelope's member order and gives each member's raw JSON text; a VARIANT
-parse of that text tells objects from other values and gives the exact JSON
-type of the label and text fields.
+Parsing uses built-in expressions only: ``from_json`` into a map of VARIANT
+keeps the envelope's member order and the JSON type of every value. An
+envelope that repeats a field name within a record is a reject.
 """
 
 from __future__ import annotations
@@ -33,9 +32,12 @@ def payload_lines(df: DataFrame, keys: list[str], value_col: str = "value") -> D
     return exploded.where(_trim(F.col("line")) != "").withColumn("line_index", F.col("line_index").cast("int"))
 
 
-def _is_object(raw: Column) -> Column:
-    parsed = F.try_parse_json(raw)
-    return F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
+#: Single quotes and NaN are not JSON.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _is_object(value: Column) -> Column:
+    return F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False))
 
 
 def _typed_field(record: Column, name: str) -> tuple[Column, Column]:
@@ -57,24 +59,26 @@ def _tweet(record: Column) -> Column:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add ``members``: the envelope as an ordered map of member name to raw JSON.
+    """Add ``members``: the envelope as an ordered map of member name to value.
 
-    ``members`` is null unless the whole line is one JSON object: the JSON
-    readers stop after the first value, so the line is also read wrapped in
-    brackets, which only gives a one-element array when nothing follows.
+    ``members`` is null unless the whole line is one JSON object. The JSON
+    reader stops after the first value, so the line is also read inside
+    brackets and inside an object: what follows the value, such as another
+    bracket or brace, then breaks one of the two.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), F.col("line"), F.lit("]")), "array<string>")
-    whole = F.coalesce(F.size(wrapped) == 1, F.lit(False))
-    members = F.from_json(F.col("line"), "map<string,string>")
-    return lines.withColumn("members", F.when(whole, members))
+    line = F.col("line")
+    listed = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<variant>", STRICT)
+    inside = F.from_json(F.concat(F.lit('{"v":'), line, F.lit("}")), "map<string,variant>", STRICT)
+    whole = F.coalesce((F.size(listed) == 1) & (F.size(inside) == 1), F.lit(False))
+    return lines.withColumn("members", F.when(whole, F.from_json(line, "map<string,variant>", STRICT)))
 
 
 def records_of(parsed: DataFrame, keys: list[str]) -> DataFrame:
     """Records of parsed envelope lines: keys plus line_index, position, record_key, sentiment, tweet."""
     objects = F.map_filter(F.col("members"), lambda k, v: _is_object(v))
     exploded = parsed.where(F.col("members").isNotNull()).select(
-        *keys, "line_index", F.posexplode(objects).alias("position", "record_key", "raw"))
-    record = F.try_parse_json(F.col("raw"))
+        *keys, "line_index", F.posexplode(objects).alias("position", "record_key", "record"))
+    record = F.col("record")
     return exploded.select(*keys, "line_index", F.col("position").cast("int"), "record_key",
                            _sentiment(record).alias("sentiment"), _tweet(record).alias("tweet"))
 

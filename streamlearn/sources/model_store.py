@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from streamlearn.session import from_pandas, path_exists
+
 STATE_SCHEMA = T.StructType([
     T.StructField("model_id", T.StringType()),
     T.StructField("slot", T.IntegerType()),
@@ -126,7 +128,7 @@ class ModelStore:
             columns=STATE_SCHEMA.names)
         state = state.astype({"slot": "int64", "value": "float64", "aux": "float64"})
         state["feature"] = state["feature"].astype("Int64")
-        self.spark.createDataFrame(state, STATE_SCHEMA).coalesce(1).write.mode("overwrite") \
+        from_pandas(self.spark, state, STATE_SCHEMA).coalesce(1).write.mode("overwrite") \
             .parquet(self._folder("state", version))
         by_model: dict[str, list] = {}
         for r in metrics or []:
@@ -143,7 +145,7 @@ class ModelStore:
             "d": self.num_features, "scalars": json.dumps(scalars), "settings": json.dumps(FEATURE_SETTINGS),
             "metrics": json.dumps(metrics_of(mid, kind, scalars))}
             for mid, kind, _, scalars, rows in models], columns=MANIFEST_SCHEMA.names)
-        self.spark.createDataFrame(manifest, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite") \
+        from_pandas(self.spark, manifest, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite") \
             .parquet(self._folder("manifest", version))
         if self._complete is not None:
             self._complete.add(version)
@@ -155,12 +157,10 @@ class ModelStore:
 
     def manifest(self) -> DataFrame:
         folder = os.path.join(self.path, "manifest")
-        if not os.path.isdir(folder) and not folder.startswith(("hdfs:", "s3", "gs:", "abfs")):
-            return self.spark.createDataFrame([], T.StructType(MANIFEST_SCHEMA.fields + [T.StructField("version", T.LongType())]))
-        try:
-            return self.spark.read.parquet(folder).withColumn("version", F.col("version").cast("long"))
-        except Exception:
-            return self.spark.createDataFrame([], T.StructType(MANIFEST_SCHEMA.fields + [T.StructField("version", T.LongType())]))
+        schema = T.StructType(MANIFEST_SCHEMA.fields + [T.StructField("version", T.LongType())])
+        if not path_exists(self.spark, folder):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(folder)
 
     def latest_versions(self) -> DataFrame:
         """Per model: the newest version with a manifest row and its rows seen."""
@@ -183,7 +183,7 @@ class ModelStore:
         """Restore a trainer's models from one version."""
         manifest = {r["model_id"]: r for r in
                     self.manifest().where(F.col("version") == version).collect()}
-        state = self.state(version).toPandas()
+        state = self.state(version).toArrow().to_pandas()
         if trainer.nb_ids and "nb" in manifest:
             nb = trainer.bayes
             part = state[state["model_id"] == "nb"]
@@ -215,7 +215,7 @@ class ModelStore:
         if model.model_id not in manifest:
             return
         scalars = json.loads(manifest[model.model_id]["scalars"])
-        part = self.state(version).where(F.col("model_id") == model.model_id).toPandas()
+        part = self.state(version).where(F.col("model_id") == model.model_id).toArrow().to_pandas()
         for k in range(len(model.centres)):
             rows = part[part["slot"] == k]
             model.centres[k] = np.zeros(model.num_features)
@@ -233,4 +233,4 @@ class ModelStore:
                            F.col("m.n").alias("n"))
 
     def read_metrics(self, before: int) -> list[dict]:
-        return self.metrics().where(F.col("batch_no") < before).toPandas().to_dict("records")
+        return self.metrics().where(F.col("batch_no") < before).toArrow().to_pandas().to_dict("records")

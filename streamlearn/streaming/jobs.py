@@ -27,6 +27,7 @@ import os
 
 import numpy as np
 import pandas as pd
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +37,7 @@ from streamlearn.operators.features import DEFAULT_NUM_FEATURES, hash_features
 from streamlearn.operators.preprocess import Preprocessor
 from streamlearn.operators.silhouette import SINGLE_TASK_ROWS, batch_silhouette, single_batch_silhouette
 from streamlearn.operators.trainer import Trainer, metric_rows, standard_linear, sweep_linear
+from streamlearn.session import from_pandas, path_exists
 from streamlearn.sources.envelope import parse_lines, payload_lines, records_of, rejects_of
 from streamlearn.sources.model_store import METRIC_SCHEMA, ModelStore
 from streamlearn.sources.wire import WIRE_SCHEMA
@@ -80,12 +82,9 @@ def text_line_stream(spark: SparkSession, folder: str | None = None, stream_name
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    if os.path.isdir(path):
-        try:
-            return spark.read.schema(schema).parquet(path)
-        except Exception:
-            pass
-    return spark.createDataFrame([], schema)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 class EpochLog:
@@ -120,7 +119,7 @@ class EpochLog:
                              for line in (lines or [None])], columns=EPOCH_SCHEMA.names)
         rows["batch_no"] = rows["batch_no"].astype("Int64")
         rows["line_id"] = rows["line_id"].astype("Int64")
-        self.spark.createDataFrame(rows, EPOCH_SCHEMA).coalesce(1).write.mode("overwrite") \
+        from_pandas(self.spark, rows, EPOCH_SCHEMA).coalesce(1).write.mode("overwrite") \
             .parquet(os.path.join(self.path, f"epoch={epoch_id}"))
 
 
@@ -165,21 +164,38 @@ class FeedStep:
                            .alias("features"))
 
 
+class StopRequested(Exception):
+    """Ends a query at the start of a trigger that then stays unhandled."""
+
+
 def _run(stream: DataFrame, handler, checkpoint: str, stop_marker: str | None = None,
          processing_time: str | None = None) -> None:
     """Run ``handler`` per trigger until the input is drained (or, with ``processing_time``, forever).
 
-    When ``stop_marker`` names a path that comes to exist, the query is
-    stopped after the trigger in progress; the checkpoint then records
-    exactly the triggers that were handled.
+    Once the path ``stop_marker`` exists, the trigger in progress is finished
+    and committed. The next one ends the query before it does anything, so
+    the next start begins with it.
     """
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    spark, held = stream.sparkSession, []
+    stop_asked = lambda: stop_marker is not None and path_exists(spark, stop_marker)
+
+    def unless_stopped(lines: DataFrame, epoch_id: int) -> None:
+        if stop_asked():
+            held.append(epoch_id)
+            raise StopRequested(f"stopped before trigger {epoch_id}")
+        handler(lines, epoch_id)
+
+    writer = stream.writeStream.foreachBatch(unless_stopped).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     query = writer.start()
-    while not query.awaitTermination(2):
-        if stop_marker and os.path.exists(stop_marker):
-            query.stop()
-            break
+    try:
+        while not query.awaitTermination(1):
+            if stop_asked() and not query.status["isTriggerActive"]:
+                query.stop()
+                break
+    except StreamingQueryException:
+        if not held:
+            raise
 
 
 def run_micro_batches(spark: SparkSession, stream: DataFrame, out: str, preprocessor: Preprocessor,
@@ -222,7 +238,8 @@ def _metrics_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def train_stream(spark: SparkSession, stream: DataFrame, out: str, preprocessor: Preprocessor,
-                 num_features: int = DEFAULT_NUM_FEATURES, run_id: str = "train", cluster: bool = True) -> DataFrame:
+                 num_features: int = DEFAULT_NUM_FEATURES, run_id: str = "train", cluster: bool = True,
+                 stop_marker: str | None = None, processing_time: str | None = None) -> DataFrame:
     """Per batch: NB, L2 SGD and PA learn the batch then are scored on it; every version is saved
     (with the k-means centres when ``cluster``). Returns the train metrics."""
     store = ModelStore(spark, os.path.join(out, "models"), run_id, num_features)
@@ -248,7 +265,7 @@ def train_stream(spark: SparkSession, stream: DataFrame, out: str, preprocessor:
         store.save(trainer, batch_no, metrics=rows, extra=extra)
         loaded["v"] = batch_no
 
-    run_micro_batches(spark, stream, out, preprocessor, handler, num_features=num_features)
+    run_micro_batches(spark, stream, out, preprocessor, handler, stop_marker, processing_time, num_features)
     return store.metrics()
 
 
@@ -264,7 +281,8 @@ CLUSTER_METRIC_SCHEMA = T.StructType([
 
 
 def cluster_stream(spark: SparkSession, stream: DataFrame, out: str, preprocessor: Preprocessor,
-                   num_features: int = DEFAULT_NUM_FEATURES, seed: int = 0) -> DataFrame:
+                   num_features: int = DEFAULT_NUM_FEATURES, seed: int = 0,
+                   stop_marker: str | None = None, processing_time: str | None = None) -> DataFrame:
     """Per batch: k-means (seeded by k-means++ on the first batch) learns the batch; SSE, silhouette
     and label agreement are logged and the centres saved per version."""
     store = ModelStore(spark, os.path.join(out, "models"), "cluster", num_features)
@@ -298,7 +316,7 @@ def cluster_stream(spark: SparkSession, stream: DataFrame, out: str, preprocesso
         store.save_models([ModelStore.kmeans_model(km)], batch_no, metrics=rows)
         loaded["v"] = batch_no
 
-    run_micro_batches(spark, stream, out, preprocessor, handler, num_features=num_features)
+    run_micro_batches(spark, stream, out, preprocessor, handler, stop_marker, processing_time, num_features)
     m = store.metrics()
     return m.groupBy("batch_no").agg(
         F.max("n").alias("n"), *[F.max(F.when(F.col("metric") == k, F.col("value"))).alias(k)
@@ -307,7 +325,8 @@ def cluster_stream(spark: SparkSession, stream: DataFrame, out: str, preprocesso
 
 
 def score_stream(spark: SparkSession, stream: DataFrame, out: str, preprocessor: Preprocessor, models_path: str,
-                 run_id: str = "train", num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
+                 run_id: str = "train", num_features: int = DEFAULT_NUM_FEATURES,
+                 stop_marker: str | None = None, processing_time: str | None = None) -> DataFrame:
     """Score every batch of a held-out feed with the newest complete models of a run; never learns."""
     store = ModelStore(spark, models_path, run_id, num_features)
     trainer = Trainer(num_features, standard_linear(num_features))
@@ -319,15 +338,16 @@ def score_stream(spark: SparkSession, stream: DataFrame, out: str, preprocessor:
 
     def handler(batch_no: int, features: DataFrame, n: int, epoch_id: int) -> None:
         pdf = pd.DataFrame(metric_rows(trainer.batch_confusion(features, n), batch_no))
-        spark.createDataFrame(pdf, METRIC_SCHEMA).coalesce(1) \
+        from_pandas(spark, pdf, METRIC_SCHEMA).coalesce(1) \
             .write.mode("overwrite").parquet(os.path.join(metrics_path, f"version={batch_no}"))
 
-    run_micro_batches(spark, stream, out, preprocessor, handler, num_features=num_features)
+    run_micro_batches(spark, stream, out, preprocessor, handler, stop_marker, processing_time, num_features)
     return _metrics_table(spark, metrics_path).select("batch_no", "model_id", "metric", "value", "n")
 
 
 def sweep_stream(spark: SparkSession, stream: DataFrame, out: str, preprocessor: Preprocessor,
-                 num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
+                 num_features: int = DEFAULT_NUM_FEATURES,
+                 stop_marker: str | None = None, processing_time: str | None = None) -> DataFrame:
     """Seven settings learn each batch side by side and are scored on it (accuracy per setting)."""
     store = ModelStore(spark, os.path.join(out, "models"), "sweep", num_features)
     trainer = Trainer(num_features, sweep_linear(num_features),
@@ -344,12 +364,13 @@ def sweep_stream(spark: SparkSession, stream: DataFrame, out: str, preprocessor:
         store.save(trainer, batch_no, metrics=rows)
         loaded["v"] = batch_no
 
-    run_micro_batches(spark, stream, out, preprocessor, handler, num_features=num_features)
+    run_micro_batches(spark, stream, out, preprocessor, handler, stop_marker, processing_time, num_features)
     m = store.metrics()
     return m.select("batch_no", F.col("model_id").alias("setting"), F.col("value").alias("accuracy"), "n")
 
 
-def ingest_wire_lines(spark: SparkSession, stream: DataFrame, out: str) -> DataFrame:
+def ingest_wire_lines(spark: SparkSession, stream: DataFrame, out: str, stop_marker: str | None = None,
+                      processing_time: str | None = None) -> DataFrame:
     """Decode the feed into a records table and a rejects table, one folder per trigger.
 
     Each trigger's folders are replaced whole, so a replayed trigger leaves
@@ -360,6 +381,6 @@ def ingest_wire_lines(spark: SparkSession, stream: DataFrame, out: str) -> DataF
         write_decoded(lines, os.path.join(out, "records", f"epoch={epoch_id}"),
                       os.path.join(out, "rejects", f"epoch={epoch_id}"))
 
-    _run(stream, on_trigger, os.path.join(out, "checkpoint"))
+    _run(stream, on_trigger, os.path.join(out, "checkpoint"), stop_marker, processing_time)
     return spark.read.parquet(os.path.join(out, "records")).select(
         "line_id", "stream", "received_at", "line_index", "position", "record_key", "sentiment", "tweet")

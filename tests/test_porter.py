@@ -22,3 +22,8 @@ def test_stem(word, expected):
 def test_digits_and_underscore_are_consonants():
     assert stem("abc123s") == "abc123"
     assert stem("x_y") == "x_y"
+
+
+def test_long_run_of_y_stems_in_linear_time():
+    assert stem("y" * 24_000).startswith("yyy")
+    assert stem("syzygy") == "syzygi"

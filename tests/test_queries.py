@@ -4,6 +4,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from streamlearn.sources import metric_logs
 from streamlearn.plans import classify, corpus, oracle, reports
 from streamlearn.sources.tables import table_path
 
@@ -120,21 +121,21 @@ def test_numbering_splits_a_heavily_repeated_key(spark):
     assert (got.tweet_id.iloc[7:3007] == 7).all()
 
 
-def test_written_metric_logs_read_back_to_the_long_table(spark, small):
-    long = reports.long_metrics(spark, small).toPandas()
-    lines = reports.write_metric_log(spark, small).toPandas().sort_values(["file_name", "line_no"])
-    back = []
-    for name, part in lines.groupby("file_name"):
-        run_id, phase = name.split("/")[1], name.split("/")[2][:-4]
-        header = part.line.iloc[0].split(",")
-        assert header[0] == "batch_no" and header[1:] == sorted(header[1:], key=lambda h: tuple(h.split(" ")))
-        for line in part.line.iloc[1:]:
-            fields = line.split(",")
-            for col, text in zip(header[1:], fields[1:]):
-                if text != "":
-                    model_id, metric = col.split(" ")
-                    back.append((run_id, phase, int(fields[0]), model_id, metric, float(text)))
-    expected = sorted((r.run_id, r.phase, int(r.batch_no), r.model_id, r.metric, float(r.value))
-                      for r in long.itertuples() if r.value == r.value and r.value is not None
-                      and r.batch_no == r.batch_no)
-    assert sorted(back) == expected
+def _values(rows):
+    return sorted((r.run_id, r.phase, r.batch_size, r.batch_no, r.model_id, r.metric, r.value)
+                  for r in rows.where("value IS NOT NULL AND batch_no IS NOT NULL")
+                  .withColumn("batch_size", F.coalesce("batch_size", F.lit(-1))).collect())
+
+
+def test_written_metric_logs_read_back_and_one_batch_is_replaced(spark, small, tmp_path):
+    long, path = reports.long_metrics(spark, small), (tmp_path / "logs").as_uri()
+    metric_logs.write_wide_logs(long, path)
+    before = _values(long)
+    assert _values(metric_logs.read_metric_log(metric_logs.read_log_files(spark, path))) == before and before
+    run = before[0]
+    again = long.where((F.col("run_id") == run[0]) & (F.col("phase") == run[1]) & (F.col("batch_no") == run[3]))
+    metric_logs.write_wide_logs(again.withColumn("value", F.lit(0.25)), path)
+    after = _values(metric_logs.read_metric_log(metric_logs.read_log_files(spark, path)))
+    changed = [r for r in after if r not in set(before)]
+    assert {r[:2] + r[3:4] for r in changed} == {run[:2] + run[3:4]} and {r[-1] for r in changed} == {0.25}
+    assert {r[:-1] for r in after} >= {r[:-1] for r in before}

@@ -5,6 +5,7 @@ import tempfile
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from streamlearn.operators.preprocess import Preprocessor
@@ -40,6 +41,14 @@ def _write_lines(folder: str, ids: list[int]) -> None:
         os.utime(path, (base + i, base + i))
 
 
+@pytest.fixture(autouse=True, params=["true", "false"])
+def arrow_conversion(spark, request):
+    """Every job runs with Arrow conversion on and off."""
+    spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", request.param)
+    yield
+    spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", "true")
+
+
 def _pre():
     return Preprocessor(["the", "a"], {"happi": "happy"})
 
@@ -124,3 +133,30 @@ def test_text_line_stream_feeds_ingest(spark):
     records = jobs.ingest_wire_lines(spark, jobs.text_line_stream(spark, landing), out)
     assert records.count() == 24
     assert records.select("line_id").distinct().count() == 2
+
+
+def test_stop_finishes_the_trigger_in_progress_and_the_next_start_goes_on(spark, tmp_path):
+    landing, out, marker = tempfile.mkdtemp(), (tmp_path / "out").as_uri(), tmp_path / "stop"
+    _write_lines(landing, [0, 1, 3, 4])
+    handled = []
+
+    def handler(batch_no, features, n, epoch_id):
+        handled.append(batch_no)
+        if batch_no == 1:
+            marker.write_text("")
+
+    log = jobs.run_micro_batches(spark, jobs.wire_stream(spark, landing), out, _pre(), handler, stop_marker=marker.as_uri())
+    assert handled == [0, 1] and log.count() == 2
+    marker.unlink()
+    log = jobs.run_micro_batches(spark, jobs.wire_stream(spark, landing), out, _pre(), handler, stop_marker=marker.as_uri())
+    assert handled == [0, 1, 2, 3] and log.count() == 4
+
+
+def test_loaded_models_score_as_the_saved_ones(spark, tmp_path):
+    landing, out = tempfile.mkdtemp(), (tmp_path / "train").as_uri()
+    _write_lines(landing, [0, 1, 3])
+    stream = lambda: jobs.wire_stream(spark, landing)
+    train = jobs.train_stream(spark, stream(), out, _pre(), num_features=1 << 10, cluster=False).toPandas()
+    test = jobs.score_stream(spark, stream(), (tmp_path / "test").as_uri(), _pre(), out + "/models", num_features=1 << 10).toPandas()
+    last = lambda t: t[(t.batch_no == 2)].set_index(["model_id", "metric"]).value.sort_index()
+    assert len(test) == len(train) and last(test).equals(last(train))
