@@ -116,10 +116,11 @@ def full_sets(documents: DataFrame, nodes: DataFrame, words_per_shingle: int) ->
 
 
 def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """``key`` and ``set_id``: the rarest shingles of each set, one of which any two similar sets share.
+    """``key``, ``set_id``, ``after`` and ``size``: the rarest shingles of each set, one of which any two similar sets share.
 
     Sets that are ``percent`` per cent alike differ in fewer shingles than
-    this prefix has, whatever the order. Shingles of one set alone are left out.
+    this prefix has, whatever the order. Shingles of one set alone are left
+    out. ``after`` counts the set's shingles from this one on, of ``size``.
     """
     folder = work_folder(sets.sparkSession, "shingle-counts")
     shards = 1 + int(sets.agg(F.sum(F.octet_length("shingles"))).first()[0] or 0) // SHARD_BYTES
@@ -145,14 +146,16 @@ def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
                 keys = np.frombuffer(data.as_buffer(), np.uint64)
                 counts = count_of(keys)
                 first = np.argsort(counts, kind="stable")[:len(keys) - -(-percent * len(keys) // 100) + 1]
-                first = first[counts[first] > 1]
-                yield pa.RecordBatch.from_arrays([pa.array(keys[first].view(np.int64)), pa.array([set_id.as_py()] * len(first), pa.binary())],
-                                                 ["key", "set_id"])
+                place = np.flatnonzero(counts[first] > 1)
+                first = first[place]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys[first].view(np.int64)), pa.array([set_id.as_py()] * len(first), pa.binary()),
+                     pa.array(len(keys) - place), pa.array(np.full(len(first), len(keys)))], ["key", "set_id", "after", "size"])
 
     hashes = counted(sets.select("shingles"), lambda column: np.frombuffer(b"".join(x.as_buffer() for x in column), np.uint64),
                      lambda keys: hash_shard(keys, shards))
     hashes.groupBy("shard").applyInArrow(store, "shard int").collect()
-    return sets.mapInArrow(run, "key long, set_id binary")
+    return sets.mapInArrow(run, "key long, set_id binary, after long, size long")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -208,7 +211,7 @@ def near_duplicates(documents: DataFrame, words_per_shingle: int = 5, percent: i
     first = saved(confirmed(_hub_pairs(lists), shingles, percent), "links")
     grouped = _grouped(nodes, connected_components(first))
     posts = saved(rare_shingles(shingles, percent).join(grouped, "set_id"), "rare")
-    links = first.union(saved(confirmed(_small_pairs(posts), shingles, percent), "links")).union(
+    links = first.union(saved(confirmed(_small_pairs(posts, percent), shingles, percent), "links")).union(
         saved(_group_links(posts, grouped, shingles, percent), "links"))
 
     groups = connected_components(links).toDF("set_id", "group")
@@ -239,11 +242,16 @@ def _grouped(nodes: DataFrame, groups: DataFrame) -> DataFrame:
     return saved(found.select("set_id", F.coalesce("group", "set_id").alias("group"), F.coalesce("members", F.lit(1)).alias("members")), "groups")
 
 
-def _small_pairs(posts: DataFrame) -> DataFrame:
-    """Pairs from different small groups that share a rare shingle."""
+def _small_pairs(posts: DataFrame, percent: int) -> DataFrame:
+    """Pairs from different small groups that share a rare shingle.
+
+    All that two sets share lies at or after their first common shingle in the
+    order of rarity, so a pair meets only where enough of both sets is left.
+    """
     small = posts.filter(F.col("members") < LARGE_GROUP)
-    side = lambda name: small.select("key", F.col("set_id").alias(name), F.col("group").alias(f"{name}_group"))
-    return side("a").join(side("b"), "key").filter("a < b AND a_group <> b_group").select("a", "b").distinct()
+    side = lambda x: small.select("key", F.col("set_id").alias(x), *(F.col(c).alias(f"{x}_{c}") for c in ("group", "after", "size")))
+    enough = (100 + percent) * F.least("a_after", "b_after") >= percent * (F.col("a_size") + F.col("b_size"))
+    return side("a").join(side("b"), "key").filter(enough & F.expr("a < b AND a_group <> b_group")).select("a", "b").distinct()
 
 
 def _group_links(posts: DataFrame, grouped: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
