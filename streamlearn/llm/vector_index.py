@@ -32,6 +32,8 @@ LISTS, FIT_PER_LIST = 4096, 40
 RECALL, MEASURED = 0.97, 4096
 #: Dimensions between two tests, and the test's width: an abandoned candidate was near with a chance of about exp(-WIDTH**2).
 BLOCK_DIMENSIONS, WIDTH = 16, 2.1
+#: Share of a group's pairs still in the race from which on all its pairs are compared at once, as a matrix product.
+DENSE = 0.05
 #: Vectors of a list, and queries, that one group compares at most on average.
 GROUP_VECTORS, GROUP_QUERIES = 4096, 512
 
@@ -39,13 +41,14 @@ GROUP_VECTORS, GROUP_QUERIES = 4096, 512
 class Index(NamedTuple):
     """Centres and rotation for vectors whose largest squared length is ``longest``; ``sizes`` counts each list.
 
-    A search probes the ``probes`` nearest lists.
+    ``sample`` holds some of the vectors, rotated. A search probes the ``probes`` nearest lists.
     """
 
     centres: np.ndarray
     rotation: np.ndarray
     longest: float
     sizes: np.ndarray
+    sample: np.ndarray
     probes: int = 1
 
     def rotated(self, vectors: np.ndarray, query: bool) -> np.ndarray:
@@ -57,6 +60,16 @@ class Index(NamedTuple):
         """Squared distance to each centre, but for the part that all centres share."""
         return (self.centres**2).sum(axis=1) - 2 * rotated @ self.centres.T
 
+    def limits(self, rotated: np.ndarray, k: int) -> np.ndarray:
+        """A squared distance within which each query has ``k`` neighbours: so many are in the sample, besides the query itself."""
+        if len(self.sample) <= k:
+            return np.full(len(rotated), np.inf)
+        return np.partition(squared_distances(rotated, self.sample), k, axis=1)[:, k]
+
+
+def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return (left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1) - 2 * left @ right.T
+
 
 def lists_to_probe(index: Index, sample: np.ndarray, k: int) -> int:
     """Lists that hold ``RECALL`` of the ``k`` nearest to each of the ``sample`` (rotated vectors) on average."""
@@ -89,11 +102,11 @@ def build(vectors: DataFrame, k: int) -> tuple[Index, DataFrame]:
 
     count = vectors.count()
     if not count:
-        return Index(np.zeros((0, 1)), np.eye(1), 0.0, np.zeros(0, np.int64)), vectors.withColumn("list", F.lit(0))
+        return Index(np.zeros((0, 1)), np.eye(1), 0.0, np.zeros(0, np.int64), np.zeros((0, 1))), vectors.withColumn("list", F.lit(0))
     longest, width = vectors.mapInArrow(lengths, "longest double, width long").agg(F.max("longest"), F.max("width")).first()
     lists = min(LISTS, int(np.ceil(count**0.5)))
     rotation = np.linalg.qr(np.random.default_rng(1).normal(size=(width + 1, width + 1)))[0]
-    index = Index(np.zeros((lists, width + 1)), rotation, longest, np.zeros(lists, np.int64))
+    index = Index(np.zeros((lists, width + 1)), rotation, longest, np.zeros(lists, np.int64), np.zeros((0, width + 1)))
 
     def rotate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,8 +120,8 @@ def build(vectors: DataFrame, k: int) -> tuple[Index, DataFrame]:
     sample = saved(chosen.mapInArrow(rotate, "values array<double>").select(array_to_vector("values").alias("features")), "centre-fit")
     found = KMeans(k=lists, maxIter=8, initMode="random", seed=1).fit(sample).clusterCenters() if sample.count() else [np.zeros(width + 1)]
     index = index._replace(centres=np.array(found))
-    measured = np.array([row.features.toArray() for row in sample.limit(MEASURED).collect()])
-    index = index._replace(probes=lists_to_probe(index, measured, -(-k * len(measured) // count)))
+    measured = np.array([row.features.toArray() for row in sample.limit(MEASURED).collect()]).reshape(-1, width + 1)
+    index = index._replace(sample=measured, probes=lists_to_probe(index, measured, -(-k * len(measured) // count)))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,26 +151,29 @@ def search(queries: DataFrame, index: Index, listed: DataFrame, k: int) -> DataF
         for batch in batches:
             for start in range(0, batch.num_rows, GROUP_QUERIES):
                 part = batch.slice(start, GROUP_QUERIES)
-                order = index.distances(index.rotated(to_matrix(part["vector"]), query=True)).argsort(axis=1)
+                rotated = index.rotated(to_matrix(part["vector"]), query=True)
+                order = index.distances(rotated).argsort(axis=1)
                 filled = np.cumsum(index.sizes[order], axis=1) - index.sizes[order] <= k
                 query, at = np.nonzero(filled | (np.arange(order.shape[1]) < index.probes))
-                yield pa.RecordBatch.from_arrays([*part.take(pa.array(query)).columns, pa.array(order[query, at].astype(np.int32))],
-                                                 ["query_id", "query", "list"])
+                # the first lists give k vectors at any distance, the others only what the sample does not already beat
+                limit = np.where(filled[query, at], np.inf, index.limits(rotated, k)[query])
+                yield pa.RecordBatch.from_arrays([*part.take(pa.array(query)).columns, pa.array(order[query, at].astype(np.int32)), pa.array(limit)],
+                                                 ["query_id", "query", "list", "limit"])
 
-    routed = saved(queries.select("vec_id", "vector").mapInArrow(route, "query_id long, query binary, list int"), "routed")
+    routed = saved(queries.select("vec_id", "vector").mapInArrow(route, "query_id long, query binary, list int, limit double"), "routed")
     # long lists and often probed ones are cut into parts, and each part of a list meets each part of its queries
     parts = listed.groupBy("list").agg(F.ceil(F.count("*") / GROUP_VECTORS).alias("vector_parts")).join(
         routed.groupBy("list").agg(F.ceil(F.count("*") / GROUP_QUERIES).alias("query_parts")), "list")
     part_of = lambda column, count: F.pmod(F.xxhash64(column), F.col(count))
     every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
-    left = routed.join(parts, "list").select("list", every("vector_parts").alias("v"), part_of("query_id", "query_parts").alias("q"), "query_id", "query")
+    left = routed.join(parts, "list").select("list", every("vector_parts").alias("v"), part_of("query_id", "query_parts").alias("q"), "query_id", "query", "limit")
     right = listed.join(parts, "list").select("list", part_of("vec_id", "vector_parts").alias("v"), every("query_parts").alias("q"), "vec_id", "vector")
 
     def compare(asked: pa.Table, stored: pa.Table) -> pa.Table:
         found = np.zeros((3, 0))
         if len(asked) and len(stored):
-            found = scan(index, *(np.asarray(asked["query_id"]), to_matrix(asked["query"])),
-                         *(np.asarray(stored["vec_id"]), to_matrix(stored["vector"])), k)
+            found = scan(index, np.asarray(asked["query_id"]), to_matrix(asked["query"]), np.asarray(asked["limit"]),
+                         np.asarray(stored["vec_id"]), to_matrix(stored["vector"]), k)
         return pa.table(dict(zip(("query_id", "vec_id", "score"), found)) if len(found[0]) else {
             "query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
 
@@ -171,26 +187,33 @@ def best(found: DataFrame, k: int) -> DataFrame:
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def scan(index: Index, query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int):
-    """Query ids, vector ids and inner products of each query's ``k`` nearest, scanning a block of dimensions at a time."""
+def scan(index: Index, query_ids: np.ndarray, queries: np.ndarray, limit: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int):
+    """Query ids, vector ids and inner products of each query's ``k`` nearest within its ``limit``.
+
+    Distances grow by a block of dimensions at a time, and a pair leaves once
+    the test finds it too far apart.
+    """
     asked, stored = index.rotated(queries, query=True), index.rotated(vectors, query=False)
-    width = asked.shape[1]
-    # a first few vectors, compared in full, give the distance that a candidate has to beat
-    first = min(len(ids), 4 * k)
-    limit = np.full(len(asked), np.inf)
-    if first > k:
-        start = (asked**2).sum(axis=1)[:, None] + (stored[:first]**2).sum(axis=1) - 2 * asked @ stored[:first].T
-        start[query_ids[:, None] == ids[:first]] = np.inf
-        limit = np.partition(start, k - 1, axis=1)[:, k - 1]
-    query, vector = np.nonzero(query_ids[:, None] != ids)
-    partial = np.zeros(len(query))
-    for done in range(0, width, BLOCK_DIMENSIONS):
+    width, rounding = asked.shape[1], 1e-9 * index.longest
+
+    def farthest(seen: int) -> np.ndarray:
+        return limit * ((1 + WIDTH / seen**0.5)**2 * seen / width if seen < width else 1) + rounding
+
+    near, done = query_ids[:, None] != ids, 0
+    partial = np.zeros(near.shape)
+    while done < width and near.mean() > DENSE:
+        block = slice(done, done + BLOCK_DIMENSIONS)
+        partial += squared_distances(asked[:, block], stored[:, block])
+        done = min(width, done + BLOCK_DIMENSIONS)
+        near &= partial <= farthest(done)[:, None]
+    query, vector = np.nonzero(near)
+    partial = partial[near]
+    while done < width:
         block = slice(done, done + BLOCK_DIMENSIONS)
         partial += ((asked[query, block] - stored[vector, block])**2).sum(axis=1)
-        seen = min(width, done + BLOCK_DIMENSIONS)
-        slack = (1 + WIDTH / seen**0.5)**2 * seen / width if seen < width else 1 + 1e-9
-        near = partial <= limit[query] * slack
-        query, vector, partial = query[near], vector[near], partial[near]
+        done = min(width, done + BLOCK_DIMENSIONS)
+        left = partial <= farthest(done)[query]
+        query, vector, partial = query[left], vector[left], partial[left]
     scores = np.einsum("ij,ij->i", queries[query], vectors[vector])
     kept = nearest(query, ids[vector], scores, k)
     return query_ids[query[kept]], ids[vector[kept]], scores[kept]
