@@ -31,13 +31,11 @@ from streamlearn.operators.features import present_buckets
 
 def nb_counts(df: DataFrame, label_col: str = "label", features_col: str = "features") -> DataFrame:
     """(label, feature, n): rows of each label with each present bucket, plus per-label totals."""
-    per_bucket = (df.select(F.col(label_col).cast("int").alias("label"),
-                            F.explode(present_buckets(F.col(features_col))).alias("feature"))
-                  .groupBy("label", "feature").agg(F.count(F.lit(1)).alias("n")))
-    totals = (df.groupBy(F.col(label_col).cast("int").alias("label"))
-              .agg(F.count(F.lit(1)).alias("n"))
-              .select("label", F.lit(None).cast("int").alias("feature"), "n"))
-    return per_bucket.unionByName(totals)
+    present = F.coalesce(present_buckets(F.col(features_col)), F.array().cast("array<int>"))
+    # every row carries one more entry, null, which counts the rows of its label
+    entries = F.concat(present, F.array(F.lit(None).cast("int")))
+    return (df.select(F.col(label_col).cast("int").alias("label"), F.explode(entries).alias("feature"))
+            .groupBy("label", "feature").agg(F.count(F.lit(1)).alias("n")))
 
 
 @dataclass

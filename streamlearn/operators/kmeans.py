@@ -16,6 +16,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,20 +56,6 @@ def assign(model: KMeansModel, df: DataFrame, keep: list[str], features_col: str
     return dots.select(*keep, best["k"].alias("cluster"), best["d"].alias("dist2"))
 
 
-def cluster_sums(assigned: DataFrame, features_col: str = "features") -> DataFrame:
-    """(cluster, feature, s) sums of assigned rows' values, plus (cluster, -1, rows) counts.
-
-    Every row carries one extra entry (-1, 1.0), so a single pass over the
-    assigned rows yields both, and rows without features are still counted.
-    """
-    entries = F.map_concat(F.col(features_col), F.create_map(F.lit(-1), F.lit(1.0)))
-    return (assigned.select("cluster", F.explode(entries).alias("feature", "value"))
-            .groupBy("cluster", "feature").agg(F.sum("value").alias("s")))
-
-
-# Batches up to this many rows are assigned and summed in one task, without a shuffle.
-SINGLE_TASK_ROWS = 50_000
-
 _SUMS_SCHEMA = T.StructType([T.StructField("cluster", T.IntegerType()), T.StructField("feature", T.IntegerType()),
                              T.StructField("s", T.DoubleType())])
 
@@ -102,24 +89,23 @@ def _assign_and_sum(shared, num_features: int):
     return run
 
 
-def batch_sums(model: KMeansModel, batch: DataFrame, n_rows: int | None = None,
-               features_col: str = "features") -> DataFrame:
-    """(cluster, feature, s) sums of the batch's rows under the current centres, plus (cluster, -1, rows)."""
-    if n_rows is not None and n_rows <= SINGLE_TASK_ROWS:
-        spark = batch.sparkSession
-        vectors = [as_bucket_vector(c) for c in model.centres]
-        shared = spark.sparkContext.broadcast((vectors, [float(np.dot(c, c)) for c in model.centres]))
-        return batch.select(features_col).coalesce(1).mapInArrow(_assign_and_sum(shared, model.num_features),
-                                                                 _SUMS_SCHEMA)
-    return cluster_sums(assign(model, batch, [features_col], features_col), features_col)
+def batch_sums(model: KMeansModel, batch: DataFrame, features_col: str = "features") -> tuple[DataFrame, Broadcast]:
+    """(cluster, feature, s) sums of the batch's rows under the current centres, plus (cluster, -1, rows).
 
+    Each task sums its own rows, so only model-sized sums are shuffled. Also
+    returns the centres' broadcast, to release once the sums are collected.
+    """
+    vectors = [as_bucket_vector(c) for c in model.centres]
+    shared = batch.sparkSession.sparkContext.broadcast((vectors, [float(np.dot(c, c)) for c in model.centres]))
+    parts = batch.select(features_col).mapInArrow(_assign_and_sum(shared, model.num_features), _SUMS_SCHEMA)
+    return parts.groupBy("cluster", "feature").agg(F.sum("s").alias("s")), shared
 
-def update(model: KMeansModel, batch: DataFrame, features_col: str = "features", n_rows: int | None = None) -> dict:
-    """One mini-batch step in place; returns per cluster ``m`` (rows assigned) and ``shift``.
 
-    With ``n_rows`` known and small, assignment and sums run in one task.
-    """
-    pdf = batch_sums(model, batch, n_rows, features_col).toPandas()
+def update(model: KMeansModel, batch: DataFrame, features_col: str = "features") -> dict:
+    """One mini-batch step in place; returns per cluster ``m`` (rows assigned) and ``shift``."""
+    sums, shared = batch_sums(model, batch, features_col)
+    pdf = sums.toPandas()
+    shared.destroy()
     before = model.copy_centres()
     m = np.zeros(model.k, dtype=np.int64)
     for k in range(model.k):

@@ -1,7 +1,8 @@
 """Linear classifiers learned batch by batch: hinge-loss SGD (L2 or L1) and passive-aggressive.
 
 The per-row algorithms are sequential, so a batch is split into shards by a
-seeded hash of the row key (independent of Spark's partitioning). Every
+seeded hash of the row key (independent of Spark's partitioning). Their
+number is a parameter, 1 by default, whatever the size of the batch. Every
 shard runs the sequential pass from the same starting weights, in a seeded
 hash order, as NumPy over Arrow buffers inside ``applyInArrow``; the shard
 results are averaged weighted by shard size (iterative parameter mixing,
@@ -24,7 +25,6 @@ Update rules, with ``y`` in {-1, +1}, ``f = w.x + b``:
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -37,8 +37,6 @@ from streamlearn.operators.dense import BucketVector, check_dense_size, map_buff
 
 INTERCEPT_DECAY = 0.01
 DEFAULT_ALPHA = 1e-4
-# Rows per shard; a batch of up to this many rows is learned strictly in sequence.
-DEFAULT_SHARD_ROWS = 50_000
 
 
 @dataclass
@@ -120,13 +118,12 @@ def _pa_pass(w, b, spec, rows_idx, rows_val, labels):
 
 UPDATE_SCHEMA = T.StructType([
     T.StructField("model_id", T.StringType()),
-    T.StructField("label", T.IntegerType()),
     T.StructField("feature", T.IntegerType()),
     T.StructField("value", T.DoubleType()),
     T.StructField("aux", T.DoubleType()),
     T.StructField("steps", T.LongType()),
 ])
-_ARROW_UPDATE = pa.schema([("model_id", pa.string()), ("label", pa.int32()), ("feature", pa.int32()),
+_ARROW_UPDATE = pa.schema([("model_id", pa.string()), ("feature", pa.int32()),
                            ("value", pa.float64()), ("aux", pa.float64()), ("steps", pa.int64())])
 
 # Marker features carrying a linear model's scalars: -1 holds the weighted
@@ -135,8 +132,8 @@ SCALE_MARKER = -1
 TOTAL_MARKER = -2
 
 
-def _shard_pass(state_bc, positive: int, total_rows: int, count_classes: tuple[int, ...]):
-    """The per-shard step: naive Bayes counts and every linear model's sequential pass.
+def _shard_pass(state_bc, positive: int, total_rows: int):
+    """The per-shard step: every model's sequential pass.
 
     Linear results are weighted by the shard's share of the batch, so the
     per-bucket sums over shards are the size-weighted average directly.
@@ -150,28 +147,19 @@ def _shard_pass(state_bc, positive: int, total_rows: int, count_classes: tuple[i
         raw_labels = table.column("label").to_numpy(zero_copy_only=False)
         out = {name: [] for name in UPDATE_SCHEMA.names}
 
-        def emit(model_id, label, feats, value, aux, steps):
+        def emit(model_id, feats, value, aux, steps):
             m = len(feats)
             out["model_id"] += [model_id] * m
-            out["label"] += [label] * m
             out["feature"] += np.asarray(feats, dtype=np.int64).tolist()
             out["value"] += np.broadcast_to(np.asarray(value, dtype=np.float64), (m,)).tolist()
             out["aux"] += np.broadcast_to(np.asarray(aux, dtype=np.float64), (m,)).tolist()
             out["steps"] += [steps] * m
 
-        for c in count_classes:
-            mine = raw_labels[rows] == c
-            present = keys[mine & (values > 0)]
-            feats, counts = np.unique(present, return_counts=True)
-            emit("nb", int(c), feats, counts, 0.0, None)
-            emit("nb", int(c), [SCALE_MARKER], float(np.sum(raw_labels == c)), 0.0, None)
-
-        if specs:
-            labels = np.where(raw_labels == positive, 1.0, -1.0)
-            bounds = np.searchsorted(rows, np.arange(n + 1))
-            rows_idx = [keys[bounds[i]:bounds[i + 1]] for i in range(n)]
-            rows_val = [values[bounds[i]:bounds[i + 1]] for i in range(n)]
-            touched = np.unique(keys)
+        labels = np.where(raw_labels == positive, 1.0, -1.0)
+        bounds = np.searchsorted(rows, np.arange(n + 1))
+        rows_idx = [keys[bounds[i]:bounds[i + 1]] for i in range(n)]
+        rows_val = [values[bounds[i]:bounds[i + 1]] for i in range(n)]
+        touched = np.unique(keys)
         for spec, w_vec, q_vec in specs:
             w0 = w_vec.dense()
             q0 = q_vec.dense() if q_vec is not None else None
@@ -188,29 +176,24 @@ def _shard_pass(state_bc, positive: int, total_rows: int, count_classes: tuple[i
                 delta = w[touched] - w0[touched]
                 l1_delta = np.zeros(len(touched))
             mid = spec["model_id"]
-            emit(mid, None, touched, delta * share, l1_delta * share, None)
-            emit(mid, None, [SCALE_MARKER], scale * share, b * share, steps)
-            emit(mid, None, [TOTAL_MARKER], u, float(n), steps)
+            emit(mid, touched, delta * share, l1_delta * share, None)
+            emit(mid, [SCALE_MARKER], scale * share, b * share, steps)
+            emit(mid, [TOTAL_MARKER], u, float(n), steps)
         return pa.Table.from_pydict(out, schema=_ARROW_UPDATE)
 
     return run
 
 
-def shard_count(n_rows: int, shard_rows: int = DEFAULT_SHARD_ROWS) -> int:
-    return max(1, math.ceil(n_rows / shard_rows))
-
-
 def batch_updates(models: list[LinearModel], batch: DataFrame, key_col: str, n_rows: int,
-                  count_classes: tuple[int, ...] = (), label_col: str = "label", features_col: str = "features",
-                  positive: int = 4, shard_rows: int = DEFAULT_SHARD_ROWS, seed: int = 0):
-    """Lazy per-(model, label, bucket) sums of one batch's shard results, and the broadcast to release.
+                  label_col: str = "label", features_col: str = "features",
+                  positive: int = 4, shards: int = 1, seed: int = 0):
+    """Lazy per-(model, bucket) sums of one batch's shard results, and the broadcast to release.
 
-    Columns: model_id, label, feature, value (sum), aux (sum), steps (max),
-    top (max of value). Naive Bayes counts come as model ``nb`` per class,
-    feature -1 holding the class's row count.
+    Columns: model_id, feature, value (sum), aux (sum), steps (max), top (max
+    of value). With one shard the batch is learned strictly in sequence, in
+    one task; more shards learn side by side and are averaged.
     """
     spark = SparkSession.getActiveSession()
-    shards = shard_count(n_rows, shard_rows)
     state = [(m.spec, BucketVector.from_dense(m.weights, 0.0),
               BucketVector.from_dense(m.l1_applied, 0.0) if m.l1_applied is not None else None) for m in models]
     shared = spark.sparkContext.broadcast(state)
@@ -219,10 +202,10 @@ def batch_updates(models: list[LinearModel], batch: DataFrame, key_col: str, n_r
         F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(shards)).alias("__shard"),
         F.xxhash64(key, F.lit(seed + 1)).alias("__order"), key.alias("__key"),
         F.col(label_col).cast("int").alias("label"), F.col(features_col).alias("features"))
-    shard_pass = _shard_pass(shared, positive, n_rows, count_classes)
+    shard_pass = _shard_pass(shared, positive, n_rows)
     if shards == 1:
         # One shard: the whole batch goes through one task without a shuffle,
-        # and every (model, label, bucket) key comes out exactly once.
+        # and every (model, bucket) key comes out exactly once.
         def single(batches):
             table = pa.Table.from_batches(list(batches))
             if table.num_rows:
@@ -231,7 +214,7 @@ def batch_updates(models: list[LinearModel], batch: DataFrame, key_col: str, n_r
         updates = rows.coalesce(1).mapInArrow(single, UPDATE_SCHEMA)
         return updates.withColumn("top", F.col("value")), shared
     updates = rows.groupBy("__shard").applyInArrow(shard_pass, UPDATE_SCHEMA)
-    summary = updates.groupBy("model_id", "label", "feature").agg(
+    summary = updates.groupBy("model_id", "feature").agg(
         F.sum("value").alias("value"), F.sum("aux").alias("aux"), F.max("steps").alias("steps"),
         F.max("value").alias("top"))
     return summary, shared

@@ -1,29 +1,24 @@
 """The per-batch step shared by table replays and streams.
 
-``learn`` runs one Spark job per batch: one pass over the batch's shards
-computes the naive Bayes counts and the linear models' sequential passes,
-and one aggregation combines them into model-sized updates. ``score`` applies every model to feature rows in one
-narrow pass. Metrics are aggregated by Spark; only counts reach the driver.
+``learn`` adds the batch's naive Bayes counts, summed by Spark, and runs the
+linear models' sequential passes over its shards. ``predictions`` applies
+every model to feature rows in one narrow pass. Metrics are aggregated by Spark; only counts reach the driver.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamlearn.operators.bayes import NaiveBayes
-from streamlearn.operators.dense import as_bucket_vector, map_buffers, row_dots, with_dots
+from streamlearn.operators.bayes import NaiveBayes, nb_counts
+from streamlearn.operators.dense import as_bucket_vector, with_dots
 from streamlearn.operators.evaluate import POSITIVE, confusion
-from streamlearn.operators.linear import SCALE_MARKER, LinearModel, apply_linear_updates, batch_updates
+from streamlearn.operators.linear import LinearModel, apply_linear_updates, batch_updates
 
 METRICS = ("accuracy", "f1", "precision", "recall")
-# A batch of up to this many rows is scored and counted in one task.
-SINGLE_TASK_ROWS = 50_000
 
 
 def standard_linear(num_features: int, seed: int = 0) -> list[LinearModel]:
@@ -49,6 +44,7 @@ class Trainer:
     nb_ids: dict[str, float] = field(default_factory=lambda: {"nb": 1.0})
     seed: int = 0
     bayes: NaiveBayes = None
+    shards: int = 1
 
     def __post_init__(self):
         if self.bayes is None:
@@ -59,26 +55,15 @@ class Trainer:
         return list(self.nb_ids) + [m.model_id for m in self.linear]
 
     def learn(self, batch: DataFrame, n_rows: int, key_col: str = "row_key") -> None:
-        """Update every model with one batch (features L2-normalised, ``label`` 0 or 4).
-
-        One pass over the batch computes the naive Bayes counts and every
-        linear model's shard results; one aggregation combines them.
-        """
+        """Update every model with one batch (features L2-normalised, ``label`` 0 or 4)."""
         if n_rows == 0:
             return
-        classes = self.bayes.classes if self.nb_ids else ()
-        updates, shared = batch_updates(self.linear, batch, key_col, n_rows, count_classes=classes,
-                                        seed=self.seed)
-        collected = updates.toPandas()
-        shared.unpersist()
         if self.nb_ids:
-            nb = collected[collected["model_id"] == "nb"]
-            totals = nb["feature"] == SCALE_MARKER
-            counts = pd.DataFrame({"label": nb["label"], "feature": nb["feature"].where(~totals),
-                                   "n": nb["value"].round().astype("int64")})
-            self.bayes.add_counts(counts)
+            self.bayes.add_counts(nb_counts(batch))
         if self.linear:
-            apply_linear_updates(self.linear, collected[collected["model_id"] != "nb"])
+            updates, shared = batch_updates(self.linear, batch, key_col, n_rows, shards=self.shards, seed=self.seed)
+            apply_linear_updates(self.linear, updates.toPandas())
+            shared.destroy()
 
     def _score_vectors(self) -> tuple[dict, dict, set]:
         """Named model vectors, their constant terms, and which are scored on presence only."""
@@ -107,48 +92,6 @@ class Trainer:
             preds.append(F.when(score > 0, F.lit(4)).otherwise(F.lit(0)).alias(f"pred_{m.model_id}"))
         return dots.select(*keep, *preds)
 
-    def batch_confusion(self, df: DataFrame, n_rows: int, label_col: str = "label",
-                        features_col: str = "features") -> pd.DataFrame:
-        """Confusion counts of every model over one batch (model_id, n, tp, fp, fn, tn), collected.
-
-        A batch that fits one task is scored and counted there in one pass;
-        a larger one goes through :meth:`confusion_by`.
-        """
-        if n_rows > SINGLE_TASK_ROWS:
-            return self.confusion_by(df, [], label_col).toPandas()
-        vectors, constants, binary = self._score_vectors()
-        spark = df.sparkSession
-        shared = spark.sparkContext.broadcast((vectors, constants, binary))
-        nb_ids, linear_ids = list(self.nb_ids), [m.model_id for m in self.linear]
-
-        def count(batches):
-            vecs, consts, binary_names = shared.value
-            table = pa.Table.from_batches(list(batches))
-            n = table.num_rows
-            labels = table.column(0).to_numpy(zero_copy_only=False) if n else np.zeros(0)
-            rows, keys, values = map_buffers(table.column(1)) if n else (np.zeros(0, np.int64),) * 2 + (
-                np.zeros(0),)
-
-            def score(name):
-                raw = row_dots(rows, keys, values, vecs[name], n, name in binary_names) + consts[name]
-                return np.round(raw, 9)
-
-            out = {k: [] for k in ("model_id", "n", "tp", "fp", "fn", "tn")}
-            positive = labels == POSITIVE
-            for mid in nb_ids + linear_ids:
-                said = score(f"{mid}__4") > score(f"{mid}__0") if mid in nb_ids else score(mid) > 0
-                for key, value in (("model_id", mid), ("n", n), ("tp", int(np.sum(positive & said))),
-                                   ("fp", int(np.sum(~positive & said))), ("fn", int(np.sum(positive & ~said))),
-                                   ("tn", int(np.sum(~positive & ~said)))):
-                    out[key].append(value)
-            yield pa.RecordBatch.from_pydict(out)
-
-        schema = "model_id string, n long, tp long, fp long, fn long, tn long"
-        counted = df.select(F.col(label_col).cast("int"), features_col).coalesce(1).mapInArrow(count, schema)
-        result = counted.toPandas()
-        shared.unpersist()
-        return result
-
     def confusion_by(self, df: DataFrame, keys: list[str], label_col: str = "label") -> DataFrame:
         """Per key and model: n, tp, fp, fn, tn, from one aggregation."""
         preds = self.predictions(df, [*keys, label_col])

@@ -17,6 +17,7 @@ from streamlearn.operators.batching import assign_batches_counted, corpus_order,
 from streamlearn.operators.evaluate import CLASSES
 from streamlearn.operators.features import DEFAULT_NUM_FEATURES, hash_features, tfidf, word_hashes
 from streamlearn.operators.preprocess import Preprocessor, lemmatize_tokens, stem_tokens
+from streamlearn.session import work_folder
 from streamlearn.sources.dictionaries import lemma_dict, read_lemmas, stopword_list
 from streamlearn.sources.tables import read_table, spread
 
@@ -195,8 +196,9 @@ def tfidf_query(spark: SparkSession, folder: str, num_features: int = DEFAULT_NU
     """Training rows' hashed counts weighted by smoothed IDF over those rows, unit length."""
     c = Corpus(spark, folder)
     rows = c.featurized(c.labelled("train"), num_features=num_features, normalize=False)
-    return tfidf(rows.select("tweet_id", "sentiment", "features"), ["tweet_id", "sentiment"],
-                 num_features=num_features)
+    path = work_folder(spark, "term-counts")
+    rows.select("tweet_id", "sentiment", "features").write.parquet(path)
+    return tfidf(spark.read.parquet(path), ["tweet_id", "sentiment"], num_features=num_features)
 
 
 def _term_counts(words):

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from streamlearn.operators.bayes import NaiveBayes, nb_counts
 from streamlearn.operators.features import DEFAULT_NUM_FEATURES
 from streamlearn.operators.linear import LinearModel
 from streamlearn.operators.trainer import Trainer, metric_rows, standard_linear
@@ -121,8 +122,7 @@ def train_over(blocks: FeatureBlocks, trainer: Trainer, size: int, score_each: b
         trainer.learn(batch, n, key_col="row_key")
         batch_rows = []
         if score_each:
-            counts = trainer.batch_confusion(batch, n)
-            batch_rows = metric_rows(counts, batch_no)
+            batch_rows = metric_rows(trainer.confusion_by(batch, []).toPandas(), batch_no)
             rows.extend(batch_rows)
         if store is not None:
             store.save(trainer, batch_no, metrics=batch_rows)
@@ -146,13 +146,22 @@ def replay_train_table(spark: SparkSession, folder: str, size: int = TRAIN_BATCH
     return store.metrics()
 
 
-def test_metrics(corpus: Corpus, trainer: Trainer, batch_size: int = TEST_BATCH_SIZE,
-                 num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
-    """Per test batch and model: the four scores, from one scoring pass over the test split."""
+def trained_classifiers(blocks: FeatureBlocks, size: int, bayes: NaiveBayes) -> Trainer:
+    """The linear classifiers learned batch by batch, beside naive Bayes counts, which batches do not change."""
+    trainer = Trainer(bayes.num_features, standard_linear(bayes.num_features), bayes=bayes)
+    train_over(blocks, Trainer(bayes.num_features, trainer.linear, nb_ids={}), size)
+    return trainer
+
+
+def held_out_features(corpus: Corpus, num_features: int, batch_size: int = TEST_BATCH_SIZE) -> DataFrame:
+    """``batch_no``, ``label`` and ``features`` of the test split."""
     test = corpus.featurized(corpus.batched("test", batch_size), num_features=num_features, normalize=True)
-    counts = trainer.confusion_by(test.select("batch_no", F.col("label").cast("int").alias("label"), "features"),
-                                  ["batch_no"])
-    return _metrics_frame(corpus.spark, metric_rows(counts.toPandas()))
+    return test.select("batch_no", F.col("label").cast("int").alias("label"), "features")
+
+
+def test_metrics(test: DataFrame, trainer: Trainer) -> DataFrame:
+    """Per test batch and model: the four scores, from one scoring pass over :func:`held_out_features`."""
+    return _metrics_frame(test.sparkSession, metric_rows(trainer.confusion_by(test, ["batch_no"]).toPandas()))
 
 
 def holdout_evaluation(spark: SparkSession, folder: str, size: int = TRAIN_BATCH_SIZE,
@@ -162,10 +171,10 @@ def holdout_evaluation(spark: SparkSession, folder: str, size: int = TRAIN_BATCH
     The test metrics are written to ``metrics_path`` and read back."""
     corpus = Corpus(spark, folder)
     blocks = FeatureBlocks(corpus, "train", size, num_features)
-    trainer = Trainer(num_features, standard_linear(num_features))
-    train_over(blocks, trainer, size)
+    bayes = NaiveBayes(num_features).add_counts(nb_counts(blocks.read_all()))
+    trainer = trained_classifiers(blocks, size, bayes)
     target = metrics_path or work_folder(spark, "test-metrics")
-    test_metrics(corpus, trainer, num_features=num_features).write.mode("overwrite").parquet(target)
+    test_metrics(held_out_features(corpus, num_features), trainer).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 
@@ -180,14 +189,13 @@ def batch_size_study(spark: SparkSession, folder: str, sizes: tuple[int, ...] =
     corpus = Corpus(spark, folder)
     block = min(sizes)
     blocks = FeatureBlocks(corpus, "train", block, num_features)
-    nb_only = Trainer(num_features, [])
-    nb_only.learn(blocks.read_all(), blocks.total_rows, key_col="row_key")
+    bayes = NaiveBayes(num_features).add_counts(nb_counts(blocks.read_all()))
+    features = work_folder(spark, "features-test")
+    held_out_features(corpus, num_features).write.parquet(features)
+    test = spark.read.parquet(features)
     frames = []
     for size in sizes:
-        trainer = Trainer(num_features, standard_linear(num_features), bayes=nb_only.bayes)
-        trainer_linear_only = Trainer(num_features, trainer.linear, nb_ids={})
-        train_over(blocks, trainer_linear_only, size)
-        run = test_metrics(corpus, trainer, num_features=num_features)
+        run = test_metrics(test, trained_classifiers(blocks, size, bayes))
         frames.append(run.withColumn("run_id", F.lit(f"size-{size}")).withColumn("batch_size", F.lit(size)))
     metrics = frames[0]
     for f in frames[1:]:

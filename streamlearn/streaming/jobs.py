@@ -50,6 +50,7 @@ EPOCH_SCHEMA = T.StructType([
 ])
 
 RECORD_KEYS = ["line_id", "stream", "received_at"]
+LABELLED = "sentiment IN (0, 4)"
 
 
 def wire_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
@@ -90,37 +91,34 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
 class EpochLog:
     """Per trigger: its lines, labelled record count and batch number, one folder per epoch.
 
-    The log is read once when the job starts (so a restart continues the
-    numbering) and then kept current in memory as triggers are recorded.
+    The log is read once when the job starts, so a restart continues the
+    numbering. From then on only the newest trigger and the next batch number
+    are kept in memory.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        recorded = self.table().select("epoch_id", "batch_no").distinct().collect()
-        self._batch_of = {int(r["epoch_id"]): r["batch_no"] for r in recorded}
+        found = self.table().agg(F.max(F.struct("epoch_id", "batch_no")).alias("newest"), F.max("batch_no").alias("top")).first()
+        self._newest = tuple(found.newest) if found.newest else (None, None)
+        self._next = 0 if found.top is None else found.top + 1
 
     def table(self) -> DataFrame:
         return _read_or_empty(self.spark, self.path, EPOCH_SCHEMA).select(*EPOCH_SCHEMA.names)
 
-    def lookup(self, epoch_id: int) -> int | None | bool:
-        """The batch number recorded for an epoch; None if it had no records; False if unseen."""
-        if epoch_id not in self._batch_of:
-            return False
-        return self._batch_of[epoch_id]
+    def batch_no(self, epoch_id: int, n: int) -> int | None:
+        """Batch number of a trigger with ``n`` labelled records, None without any; a repeated trigger keeps its own."""
+        if epoch_id == self._newest[0]:
+            return self._newest[1]
+        return self._next if n else None
 
-    def next_batch_no(self, epoch_id: int) -> int:
-        earlier = [b for e, b in self._batch_of.items() if e < epoch_id and b is not None]
-        return max(earlier) + 1 if earlier else 0
-
-    def record(self, epoch_id: int, lines: list[int], n: int, batch_no: int | None) -> None:
-        self._batch_of[epoch_id] = batch_no
-        rows = pd.DataFrame([{"epoch_id": epoch_id, "line_id": line, "n": n, "batch_no": batch_no}
-                             for line in (lines or [None])], columns=EPOCH_SCHEMA.names)
-        rows["batch_no"] = rows["batch_no"].astype("Int64")
-        rows["line_id"] = rows["line_id"].astype("Int64")
-        from_pandas(self.spark, rows, EPOCH_SCHEMA).coalesce(1).write.mode("overwrite") \
-            .parquet(os.path.join(self.path, f"epoch={epoch_id}"))
+    def record(self, epoch_id: int, lines: DataFrame, n: int, batch_no: int | None) -> None:
+        values = {"epoch_id": epoch_id, "n": n, "batch_no": batch_no}
+        lines.select(*(F.col(c) if c == "line_id" else F.lit(values[c]).cast("long").alias(c) for c in EPOCH_SCHEMA.names)) \
+            .write.mode("overwrite").parquet(os.path.join(self.path, f"epoch={epoch_id}"))
+        self._newest = (epoch_id, batch_no)
+        if batch_no is not None:
+            self._next = batch_no + 1
 
 
 def write_decoded(lines: DataFrame, records_path: str, rejects_path: str) -> None:
@@ -148,15 +146,14 @@ class FeedStep:
         self.num_features = num_features
         self.epochs = EpochLog(spark, os.path.join(out, "epochs"))
 
-    def decode(self, lines: DataFrame, epoch_id: int) -> tuple[DataFrame, list[int]]:
+    def decode(self, lines: DataFrame, epoch_id: int) -> DataFrame:
         """Records of the trigger (as written), after writing them and the rejects under the epoch."""
         path = os.path.join(self.out, "records", f"epoch={epoch_id}")
         write_decoded(lines, path, os.path.join(self.out, "rejects", f"epoch={epoch_id}"))
-        line_ids = [r["line_id"] for r in lines.select("line_id").collect()]
-        return self.spark.read.parquet(path), line_ids
+        return self.spark.read.parquet(path)
 
     def labelled_features(self, records: DataFrame) -> DataFrame:
-        rows = records.where(F.col("sentiment").isin(0, 4)).select(
+        rows = records.where(LABELLED).select(
             F.concat_ws(":", "line_id", "line_index", "position").alias("row_key"),
             F.col("sentiment").cast("int").alias("label"), "tweet")
         done = self.pre.transform(rows, text_col="tweet")
@@ -212,20 +209,16 @@ def run_micro_batches(spark: SparkSession, stream: DataFrame, out: str, preproce
     step = FeedStep(spark, out, preprocessor, num_features)
 
     def on_trigger(lines: DataFrame, epoch_id: int) -> None:
-        seen = step.epochs.lookup(epoch_id)
-        records, line_ids = step.decode(lines, epoch_id)
+        records = step.decode(lines, epoch_id)
         # The batch's features feed several jobs (learn, score, save); they are
         # kept for the trigger and recomputed from its replayable input if lost.
-        features = step.labelled_features(records).persist()
+        features = (step.labelled_features(records) if handler else records.where(LABELLED)).persist()
         try:
             n = features.count()
-            if seen is not False:
-                batch_no = seen
-            else:
-                batch_no = step.epochs.next_batch_no(epoch_id) if n > 0 else None
+            batch_no = step.epochs.batch_no(epoch_id, n)
             if batch_no is not None and handler is not None:
                 handler(batch_no, features, n, epoch_id)
-            step.epochs.record(epoch_id, line_ids, n, batch_no)
+            step.epochs.record(epoch_id, lines, n, batch_no)
         finally:
             features.unpersist()
 
@@ -255,12 +248,12 @@ def train_stream(spark: SparkSession, stream: DataFrame, out: str, preprocessor:
             if km is not None:
                 store.load_kmeans(km, batch_no - 1)
         trainer.learn(features, n, key_col="row_key")
-        rows = metric_rows(trainer.batch_confusion(features, n), batch_no)
+        rows = metric_rows(trainer.confusion_by(features, []).toPandas(), batch_no)
         extra = []
         if km is not None:
             if batch_no == 0:
                 km.centres = K.seed_plus_plus(features, "row_key", num_features, k=km.k).centres
-            K.update(km, features, n_rows=n)
+            K.update(km, features)
             extra.append(ModelStore.kmeans_model(km))
         store.save(trainer, batch_no, metrics=rows, extra=extra)
         loaded["v"] = batch_no
@@ -297,7 +290,7 @@ def cluster_stream(spark: SparkSession, stream: DataFrame, out: str, preprocesso
         if batch_no == 0:
             km.centres = K.seed_plus_plus(features, "row_key", num_features, k=km.k, seed=seed).centres
             km.counts = np.zeros(km.k, dtype=np.int64)
-        K.update(km, features, n_rows=n)
+        K.update(km, features)
         assigned = K.assign(km, features, ["row_key", "label", "features"])
         agg = assigned.agg(F.sum("dist2").alias("sse"), F.count(F.lit(1)).alias("n"),
                            F.avg(F.when(((F.col("cluster") == 1) & (F.col("label") == 4))
@@ -337,7 +330,7 @@ def score_stream(spark: SparkSession, stream: DataFrame, out: str, preprocessor:
     metrics_path = os.path.join(out, "test_metrics")
 
     def handler(batch_no: int, features: DataFrame, n: int, epoch_id: int) -> None:
-        pdf = pd.DataFrame(metric_rows(trainer.batch_confusion(features, n), batch_no))
+        pdf = pd.DataFrame(metric_rows(trainer.confusion_by(features, []).toPandas(), batch_no))
         from_pandas(spark, pdf, METRIC_SCHEMA).coalesce(1) \
             .write.mode("overwrite").parquet(os.path.join(metrics_path, f"version={batch_no}"))
 
@@ -360,7 +353,7 @@ def sweep_stream(spark: SparkSession, stream: DataFrame, out: str, preprocessor:
         if loaded["v"] != batch_no - 1 and batch_no > 0:
             store.load_into(trainer, batch_no - 1)
         trainer.learn(features, n, key_col="row_key")
-        rows = [r for r in metric_rows(trainer.batch_confusion(features, n), batch_no) if r["metric"] == "accuracy"]
+        rows = [r for r in metric_rows(trainer.confusion_by(features, []).toPandas(), batch_no) if r["metric"] == "accuracy"]
         store.save(trainer, batch_no, metrics=rows)
         loaded["v"] = batch_no
 

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from streamlearn.operators import kmeans as K
 from streamlearn.operators.silhouette import batch_silhouette, sampled_silhouette
+from streamlearn.plans.cluster import ClusterRun
 
 
 def _points(spark, points, labels):
@@ -60,17 +61,34 @@ def test_rows_without_features_are_counted(spark):
     assert np.allclose(model.centres[0], [0.0, 0.5])
 
 
-def test_single_task_update_equals_shuffled_update(spark):
-    rng = np.random.default_rng(5)
-    pts = [tuple(p) for p in rng.normal(size=(200, 4))]
-    df = _points(spark, pts, [0] * 200)
-    start = [np.array(pts[0]), np.array(pts[1])]
-    a = K.KMeansModel(4, centres=[c.copy() for c in start])
-    b = K.KMeansModel(4, centres=[c.copy() for c in start])
-    step_a = K.update(a, df, n_rows=200)
-    step_b = K.update(b, df)
-    assert step_a["m"] == step_b["m"]
-    assert all(np.allclose(x, y) for x, y in zip(a.centres, b.centres))
+def test_update_moves_centres_to_the_mean_of_their_rows(spark):
+    points = np.random.default_rng(5).normal(size=(200, 4))
+    df = _points(spark, [tuple(p) for p in points], [0] * 200).repartition(7)
+    start = points[:2].copy()
+    model = K.KMeansModel(4, centres=[c.copy() for c in start])
+    step = K.update(model, df)
+    nearest = ((points[:, None] - start) ** 2).sum(axis=2).argmin(axis=1)
+    assert step["m"] == np.bincount(nearest).tolist()
+    for k in range(2):
+        mean = points[nearest == k].mean(axis=0)
+        assert np.allclose(model.centres[k], mean)
+        assert np.isclose(step["shift"][k], np.linalg.norm(mean - start[k]))
+
+
+def test_kept_rows_of_a_run_lie_at_their_nearest_centre(spark, small):
+    axes = tuple(np.eye(1 << 10)[:2])
+    run = ClusterRun(spark, small, size=50, num_features=1 << 10).run(keep_rows=True, axes=axes)
+    rows = run.assigned_batches().toPandas()
+    assert rows.groupby("batch_no").size().to_dict() == {s["batch_no"]: s["rows"] for s in run.steps}
+    assert len(run.steps) > 2 and rows.row_key.is_unique
+    last = rows[rows.batch_no == run.steps[-1]["batch_no"]]
+    for row in last.itertuples():
+        vector = np.zeros(1 << 10)
+        for bucket, value in row.features.items():
+            vector[bucket] = value
+        distances = [((vector - c) ** 2).sum() for c in run.model.centres]
+        assert np.isclose(min(distances), row.dist2) and np.isclose(distances[row.cluster], row.dist2)
+    assert np.allclose(run.steps[-1]["centres"], [c[:2] for c in run.model.centres])
 
 
 def test_single_task_silhouette_equals_tiled(spark):
