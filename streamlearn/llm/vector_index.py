@@ -6,9 +6,10 @@ randomly rotated vectors, so a part of the dimensions estimates the whole: a
 candidate whose partial distance is already too large for the query's k
 nearest, by a hypothesis test, is abandoned (ADSampling, Gao and Long, 2023).
 
-One more dimension makes all vectors equally long. The nearest by distance is
-then the one with the largest inner product. Scores come from the original
-vectors in double precision.
+One more dimension makes all stored vectors equally long. A query has 0 there
+and is scaled to the same length. The nearest by distance is then the one with
+the largest inner product. Scores come from the original vectors in double
+precision.
 """
 
 from __future__ import annotations
@@ -52,9 +53,17 @@ class Index(NamedTuple):
     probes: int = 1
 
     def rotated(self, vectors: np.ndarray, query: bool) -> np.ndarray:
-        """With the added dimension: 0 for a query, else what is missing to the largest length."""
+        """With the added dimension, which holds what is missing to the largest length; or as queries."""
         rest = np.zeros(len(vectors)) if query else np.sqrt(np.maximum(0, self.longest - (vectors**2).sum(axis=1)))
-        return np.column_stack([vectors, rest]) @ self.rotation
+        rotated = np.column_stack([vectors, rest]) @ self.rotation
+        return self.as_queries(rotated) if query else rotated
+
+    def as_queries(self, rotated: np.ndarray) -> np.ndarray:
+        """Rotated vectors with 0 in the added dimension, scaled to the largest length."""
+        added = self.rotation[-1]
+        flat = rotated - np.outer(rotated @ added, added)
+        lengths = (flat**2).sum(axis=1)
+        return flat * np.sqrt(self.longest / np.where(lengths > 0, lengths, 1))[:, None]
 
     def distances(self, rotated: np.ndarray) -> np.ndarray:
         """Squared distance to each centre, but for the part that all centres share."""
@@ -72,15 +81,15 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def lists_to_probe(index: Index, sample: np.ndarray, k: int) -> int:
-    """Lists that hold ``RECALL`` of the ``k`` nearest to each of the ``sample`` (rotated vectors) on average."""
+    """Lists that hold ``RECALL`` of the ``k`` nearest to each of the ``sample`` (rotated vectors), as a query, on average."""
     if len(sample) < 2:
         return len(index.centres)
-    near = sample @ sample.T - (sample**2).sum(axis=1) / 2
+    queries = index.as_queries(sample)
+    near = queries @ sample.T
     np.fill_diagonal(near, -np.inf)
     near = np.argpartition(-near, min(k, len(sample) - 1) - 1, axis=1)[:, :k]
-    distances = index.distances(sample)
-    order = distances.argsort(axis=1).argsort(axis=1)
-    needed = np.take_along_axis(order, distances.argmin(axis=1)[near], axis=1)
+    order = index.distances(queries).argsort(axis=1).argsort(axis=1)
+    needed = np.take_along_axis(order, index.distances(sample).argmin(axis=1)[near], axis=1)
     return int(np.quantile(needed, RECALL)) + 1
 
 

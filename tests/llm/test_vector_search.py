@@ -41,6 +41,17 @@ def test_approximate_search_finds_most(spark, vectors):
     assert len(groups) == 75 and np.mean(recall) >= 0.9
 
 
+def test_approximate_search_finds_most_of_very_different_lengths(spark):
+    # Made-up clusters whose vectors' lengths are spread log-normally.
+    random = np.random.default_rng(2)
+    vectors = random.normal(size=(30, 32))[random.integers(0, 30, 4000)] + 0.5 * random.normal(size=(4000, 32))
+    vectors *= np.exp(0.6 * random.normal(size=(4000, 1)))
+    index, listed = vector_index.build(read_vectors(table(spark, vectors).filter("vec_id < 9000"), "vec_id", "embedding", allow_zero=False), 10)
+    found = vector_index.search(listed.filter("vec_id % 20 = 0"), index, listed, 10).toPandas().groupby("query_id").vec_id.agg(set)
+    recall = [len(found[query] & set(brute_force(vectors, query, 10)[0])) / 10 for query in range(0, 4000, 20)]
+    assert np.mean(recall) >= 0.9
+
+
 def test_few_vectors_are_all_found(spark, vectors):
     index, listed = vector_index.build(read_vectors(table(spark, vectors[:5]), "vec_id", "embedding", allow_zero=False), 20)
     assert vector_index.search(listed, index, listed, 20).groupBy("query_id").count().toPandas()["count"].tolist() == [4] * 5
