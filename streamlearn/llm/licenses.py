@@ -23,13 +23,19 @@ EQUIVALENT = [
     ("per cent", "percent"), ("owner", "holder"), ("https:", "http:"), ("&", " and "), ("(c)", "©"),
 ]
 
+#: Lines, in lower case, that state whose copyright it is. A sentence that was wrapped before "copyright notice" or "(c) You must" is none:
+#: a sign, year or placeholder has to follow, or else a name in a line that starts a paragraph.
+STATEMENT = (
+    r"(?m)^(?:[^\p{L}\n©]*(?:copyright[ \t:,]*(?:©|\(c\)|[<\[{]|\d{4})|©|\(c\)[ \t]*(?:copyright\b|[<\[{]|\d{4})|all rights reserved[^\p{L}\p{N}\n]*$)"
+    r"|(?<![^\r\n]\r?\n)[^\p{L}\n]*copyright[ \t]+(?!and|notice|holder|owner|licen[cs]e|law)\p{L})[^\n]*$"
+)
+
 
 def canonical(text: Column) -> Column:
-    """Lower-case words and numbers of a text, one space apart, without copyright lines and spelling variants."""
-    text = F.lower(text)
+    """Lower-case words and numbers of a text, one space apart, without copyright statements and spelling variants."""
+    text = F.regexp_replace(F.lower(text), STATEMENT, " ")
     for variant, usual in EQUIVALENT:
         text = F.replace(text, F.lit(variant), F.lit(usual))
-    text = F.regexp_replace(text, r"(?m)^[^\p{L}\n©]*(?:copyright\b|©|all rights reserved)[^\n]*$", " ")
     return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
 
 

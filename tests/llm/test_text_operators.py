@@ -3,6 +3,7 @@
 import math
 import os
 import re
+import textwrap
 import zlib
 from collections import Counter, defaultdict
 
@@ -206,3 +207,20 @@ def test_licenses_match_whatever_their_layout(spark, documents, empty):
     assert sorted((r.doc_id, r.unit, r.license) for r in found) == [(1, "text", "MIT"), (3, "line", "MIT")]
     assert licenses.scan_licenses(documents, known).filter("unit = 'text'").count() == len(ROWS)
     assert licenses.scan_licenses(empty, known).count() == 0
+
+
+def test_whole_licenses_match_at_any_width(spark):
+    def wrapped(text, width):
+        """Paragraphs without a copyright statement, wrapped anew."""
+        stated = re.compile(r"copyright (\(c\)|\[|<)", re.I)
+        return "\n\n".join(p if stated.search(p) else textwrap.fill(" ".join(p.split()), width, break_long_words=False, break_on_hyphens=False)
+                           for p in re.split(r"\n\s*\n", text))
+
+    texts = {path.stem: path.read_text() for path in licenses.KNOWN.glob("*.txt")}
+    rows = [(width, wrapped(text, width), name) for name, text in texts.items() for width in (*range(50, 81, 3), 100, 10**6)]
+    # The usual line breaks of the ISC text, and statements without a year.
+    isc = texts["ISC"].replace("that the above copyright", "that the above\ncopyright")
+    rows += [(1, isc, "ISC"), (2, texts["MIT"].replace("(c) <year> <copyright holders>", "Someone, Inc. and other contributors"), "MIT")]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, SCHEMA).withColumn("doc_id", F.struct("doc_id", "lang")), licenses.known_licenses(spark))
+    wrong = [(r.doc_id.lang, r.doc_id.doc_id, r.license) for r in found.filter("unit = 'text'").collect() if r.license != r.doc_id.lang]
+    assert not wrong
