@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 KNOWN = Path(__file__).parent / "known_licenses"
+#: Many copies of a licence end here and leave out the advice on how to apply it.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
 #: Spellings that mean the same in a licence, in lower case.
 EQUIVALENT = [
@@ -46,6 +48,7 @@ def digest(text: Column) -> Column:
 def known_licenses(spark: SparkSession) -> DataFrame:
     """``digest`` and ``license`` (SPDX identifier) of the texts and notices that come with the library."""
     rows = [(path.stem, path.read_text()) for path in sorted(KNOWN.glob("*.txt"))]
+    rows += [(license, text[:text.index(END_OF_TERMS) + len(END_OF_TERMS)]) for license, text in rows if END_OF_TERMS in text]
     rows += [tuple(line.split("\t")) for line in (KNOWN / "notices.tsv").read_text().splitlines()]
     texts = spark.createDataFrame(rows, "license string, text string")
     return texts.groupBy(digest(F.col("text")).alias("digest")).agg(F.min("license").alias("license"))

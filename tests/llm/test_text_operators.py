@@ -217,10 +217,12 @@ def test_whole_licenses_match_at_any_width(spark):
                            for p in re.split(r"\n\s*\n", text))
 
     texts = {path.stem: path.read_text() for path in licenses.KNOWN.glob("*.txt")}
+    assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0"} <= set(texts)
     rows = [(width, wrapped(text, width), name) for name, text in texts.items() for width in (*range(50, 81, 3), 100, 10**6)]
     # The usual line breaks of the ISC text, and statements without a year.
     isc = texts["ISC"].replace("that the above copyright", "that the above\ncopyright")
-    rows += [(1, isc, "ISC"), (2, texts["MIT"].replace("(c) <year> <copyright holders>", "Someone, Inc. and other contributors"), "MIT")]
+    rows += [(1, isc, "ISC"), (2, texts["MIT"].replace("(c) <year> <copyright holders>", "Someone, Inc. and other contributors"), "MIT"),
+             (3, texts["Apache-2.0"].split("   APPENDIX")[0], "Apache-2.0")]
     found = licenses.scan_licenses(spark.createDataFrame(rows, SCHEMA).withColumn("doc_id", F.struct("doc_id", "lang")), licenses.known_licenses(spark))
     wrong = [(r.doc_id.lang, r.doc_id.doc_id, r.license) for r in found.filter("unit = 'text'").collect() if r.license != r.doc_id.lang]
     assert not wrong
