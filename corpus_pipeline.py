@@ -50,9 +50,11 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Places the documents' tokens in sequences of fixed length."""
-    pieces = tokens.token_pieces(docs, tokenizer_file(), CAPACITY)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), CAPACITY)
+    """The documents' token ids, each piece with its sequence of fixed length and its offset there."""
+    pieces = tokens.token_pieces(docs, tokenizer_file(), CAPACITY).withColumn("piece_key", F.monotonically_increasing_id())
+    pieces = saved(pieces, "token-pieces")
+    # only lengths go through the packing; the ids join their places afterwards
+    return packing.pack(pieces.drop("ids"), CAPACITY).join(pieces.select("piece_key", "ids"), "piece_key").drop("piece_key")
 
 
 STAGES = [

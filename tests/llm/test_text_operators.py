@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from streamlearn.llm import language, licenses, mixing, near_dedup, ngram_lm, packing, quality, sharding, tokens
 
 #: Made-up texts: null, empty, blank, no letters, very long, repeated, nearly repeated, mixed case, a repeated id.
@@ -126,6 +127,13 @@ def test_packing_is_gapless_and_keeps_every_token(spark, documents, empty):
     assert packing.pack(tokens.token_pieces(empty, path, capacity), capacity).count() == 0
 
 
+def test_pipeline_returns_the_packed_ids(spark, documents):
+    packed = corpus_pipeline.pack_sequences(spark, documents, "").collect()
+    pieces = tokens.token_pieces(documents, corpus_pipeline.tokenizer_file(), corpus_pipeline.CAPACITY).collect()
+    assert Counter((r.doc_id, r.piece, r.start, bytes(r.ids)) for r in packed) == Counter((r.doc_id, r.piece, r.start, bytes(r.ids)) for r in pieces)
+    assert all(len(r.ids) == 4 * r.length and r.offset + r.length <= corpus_pipeline.CAPACITY for r in packed)
+
+
 def test_crossover_keeps_every_piece_within_capacity():
     random = np.random.default_rng(5)
     lengths = random.integers(1, 70, 300)
