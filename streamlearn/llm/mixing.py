@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from streamlearn.llm.storage import saved
 
-#: Labelled documents of each domain that the classifier is fitted on at most, and its word buckets.
+#: Distinct labelled texts of each domain that the classifier is fitted on at most, and its word buckets.
 FIT_DOCUMENTS, BUCKETS = 2_000, 1 << 12
 #: Gradient steps between two stored tables of rates, and the change of a domain's share that ends the steps.
 STORED_STEPS, TOLERANCE = 4, 1e-5
@@ -35,16 +35,18 @@ def words_of(text: Column) -> Column:
 def fit_domains(labelled: DataFrame, max_documents: int = FIT_DOCUMENTS) -> tuple[list[str], PipelineModel | None]:
     """The domains in ``labelled`` (``text``, ``domain``) and a model of their words; null domains are left out.
 
-    About ``max_documents`` texts of each domain are used, chosen by a hash of
-    the text. There is no model for fewer than two domains.
+    About ``max_documents`` distinct texts of each domain are used, chosen by a
+    hash of the text, and all of a domain that has no more. A null text counts
+    as empty. There is no model for fewer than two domains.
     """
-    labelled = labelled.select("text", F.col("domain").cast("string")).filter("domain IS NOT NULL")
-    counts = {row.domain: row.n for row in labelled.groupBy("domain").agg(F.count("*").alias("n")).orderBy("domain").collect()}
+    labelled = labelled.select(F.coalesce("text", F.lit("")).alias("text"), F.col("domain").cast("string")).filter("domain IS NOT NULL")
+    distinct = F.approx_count_distinct(F.xxhash64("text"))
+    counts = {row.domain: row.n for row in labelled.groupBy("domain").agg(distinct.alias("n")).orderBy("domain").collect()}
     if len(counts) < 2:
         return list(counts), None
     of_domain = lambda values: F.element_at(F.create_map(*(F.lit(x) for pair in zip(counts, values) for x in pair)), F.col("domain"))
     chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30) < of_domain([max_documents / n for n in counts.values()])
-    rows = labelled.filter(chosen).select(of_domain(map(float, range(len(counts)))).alias("label"), words_of(F.col("text")).alias("words"))
+    rows = labelled.filter(chosen).distinct().select(of_domain(map(float, range(len(counts)))).alias("label"), words_of(F.col("text")).alias("words"))
     stages = [HashingTF(inputCol="words", outputCol="counts", numFeatures=BUCKETS), Normalizer(inputCol="counts", outputCol="features", p=1.0),
               LogisticRegression(family="multinomial", regParam=1e-3, maxIter=20)]
     return list(counts), Pipeline(stages=stages).fit(saved(rows, "domain-fit"))

@@ -188,6 +188,16 @@ def test_mixing_reaches_targets(spark, documents, empty):
     assert mixing.mix(empty, empty.withColumn("domain", F.col("lang")), {"en": 1.0}).count() == 0
 
 
+def test_domains_of_few_texts_are_learned(spark):
+    # Made-up texts: three domains repeat one text each.
+    hot = {"b": "vote law party", "c": "rain wind cloud", "d": "bread milk salt"}
+    rows = [(f"ball goal{i} team match", "a") for i in range(300)] + [(text, domain) for domain, text in hot.items() for _ in range(300)]
+    domains, model = mixing.fit_domains(spark.createDataFrame([*rows, (None, "e")], "text string, domain string"), 20)
+    asked = spark.createDataFrame(list(hot.items()), "domain string, text string").withColumn("words", mixing.words_of(F.col("text")))
+    found = model.transform(asked).collect()
+    assert domains == ["a", "b", "c", "d", "e"] and all(len(r.probability) == 5 and domains[int(r.prediction)] == r.domain for r in found)
+
+
 def test_sharding_moves_rows_only_into_the_new_shard(spark, documents, empty):
     table = spark.range(4000).selectExpr("id AS doc_id", "repeat('x', cast(id % 7 AS int)) AS text")
     found = sharding.shard_documents(table, sharding.even_tree(24), sharding.even_tree(25)).toPandas()
