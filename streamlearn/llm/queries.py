@@ -7,9 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlearn.llm import language, licenses, mixing, near_dedup, ngram_lm, packing, quality, sharding, tokens, top_k, vector_index
+from streamlearn.llm import language, licenses, mixing, near_dedup, ngram_lm, packing, quality, sharding, tokens, top_k, vector_index, web_archive
 from streamlearn.llm.ngram_lm import remainder
+from streamlearn.llm.storage import saved
 from streamlearn.llm.vectors import read_vectors
+from streamlearn.session import work_folder
 
 #: Score from which a text counts as good.
 GOOD = 0.3
@@ -99,3 +101,15 @@ def top_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licence that each document is, if any, and the licence notices in it."""
     return licenses.scan_licenses(table(spark, folder, "documents"), licenses.known_licenses(spark))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page, written into web archives and read back: its payload's size and digest, and the page it repeats."""
+    pages = table(spark, folder, "pages").select(F.col("page_id").alias("capture_id"), "url", F.col("html").cast("binary").alias("payload"))
+    archives = work_folder(spark, "archives")
+    web_archive.write_archives(web_archive.with_originals(pages), archives)
+    captures = web_archive.captures(saved(web_archive.read_records(spark, archives, payloads=False), "records"))
+    found = saved(captures.withColumn("page_id", F.col("metadata")["capture-id"].cast("long")).select(
+        "record_id", "page_id", "payload_bytes", "payload_digest", "record_type", F.col("refers_to").alias("original")), "captures")
+    originals = found.filter("record_type = 'response'").groupBy(F.col("record_id").alias("original")).agg(F.min("page_id").alias("refers_to"))
+    return found.drop("record_id").join(originals, "original", "left").drop("original")
