@@ -2,45 +2,42 @@
 
 1. Each document becomes its set of distinct word shingles and a MinHash
    signature. Documents with equal sets are one node from here on.
-2. Every (coordinate, value) pair of a signature is a posting key. Keys that
-   one node alone has cannot collide and are dropped. A pair of nodes is a
-   candidate if at least ``min_matches`` coordinates agree, so a node with
-   fewer shared keys has no partner, and two partners must meet in the rarest
-   ``shared - min_matches + 1`` keys of each (the prefix). The frequent keys,
-   which common passages make, are thus skipped.
-3. Within a posting list, members are compared with one hub, the member with
-   the most widely shared signature, not with each other. That joins most of
-   a large group of copies.
-4. What is left are links between different groups. Two such nodes must share
-   one of their rarest shingles, the first ``1 - similarity`` of each set, so
-   heavily edited copies and texts around a common passage do not meet.
-5. Every link is confirmed on the full shingle sets.
+2. Every (coordinate, value) pair of a signature is a posting key. Two nodes
+   are a candidate pair if at least ``needed`` coordinates agree. Keys that
+   one node alone has are dropped, and a node with fewer shared keys has no
+   partner. Two partners must meet in the rarest ``shared - needed + 1`` keys
+   of each (the prefix), so frequent keys, which common passages make, are
+   skipped.
+3. Each node is first compared with one hub, the node that leads most of its
+   posting lists. That joins most copies at little cost.
+4. Posting lists with the same leader have much the same members and are
+   merged into one circle. Circles whose members are not all joined yet are
+   searched inside tasks, in blocks of bounded size: coordinate matches are
+   counted, pairs below the threshold skipped, the others compared by their
+   full shingle sets. A task returns the links that join groups, not all pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamlearn.llm.array_files import mapped_array, write_array
 from streamlearn.llm.components import connected_components
-from streamlearn.llm.key_counts import by_shard, counted, hash_shard, merged
 from streamlearn.llm.storage import saved
 from streamlearn.llm.words import mix, split_words, text_chunks, word_hashes
-from streamlearn.session import ship_package, work_folder
+from streamlearn.session import ship_package
 
 #: Signature coordinates.
 COORDINATES = 32
-#: Standard deviations below the expected matches at the threshold; about one link in 2,000 at the very threshold is missed.
-SLACK = 3.6
-#: Sets in a group from which on a node is compared with the group's sets in blocks, and sets in a block on average.
-LARGE_GROUP, BLOCK_SETS = 32, 256
-#: Bytes of shingle hashes that are counted together.
-SHARD_BYTES = 32 << 20
+#: Chance that two sets just alike enough agree in fewer coordinates than asked for, and so are missed.
+MISS = 1e-9
+#: Sets, and bytes of their shingle hashes, that a task compares with each other at a time on average.
+BLOCK_SETS, BLOCK_BYTES = 1024, 32 << 20
 
 
 def shingle_sets(texts: pa.Array, words_per_shingle: int) -> Iterator[np.ndarray]:
@@ -115,49 +112,6 @@ def full_sets(documents: DataFrame, nodes: DataFrame, words_per_shingle: int) ->
     return texts.select("set_id", "text").mapInArrow(run, "set_id binary, shingles binary")
 
 
-def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """``key``, ``set_id``, ``after`` and ``size``: the rarest shingles of each set, one of which any two similar sets share.
-
-    Sets that are ``percent`` per cent alike differ in fewer shingles than
-    this prefix has, whatever the order. Shingles of one set alone are left
-    out. ``after`` counts the set's shingles from this one on, of ``size``.
-    """
-    folder = work_folder(sets.sparkSession, "shingle-counts")
-    shards = 1 + int(sets.agg(F.sum(F.octet_length("shingles"))).first()[0] or 0) // SHARD_BYTES
-
-    def store(table: pa.Table) -> pa.Table:
-        shard, keys, counts = merged(table)
-        write_array(folder, f"keys-{shard}", keys[counts > 1])
-        write_array(folder, f"counts-{shard}", counts[counts > 1])
-        return pa.table({"shard": pa.array([shard], pa.int32())})
-
-    def count_of(keys: np.ndarray) -> np.ndarray:
-        counts = np.ones(len(keys), np.int64)
-        for shard, part in by_shard(hash_shard(keys, shards)):
-            stored = mapped_array(folder, f"keys-{shard}", "uint64")
-            if len(stored):
-                at = np.minimum(np.searchsorted(stored, keys[part]), len(stored) - 1)
-                counts[part] = np.where(stored[at] == keys[part], mapped_array(folder, f"counts-{shard}", "int64")[at], 1)
-        return counts
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for set_id, data in zip(batch["set_id"], batch["shingles"]):
-                keys = np.frombuffer(data.as_buffer(), np.uint64)
-                counts = count_of(keys)
-                first = np.argsort(counts, kind="stable")[:len(keys) - -(-percent * len(keys) // 100) + 1]
-                place = np.flatnonzero(counts[first] > 1)
-                first = first[place]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[first].view(np.int64)), pa.array([set_id.as_py()] * len(first), pa.binary()),
-                     pa.array(len(keys) - place), pa.array(np.full(len(first), len(keys)))], ["key", "set_id", "after", "size"])
-
-    hashes = counted(sets.select("shingles"), lambda column: np.frombuffer(b"".join(x.as_buffer() for x in column), np.uint64),
-                     lambda keys: hash_shard(keys, shards))
-    hashes.groupBy("shard").applyInArrow(store, "shard int").collect()
-    return sets.mapInArrow(run, "key long, set_id binary, after long, size long")
-
-
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose full sets are at least ``percent`` per cent alike."""
 
@@ -191,8 +145,7 @@ def near_duplicates(documents: DataFrame, words_per_shingle: int = 5, percent: i
     and its text share one result. Other columns are ignored.
     """
     ship_package(documents.sparkSession)
-    share = percent / 100
-    needed = max(1, int(coordinates * share - SLACK * (coordinates * share * (1 - share)) ** 0.5))
+    needed = needed_matches(coordinates, percent / 100)
     sketches = saved(sketch(documents, words_per_shingle, coordinates), "sketches")
     sets = sketches.filter("set_id IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"))
@@ -204,15 +157,18 @@ def near_duplicates(documents: DataFrame, words_per_shingle: int = 5, percent: i
         .agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("keys"), F.sum("n").alias("weight"))
         .filter(F.size("keys") >= needed), "nodes")
     lists = nodes.select("set_id", "weight", F.explode(F.slice("keys", F.lit(1), F.size("keys") - needed + 1)).alias("key"))
-    lists = saved(lists.select(F.col("key.key").alias("key"), "set_id", "weight"), "lists")
-    shingles = saved(full_sets(documents, nodes.select("set_id").join(sets.select("set_id", "doc_id"), "set_id"),
-                               words_per_shingle), "shingles")
-
-    first = saved(confirmed(_hub_pairs(lists), shingles, percent), "links")
-    grouped = _grouped(nodes, connected_components(first))
-    posts = saved(rare_shingles(shingles, percent).join(grouped, "set_id"), "rare")
-    links = first.union(saved(confirmed(_small_pairs(posts, percent), shingles, percent), "links")).union(
-        saved(_group_links(posts, grouped, shingles, percent), "links"))
+    lists = lists.select(F.col("key.key").alias("key"), "set_id", "weight")
+    leaders = lists.groupBy("key").agg(F.max(F.struct("weight", "set_id")).alias("leader"))
+    circles = saved(lists.join(leaders, "key").groupBy("leader", "set_id").agg(F.count("*").alias("n")), "circles")
+    stored = nodes.select("set_id").join(sets.select("set_id", "doc_id", F.col("keys").alias("signature")), "set_id")
+    shingles = saved(full_sets(documents, stored, words_per_shingle), "shingles")
+
+    links = saved(confirmed(_hub_pairs(circles), shingles, percent), "links")
+    members = saved(circles.select(F.col("leader.set_id").alias("circle"), "set_id").join(
+        shingles.select("set_id", F.octet_length("shingles").alias("bytes")), "set_id"), "members")
+    content = shingles.join(stored.select("set_id", "signature"), "set_id")
+    links = links.union(saved(_block_links(_open_circles(members, links), content, needed, percent), "links"))
+    links = links.union(saved(_cross_links(_open_circles(members, links), content, needed, percent), "links"))
 
     groups = connected_components(links).toDF("set_id", "group")
     members = groups.join(sets.select("set_id", "doc_id"), "set_id")
@@ -226,68 +182,102 @@ def near_duplicates(documents: DataFrame, words_per_shingle: int = 5, percent: i
                         F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
 
-def _hub_pairs(lists: DataFrame) -> DataFrame:
-    """Each member of a posting list with the hub it meets most often."""
-    hubs = lists.groupBy("key").agg(F.max(F.struct("weight", "set_id")).alias("hub"))
-    met = lists.join(hubs, "key").filter("set_id <> hub.set_id").groupBy("set_id", "hub").agg(F.count("*").alias("n"))
-    best = met.groupBy("set_id").agg(F.max(F.struct("n", "hub")).alias("best"))
-    return best.select(F.col("set_id").alias("a"), F.col("best.hub.set_id").alias("b"))
-
+def needed_matches(coordinates: int, share: float) -> int:
+    """The match threshold: fewer coordinates agree by a chance below ``MISS`` in sets that have ``share`` in common."""
+    chance, least = 0.0, 0
+    while chance < MISS:
+        chance += comb(coordinates, least) * share ** least * (1 - share) ** (coordinates - least)
+        least += 1
+    return max(1, least - 1)
 
-def _grouped(nodes: DataFrame, groups: DataFrame) -> DataFrame:
-    """``set_id``, ``group`` and ``members`` of all nodes; a node without links is a group of its own."""
-    groups = groups.toDF("set_id", "group")
-    found = nodes.select("set_id").join(groups, "set_id", "left").join(
-        groups.groupBy("group").agg(F.count("*").alias("members")), "group", "left")
-    return saved(found.select("set_id", F.coalesce("group", "set_id").alias("group"), F.coalesce("members", F.lit(1)).alias("members")), "groups")
 
+def _hub_pairs(circles: DataFrame) -> DataFrame:
+    """Each node with the other node that leads most of its posting lists."""
+    best = circles.filter("set_id <> leader.set_id").groupBy("set_id").agg(F.max(F.struct("n", "leader")).alias("best"))
+    return best.select(F.col("set_id").alias("a"), F.col("best.leader.set_id").alias("b"))
 
-def _small_pairs(posts: DataFrame, percent: int) -> DataFrame:
-    """Pairs from different small groups that share a rare shingle.
 
-    All that two sets share lies at or after their first common shingle in the
-    order of rarity, so a pair meets only where enough of both sets is left.
-    """
-    small = posts.filter(F.col("members") < LARGE_GROUP)
-    side = lambda x: small.select("key", F.col("set_id").alias(x), *(F.col(c).alias(f"{x}_{c}") for c in ("group", "after", "size")))
-    enough = (100 + percent) * F.least("a_after", "b_after") >= percent * (F.col("a_size") + F.col("b_size"))
-    return side("a").join(side("b"), "key").filter(enough & F.expr("a < b AND a_group <> b_group")).select("a", "b").distinct()
-
-
-def _group_links(posts: DataFrame, grouped: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """A link (``a``, ``b``) from each node to each large group that it belongs with.
-
-    A node that shares a rare shingle with a large group is compared with all
-    of it, block by block, and the first link found is enough.
-    """
-    large = posts.filter(F.col("members") >= LARGE_GROUP).select("key", F.struct("members", "group").alias("large")).distinct()
-    asked = posts.join(large, "key").filter(F.struct("members", "group") < F.col("large")).select("set_id", "large.*").distinct()
-    asked = saved(asked, "asked")
-    parts = asked.groupBy("group", F.ceil(F.col("members") / BLOCK_SETS).alias("blocks")).agg(F.ceil(F.count("*") / BLOCK_SETS).alias("chunks"))
-    part_of = lambda count: F.pmod(F.xxhash64("set_id"), F.col(count))
+def _open_circles(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Members of the circles whose nodes are not all in one ``group`` yet, each in one of the circle's ``blocks``."""
+    groups = connected_components(links).toDF("set_id", "group")
+    placed = members.join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
+    sizes = placed.groupBy("circle").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("bytes") / BLOCK_BYTES)).alias("blocks"),
+        F.min("group").alias("low"), F.max("group").alias("high")).filter("low <> high")
+    found = placed.join(sizes.select("circle", "blocks"), "circle")
+    return saved(found.select("circle", "set_id", "group", "blocks", F.pmod(F.xxhash64("set_id"), "blocks").alias("block")), "open")
+
+
+class Block:
+    """Sets that are compared with others by their signatures first, then in full through an index of their shingles."""
+
+    def __init__(self, table: pa.Table, needed: int, percent: int):
+        self.ids = table["set_id"].to_pylist()
+        self.signatures = np.array(table["signature"].to_pylist(), np.int64).reshape(len(table), -1)
+        self.sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"]]
+        self.sizes = np.array([len(x) for x in self.sets])
+        flat = np.concatenate(self.sets)
+        order = np.argsort(flat, kind="stable")
+        self.owners, self.keys = np.repeat(np.arange(len(self.sets)), self.sizes)[order], flat[order]
+        self.needed, self.percent = needed, percent
+
+    def alike(self, signature: np.ndarray, shingles: np.ndarray, among: np.ndarray) -> np.ndarray:
+        """Those ``among`` the block's sets that are similar to the given one."""
+        near = among[(self.signatures[among] == signature).sum(axis=1) >= self.needed]
+        if not len(near):
+            return near
+        start, end = np.searchsorted(self.keys, shingles, "left"), np.searchsorted(self.keys, shingles, "right")
+        count = end - start
+        hits = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+        common = np.bincount(self.owners[hits], minlength=len(self.ids))[near]
+        return near[100 * common >= self.percent * (len(shingles) + self.sizes[near] - common)]
+
+
+def _block_links(members: DataFrame, content: DataFrame, needed: int, percent: int) -> DataFrame:
+    """Links that join all similar sets within each block."""
+
+    def run(table: pa.Table) -> pa.Table:
+        block, links = Block(table, needed, percent), []
+        left = np.ones(len(table), bool)
+        for start in range(len(table)):
+            reached = [start] if left[start] else []
+            left[start] = False
+            while reached:
+                # each set is reached once, and then only compared with those not reached yet
+                i = reached.pop()
+                found = block.alike(block.signatures[i], block.sets[i], np.flatnonzero(left))
+                left[found] = False
+                reached += found.tolist()
+                links += [(block.ids[i], block.ids[j]) for j in found]
+        return _pairs(links)
+
+    return members.join(content, "set_id").groupBy("circle", "block").applyInArrow(run, "a binary, b binary")
+
+
+def _cross_links(members: DataFrame, content: DataFrame, needed: int, percent: int) -> DataFrame:
+    """Links between the blocks of a circle: what is outside its largest group is compared with all of it."""
+    spread = members.filter("blocks > 1")
+    largest = spread.groupBy("circle", "group").agg(F.count("*").alias("n")).groupBy("circle").agg(F.max(F.struct("n", "group")).alias("largest"))
+    rest = saved(spread.join(largest, "circle").filter("group <> largest.group").drop("largest"), "rest")
+    chunks = rest.groupBy("circle").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("chunks"))
     every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
-    left = asked.drop("members").join(parts, "group").select("group", part_of("chunks").alias("chunk"), every("blocks").alias("block"), "set_id")
-    right = grouped.drop("members").join(parts, "group").select("group", every("chunks").alias("chunk"), part_of("blocks").alias("block"), "set_id")
+    left = rest.join(chunks, "circle").select("circle", F.pmod(F.xxhash64("set_id"), "chunks").alias("chunk"), every("blocks").alias("block"), "set_id", "group")
+    right = spread.join(chunks, "circle").select("circle", every("chunks").alias("chunk"), "block", "set_id", "group")
 
-    def compare(asked: pa.Table, stored: pa.Table) -> pa.Table:
+    def run(asked: pa.Table, stored: pa.Table) -> pa.Table:
         links = []
         if len(asked) and len(stored):
-            members = [np.frombuffer(x.as_buffer(), np.uint64) for x in stored["shingles"]]
-            sizes = np.array([len(x) for x in members])
-            flat = np.concatenate(members)
-            order = np.argsort(flat, kind="stable")
-            owners, keys = np.repeat(np.arange(len(members)), sizes)[order], flat[order]
-            for i, data in enumerate(asked["own"]):
-                mine = np.frombuffer(data.as_buffer(), np.uint64)
-                start, end = np.searchsorted(keys, mine, "left"), np.searchsorted(keys, mine, "right")
-                count = end - start
-                hits = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
-                common = np.bincount(owners[hits], minlength=len(members))
-                found = np.flatnonzero(100 * common >= percent * (len(mine) + sizes - common))
-                if len(found):
-                    links.append((asked["set_id"][i].as_py(), stored["set_id"][int(found[0])].as_py()))
-        return pa.table({name: pa.array([link[i] for link in links], pa.binary()) for i, name in enumerate("ab")})
-
-    keys = ["group", "chunk", "block"]
-    own = sets.select("set_id", F.col("shingles").alias("own"))
-    return left.join(own, "set_id").groupBy(keys).cogroup(right.join(sets, "set_id").groupBy(keys)).applyInArrow(compare, "a binary, b binary")
+            block, asked = Block(stored, needed, percent), asked.to_pylist()
+            groups = np.array(stored["group"].to_pylist(), object)
+            for row in asked:
+                found = block.alike(np.array(row["signature"]), np.frombuffer(row["shingles"], np.uint64), np.flatnonzero(groups != row["group"]))
+                links += {groups[i]: (row["set_id"], block.ids[i]) for i in found}.values()
+        return _pairs(links)
+
+    keys = ["circle", "chunk", "block"]
+    asked = left.join(content.toDF("set_id", "shingles", "signature"), "set_id")
+    return asked.groupBy(keys).cogroup(right.join(content, "set_id").groupBy(keys)).applyInArrow(run, "a binary, b binary")
+
+
+def _pairs(links: list[tuple[bytes, bytes]]) -> pa.Table:
+    return pa.table({name: pa.array([link[i] for link in links], pa.binary()) for i, name in enumerate("ab")})

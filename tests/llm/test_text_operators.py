@@ -45,7 +45,16 @@ def shingles(text, n):
     return {tuple(found[i:i + n]) for i in range(len(found) - n + 1)} or ({tuple(found)} if found else set())
 
 
-def test_near_duplicates_equal_all_pairs(spark, documents, empty):
+def test_match_threshold_hardly_misses():
+    for share in (0.8, 0.85):
+        needed = near_dedup.needed_matches(32, share)
+        below = lambda n: sum(math.comb(32, k) * share ** k * (1 - share) ** (32 - k) for k in range(n))
+        assert below(needed) < near_dedup.MISS <= below(needed + 1)
+
+
+@pytest.mark.parametrize("block_sets", [1024, 20])
+def test_near_duplicates_equal_all_pairs(spark, documents, empty, monkeypatch, block_sets):
+    monkeypatch.setattr(near_dedup, "BLOCK_SETS", block_sets)
     # Made-up copies: a large group around one text, each with some words changed, so that many are just over or under the threshold.
     random = np.random.default_rng(3)
     base = [f"b{i}" for i in range(150)]
@@ -55,6 +64,10 @@ def test_near_duplicates_equal_all_pairs(spark, documents, empty):
         for at in random.choice(150, random.integers(0, 9), replace=False):
             text[at] = f"x{i}-{at}"
         copies.append((1000 + i, " ".join(text), "en"))
+    # Sets of 40 and 34 shingles: exactly 85 per cent alike, and one shingle less.
+    edge = [f"e{i}" for i in range(42)]
+    copies += [(2000, " ".join(edge), "en"), (2001, " ".join(edge[:36]), "en"), (2002, " ".join(f"f{i}" for i in range(42)), "en"),
+               (2003, " ".join(f"f{i}" for i in range(35)), "en")]
     rows = [r for r in ROWS if r[0] is not None] + copies
     found = near_dedup.near_duplicates(spark.createDataFrame(rows, SCHEMA), 3, 85).collect()
     sets = {i: shingles(text, 3) for i, text, _ in rows}
