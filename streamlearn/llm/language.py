@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from streamlearn.llm.words import mix, text_chunks
 from streamlearn.session import ship_package
@@ -50,15 +51,16 @@ SCRIPT_COUNT = 15
 
 
 @lru_cache
-def letter_tables() -> tuple[np.ndarray, np.ndarray]:
-    """By code point: its lower-case form if it is a letter or mark, else 0; and its script."""
+def letter_tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """By code point: its lower-case form if it is a letter or mark, else 0; its script; and whether it is a letter."""
     letters = np.array([ord(low) if len(low := chr(i).lower()) == 1 else i
                         if unicodedata.category(chr(i))[0] in "LM" else 0 for i in range(0x110000)], np.uint32)
     marks = np.fromiter((unicodedata.category(chr(i))[0] in "LM" for i in range(0x110000)), bool, 0x110000)
     scripts = np.zeros(0x110000, np.uint8)
     for start, end, script in SCRIPTS:
         scripts[start:end + 1] = script
-    return np.where(marks, letters, 0).astype(np.uint32), scripts
+    own = np.fromiter((unicodedata.category(chr(i))[0] == "L" for i in range(0x110000)), bool, 0x110000)
+    return np.where(marks, letters, 0).astype(np.uint32), scripts, own
 
 
 class Letters(NamedTuple):
@@ -73,10 +75,14 @@ class Letters(NamedTuple):
 
 def read_letters(texts: list[str | None]) -> Letters:
     texts = [x or "" for x in texts]
-    lower, scripts = letter_tables()
+    lower, scripts, own = letter_tables()
     points = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
     codes = np.concatenate([np.zeros(1, np.uint32), lower[points], np.zeros(1, np.uint32)]).astype(np.uint64)
     at = np.flatnonzero(codes[1:-1])
+    if len(at):
+        # marks alone are no word: emoji and keycaps carry them too
+        begins = np.flatnonzero(codes[at] == 0)
+        at = at[np.repeat(np.logical_or.reduceat(own[points[at]], begins), np.diff(np.append(begins, len(at))))]
     grams = codes[at] | codes[at + 1] << np.uint64(21) | codes[at + 2] << np.uint64(42)
     starts = np.cumsum([0, *(len(x) + 1 for x in texts)])
     text = np.searchsorted(starts, at, side="right") - 1
@@ -164,11 +170,12 @@ def label_languages(documents: DataFrame, model: LanguageModel, switch: float =
     them; ``und`` and 0 for a text that is null or has no letter, or if the
     model knows no language. ``spans`` has start, end (characters) and lang of
     each stretch. A word in a script that no language uses is open to all.
+    Columns of these names in ``documents`` are replaced.
     """
     spark = documents.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast(model)
-    kept = [c for c in documents.columns if c != "text"]
+    kept = [c for c in documents.columns if c not in ("text", "lang_pred", "score", "spans")]
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("lang", pa.string())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,9 +190,8 @@ def label_languages(documents: DataFrame, model: LanguageModel, switch: float =
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), names.take(pa.array(found)), pa.array(share), listed],
                                              [*kept, "lang_pred", "score", "spans"])
 
-    types = [f"`{c}` {documents.schema[c].dataType.simpleString()}" for c in kept]
-    return documents.select(*kept, "text").mapInArrow(run, ", ".join(
-        [*types, "lang_pred string, score double, spans array<struct<start:long,end:long,lang:string>>"]))
+    found = StructType.fromDDL("lang_pred string, score double, spans array<struct<start:long,end:long,lang:string>>")
+    return documents.select(*kept, "text").mapInArrow(run, StructType([*(documents.schema[c] for c in kept), *found]))
 
 
 def label_texts(texts: list[str | None], model: LanguageModel, switch: float):

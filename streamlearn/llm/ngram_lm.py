@@ -255,9 +255,11 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
     Adds ``n_tokens`` (its words and the end), ``n_known`` (those seen in
     training), ``train_tokens``, ``base_score`` (log10 probability by word
     counts alone, plus one) and ``perplexity``. A null text counts as empty.
+    Columns of these names in ``documents`` are replaced.
     """
     ship_package(documents.sparkSession)
-    kept = [c for c in documents.columns if c != "text"]
+    added = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"]
+    kept = [c for c in documents.columns if c not in ("text", *added)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches):
@@ -270,7 +272,7 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
                 [*(batch[c] for c in kept), pa.array(lengths), pa.array(np.add.reduceat((counts > 0).astype(np.int64), starts)),
                  pa.array(np.full(len(ends), model.tokens)), pa.array(np.add.reduceat(base, starts)), pa.array(total),
                  pa.array(10 ** (-total / lengths))],
-                [*kept, "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"])
+                [*kept, *added])
 
     types = [f"`{c}` {documents.schema[c].dataType.simpleString()}" for c in kept]
     return documents.select(*kept, "text").mapInArrow(run, ", ".join(

@@ -102,11 +102,11 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: as few sequences of at most ``capacity`` tokens as it can.
 
     ``pieces`` needs a column ``length`` from 1 to ``capacity``; all its other
-    columns are kept, and repeated rows are packed as they come.
+    columns but those two are kept, and repeated rows are packed as they come.
     """
     spark = pieces.sparkSession
     ship_package(spark)
-    columns = pieces.columns
+    columns = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
     rows = saved(pieces.select(F.struct(*columns).alias("piece"), F.monotonically_increasing_id().alias("row")), "pieces")
     full = F.col("piece.length") == capacity
     blocks = 1 + rows.filter(~full).count() // BLOCK_PIECES

@@ -183,10 +183,40 @@ def test_languages_of_mixed_texts(spark, documents, empty):
     found = {r.doc_id: r for r in language.label_languages(rows, model).collect()}
     assert [s.lang for s in found[1].spans] == ["en", "el", "de"] and mixed[found[1].spans[1].start:found[1].spans[1].end] == greek
     assert [found[i].lang_pred for i in (1, 2, 3)] == ["en", "de", "el"]
-    odd = language.label_languages(documents.drop("score"), model).collect()
+    odd = language.label_languages(documents, model).collect()
     assert len(odd) == len(ROWS) and {r.doc_id for r in odd if r.lang_pred == "und"} == {1, 2, 3, 4}
     nothing = language.fit(empty)
-    assert {r.lang_pred for r in language.label_languages(documents.drop("score"), nothing).collect()} == {"und"}
+    assert {r.lang_pred for r in language.label_languages(documents, nothing).collect()} == {"und"}
+
+
+def test_texts_without_letters_have_no_language():
+    # Made-up texts: a heart and a keycap, each with an invisible variation selector, lone marks, and marks that belong to letters.
+    model = language.LanguageModel(["xx"], np.zeros((language.BUCKETS, 1), np.float32), np.zeros((language.SCRIPT_COUNT, 1), np.float32))
+    found, share, spans = language.label_texts(["\u2764\ufe0f", "1\ufe0f\u20e3", "\u0301 \u0301", None, "", "e\u0301 \u2764\ufe0f"], model, 1.0)
+    assert found.tolist() == [1, 1, 1, 1, 1, 0]
+    assert share.tolist() == [0, 0, 0, 0, 0, 1]
+    assert [x.tolist() for x in spans] == [[0, 0, 0, 0, 0, 0, 1], [0], [2], [0]]
+
+
+def test_pipeline_keeps_columns_of_any_name(spark, tmp_path):
+    # Made-up documents in two languages, junk, copies, and extra columns named like those that the stages add.
+    prose = {"en": "the house and the garden of my friend are near the river with some old trees", "de": "das haus und der garten liegen nahe am fluss mit alten bäumen hinter dem wald"}
+    rows = [(i, " ".join(f"{w}{'aeiou'[(i * k) % 5] if k % 4 == i % 4 else ''}" for k, w in enumerate(prose[lang].split() * 4)), lang)
+            for i in range(60) for lang in [("en", "de")[i % 2]]]
+    rows += [(100, rows[3][1], "de"), (101, rows[3][1] + " ende", "de"), (102, None, "en"), (103, "", None)] + [(200 + i, "$$ 9 9 9 ## 1" * 5, "en") for i in range(20)]
+    extra = {c: F.lit("mine") for c in ("statistics", "score", "body", "copies", "text_key", "row", "kept", "offset", "set_id", "key")}
+    docs = spark.createDataFrame(rows, SCHEMA).withColumns(extra)
+    spark.createDataFrame([(i, int(i < 200)) for i, _, _ in rows if i not in (102, 103)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = {}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        after = stage(spark, docs, str(tmp_path)).collect()
+        assert all(row[c] == "mine" for row in after for c in extra) and after[0].__fields__ == docs.columns
+        docs = spark.createDataFrame(after, docs.schema)
+        kept[name] = {row.doc_id for row in after}
+    assert not kept["quality"] & set(range(200, 220)) and set(range(60)) <= kept["quality"]
+    assert set(range(60)) <= kept["language"] and not kept["language"] & {102, 103}
+    assert {3} <= kept["near duplicates"] and not kept["near duplicates"] & {100, 101}
+    assert kept["mixing"] == kept["near duplicates"]
 
 
 def test_mixing_reaches_targets(spark, documents, empty):
