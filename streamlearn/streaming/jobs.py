@@ -1,7 +1,8 @@
 """Structured Streaming jobs over the message feed.
 
 The feed is a stream of payload lines (``line_id, stream, received_at,
-value``) with a declared schema, from any file-based or message-bus source.
+value``) with a declared schema, from any file-based or message-bus source,
+or a log of such lines (``LineLog``).
 Every job uses ``foreachBatch``: a trigger's lines are decoded, the
 labelled records (sentiment 0 or 4, every repeat counted) form the batch,
 and the per-batch step runs on them.
@@ -28,11 +29,12 @@ import os
 import numpy as np
 import pandas as pd
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamlearn.operators import kmeans as K
+from streamlearn.operators.batching import number_rows_counted
 from streamlearn.operators.features import DEFAULT_NUM_FEATURES, hash_features
 from streamlearn.operators.preprocess import Preprocessor
 from streamlearn.operators.silhouette import SINGLE_TASK_ROWS, batch_silhouette, single_batch_silhouette
@@ -41,6 +43,7 @@ from streamlearn.session import from_pandas, path_exists
 from streamlearn.sources.envelope import parse_lines, payload_lines, records_of, rejects_of
 from streamlearn.sources.model_store import METRIC_SCHEMA, ModelStore
 from streamlearn.sources.wire import WIRE_SCHEMA
+from streamlearn.streaming.line_log import EndOfLog, LineLog
 
 EPOCH_SCHEMA = T.StructType([
     T.StructField("epoch_id", T.LongType()),
@@ -52,6 +55,9 @@ EPOCH_SCHEMA = T.StructType([
 RECORD_KEYS = ["line_id", "stream", "received_at"]
 LABELLED = "sentiment IN (0, 4)"
 
+#: What a job reads: a stream of payload lines, or a log of them.
+Feed = DataFrame | LineLog
+
 
 def wire_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
     """Payload lines arriving as Parquet files in ``landing``, with the declared schema.
@@ -63,23 +69,25 @@ def wire_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -
 
 
 def text_line_stream(spark: SparkSession, folder: str | None = None, stream_name: str = "train",
-                     host: str | None = None, port: int | None = None) -> DataFrame:
+                     host: str | None = None, port: int | None = None, files_per_trigger: int = 1) -> DataFrame:
     """Plain text lines (a folder of text files, or a socket) as payload lines with the declared schema.
 
     Each line becomes one payload. For files, ``line_id`` is a hash of the
-    file name and the line, so it is the same when the source replays a
-    trigger (identical lines of one file share it); ``received_at`` is the
-    time the trigger ran. A socket source cannot replay, so its lines are
-    keyed by text and arrival time and get no exactly-once guarantee.
+    file's path and the line's number in it, so equal lines stay apart and a
+    repeated trigger gives the same ids; ``received_at`` is the file's
+    modification time. Each file has to fit in memory. Files are taken oldest
+    first, ``files_per_trigger`` at a time. A socket source cannot replay, so
+    its lines are keyed by text and arrival time and get no exactly-once
+    guarantee.
     """
-    if folder is not None:
-        raw = spark.readStream.text(folder)
-        line_id = F.xxhash64(F.input_file_name(), F.col("value"))
-    else:
+    if folder is None:
         raw = spark.readStream.format("socket").option("host", host).option("port", port).load()
-        line_id = F.xxhash64(F.col("value"), F.current_timestamp())
-    return raw.select(line_id.alias("line_id"), F.lit(stream_name).alias("stream"),
-                      F.current_timestamp().alias("received_at"), F.col("value"))
+        return raw.select(F.xxhash64(F.col("value"), F.current_timestamp()).alias("line_id"), F.lit(stream_name).alias("stream"),
+                          F.current_timestamp().alias("received_at"), F.col("value"))
+    files = spark.readStream.option("maxFilesPerTrigger", files_per_trigger).text(folder, wholetext=True)
+    lines = files.select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_modification_time").alias("received_at"),
+                         F.posexplode(F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n")).alias("line_no", "value"))
+    return lines.select(F.xxhash64("path", "line_no").alias("line_id"), F.lit(stream_name).alias("stream"), "received_at", "value")
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -152,9 +160,9 @@ class FeedStep:
         write_decoded(lines, path, os.path.join(self.out, "rejects", f"epoch={epoch_id}"))
         return self.spark.read.parquet(path)
 
-    def labelled_features(self, records: DataFrame) -> DataFrame:
+    def labelled_features(self, records: DataFrame, key: Column | None = None) -> DataFrame:
         rows = records.where(LABELLED).select(
-            F.concat_ws(":", "line_id", "line_index", "position").alias("row_key"),
+            (F.concat_ws(":", "line_id", "line_index", "position") if key is None else key).alias("row_key"),
             F.col("sentiment").cast("int").alias("label"), "tweet")
         done = self.pre.transform(rows, text_col="tweet")
         return done.select("row_key", "label", hash_features(F.col("text"), self.num_features, True)
@@ -165,37 +173,48 @@ class StopRequested(Exception):
     """Ends a query at the start of a trigger that then stays unhandled."""
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, stop_marker: str | None = None,
+def _run(feed: Feed, handler, checkpoint: str, stop_marker: str | None = None,
          processing_time: str | None = None) -> None:
     """Run ``handler`` per trigger until the input is drained (or, with ``processing_time``, forever).
 
     Once the path ``stop_marker`` exists, the trigger in progress is finished
     and committed. The next one ends the query before it does anything, so
-    the next start begins with it.
+    the next start begins with it. A line log is read up to its last line,
+    as fast as it is handled.
     """
-    spark, held = stream.sparkSession, []
+    spark, held = feed.sparkSession, []
     stop_asked = lambda: stop_marker is not None and path_exists(spark, stop_marker)
+    log = feed if isinstance(feed, LineLog) else None
+    if log:
+        feed, handler, processing_time = log.numbers(), log.reading(handler), None
 
     def unless_stopped(lines: DataFrame, epoch_id: int) -> None:
-        if stop_asked():
+        try:
+            if stop_asked():
+                raise StopRequested(f"stopped before trigger {epoch_id}")
+            handler(lines, epoch_id)
+        except (StopRequested, EndOfLog):
             held.append(epoch_id)
-            raise StopRequested(f"stopped before trigger {epoch_id}")
-        handler(lines, epoch_id)
+            raise
 
-    writer = stream.writeStream.foreachBatch(unless_stopped).option("checkpointLocation", checkpoint)
+    writer = feed.writeStream.foreachBatch(unless_stopped).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
-    query = writer.start()
     try:
-        while not query.awaitTermination(1):
-            if stop_asked() and not query.status["isTriggerActive"]:
-                query.stop()
-                break
+        while True:
+            query = writer.start()
+            while not query.awaitTermination(1):
+                if stop_asked() and not query.status["isTriggerActive"]:
+                    query.stop()
+                    return
+            # the source of line numbers ends after each trigger
+            if log is None or log.reached >= log.size or stop_asked():
+                return
     except StreamingQueryException:
         if not held:
             raise
 
 
-def run_micro_batches(spark: SparkSession, stream: DataFrame, out: str, preprocessor: Preprocessor,
+def run_micro_batches(spark: SparkSession, feed: Feed, out: str, preprocessor: Preprocessor,
                       handler=None, stop_marker: str | None = None, processing_time: str | None = None,
                       num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
     """Fire ``handler(batch_no, features, n, epoch_id)`` for every trigger with labelled records.
@@ -222,7 +241,7 @@ def run_micro_batches(spark: SparkSession, stream: DataFrame, out: str, preproce
         finally:
             features.unpersist()
 
-    _run(stream, on_trigger, os.path.join(out, "checkpoint"), stop_marker, processing_time)
+    _run(feed, on_trigger, os.path.join(out, "checkpoint"), stop_marker, processing_time)
     return step.epochs.table()
 
 
@@ -230,7 +249,7 @@ def _metrics_table(spark: SparkSession, path: str) -> DataFrame:
     return _read_or_empty(spark, path, METRIC_SCHEMA)
 
 
-def train_stream(spark: SparkSession, stream: DataFrame, out: str, preprocessor: Preprocessor,
+def train_stream(spark: SparkSession, feed: Feed, out: str, preprocessor: Preprocessor,
                  num_features: int = DEFAULT_NUM_FEATURES, run_id: str = "train", cluster: bool = True,
                  stop_marker: str | None = None, processing_time: str | None = None) -> DataFrame:
     """Per batch: NB, L2 SGD and PA learn the batch then are scored on it; every version is saved
@@ -258,10 +277,122 @@ def train_stream(spark: SparkSession, stream: DataFrame, out: str, preprocessor:
         store.save(trainer, batch_no, metrics=rows, extra=extra)
         loaded["v"] = batch_no
 
-    run_micro_batches(spark, stream, out, preprocessor, handler, stop_marker, processing_time, num_features)
+    run_micro_batches(spark, feed, out, preprocessor, handler, stop_marker, processing_time, num_features)
     return store.metrics()
 
 
+class NumberedFeatures:
+    """Labelled records as features, numbered from 0 over all triggers; each trigger's are replaced whole."""
+
+    SCHEMA = "row_key long, label int, features map<int,double>, epoch long"
+
+    def __init__(self, step: FeedStep):
+        self.step = step
+        self.path = os.path.join(step.out, "features")
+        stored = self.table().groupBy("epoch").agg(F.max("row_key").alias("last")).collect()
+        self.ends = {row["epoch"]: row["last"] + 1 for row in stored}
+
+    def table(self) -> DataFrame:
+        return _read_or_empty(self.step.spark, self.path, T.StructType.fromDDL(self.SCHEMA))
+
+    @property
+    def total(self) -> int:
+        return max(self.ends.values(), default=0)
+
+    def add(self, records: DataFrame, epoch_id: int) -> None:
+        before = max((end for epoch, end in self.ends.items() if epoch < epoch_id), default=0)
+        order = [F.col(c) for c in ("received_at", "line_id", "line_index", "position")]
+        numbered, count = number_rows_counted(records.where(LABELLED), order)
+        self.step.labelled_features(numbered, F.col("row_no") - 1 + before).write.mode("overwrite").option(
+            "parquet.block.size", 1 << 22).parquet(os.path.join(self.path, f"epoch={epoch_id}"))
+        self.ends[epoch_id] = before + count
+
+    def between(self, first: int, last: int) -> DataFrame:
+        """Records ``first`` to ``last``, read from the folders of the triggers that brought them."""
+        begun, epochs = 0, []
+        for epoch, end in sorted(self.ends.items()):
+            if begun <= last and end > first:
+                epochs.append(epoch)
+            begun = end
+        return self.table().where(F.col("epoch").isin(epochs) & F.col("row_key").between(first, last)).drop("epoch")
+
+
+def train_backlog(spark: SparkSession, feed: Feed, out: str, preprocessor: Preprocessor, size: int = 1000,
+                  num_features: int = DEFAULT_NUM_FEATURES, run_id: str = "backlog",
+                  stop_marker: str | None = None, processing_time: str | None = None) -> DataFrame:
+    """Learn a feed of which any amount is waiting, in batches of exactly ``size`` labelled records.
+
+    Triggers may hold any number of lines. Their records are numbered on and
+    stored as features; each full batch is read from there, learned, scored
+    and saved as a version, so no task gets more than a batch. What is left
+    over waits for the next trigger. Once the feed is drained, the rest is
+    learned as a last, shorter batch; if the feed grows later, that batch is
+    learned again in full. A restart goes on with the first batch that has no
+    full version. Returns the train metrics.
+    """
+    step = FeedStep(spark, out, preprocessor, num_features)
+    rows = NumberedFeatures(step)
+    store = ModelStore(spark, os.path.join(out, "models"), run_id, num_features)
+    trainer = Trainer(num_features, standard_linear(num_features))
+    full = (F.col("model_id") == "nb") & (F.col("rows_seen") == (F.col("version") + 1) * size)
+    newest = store.manifest().where((F.col("run_id") == run_id) & full).agg(F.max("version")).first()[0]
+    ready = -1 if newest is None else newest
+    if ready >= 0:
+        store.load_into(trainer, ready)
+
+    def learn(upto: int) -> None:
+        """Learn all batches that end at or before record ``upto``."""
+        nonlocal ready
+        while (first := (ready + 1) * size) < upto and (last := min(first + size, rows.total)) <= upto:
+            batch = rows.between(first, last - 1)
+            trainer.learn(batch, last - first)
+            store.save(trainer, ready + 1, metrics=metric_rows(trainer.confusion_by(batch, []).toPandas(), ready + 1))
+            ready += 1
+
+    def on_trigger(lines: DataFrame, epoch_id: int) -> None:
+        rows.add(step.decode(lines, epoch_id), epoch_id)
+        learn(rows.total // size * size)
+
+    _run(feed, on_trigger, os.path.join(out, "checkpoint"), stop_marker, processing_time)
+    if stop_marker is None or not path_exists(spark, stop_marker):
+        learn(rows.total)
+    return store.metrics()
+
+
+def hourly_sentiment(spark: SparkSession, feed: Feed, out: str, preprocessor: Preprocessor, models_path: str, run_id: str = "train",
+                     num_features: int = DEFAULT_NUM_FEATURES, stop_marker: str | None = None, processing_time: str | None = None) -> DataFrame:
+    """Per hour of arrival (UTC): messages, those judged positive by the newest naive Bayes model of a run, and their share.
+
+    Each trigger's counts are kept under its epoch and replaced if it is
+    repeated, so no message counts twice; :func:`hourly_table` sums them up at
+    any time while the job runs. Every record is judged, labelled or not.
+    """
+    store = ModelStore(spark, models_path, run_id, num_features)
+    trainer = Trainer(num_features)
+    latest = store.latest_common_version(trainer)
+    if latest is None:
+        raise ValueError(f"no complete naive Bayes version for run {run_id!r} under {models_path}")
+    store.load_into(trainer, latest)
+    step = FeedStep(spark, out, preprocessor, num_features)
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("received_at") / 3600) * 3600)
+
+    def on_trigger(lines: DataFrame, epoch_id: int) -> None:
+        texts = preprocessor.transform(step.decode(lines, epoch_id).select(hour.alias("hour"), "tweet"), text_col="tweet")
+        judged = trainer.predictions(texts.select("hour", hash_features(F.col("text"), num_features, True).alias("features")), ["hour"])
+        judged.groupBy("hour").agg(F.count("*").alias("messages"), F.count_if(F.col("pred_nb") == 4).alias("positive")).write.mode(
+            "overwrite").parquet(os.path.join(out, "hours", f"epoch={epoch_id}"))
+
+    _run(feed, on_trigger, os.path.join(out, "checkpoint"), stop_marker, processing_time)
+    return hourly_table(spark, out)
+
+
+def hourly_table(spark: SparkSession, out: str) -> DataFrame:
+    """The hours that :func:`hourly_sentiment` has counted so far."""
+    counts = _read_or_empty(spark, os.path.join(out, "hours"), T.StructType.fromDDL("hour timestamp, messages long, positive long"))
+    hours = counts.groupBy("hour").agg(F.sum("messages").alias("messages"), F.sum("positive").alias("positive"))
+    return hours.withColumn("share", F.col("positive") / F.col("messages"))
+
+
 def _version_complete(store: ModelStore, version: int) -> bool:
     return version in store.complete_versions()
 
@@ -273,7 +404,7 @@ CLUSTER_METRIC_SCHEMA = T.StructType([
 ])
 
 
-def cluster_stream(spark: SparkSession, stream: DataFrame, out: str, preprocessor: Preprocessor,
+def cluster_stream(spark: SparkSession, feed: Feed, out: str, preprocessor: Preprocessor,
                    num_features: int = DEFAULT_NUM_FEATURES, seed: int = 0,
                    stop_marker: str | None = None, processing_time: str | None = None) -> DataFrame:
     """Per batch: k-means (seeded by k-means++ on the first batch) learns the batch; SSE, silhouette
@@ -309,7 +440,7 @@ def cluster_stream(spark: SparkSession, stream: DataFrame, out: str, preprocesso
         store.save_models([ModelStore.kmeans_model(km)], batch_no, metrics=rows)
         loaded["v"] = batch_no
 
-    run_micro_batches(spark, stream, out, preprocessor, handler, stop_marker, processing_time, num_features)
+    run_micro_batches(spark, feed, out, preprocessor, handler, stop_marker, processing_time, num_features)
     m = store.metrics()
     return m.groupBy("batch_no").agg(
         F.max("n").alias("n"), *[F.max(F.when(F.col("metric") == k, F.col("value"))).alias(k)
@@ -317,7 +448,7 @@ def cluster_stream(spark: SparkSession, stream: DataFrame, out: str, preprocesso
     ).select(*CLUSTER_METRIC_SCHEMA.names)
 
 
-def score_stream(spark: SparkSession, stream: DataFrame, out: str, preprocessor: Preprocessor, models_path: str,
+def score_stream(spark: SparkSession, feed: Feed, out: str, preprocessor: Preprocessor, models_path: str,
                  run_id: str = "train", num_features: int = DEFAULT_NUM_FEATURES,
                  stop_marker: str | None = None, processing_time: str | None = None) -> DataFrame:
     """Score every batch of a held-out feed with the newest complete models of a run; never learns."""
@@ -334,11 +465,11 @@ def score_stream(spark: SparkSession, stream: DataFrame, out: str, preprocessor:
         from_pandas(spark, pdf, METRIC_SCHEMA).coalesce(1) \
             .write.mode("overwrite").parquet(os.path.join(metrics_path, f"version={batch_no}"))
 
-    run_micro_batches(spark, stream, out, preprocessor, handler, stop_marker, processing_time, num_features)
+    run_micro_batches(spark, feed, out, preprocessor, handler, stop_marker, processing_time, num_features)
     return _metrics_table(spark, metrics_path).select("batch_no", "model_id", "metric", "value", "n")
 
 
-def sweep_stream(spark: SparkSession, stream: DataFrame, out: str, preprocessor: Preprocessor,
+def sweep_stream(spark: SparkSession, feed: Feed, out: str, preprocessor: Preprocessor,
                  num_features: int = DEFAULT_NUM_FEATURES,
                  stop_marker: str | None = None, processing_time: str | None = None) -> DataFrame:
     """Seven settings learn each batch side by side and are scored on it (accuracy per setting)."""
@@ -357,12 +488,12 @@ def sweep_stream(spark: SparkSession, stream: DataFrame, out: str, preprocessor:
         store.save(trainer, batch_no, metrics=rows)
         loaded["v"] = batch_no
 
-    run_micro_batches(spark, stream, out, preprocessor, handler, stop_marker, processing_time, num_features)
+    run_micro_batches(spark, feed, out, preprocessor, handler, stop_marker, processing_time, num_features)
     m = store.metrics()
     return m.select("batch_no", F.col("model_id").alias("setting"), F.col("value").alias("accuracy"), "n")
 
 
-def ingest_wire_lines(spark: SparkSession, stream: DataFrame, out: str, stop_marker: str | None = None,
+def ingest_wire_lines(spark: SparkSession, feed: Feed, out: str, stop_marker: str | None = None,
                       processing_time: str | None = None) -> DataFrame:
     """Decode the feed into a records table and a rejects table, one folder per trigger.
 
@@ -374,6 +505,6 @@ def ingest_wire_lines(spark: SparkSession, stream: DataFrame, out: str, stop_mar
         write_decoded(lines, os.path.join(out, "records", f"epoch={epoch_id}"),
                       os.path.join(out, "rejects", f"epoch={epoch_id}"))
 
-    _run(stream, on_trigger, os.path.join(out, "checkpoint"), stop_marker, processing_time)
+    _run(feed, on_trigger, os.path.join(out, "checkpoint"), stop_marker, processing_time)
     return spark.read.parquet(os.path.join(out, "records")).select(
         "line_id", "stream", "received_at", "line_index", "position", "record_key", "sentiment", "tweet")
