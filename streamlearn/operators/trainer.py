@@ -20,6 +20,9 @@ from streamlearn.operators.linear import LinearModel, apply_linear_updates, batc
 
 METRICS = ("accuracy", "f1", "precision", "recall")
 
+#: The sweep's naive Bayes settings and their smoothing.
+SWEEP_ALPHAS = {"nb_alpha_1": 1.0, "nb_alpha_2": 2.0, "nb_alpha_4": 4.0}
+
 
 def standard_linear(num_features: int, seed: int = 0) -> list[LinearModel]:
     """L2 SGD and passive-aggressive with C = 1."""

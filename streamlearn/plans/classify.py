@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from streamlearn.operators.bayes import NaiveBayes, nb_counts, nb_predict as score_nb, nb_scores, pick_class
 from streamlearn.operators.dense import with_dots
 from streamlearn.operators.evaluate import confusion_by, scores_by
-from streamlearn.operators.features import DEFAULT_NUM_FEATURES
+from streamlearn.operators.features import DEFAULT_NUM_FEATURES, word_hashes
 from streamlearn.plans.corpus import Corpus
+from streamlearn.session import work_folder
 
 TEST_BATCH_SIZE = 1000
 
@@ -29,6 +30,25 @@ def nb_update(spark: SparkSession, folder: str, num_features: int = DEFAULT_NUM_
     return train_counts(Corpus(spark, folder), num_features)
 
 
+def nb_word_weights(spark: SparkSession, folder: str, num_features: int = DEFAULT_NUM_FEATURES, alpha: float = 1.0) -> DataFrame:
+    """How far each word of the training rows pushes a message towards positive (over 0) or negative.
+
+    The way back from buckets to words is a join on the words' own buckets.
+    Words that share a bucket share its counts and weight, as in the model.
+    """
+    c = Corpus(spark, folder)
+    path = work_folder(spark, "word-counts")
+    train_counts(c, num_features).write.parquet(path)
+    n = lambda label: F.sum(F.when(F.col("label") == label, F.col("n")).otherwise(0))
+    counts = spark.read.parquet(path).groupBy("feature").agg(n(4).alias("n_positive"), n(0).alias("n_negative"))
+    total = counts.where("feature IS NULL").first() or {"n_positive": 0, "n_negative": 0}
+    words = word_hashes(c.processed(c.labelled("train")), "text")
+    found = words.select(F.col("word").alias("term"), F.pmod(F.abs(F.col("h").cast("bigint")), F.lit(num_features)).cast("int").alias("feature")).join(counts, "feature")
+    # ln(p / (1 - p)) with p = (n + alpha) / (total + 2 alpha)
+    odds = lambda name: F.log((F.col(name) + alpha) / (total[name] + alpha - F.col(name)))
+    return found.select("term", "feature", "n_positive", "n_negative", (odds("n_positive") - odds("n_negative")).alias("weight"))
+
+
 def test_predictions(c: Corpus, model: NaiveBayes, batch_size: int = TEST_BATCH_SIZE,
                      num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
     """NB predictions for labelled test rows cut into batches of ``batch_size``."""

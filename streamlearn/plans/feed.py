@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from streamlearn.operators.features import DEFAULT_NUM_FEATURES
 from streamlearn.operators.preprocess import Preprocessor
 from streamlearn.plans.reports import run_summary
+from streamlearn.plans.training import side_by_side
 from streamlearn.session import work_folder
 from streamlearn.sources.metric_logs import read_log_files, write_wide_logs
 from streamlearn.sources.model_store import ModelStore
@@ -77,12 +78,6 @@ def train_backlog(spark: SparkSession, folder: str) -> DataFrame:
     return side_by_side(jobs.train_backlog(spark, log, work_folder(spark, "backlog"), preprocessor(spark, folder)))
 
 
-def side_by_side(metrics: DataFrame) -> DataFrame:
-    """Long metrics as one row per batch and metric, with a column for each classifier."""
-    models = [F.max(F.when(F.col("model_id") == m, F.col("value"))).alias(m) for m in ("nb", "sgd", "pa")]
-    return metrics.groupBy("batch_no", "metric").agg(*models, F.max("n").alias("n"))
-
-
 def cluster_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Measures of the clustering of each batch of the training feed."""
     return jobs.cluster_stream(spark, feed(spark, folder, "train"), work_folder(spark, "cluster"), preprocessor(spark, folder))

@@ -21,13 +21,15 @@ from pyspark.sql import types as T
 from streamlearn.operators.bayes import NaiveBayes, nb_counts
 from streamlearn.operators.features import DEFAULT_NUM_FEATURES
 from streamlearn.operators.linear import LinearModel
-from streamlearn.operators.trainer import Trainer, metric_rows, standard_linear
+from streamlearn.operators.trainer import SWEEP_ALPHAS, Trainer, metric_rows, standard_linear, sweep_linear
 from streamlearn.plans.corpus import Corpus
 from streamlearn.session import work_folder
 from streamlearn.sources.model_store import METRIC_SCHEMA, ModelStore
 
 TRAIN_BATCH_SIZE = 5000
 TEST_BATCH_SIZE = 1000
+#: Run id of the settings that were compared for publishing.
+CHOICE = "choice"
 STUDY_BATCH_SIZES = (2500, 5000, 10000, 20000)
 
 # Parquet row-group size of written features.
@@ -210,6 +212,66 @@ def batch_size_study(spark: SparkSession, folder: str, sizes: tuple[int, ...] =
             .select("model_id", F.col("batch_size").cast("int"), "mean_f1_pct", "mean_accuracy_pct"))
 
 
+def side_by_side(metrics: DataFrame) -> DataFrame:
+    """Long metrics as one row per batch and metric, with a column for each classifier."""
+    models = [F.max(F.when(F.col("model_id") == m, F.col("value"))).alias(m) for m in ("nb", "sgd", "pa")]
+    return metrics.groupBy("batch_no", "metric").agg(*models, F.max("n").alias("n"))
+
+
+def prequential_evaluation(spark: SparkSession, folder: str, size: int = TEST_BATCH_SIZE,
+                           num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
+    """Scores of the three classifiers on each training batch before they learn it, from the second batch on.
+
+    Every message is new to the models that judge it, so the curve needs no
+    held-out split. A batch's labels have no influence on its predictions.
+    """
+    blocks = FeatureBlocks(Corpus(spark, folder), "train", size, num_features)
+    trainer = Trainer(num_features, standard_linear(num_features))
+    rows = []
+    for batch_no, first, last in blocks.batches(size):
+        batch = blocks.read(first, last)
+        if batch_no:
+            rows += metric_rows(trainer.confusion_by(batch, []).toPandas(), batch_no)
+        trainer.learn(batch, blocks.rows_in(first, last))
+    return side_by_side(_metrics_frame(spark, rows))
+
+
+def choose_model(spark: SparkSession, folder: str, size: int = TRAIN_BATCH_SIZE, num_features: int = DEFAULT_NUM_FEATURES,
+                 store_path: str | None = None) -> DataFrame:
+    """Accuracy and F1 of seven parameter settings on the held-out messages; the most accurate one is published.
+
+    All settings are saved as one version under ``store_path``, and then the
+    published one is named, in one step; :func:`published_model` loads it. Of
+    equally accurate settings the first by name is chosen.
+    """
+    corpus = Corpus(spark, folder)
+    blocks = FeatureBlocks(corpus, "train", size, num_features)
+    bayes = NaiveBayes(num_features).add_counts(nb_counts(blocks.read_all()))
+    trainer = Trainer(num_features, sweep_linear(num_features), nb_ids=SWEEP_ALPHAS, bayes=bayes)
+    train_over(blocks, Trainer(num_features, trainer.linear, nb_ids={}), size)
+    test = corpus.featurized(corpus.labelled("test"), num_features=num_features, normalize=True)
+    rows = metric_rows(trainer.confusion_by(test, []).toPandas(), 0)
+    accuracy = {row["model_id"]: row["value"] for row in rows if row["metric"] == "accuracy"}
+    chosen = min(accuracy, key=lambda name: (-accuracy[name], name))
+    store = ModelStore(spark, store_path or work_folder(spark, "choice"), CHOICE, num_features)
+    version = max(store.complete_versions(), default=-1) + 1
+    store.save(trainer, version, metrics=rows)
+    store.publish(chosen, version)
+    value = lambda metric: F.max(F.when(F.col("metric") == metric, F.col("value"))).alias(metric)
+    return _metrics_frame(spark, rows).groupBy(F.col("model_id").alias("setting")).agg(
+        value("accuracy"), value("f1"), F.max("n").alias("n")).withColumn("chosen", F.col("setting") == chosen)
+
+
+def published_model(store: ModelStore) -> Trainer:
+    """The published setting alone, ready to predict."""
+    chosen, version = store.published()
+    trainer = Trainer(store.num_features, sweep_linear(store.num_features), nb_ids=SWEEP_ALPHAS)
+    store.load_into(trainer, version)
+    trainer.nb_ids = {name: alpha for name, alpha in SWEEP_ALPHAS.items() if name == chosen}
+    trainer.linear = [m for m in trainer.linear if m.model_id == chosen]
+    return trainer
+
+
 def _weights_summary(spark: SparkSession, history: list[dict]) -> DataFrame:
     schema = T.StructType([T.StructField("batch_no", T.LongType()), T.StructField("model_id", T.StringType()),
                            T.StructField("rows_seen", T.LongType()), T.StructField("steps", T.LongType()),

@@ -153,6 +153,16 @@ class ModelStore:
     def save(self, trainer, version: int, metrics: list[dict] | None = None, extra: list | None = None) -> None:
         self.save_models(self.trainer_models(trainer) + list(extra or []), version, metrics)
 
+    def publish(self, model_id: str, version: int) -> None:
+        """Name the model to use from now on. The newest complete entry counts, so readers see the old one or the new one."""
+        newest = self._published().agg(F.max("number")).first()[0]
+        entry = self.spark.createDataFrame([(self.run_id, model_id, version)], "run_id string, model_id string, version long")
+        entry.coalesce(1).write.parquet(os.path.join(self.path, "published", f"number={0 if newest is None else newest + 1}"))
+
+    def _published(self) -> DataFrame:
+        folder, schema = os.path.join(self.path, "published"), "run_id string, model_id string, version long, number long"
+        return self.spark.read.schema(schema).parquet(folder) if path_exists(self.spark, folder) else self.spark.createDataFrame([], schema)
+
     # ---- reading -------------------------------------------------------------------
 
     def manifest(self) -> DataFrame:
@@ -176,6 +186,13 @@ class ModelStore:
         row = full.agg(F.max("version").alias("v")).collect()
         return None if not row or row[0]["v"] is None else int(row[0]["v"])
 
+    def published(self) -> tuple[str, int]:
+        """The published model of the run and its version."""
+        row = self._published().where(F.col("run_id") == self.run_id).orderBy(F.desc("number")).first()
+        if row is None:
+            raise ValueError(f"run {self.run_id!r} has no published model")
+        return row["model_id"], row["version"]
+
     def state(self, version: int) -> DataFrame:
         return self.spark.read.parquet(self._folder("state", version))
 

@@ -38,7 +38,7 @@ from streamlearn.operators.batching import number_rows_counted
 from streamlearn.operators.features import DEFAULT_NUM_FEATURES, hash_features
 from streamlearn.operators.preprocess import Preprocessor
 from streamlearn.operators.silhouette import SINGLE_TASK_ROWS, batch_silhouette, single_batch_silhouette
-from streamlearn.operators.trainer import Trainer, metric_rows, standard_linear, sweep_linear
+from streamlearn.operators.trainer import SWEEP_ALPHAS, Trainer, metric_rows, standard_linear, sweep_linear
 from streamlearn.session import from_pandas, path_exists
 from streamlearn.sources.envelope import parse_lines, payload_lines, records_of, rejects_of
 from streamlearn.sources.model_store import METRIC_SCHEMA, ModelStore
@@ -474,8 +474,7 @@ def sweep_stream(spark: SparkSession, feed: Feed, out: str, preprocessor: Prepro
                  stop_marker: str | None = None, processing_time: str | None = None) -> DataFrame:
     """Seven settings learn each batch side by side and are scored on it (accuracy per setting)."""
     store = ModelStore(spark, os.path.join(out, "models"), "sweep", num_features)
-    trainer = Trainer(num_features, sweep_linear(num_features),
-                      nb_ids={"nb_alpha_1": 1.0, "nb_alpha_2": 2.0, "nb_alpha_4": 4.0})
+    trainer = Trainer(num_features, sweep_linear(num_features), nb_ids=SWEEP_ALPHAS)
     loaded = {"v": -1}
 
     def handler(batch_no: int, features: DataFrame, n: int, epoch_id: int) -> None:
