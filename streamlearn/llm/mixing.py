@@ -26,6 +26,8 @@ from streamlearn.llm.storage import saved
 FIT_DOCUMENTS, BUCKETS = 2_000, 1 << 12
 #: Gradient steps between two stored tables of rates, and the change of a domain's share that ends the steps.
 STORED_STEPS, TOLERANCE = 4, 1e-5
+#: Steps after which the search for rates is given up.
+MOST_STEPS = 1000
 
 
 def words_of(text: Column) -> Column:
@@ -102,6 +104,8 @@ def _solve(rows: DataFrame, wanted: np.ndarray, least_rate: float) -> DataFrame:
         if before is not None and np.abs(reached - before).max() <= TOLERANCE * total:
             return rows.withColumn("rate", rate)
         before, step = reached, step + 1
+        if step > MOST_STEPS or not np.isfinite(reached).all():
+            raise ValueError(f"no rates found after {step} steps; the last domain totals were {reached}")
         slope = metric @ (reached - wanted * total)
         change = sum((s * float(g) for s, g in zip(share, slope)), F.lit(0.0))
         rate = F.when(F.col("tokens") > 0, F.greatest(F.lit(float(least_rate)), rate - change)).otherwise(1.0)
