@@ -11,8 +11,6 @@ partitions are checkpointed so that counts and positions see the same rows.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +18,6 @@ from streamlearn.session import checkpointed
 
 _POSITION_BITS = 33
 
-#: Rows of a partition on average, where the session's shuffle partitions would hold more.
-PARTITION_ROWS = 1_000_000
-
 
 def number_rows(df: DataFrame, order: list[Column], num_partitions: int | None = None,
                 out_col: str = "row_no") -> DataFrame:
@@ -48,7 +43,8 @@ def number_rows_by_partition(df: DataFrame, order: list[Column], num_partitions:
     (one more entry than partitions; the last is the total)."""
     spark = df.sparkSession
     if num_partitions is None:
-        num_partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(df.count() / PARTITION_ROWS))
+        # as many as the input has, so that they stay of bounded size without counting the rows first
+        num_partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
     # Rows equal in every order column are interchangeable; a unique final
     # tiebreak lets the range partitioner split a heavily repeated key
     # instead of sending all its copies to one task.
