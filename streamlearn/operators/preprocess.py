@@ -6,6 +6,9 @@ stems found in the lemma dictionary. Everything up to the stop words is
 built-in string expressions on one space-separated string; only the stemmer
 and the lemma lookup run in Python, as one Arrow UDF that handles each
 distinct token of a record batch once (and caches stems per worker).
+
+Dictionaries too large to send to every task are joined with the distinct
+words of the texts instead; the tokens are the same.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 
 from streamlearn.functions import text as T
 from streamlearn.functions.porter import stem
-from streamlearn.sources.dictionaries import lemma_dict, read_lemmas, stopword_list
+from streamlearn.sources.dictionaries import lemma_dict, read_lemmas, stopword_list, stopword_table
 
 
 @lru_cache(maxsize=1 << 20)
@@ -75,6 +78,33 @@ def lemmatize_tokens(tokens: Column, lemmas: dict[str, str]) -> Column:
     return T.split_tokens(token_mapper(False, lemmas)(T.join_tokens(tokens)))
 
 
+def replace_tokens(rows: DataFrame, column: str, changes: DataFrame) -> DataFrame:
+    """Replace the tokens of an array column that occur in ``changes``, a table of any size.
+
+    ``changes`` has one row per ``token`` with what it ``becomes``; null drops
+    the token. Other tokens stay, as do order and repeats. Equal arrays are
+    worked out once, so no row numbers are needed.
+    """
+    before = rows.select(F.col(column).alias("_before")).where(F.size("_before") > 0).distinct()
+    words = before.select("_before", F.posexplode("_before").alias("place", "token"))
+    found = words.join(changes.select("token", "becomes", F.lit(True).alias("listed")), "token", "left")
+    token = F.when(F.col("listed"), F.col("becomes")).otherwise(F.col("token"))
+    kept = F.collect_list(F.when(token.isNotNull(), F.struct("place", token.alias("token"))))
+    after = found.groupBy("_before").agg(F.array_sort(kept)["token"].alias("_after"))
+    replaced = rows.join(after, F.col(column) == F.col("_before"), "left")
+    return replaced.withColumn(column, F.coalesce("_after", column)).drop("_before", "_after")
+
+
+def dropped_words(stopwords: DataFrame) -> DataFrame:
+    """Stop words as changes for :func:`replace_tokens`."""
+    return stopword_table(stopwords).select(F.col("word").alias("token"), F.lit(None).cast("string").alias("becomes"))
+
+
+def lemma_changes(lemmas: DataFrame) -> DataFrame:
+    """Parsed lemmas as changes for :func:`replace_tokens`."""
+    return lemmas.select(F.col("form").alias("token"), F.col("lemma").alias("becomes"))
+
+
 class Preprocessor:
     """Reusable cleaning step. Dictionaries are read once, when it is built.
 
@@ -90,8 +120,13 @@ class Preprocessor:
         self._mapper = token_mapper(stem_words, self.lemmas)
 
     @classmethod
-    def from_tables(cls, stopwords: DataFrame, lemma_lines: DataFrame, **kwargs) -> "Preprocessor":
-        return cls(stopword_list(stopwords), lemma_dict(read_lemmas(lemma_lines)), **kwargs)
+    def from_tables(cls, stopwords: DataFrame, lemma_lines: DataFrame, stem_words: bool = True) -> "Preprocessor":
+        """The step for these dictionaries, whatever their size."""
+        lemmas = read_lemmas(lemma_lines)
+        words, forms = stopword_list(stopwords), lemma_dict(lemmas)
+        if words is None or forms is None:
+            return JoiningPreprocessor(stopwords, lemmas, stem_words)
+        return cls(words, forms, stem_words)
 
     def finished_text(self, raw: Column) -> Column:
         """Final tokens as one space-separated string ('' when there are none)."""
@@ -108,6 +143,26 @@ class Preprocessor:
         return self.transform(df, **kwargs)
 
 
+class JoiningPreprocessor(Preprocessor):
+    """The same step for dictionaries of any size, which stay tables: stop words and parsed lemmas."""
+
+    def __init__(self, stopwords: DataFrame, lemmas: DataFrame, stem_words: bool = True):
+        self.dropped = dropped_words(stopwords)
+        self.lemmas = lemma_changes(lemmas)
+        self.stem_words = stem_words
+
+    def transform(self, df: DataFrame, text_col: str = "tweet", tokens_col: str = "tokens",
+                  out_text_col: str = "text") -> DataFrame:
+        clean = T.clean_text(F.coalesce(F.col(text_col), F.lit("")))
+        rows = df.withColumn(tokens_col, T.split_tokens(T.normalized_string(clean)))
+        words = rows.select(F.explode(tokens_col).alias("token")).distinct().join(self.dropped, "token", "left_anti")
+        stems = words.select(F.col("token").alias("word"), (token_mapper()("token") if self.stem_words else F.col("token")).alias("token"))
+        finished = stems.join(self.lemmas, "token", "left").select(
+            F.col("word").alias("token"), F.coalesce("becomes", "token").alias("becomes"))
+        rows = replace_tokens(rows, tokens_col, finished.unionByName(self.dropped))
+        return rows.withColumn(out_text_col, T.join_tokens(F.col(tokens_col)))
+
+
 class PreprocessTransformer(Transformer, HasInputCol, HasOutputCol):
     """The cleaning step as a ``pyspark.ml`` Transformer, for use inside ML pipelines.
 
@@ -120,5 +175,4 @@ class PreprocessTransformer(Transformer, HasInputCol, HasOutputCol):
         self._set(inputCol=inputCol, outputCol=outputCol)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        finished = self.preprocessor.finished_text(F.col(self.getInputCol()))
-        return dataset.withColumn(self.getOutputCol(), T.split_tokens(finished))
+        return self.preprocessor.transform(dataset, self.getInputCol(), self.getOutputCol(), "_finished").drop("_finished")

@@ -16,7 +16,7 @@ from streamlearn.functions.columns import let
 from streamlearn.operators.batching import assign_batches_counted, corpus_order, number_rows_by_partition
 from streamlearn.operators.evaluate import CLASSES
 from streamlearn.operators.features import DEFAULT_NUM_FEATURES, hash_features, tfidf, word_hashes
-from streamlearn.operators.preprocess import Preprocessor, lemmatize_tokens, stem_tokens
+from streamlearn.operators.preprocess import Preprocessor, dropped_words, lemma_changes, lemmatize_tokens, replace_tokens, stem_tokens
 from streamlearn.session import work_folder
 from streamlearn.sources.dictionaries import lemma_dict, read_lemmas, stopword_list
 from streamlearn.sources.tables import read_table, spread
@@ -33,17 +33,9 @@ class Corpus:
     def tweets(self) -> DataFrame:
         return spread(read_table(self.spark, self.folder, "tweets"))
 
-    @cached_property
-    def stopwords(self) -> list[str]:
-        return stopword_list(read_table(self.spark, self.folder, "stopwords"))
-
-    @cached_property
-    def lemmas(self) -> dict[str, str]:
-        return lemma_dict(read_lemmas(read_table(self.spark, self.folder, "lemmas")))
-
     @cached_property
     def preprocessor(self) -> Preprocessor:
-        return Preprocessor(self.stopwords, self.lemmas)
+        return Preprocessor.from_tables(*(read_table(self.spark, self.folder, name) for name in ("stopwords", "lemmas")))
 
     def labelled(self, split: str | None = None) -> DataFrame:
         """Rows whose sentiment is a class label, with ``label``; optionally one split."""
@@ -137,7 +129,11 @@ def normalize_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _without_stopwords(c: Corpus) -> DataFrame:
-    return _normalized(c).withColumn("tokens", T.remove_stopwords(F.col("tokens"), c.stopwords))
+    stopwords = read_table(c.spark, c.folder, "stopwords")
+    words = stopword_list(stopwords)
+    if words is None:
+        return replace_tokens(_normalized(c), "tokens", dropped_words(stopwords))
+    return _normalized(c).withColumn("tokens", T.remove_stopwords(F.col("tokens"), words))
 
 
 def remove_stopwords(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,7 +151,11 @@ def stem_corpus(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _lemmatized(c: Corpus) -> DataFrame:
-    return _stemmed(c).withColumn("tokens", lemmatize_tokens(F.col("tokens"), c.lemmas))
+    lemmas = read_lemma_table(c.spark, c.folder)
+    forms = lemma_dict(lemmas)
+    if forms is None:
+        return replace_tokens(_stemmed(c), "tokens", lemma_changes(lemmas))
+    return _stemmed(c).withColumn("tokens", lemmatize_tokens(F.col("tokens"), forms))
 
 
 def lemmatize_corpus(spark: SparkSession, folder: str) -> DataFrame:
@@ -201,19 +201,17 @@ def tfidf_query(spark: SparkSession, folder: str, num_features: int = DEFAULT_NU
     return tfidf(spark.read.parquet(path), ["tweet_id", "sentiment"], num_features=num_features)
 
 
-def _term_counts(words):
+def term_counts(words):
     """MAP<STRING, BIGINT> from each distinct word to its number of occurrences."""
     def count_sorted(ordered):
-        total = F.size(ordered)
+        first = F.transform(ordered, lambda word, i: F.when((i == 0) | (F.get(ordered, i - 1) != word), i))
 
-        def with_distinct(distinct):
-            counts = F.transform(
-                distinct,
-                lambda k, i: (F.when(i + 1 < F.size(distinct), F.array_position(ordered, distinct[i + 1]))
-                              .otherwise(total + 1) - F.array_position(ordered, k)))
-            return F.map_from_arrays(distinct, counts)
+        def with_starts(starts):
+            ends = lambda i: F.coalesce(F.get(starts, i + 1), F.size(ordered))
+            return F.map_from_arrays(F.transform(starts, lambda start: F.get(ordered, start)),
+                                     F.transform(starts, lambda start, i: ends(i) - start))
 
-        return let(F.array_distinct(ordered), with_distinct)
+        return let(F.filter(first, lambda i: i.isNotNull()), with_starts)
 
     return let(F.array_sort(words), count_sorted)
 
@@ -229,7 +227,7 @@ def count_vectorize(spark: SparkSession, folder: str) -> DataFrame:
     rows = c.processed().select("tweet_id", "split", "sentiment", T.vectorizer_words(F.col("text")).alias("words"))
     vocabulary = (rows.where((F.col("split") == "train") & F.col("sentiment").isin(*CLASSES))
                   .select(F.explode("words").alias("term")).distinct())
-    counted = rows.select("tweet_id", "split", F.explode(_term_counts(F.col("words"))).alias("term", "n"))
+    counted = rows.select("tweet_id", "split", F.explode(term_counts(F.col("words"))).alias("term", "n"))
     return counted.join(vocabulary, "term", "left_semi").select("tweet_id", "split", "term", F.col("n").cast("bigint"))
 
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamlearn.functions.text import WHITESPACE
-from streamlearn.sources.tables import collect_bounded
+from streamlearn.sources.tables import collect_small
 
-# Dictionaries are lookup tables; beyond these sizes they are not meant to be
-# shipped to every task and the readers refuse.
+# Up to these sizes a dictionary is sent to every task; a larger one stays a
+# table and is joined with the corpus's words.
 MAX_STOPWORDS = 100_000
 MAX_LEMMA_FORMS = 2_000_000
 
@@ -26,9 +26,10 @@ def stopword_table(stopwords: DataFrame, column: str = "word") -> DataFrame:
     return stopwords.select(word.alias("word")).where(F.col("word").isNotNull() & (F.col("word") != "")).distinct()
 
 
-def stopword_list(stopwords: DataFrame, column: str = "word") -> list[str]:
-    rows = collect_bounded(stopword_table(stopwords, column), MAX_STOPWORDS, "stop-word list")
-    return sorted(r.word for r in rows)
+def stopword_list(stopwords: DataFrame, column: str = "word") -> list[str] | None:
+    """The stop words in order, or None if there are too many to send to every task."""
+    rows = collect_small(stopword_table(stopwords, column), MAX_STOPWORDS)
+    return None if rows is None else sorted(r.word for r in rows)
 
 
 def read_lemmas(lines: DataFrame, column: str = "line") -> DataFrame:
@@ -51,7 +52,7 @@ def read_lemmas(lines: DataFrame, column: str = "line") -> DataFrame:
     return parsed.groupBy("form").agg(F.min("lemma").alias("lemma"))
 
 
-def lemma_dict(lemmas: DataFrame) -> dict[str, str]:
-    """The parsed dictionary as a Python dict, for per-token lookup inside tasks."""
-    rows = collect_bounded(lemmas.select("form", "lemma"), MAX_LEMMA_FORMS, "lemma dictionary")
-    return {r.form: r.lemma for r in rows}
+def lemma_dict(lemmas: DataFrame) -> dict[str, str] | None:
+    """The parsed dictionary as a Python dict for lookups inside tasks, or None if it is too large for that."""
+    rows = collect_small(lemmas.select("form", "lemma"), MAX_LEMMA_FORMS)
+    return None if rows is None else {r.form: r.lemma for r in rows}

@@ -23,17 +23,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def collect_bounded(df: DataFrame, limit: int, what: str) -> list:
-    """Collect a small table to the Spark driver, refusing if it has more than ``limit`` rows.
-
-    Used only for dictionaries and model-sized state whose size is bounded by
-    design; the check turns a wrong assumption into a clear error instead of
-    a driver out of memory.
-    """
+def collect_small(df: DataFrame, limit: int) -> list | None:
+    """The rows of a table of at most ``limit`` rows, or None if it has more."""
     rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{what} has more than {limit} rows; it is meant to be a small lookup table")
-    return rows
+    return rows if len(rows) <= limit else None
 
 
 def spread(df: DataFrame, factor: int = 2) -> DataFrame:

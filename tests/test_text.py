@@ -56,3 +56,22 @@ def test_preprocess_transformer(spark):
     step = PreprocessTransformer(Preprocessor(["the"], {"movi": "film"}))
     out = [r.tokens for r in step.transform(df).collect()]
     assert out == [["love", "spark", "film"], []]
+
+
+def test_large_dictionaries_give_the_same_tokens(spark, small, monkeypatch):
+    from streamlearn.plans import corpus
+    from streamlearn.sources import dictionaries
+
+    jobs = (corpus.preprocess, corpus.remove_stopwords, corpus.lemmatize_corpus)
+    tokens = lambda job: sorted((r.tweet_id, r.tokens) for r in job(spark, small).select("tweet_id", "tokens").collect())
+    sent = [tokens(job) for job in jobs]
+    monkeypatch.setattr(dictionaries, "MAX_STOPWORDS", 1)
+    monkeypatch.setattr(dictionaries, "MAX_LEMMA_FORMS", 1)
+    assert [tokens(job) for job in jobs] == sent
+
+
+def test_term_counts(spark):
+    from streamlearn.plans.corpus import term_counts
+
+    rows = spark.createDataFrame([(["b", "a", "b", "c", "b"],), ([],), (["x"],)], "words array<string>")
+    assert [r[0] for r in rows.select(term_counts(F.col("words"))).collect()] == [{"a": 1, "b": 3, "c": 1}, {}, {"x": 1}]
