@@ -33,8 +33,8 @@ def mapped_array(folder: str, name: str, dtype: str) -> np.ndarray:
     """
     files, root = fs.FileSystem.from_uri(folder)
     path = f"{root}/{name}"
-    if not files.get_file_info(path).size:
-        return np.zeros(0, dtype)
+    if files.get_file_info(path).type == fs.FileType.NotFound:
+        raise FileNotFoundError(path)
     if isinstance(files, fs.LocalFileSystem):
         return np.memmap(path, dtype, "r")
     with tempfile.TemporaryFile() as copy, files.open_input_stream(path) as source:

@@ -13,7 +13,7 @@ from streamlearn.llm.words import text_chunks
 
 #: Keys that a task sums up before it sends them.
 BUFFER_KEYS = 1 << 22
-BLOBS = "shard int, keys binary, counts binary"
+BLOBS = "shard int, kind int, keys binary, counts binary"
 
 
 def hash_shard(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -28,39 +28,49 @@ def by_shard(shards: np.ndarray) -> Iterator[tuple[int, slice]]:
         yield int(shard), slice(start, end)
 
 
-def counted(table: DataFrame, keys_of: Callable, shards_of: Callable) -> DataFrame:
-    """Summed counts of all keys that ``keys_of`` finds in the only column, as blobs for each shard."""
+def blobs(shards: np.ndarray, keys: np.ndarray, counts: np.ndarray, kind: int = 0) -> list[tuple]:
+    """A row for each shard with its distinct keys in order and their summed counts."""
+    if not len(keys):
+        return []
+    order = np.lexsort((keys, shards))
+    shards, keys = shards[order], keys[order]
+    starts = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]) | (shards[1:] != shards[:-1])]))
+    shards, keys, counts = shards[starts], keys[starts], np.add.reduceat(counts[order].astype(np.int64), starts)
+    return [(shard, kind, pack(keys[part]), pack(counts[part])) for shard, part in by_shard(shards)]
 
+
+def blob_columns(rows: list[tuple]) -> list[pa.Array]:
+    return [pa.array([row[i] for row in rows], kind) for i, kind in enumerate((pa.int32(), pa.int32(), pa.binary(), pa.binary()))]
+
+
+def counted(table: DataFrame, keys_of: Callable) -> DataFrame:
+    """Summed counts as blobs for each shard; ``keys_of`` turns texts of the only column into shards, keys and counts."""
     column = table.columns[0]
 
-    def blobs(buffer: list[np.ndarray]) -> pa.RecordBatch:
-        keys, counts = np.unique(np.concatenate(buffer), return_counts=True)
-        parts = list(by_shard(shards_of(keys)))
-        return pa.RecordBatch.from_arrays([
-            pa.array([shard for shard, _ in parts], pa.int32()),
-            pa.array([pack(keys[part]) for _, part in parts], pa.binary()),
-            pa.array([pack(counts[part].astype(np.uint32)) for _, part in parts], pa.binary()),
-        ], ["shard", "keys", "counts"])
+    def send(buffer: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(blob_columns(blobs(*map(np.concatenate, zip(*buffer)))), ["shard", "kind", "keys", "counts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         buffer, size = [], 0
         for batch in text_chunks(batches, column):
             buffer.append(keys_of(batch[column]))
-            size += len(buffer[-1])
+            size += len(buffer[-1][1])
             if size >= BUFFER_KEYS:
-                yield blobs(buffer)
+                yield send(buffer)
                 buffer, size = [], 0
         if size:
-            yield blobs(buffer)
+            yield send(buffer)
 
     return table.mapInArrow(run, BLOBS)
 
 
-def merged(table: pa.Table) -> tuple[int, np.ndarray, np.ndarray]:
-    """A shard's number, its distinct keys in order and their summed counts."""
+def merged(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of a shard's blobs, in order, and their summed counts."""
+    if not table.num_rows:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     keys = np.concatenate([unpack(x.as_buffer(), "uint64") for x in table["keys"]])
-    counts = np.concatenate([unpack(x.as_buffer(), "uint32") for x in table["counts"]])
+    counts = np.concatenate([unpack(x.as_buffer(), "int64") for x in table["counts"]])
     order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], counts[order].astype(np.int64)
+    keys, counts = keys[order], counts[order]
     starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    return table["shard"][0].as_py(), keys[starts], np.add.reduceat(counts, starts)
+    return keys[starts], np.add.reduceat(counts, starts)

@@ -1,27 +1,30 @@
-"""A bigram language model with interpolated modified Kneser-Ney smoothing.
+"""An n-gram language model with interpolated modified Kneser-Ney smoothing.
 
 The model is counted over all training documents and lies in a shared folder
 as sorted arrays, cut into shards of bounded size that workers map into
-memory:
-
-* ``words``: the sorted 64-bit hashes of all words; a word's place in that
-  order is its id. Beside it: running counts, the number of distinct words
-  seen before it, and the share of probability that it leaves, as a context,
-  to the lower order.
-* ``pairs``: the sorted keys (context id, word id) of all word pairs, and
-  their counts.
-
-Tasks send sorted, summed arrays to the shards instead of one row per n-gram.
-Shards cut the pair keys so that each gets an equal part of the tokens; a
-very frequent context is spread over several.
-
-Every text ends with an end token, which is also the context of the first
-word. Ids fit in 32 bits, so a model holds up to 4.29 billion distinct words.
+memory. For each length up to the model's order:
+
+* ``keys``: for single words, their 64-bit hashes; a word's place in that order
+  is its id. For longer n-grams, the place of all but the last word in its own
+  shard, then the last word's id.
+* ``counts``: how often an n-gram of full length occurs; for shorter ones, how
+  many distinct words stand before it.
+* ``totals`` and ``left``, for all but the longest: the sum of the counts of
+  the n-grams that continue this one, and the share of probability that it
+  leaves, as a context, to the next shorter one.
+
+The continuations of a shard's n-grams lie together, in as many shards as
+their number of tokens asks for; they are cut by the last word, so a very
+frequent context is spread as well. Tasks send sorted, summed arrays to the
+shards instead of one row per n-gram.
+
+Every text ends with an end token. As many end tokens as a context is long
+stand before its first word.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -29,8 +32,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamlearn.llm.array_files import mapped_array, pack, write_array
-from streamlearn.llm.key_counts import BLOBS, by_shard, counted, hash_shard, merged
+from streamlearn.llm.array_files import mapped_array, write_array
+from streamlearn.llm.key_counts import BLOBS, blob_columns, blobs, by_shard, counted, hash_shard, merged
 from streamlearn.llm.storage import saved
 from streamlearn.llm.words import split_words, text_chunks, word_hashes
 from streamlearn.session import ship_package, work_folder
@@ -38,91 +41,109 @@ from streamlearn.session import ship_package, work_folder
 END = np.uint64(0x456E64)
 #: Text bytes for each shard of the model.
 SHARD_BYTES = 32 << 20
+HALF, LOW = np.uint64(32), np.uint64(0xFFFFFFFF)
+#: Kinds of statistics: of a context's continuations, and of the words before an n-gram.
+CONTEXT, SUFFIX = 0, 1
+
+
+class Level(NamedTuple):
+    """The n-grams of one length."""
+
+    sizes: np.ndarray  # n-grams in each shard
+    parts: np.ndarray  # for each shard the first one that holds its continuations, then the number of those
+    discounts: np.ndarray  # for counts 0, 1, 2 and 3 or more
 
 
 class Model(NamedTuple):
-    """Where the model lies and its totals; one entry per shard in the arrays."""
+    """Where the model lies, and its totals."""
 
     folder: str
-    first_id: np.ndarray  # of each word shard, then the number of words
-    first_token: np.ndarray  # tokens in earlier word shards, then all tokens
-    discounts: np.ndarray  # for pairs seen 0, 1, 2, 3 or more times
-    lower_discounts: np.ndarray  # the same for the words' distinct contexts
-    lower_total: float  # distinct pairs
-    lower_rest: float  # probability that the lower order leaves to any word alike
-
-    @property
-    def shards(self) -> int:
-        return len(self.first_id) - 1
+    order: int
+    levels: tuple[Level, ...] = ()
+    first_id: np.ndarray = np.zeros(1, np.int64)  # of each shard of words, then the number of words
+    tokens: int = 0
+    pairs: int = 1  # sum of the words' counts
+    rest: float = 1.0  # probability that single words leave to any word alike
 
     @property
     def words(self) -> int:
         return int(self.first_id[-1])
 
-    @property
-    def tokens(self) -> int:
-        return int(self.first_token[-1])
+
+class Grams(NamedTuple):
+    """The distinct n-grams of one length in a chunk of texts."""
+
+    shard: np.ndarray
+    key: np.ndarray
+    place: np.ndarray  # in the shard; -1 if training has not seen it
+    context: np.ndarray  # the n-gram without its last word, among the chunk's shorter ones
+    suffix: np.ndarray  # the same without its first word
+    at: np.ndarray  # for each token, the n-gram that ends there
 
 
 def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all tokens, each text followed by its end token; the end tokens' places."""
+    """Hashes of all tokens, each text between two end tokens; the places of the first of these."""
     words = split_words(texts)
     text_of_word = np.repeat(np.arange(len(texts)), np.diff(words.before))
-    tokens = np.full(len(words.starts) + len(texts), END)
-    tokens[np.arange(len(words.starts)) + text_of_word] = word_hashes(words)
-    return tokens, words.before[1:] + np.arange(len(texts))
-
-
-def previous(tokens: np.ndarray, end: int) -> np.ndarray:
-    """Each token's context; that of a text's first token is the end token before it."""
-    return np.concatenate([np.array([end], tokens.dtype), tokens[:-1]])
-
-
-def find(model: Model, keys: np.ndarray, shards: np.ndarray, name: str) -> np.ndarray:
-    """The place of each of the ascending ``keys`` in its shard of the stored array, or -1."""
-    places = np.full(len(keys), -1)
-    for shard, part in by_shard(shards):
-        stored = mapped_array(model.folder, f"{name}-{shard}", "uint64")
-        if len(stored):
-            at = np.minimum(np.searchsorted(stored, keys[part]), len(stored) - 1)
-            places[part] = np.where(stored[at] == keys[part], at, -1)
-    return places
+    tokens = np.full(len(words.starts) + 2 * len(texts), END)
+    tokens[np.arange(len(words.starts)) + 2 * text_of_word + 1] = word_hashes(words)
+    return tokens, words.before[:-1] + 2 * np.arange(len(texts))
 
 
 def gather(model: Model, name: str, dtype: str, shards: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """The stored values at places of ascending shards; 0 where the place is -1."""
+    """The stored values at places of shards; 0 where the place is -1."""
     values = np.zeros(len(places), dtype)
-    for shard, part in by_shard(shards):
-        stored = mapped_array(model.folder, f"{name}-{shard}", dtype)
-        if len(stored):
-            values[part] = np.where(places[part] >= 0, stored[places[part]], 0)
+    known = np.flatnonzero(places >= 0)
+    known = known[np.argsort(shards[known], kind="stable")]
+    for shard, part in by_shard(shards[known]):
+        values[known[part]] = mapped_array(model.folder, f"{name}-{shard}", dtype)[places[known[part]]]
     return values
 
 
-class Lookup(NamedTuple):
-    """Distinct tokens of a chunk; ``id`` -1 and ``count`` 0 for those that training has not seen."""
-
-    id: np.ndarray
-    count: np.ndarray
-    first: np.ndarray  # training tokens of smaller id
-    shard: np.ndarray
-    place: np.ndarray
-
-
-def look_up(model: Model, hashes: np.ndarray) -> Lookup:
-    shard = hash_shard(hashes, model.shards)
-    place = find(model, hashes, shard, "words")
-    upto = gather(model, "running", "int64", shard, place)
-    first = np.where(place > 0, gather(model, "running", "int64", shard, place - 1), 0)
-    known = place >= 0
-    return Lookup(np.where(known, model.first_id[shard] + place, -1), np.where(known, upto - first, 0),
-                  model.first_token[shard] + first, shard, place)
+def find(model: Model, length: int, shards: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The place of each key among the n-grams of its shard, or -1."""
+    places = np.full(len(keys), -1)
+    order = np.argsort(shards, kind="stable")
+    for shard, part in by_shard(shards[order]):
+        if shard >= 0 and model.levels[length - 1].sizes[shard]:
+            stored, wanted = mapped_array(model.folder, f"keys-{length}-{shard}", "uint64"), keys[order[part]]
+            at = np.minimum(np.searchsorted(stored, wanted), len(stored) - 1)
+            places[order[part]] = np.where(stored[at] == wanted, at, -1)
+    return places
 
 
-def pair_shard(model: Model, context: np.ndarray, count: np.ndarray, first: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """The shard of each pair: ascending with the key, and with equal parts of the tokens."""
-    place = (first + count * (word / max(1, model.words))) / max(1, model.tokens)
-    return np.minimum((place * model.shards).astype(np.int64), model.shards - 1)
+def first_word(model: Model, part: np.ndarray, parts: np.ndarray) -> np.ndarray:
+    """The smallest id of a last word in one of the ``parts`` that hold a shard's continuations."""
+    return -(-part * model.words // parts)
+
+
+def continuation(model: Model, length: int, shard: np.ndarray, place: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Shard and key of the n-gram of ``length`` that continues a shorter one by the word of an id."""
+    first = model.levels[length - 2].parts
+    parts = first[shard + 1] - first[shard]
+    part = word * parts // model.words
+    return first[shard] + part, place.astype(np.uint64) << HALF | (word - first_word(model, part, parts)).astype(np.uint64)
+
+
+def look_up(model: Model, tokens: np.ndarray, starts: np.ndarray, length: int) -> list[Grams]:
+    """The n-grams of texts, from single words up to ``length``; places are found where training has stored that length."""
+    before = np.arange(-1, len(tokens) - 1)
+    before[starts] = starts
+    hashes, last = np.unique(tokens, return_inverse=True)
+    shard = hash_shard(hashes, len(model.first_id) - 1)
+    place = find(model, 1, shard, hashes)
+    ids = np.where(place >= 0, model.first_id[shard] + place, -1)
+    found = [Grams(shard, hashes, place, last, last, last)]
+    while len(found) < length:
+        shorter, n = found[-1], len(found) + 1
+        _, first, at = np.unique(shorter.at[before] << 32 | last, return_index=True, return_inverse=True)
+        context, word = shorter.at[before[first]], ids[last[first]]
+        known = np.flatnonzero((shorter.place[context] >= 0) & (word >= 0))
+        shard, key = np.full(len(first), -1), np.zeros(len(first), np.uint64)
+        shard[known], key[known] = continuation(model, n, shorter.shard[context[known]], shorter.place[context[known]], word[known])
+        place = find(model, n, shard, key) if n <= len(model.levels) else np.full(len(first), -1)
+        found.append(Grams(shard, key, place, context, shorter.at[first], at))
+    return found
 
 
 def discounts(n: np.ndarray) -> np.ndarray:
@@ -134,119 +155,152 @@ def discounts(n: np.ndarray) -> np.ndarray:
     return np.array([0, *np.clip(found, 0.01, [0.99, 1.99, 2.99])])
 
 
-def train(documents: DataFrame, folder: str | None = None) -> Model:
-    """Count a model over the ``text`` of all ``documents`` (null: empty) into ``folder``, by default a new work folder."""
+def without_first_word(model: Model, length: int, shard: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Shards and keys of a shard's n-grams without their first word; for a single word that is left, its place as key."""
+    words = []
+    for n in range(length, 1, -1):
+        first = model.levels[n - 2].parts
+        above = int(np.searchsorted(first, shard, side="right")) - 1
+        words.insert(0, (keys & LOW).astype(np.int64) + first_word(model, shard - first[above], first[above + 1] - first[above]))
+        if n > 2:
+            keys = mapped_array(model.folder, f"keys-{n - 1}-{above}", "uint64")[(keys >> HALF).astype(np.int64)]
+        shard = above
+    shards = np.searchsorted(model.first_id, words[0], side="right") - 1
+    keys = places = words[0] - model.first_id[shards]
+    for n, word in enumerate(words[1:], 2):
+        shards, keys = continuation(model, n, shards, places, word)
+        places = find(model, n, shards, keys) if n < length - 1 else places
+    return shards, keys.astype(np.uint64)
+
+
+def statistics(model: Model, length: int, shard: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """What a shard's n-grams tell about shorter ones, and a row of shard -1 with its size, its counts' counts and their sum."""
+    sizes = np.bincount(np.minimum(counts, 5), minlength=6)
+    rows = [(-1, 0, np.array([shard, len(keys), *sizes, counts.sum()], np.int64).tobytes(), b"")]
+    if length > 1:
+        above = np.full(len(keys), np.searchsorted(model.levels[length - 2].parts, shard, side="right") - 1)
+        context = keys >> HALF << np.uint64(2)
+        rows += blobs(np.tile(above, 2), np.concatenate([context, context | np.minimum(counts, 3).astype(np.uint64)]),
+                      np.concatenate([counts, np.ones(len(keys), np.int64)]), CONTEXT)
+        rows += blobs(*without_first_word(model, length, shard, keys), np.ones(len(keys), np.int64), SUFFIX)
+    return pa.table(blob_columns(rows), ["shard", "kind", "keys", "counts"])
+
+
+def train(documents: DataFrame, folder: str | None = None, order: int = 2) -> Model:
+    """Count a model of n-grams up to ``order`` words (2 at least) over the ``text`` of all ``documents`` (null: empty).
+
+    It is stored in ``folder``, by default a new work folder.
+    """
+    if order < 2:
+        raise ValueError("the order must be 2 or more")
     spark = documents.sparkSession
     ship_package(spark)
-    folder = folder or work_folder(spark, "ngrams")
-    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = 1 + int(size) // SHARD_BYTES
-
-    def store_words(table: pa.Table) -> pa.Table:
-        shard, hashes, counts = merged(table)
-        write_array(folder, f"words-{shard}", hashes)
-        write_array(folder, f"running-{shard}", np.cumsum(counts))
-        return pa.table({"shard": pa.array([shard], pa.int32()), "words": [len(hashes)], "tokens": [int(counts.sum())]})
-
-    words = counted(documents.select("text"), lambda texts: token_hashes(texts)[0], lambda keys: hash_shard(keys, shards))
-    sizes = np.zeros((2, shards + 1), np.int64)
-    for row in words.groupBy("shard").applyInArrow(store_words, "shard int, words long, tokens long").collect():
-        sizes[:, row.shard + 1] = row.words, row.tokens
-    for shard in np.flatnonzero(sizes[0, 1:] == 0):
-        write_array(folder, f"words-{shard}", np.zeros(0, np.uint64))
-        write_array(folder, f"running-{shard}", np.zeros(0, np.int64))
-    ids, tokens = np.cumsum(sizes, axis=1)
-    if ids[-1] >= 1 << 32:
-        raise ValueError(f"{ids[-1]} distinct words; their ids must fit in 32 bits")
-    model = Model(folder, ids, tokens, np.zeros(4), np.zeros(4), 0.0, 1.0)
-    return _count_pairs(documents, model) if model.tokens else model
-
-
-def _count_pairs(documents: DataFrame, model: Model) -> Model:
-    folder, shards = model.folder, model.shards
-
-    def keys_of(texts: pa.Array) -> np.ndarray:
-        hashes, where = np.unique(token_hashes(texts)[0], return_inverse=True)
-        words = look_up(model, hashes).id.astype(np.uint64)[where]
-        end = words[-1]
-        return previous(words, end) << np.uint64(32) | words
-
-    def shards_of(keys: np.ndarray) -> np.ndarray:
-        contexts, where = np.unique(keys >> np.uint64(32), return_inverse=True)
-        count, first = counts_of(model, contexts.astype(np.int64))
-        return pair_shard(model, contexts, count[where], first[where], (keys & np.uint64(0xFFFFFFFF)).astype(np.int64))
-
-    def store_pairs(table: pa.Table) -> pa.Table:
-        """Stores the pairs; returns, for each shard of words, what each context and each word has seen."""
-        shard, keys, counts = merged(table)
-        write_array(folder, f"pairs-{shard}", keys)
-        write_array(folder, f"counts-{shard}", counts.astype(np.float32))
-        rows = []
-        for kind, ids in (("context", keys >> np.uint64(32)), ("word", keys & np.uint64(0xFFFFFFFF))):
-            level = np.minimum(counts, 3).astype(np.uint64) if kind == "context" else np.uint64(0)
-            seen, n = np.unique(ids << np.uint64(2) | level, return_counts=True)
-            owner = np.searchsorted(model.first_id, (seen >> np.uint64(2)).astype(np.int64), side="right") - 1
-            rows += [(s, pack(seen[part]), pack(n[part].astype(np.uint32))) for s, part in by_shard(owner)]
-        levels = np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
-        rows.append((-1, levels.astype(np.int64).tobytes(), b""))
-        return pa.table([pa.array(x, kind) for x, kind in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))],
-                        ["shard", "keys", "counts"])
-
-    pairs = counted(documents.select("text"), keys_of, shards_of).groupBy("shard").applyInArrow(store_pairs, BLOBS)
-    seen = saved(pairs, "ngram-stats")
-    total = sum(np.frombuffer(row.keys, np.int64) for row in seen.filter("shard < 0").collect())
-    model = model._replace(discounts=discounts(total))
-
-    def store_stats(table: pa.Table) -> pa.Table:
-        shard, keys, counts = merged(table)
-        ids, level = (keys >> np.uint64(2)).astype(np.int64) - model.first_id[shard], (keys & np.uint64(3)).astype(np.int64)
-        size = int(model.first_id[shard + 1] - model.first_id[shard])
-        contexts = np.bincount(ids, np.where(level == 0, counts, 0), size)
-        running = mapped_array(folder, f"running-{shard}", "int64")
-        left = np.bincount(ids, model.discounts[level] * counts, size) / np.diff(running, prepend=0)
-        write_array(folder, f"contexts-{shard}", contexts.astype(np.float32))
-        write_array(folder, f"left-{shard}", left.astype(np.float32))
-        levels = np.bincount(np.minimum(contexts, 5).astype(np.int64), minlength=6)
-        return pa.table({"levels": pa.array([levels], pa.list_(pa.int64())), "total": [float(contexts.sum())]})
-
-    rows = seen.filter("shard >= 0").groupBy("shard").applyInArrow(store_stats, "levels array<long>, total double").collect()
-    levels, total = np.sum([row.levels for row in rows], axis=0), sum(row.total for row in rows)
-    lower = discounts(levels[1:5])
-    known = np.array([0, levels[1], levels[2], model.words - levels[:3].sum()])
-    return model._replace(lower_discounts=lower, lower_total=total, lower_rest=float(lower @ known) / total)
-
-
-def counts_of(model: Model, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Training count of each of the ascending ``ids``, and the tokens of smaller ids."""
-    shard = np.searchsorted(model.first_id, ids, side="right") - 1
-    place = ids - model.first_id[shard]
-    first = np.where(place > 0, gather(model, "running", "int64", shard, place - 1), 0)
-    return gather(model, "running", "int64", shard, place) - first, model.first_token[shard] + first
-
-
-def log_probabilities(model: Model, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each token its log10 probability after the one before it, and its training count."""
-    distinct, where = np.unique(hashes, return_inverse=True)
-    words = look_up(model, distinct)
-    contexts = gather(model, "contexts", "float32", words.shard, words.place) if model.tokens else np.zeros(len(distinct))
-    level = np.minimum(contexts, 3).astype(np.int64)
-    lower = (contexts - model.lower_discounts[level]) / max(1.0, model.lower_total) + model.lower_rest / (model.words + 1)
+    texts = documents.select("text")
+    shards = 1 + int(documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES
+    model = Model(folder or work_folder(spark, "ngrams"), order)
+
+    def words_of(texts: pa.Array) -> tuple:
+        keys, counts = np.unique(np.delete(*token_hashes(texts)), return_counts=True)
+        return hash_shard(keys, shards), keys, counts
+
+    sizes, tokens = _store_keys(counted(texts, words_of), model, 1, shards)
+    if not tokens.sum():
+        return model
+    model = model._replace(first_id=np.concatenate([[0], np.cumsum(sizes)]), tokens=int(tokens.sum()))
+    for length in range(2, order + 1):
+        # as many shards as before, more where the tokens gather; ids of last words must fit in half a key
+        parts = np.maximum(np.rint(tokens * shards / tokens.sum()), 1 + (model.words >> 32)).astype(np.int64)
+        model = model._replace(levels=(*model.levels, Level(sizes, np.concatenate([[0], np.cumsum(parts)]), np.zeros(4))))
+        found = counted(texts, _grams_of(model, length))
+        if length < order:
+            sizes, tokens = _store_keys(found, model, length, int(parts.sum()))
+    return _smooth(found, model)
+
+
+def _grams_of(model: Model, length: int) -> Callable:
+    def grams_of(texts: pa.Array) -> tuple:
+        tokens, starts = token_hashes(texts)
+        grams = look_up(model, tokens, starts, length)[-1]
+        # contexts of first words are stored, but no token of full length ends there
+        counts = np.bincount(np.delete(grams.at, starts) if length == model.order else grams.at, minlength=len(grams.key))
+        kept = counts > 0
+        return grams.shard[kept], grams.key[kept], counts[kept]
+
+    return grams_of
+
+
+def _store_keys(found: DataFrame, model: Model, length: int, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """Stores the n-grams of a length; returns how many n-grams and how many tokens each shard has."""
+    def store(table: pa.Table) -> pa.Table:
+        shard, (keys, counts) = table["shard"][0].as_py(), merged(table)
+        write_array(model.folder, f"keys-{length}-{shard}", keys)
+        if length == 1:
+            write_array(model.folder, f"seen-{shard}", counts)
+        return pa.table({"shard": pa.array([shard], pa.int32()), "size": [len(keys)], "tokens": [int(counts.sum())]})
+
+    sizes = np.zeros((2, shards), np.int64)
+    for row in found.groupBy("shard").applyInArrow(store, "shard int, size long, tokens long").collect():
+        sizes[:, row.shard] = row.size, row.tokens
+    return sizes[0], sizes[1]
+
+
+def _smooth(found: DataFrame, model: Model) -> Model:
+    """Stores the longest n-grams, then counts, totals and what is left for each shorter length."""
+    def store_longest(table: pa.Table) -> pa.Table:
+        shard, (keys, counts) = table["shard"][0].as_py(), merged(table)
+        write_array(model.folder, f"keys-{model.order}-{shard}", keys)
+        write_array(model.folder, f"counts-{model.order}-{shard}", counts.astype(np.float32))
+        return statistics(model, model.order, shard, keys, counts)
+
+    def store_shorter(length: int, steps: np.ndarray) -> Callable:
+        def store(table: pa.Table) -> pa.Table:
+            shard, kind = table["shard"][0].as_py(), table["kind"].to_numpy()
+            keys = mapped_array(model.folder, f"keys-{length}-{shard}", "uint64")
+            suffixes, before = merged(table.filter(pa.array(kind == SUFFIX)))
+            counts = np.zeros(len(keys), np.int64)
+            counts[suffixes.astype(np.int64) if length == 1 else np.searchsorted(keys, suffixes)] = before
+            contexts, n = merged(table.filter(pa.array(kind == CONTEXT)))
+            place, level = (contexts >> np.uint64(2)).astype(np.int64), (contexts & np.uint64(3)).astype(np.int64)
+            totals = np.bincount(place, np.where(level == 0, n, 0), len(keys))
+            left = np.bincount(place, steps[level] * n, len(keys))
+            for name, values in (("counts", counts), ("totals", totals), ("left", np.where(totals > 0, left / np.maximum(totals, 1), 1))):
+                write_array(model.folder, f"{name}-{length}-{shard}", values.astype(np.float32))
+            return statistics(model, length, shard, keys, counts)
+
+        return store
+
+    levels = [*model.levels, Level(np.zeros(int(model.levels[-1].parts[-1]), np.int64), np.zeros(0, np.int64), np.zeros(4))]
+    stats = saved(found.groupBy("shard").applyInArrow(store_longest, BLOBS), "ngram-stats")
+    for length in range(model.order, 0, -1):
+        rows = np.array([np.frombuffer(row.keys, np.int64) for row in stats.filter("shard < 0").select("keys").collect()])
+        levels[length - 1].sizes[rows[:, 0]] = rows[:, 1]
+        summed = rows[:, 2:].sum(axis=0)
+        steps = discounts(summed[1:5])
+        levels[length - 1] = levels[length - 1]._replace(discounts=steps)
+        if length > 1:
+            stats = stats.filter("shard >= 0").groupBy("shard").applyInArrow(store_shorter(length - 1, steps), BLOBS)
+            stats = saved(stats, "ngram-stats")
+    rest = steps @ [0, summed[1], summed[2], summed[3:6].sum()] / summed[6]
+    return model._replace(levels=tuple(levels), pairs=int(summed[6]), rest=float(rest))
+
+
+def log_probabilities(model: Model, tokens: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each token but those at ``starts`` its log10 probability after the ones before it, and its training count."""
     if not model.tokens:
-        return np.log10(lower)[where], words.count[where]
-    left = np.where(words.id >= 0, gather(model, "left", "float32", words.shard, words.place), 1.0)
-
-    end = int(where[np.flatnonzero(hashes == END)[0]])
-    pairs, pair_of = np.unique(previous(where, end).astype(np.uint64) << np.uint64(32) | where.astype(np.uint64),
-                               return_inverse=True)
-    before, after = (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    chance = left[before] * lower[after]
-    both = np.flatnonzero((words.id[before] >= 0) & (words.id[after] >= 0))
-    before, after = before[both], after[both]
-    keys = words.id[before].astype(np.uint64) << np.uint64(32) | words.id[after].astype(np.uint64)
-    shard = pair_shard(model, before, words.count[before], words.first[before], words.id[after])
-    seen = gather(model, "counts", "float32", shard, find(model, keys, shard, "pairs")).astype(np.float64)
-    chance[both] += (seen - model.discounts[np.minimum(seen, 3).astype(np.int64)]) / words.count[before]
-    return np.log10(chance)[pair_of], words.count[where]
+        return np.zeros(len(tokens) - len(starts)), np.zeros(len(tokens) - len(starts), np.int64)
+    found = look_up(model, tokens, starts, model.order)
+    for length, (grams, level) in enumerate(zip(found, model.levels), 1):
+        counts = gather(model, f"counts-{length}", "float32", grams.shard, grams.place).astype(np.float64)
+        kept = counts - level.discounts[np.minimum(counts, 3).astype(np.int64)]
+        if length == 1:
+            chance = kept / model.pairs + model.rest / (model.words + 1)
+        else:
+            totals, left = (gather(model, f"{name}-{length - 1}", "float32", shorter.shard, shorter.place) for name in ("totals", "left"))
+            left = np.where(shorter.place >= 0, left, 1)
+            chance = kept / np.maximum(totals, 1)[grams.context] + left[grams.context] * chance[grams.suffix]
+        shorter = grams
+    seen = gather(model, "seen", "int64", found[0].shard, found[0].place)
+    return np.delete(np.log10(chance)[grams.at], starts), np.delete(seen[found[0].at], starts)
 
 
 def score(documents: DataFrame, model: Model) -> DataFrame:
@@ -263,14 +317,14 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches):
-            hashes, ends = token_hashes(batch["text"])
-            logs, counts = log_probabilities(model, hashes)
-            starts = np.concatenate([[0], ends[:-1] + 1])
+            tokens, starts = token_hashes(batch["text"])
+            logs, counts = log_probabilities(model, tokens, starts)
+            starts = starts - np.arange(len(starts))
             base = np.log10((counts + 1) / (model.tokens + model.words + 1))
-            lengths, total = ends - starts + 1, np.add.reduceat(logs, starts)
+            lengths, total = np.diff(starts, append=len(logs)), np.add.reduceat(logs, starts)
             yield pa.RecordBatch.from_arrays(
                 [*(batch[c] for c in kept), pa.array(lengths), pa.array(np.add.reduceat((counts > 0).astype(np.int64), starts)),
-                 pa.array(np.full(len(ends), model.tokens)), pa.array(np.add.reduceat(base, starts)), pa.array(total),
+                 pa.array(np.full(len(starts), model.tokens)), pa.array(np.add.reduceat(base, starts)), pa.array(total),
                  pa.array(10 ** (-total / lengths))],
                 [*kept, *added])
 

@@ -59,9 +59,9 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
-    """Log-probability of every document under a model of six sevenths of them."""
+    """Log-probability of every document under a trigram model of six sevenths of them."""
     documents = table(spark, folder, "documents").select("doc_id", (remainder("doc_id", 7) == 2).alias("held_out"), "text")
-    return ngram_lm.score(documents, ngram_lm.train(documents.filter("NOT held_out")))
+    return ngram_lm.score(documents, ngram_lm.train(documents.filter("NOT held_out"), order=3))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

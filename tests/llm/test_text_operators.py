@@ -86,35 +86,43 @@ def test_near_duplicates_equal_all_pairs(spark, documents, empty, monkeypatch, b
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
-def test_language_model_equals_formula(spark, documents, empty):
+@pytest.mark.parametrize("order, shard_bytes", [(2, 1 << 20), (3, 200), (4, 1000)])
+def test_language_model_equals_formula(spark, documents, empty, monkeypatch, order, shard_bytes):
+    monkeypatch.setattr(ngram_lm, "SHARD_BYTES", shard_bytes)
     texts = [" ".join(f"v{(i * i + j * j * j) % 17}" for j in range(i % 9 + 3)) for i in range(80)] + [r[1] for r in ROWS[:4]]
-    model = ngram_lm.train(spark.createDataFrame([(t,) for t in texts], "text string"))
-    count, pairs = Counter(), Counter()
-    for text in texts:
-        line = [*words(text), None]
-        count.update(line)
-        pairs.update(zip([None, *line], line))
-    left = Counter(w for _, w in pairs)
-    steps = [ngram_lm.discounts(np.array([sum(n == k for n in c.values()) for k in range(1, 5)])) for c in (pairs, left)]
-    backoff = defaultdict(float)
-    for (before, _), n in pairs.items():
-        backoff[before] += steps[0][min(n, 3)] / count[before]
-    rest = sum(steps[1][min(n, 3)] for n in left.values()) / len(pairs)
-    lower = lambda w: (left[w] - steps[1][min(left[w], 3)]) / len(pairs) + rest / (len(count) + 1)
-
-    def chance(before, w):
-        if not count[before]:
-            return lower(w)
-        return (pairs[before, w] - steps[0][min(pairs[before, w], 3)]) / count[before] + backoff[before] * lower(w)
-
-    assert sum(chance("v1", w) for w in [*count, "unseen"]) == pytest.approx(1)
-    total = sum(count.values())
+    model = ngram_lm.train(spark.createDataFrame([(t,) for t in texts], "text string"), order=order)
+    padded = lambda text: [None] * (order - 1) + [*words(text), None]
+    known = Counter(w for text in texts for w in padded(text)[order - 1:])
+    # for each length, what an n-gram counts: occurrences of the longest, distinct words before a shorter one
+    counts = {order: Counter(tuple(line[i:i + order]) for line in map(padded, texts) for i in range(len(line) - order + 1))}
+    for n in range(order - 1, 0, -1):
+        counts[n] = Counter(gram[1:] for gram in counts[n + 1])
+        if n > 1:  # the context of first words, also where no text is empty
+            counts[n].setdefault((None,) * n, 0)
+    steps = {n: ngram_lm.discounts(np.array([sum(c == k for c in counts[n].values()) for k in range(1, 5)])) for n in counts}
+    totals, left = Counter(), Counter()
+    for n in counts:
+        for gram, c in counts[n].items():
+            totals[gram[:-1]] += c
+            left[gram[:-1]] += steps[n][min(c, 3)]
+
+    def chance(gram):
+        if not gram:
+            return 1 / (len(known) + 1)
+        c, total = counts[len(gram)][gram], totals[gram[:-1]]
+        if not total:
+            return chance(gram[1:])
+        return (c - steps[len(gram)][min(c, 3)] + left[gram[:-1]] * chance(gram[1:])) / total
+
+    assert sum(chance((None, "v1", "v2")[-order + 1:] + (w,)) for w in [*known, "unseen"]) == pytest.approx(1)
+    total = sum(known.values())
     for row in ngram_lm.score(documents.select("doc_id", "text"), model).withColumnRenamed("score", "log_probability").join(documents.distinct(), "doc_id").collect():
-        line = [*words(row.text), None]
-        assert (row.n_tokens, row.train_tokens, row.n_known) == (len(line), total, sum(count[w] > 0 for w in line))
-        assert row["base_score"] == pytest.approx(sum(math.log10((count[w] + 1) / (total + len(count) + 1)) for w in line))
-        assert row.log_probability == pytest.approx(sum(math.log10(chance(*x)) for x in zip([None, *line], line)), rel=1e-5)
-    assert ngram_lm.score(empty, ngram_lm.train(empty)).count() == 0
+        line = padded(row.text)
+        ends = range(order, len(line) + 1)
+        assert (row.n_tokens, row.train_tokens, row.n_known) == (len(ends), total, sum(known[line[i - 1]] > 0 for i in ends))
+        assert row["base_score"] == pytest.approx(sum(math.log10((known[line[i - 1]] + 1) / (total + len(known) + 1)) for i in ends))
+        assert row.log_probability == pytest.approx(sum(math.log10(chance(tuple(line[i - order:i]))) for i in ends), rel=1e-5)
+    assert ngram_lm.score(empty, ngram_lm.train(empty, order=order)).count() == 0
 
 
 def test_packing_is_gapless_and_keeps_every_token(spark, documents, empty):
