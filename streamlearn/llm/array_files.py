@@ -45,6 +45,23 @@ def mapped_array(folder: str, name: str, dtype: str) -> np.ndarray:
         return np.memmap(copy, dtype, "r")
 
 
+def write_counts(folder: str, name: str, counts: np.ndarray) -> None:
+    """Store counts in a byte each; those of 255 and more lie beside them, with their places."""
+    write_array(folder, name, np.minimum(counts, 255).astype(np.uint8))
+    large = np.flatnonzero(counts >= 255)
+    write_array(folder, f"{name}-large", np.concatenate([large, counts[large]]).astype(np.int64))
+
+
+def counts_at(folder: str, name: str, places: np.ndarray) -> np.ndarray:
+    """The stored counts at ``places``."""
+    counts = mapped_array(folder, name, "uint8")[places].astype(np.int64)
+    large = np.flatnonzero(counts == 255)
+    if len(large):
+        where, stored = mapped_array(folder, f"{name}-large", "int64").reshape(2, -1)
+        counts[large] = stored[np.searchsorted(where, places[large])]
+    return counts
+
+
 def pack(values: np.ndarray) -> bytes:
     """The bytes of ``values`` grouped by significance: sorted or small integers then compress well in a shuffle."""
     return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()

@@ -9,9 +9,8 @@ memory. For each length up to the model's order:
   shard, then the last word's id.
 * ``counts``: how often an n-gram of full length occurs; for shorter ones, how
   many distinct words stand before it.
-* ``totals`` and ``left``, for all but the longest: the sum of the counts of
-  the n-grams that continue this one, and the share of probability that it
-  leaves, as a context, to the next shorter one.
+* ``contexts``, for all but the longest: the sum of the counts of the n-grams
+  that continue this one, and how many of them have a count of 1, 2 and more.
 
 The continuations of a shard's n-grams lie together, in as many shards as
 their number of tokens asks for; they are cut by the last word, so a very
@@ -32,15 +31,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamlearn.llm.array_files import mapped_array, write_array
+from streamlearn.llm.array_files import counts_at, mapped_array, pack, write_array, write_counts
 from streamlearn.llm.key_counts import BLOBS, blob_columns, blobs, by_shard, counted, hash_shard, merged
-from streamlearn.llm.storage import saved
 from streamlearn.llm.words import split_words, text_chunks, word_hashes
 from streamlearn.session import ship_package, work_folder
 
 END = np.uint64(0x456E64)
 #: Text bytes for each shard of the model.
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 16 << 20
 HALF, LOW = np.uint64(32), np.uint64(0xFFFFFFFF)
 #: Kinds of statistics: of a context's continuations, and of the words before an n-gram.
 CONTEXT, SUFFIX = 0, 1
@@ -90,14 +88,15 @@ def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tokens, words.before[:-1] + 2 * np.arange(len(texts))
 
 
-def gather(model: Model, name: str, dtype: str, shards: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """The stored values at places of shards; 0 where the place is -1."""
-    values = np.zeros(len(places), dtype)
+def gather(model: Model, name: str, shards: np.ndarray, places: np.ndarray, width: int = 1) -> np.ndarray:
+    """The ``width`` stored counts at each place of a shard; 0 where the place is -1."""
+    counts = np.zeros((len(places), width), np.int64)
     known = np.flatnonzero(places >= 0)
     known = known[np.argsort(shards[known], kind="stable")]
     for shard, part in by_shard(shards[known]):
-        values[known[part]] = mapped_array(model.folder, f"{name}-{shard}", dtype)[places[known[part]]]
-    return values
+        wanted = places[known[part], None] * width + np.arange(width)
+        counts[known[part]] = counts_at(model.folder, f"{name}-{shard}", wanted.ravel()).reshape(-1, width)
+    return counts
 
 
 def find(model: Model, length: int, shards: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -176,13 +175,15 @@ def without_first_word(model: Model, length: int, shard: int, keys: np.ndarray)
 def statistics(model: Model, length: int, shard: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
     """What a shard's n-grams tell about shorter ones, and a row of shard -1 with its size, its counts' counts and their sum."""
     sizes = np.bincount(np.minimum(counts, 5), minlength=6)
-    rows = [(-1, 0, np.array([shard, len(keys), *sizes, counts.sum()], np.int64).tobytes(), b"")]
+    rows = [(-1, 0, np.array([length, shard, len(keys), *sizes, counts.sum()], np.int64).tobytes(), b"")]
     if length > 1:
-        above = np.full(len(keys), np.searchsorted(model.levels[length - 2].parts, shard, side="right") - 1)
-        context = keys >> HALF << np.uint64(2)
-        rows += blobs(np.tile(above, 2), np.concatenate([context, context | np.minimum(counts, 3).astype(np.uint64)]),
-                      np.concatenate([counts, np.ones(len(keys), np.int64)]), CONTEXT)
-        rows += blobs(*without_first_word(model, length, shard, keys), np.ones(len(keys), np.int64), SUFFIX)
+        above = int(np.searchsorted(model.levels[length - 2].parts, shard, side="right")) - 1
+        context = keys >> HALF
+        starts = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]]))
+        seen = [np.add.reduceat(x, starts, dtype=np.int64) for x in (counts, counts == 1, counts == 2, counts > 2)]
+        places = context[starts, None] * np.uint64(4) + np.arange(4, dtype=np.uint64)
+        rows.append((above, CONTEXT, pack(places.ravel()), pack(np.stack(seen, axis=1).ravel())))
+        rows += blobs(*without_first_word(model, length, shard, keys), np.ones(len(keys), np.int8), SUFFIX)
     return pa.table(blob_columns(rows), ["shard", "kind", "keys", "counts"])
 
 
@@ -235,7 +236,7 @@ def _store_keys(found: DataFrame, model: Model, length: int, shards: int) -> tup
         shard, (keys, counts) = table["shard"][0].as_py(), merged(table)
         write_array(model.folder, f"keys-{length}-{shard}", keys)
         if length == 1:
-            write_array(model.folder, f"seen-{shard}", counts)
+            write_counts(model.folder, f"seen-{shard}", counts)
         return pa.table({"shard": pa.array([shard], pa.int32()), "size": [len(keys)], "tokens": [int(counts.sum())]})
 
     sizes = np.zeros((2, shards), np.int64)
@@ -245,43 +246,47 @@ def _store_keys(found: DataFrame, model: Model, length: int, shards: int) -> tup
 
 
 def _smooth(found: DataFrame, model: Model) -> Model:
-    """Stores the longest n-grams, then counts, totals and what is left for each shorter length."""
+    """Stores the longest n-grams, then counts and contexts of each shorter length, and sums up the whole model."""
     def store_longest(table: pa.Table) -> pa.Table:
         shard, (keys, counts) = table["shard"][0].as_py(), merged(table)
         write_array(model.folder, f"keys-{model.order}-{shard}", keys)
-        write_array(model.folder, f"counts-{model.order}-{shard}", counts.astype(np.float32))
+        write_counts(model.folder, f"counts-{model.order}-{shard}", counts)
         return statistics(model, model.order, shard, keys, counts)
 
-    def store_shorter(length: int, steps: np.ndarray) -> Callable:
+    def store_shorter(length: int) -> Callable:
         def store(table: pa.Table) -> pa.Table:
             shard, kind = table["shard"][0].as_py(), table["kind"].to_numpy()
+            if shard < 0:
+                return table
             keys = mapped_array(model.folder, f"keys-{length}-{shard}", "uint64")
             suffixes, before = merged(table.filter(pa.array(kind == SUFFIX)))
-            counts = np.zeros(len(keys), np.int64)
+            counts, contexts = np.zeros(len(keys), np.int64), np.zeros(4 * len(keys), np.int64)
             counts[suffixes.astype(np.int64) if length == 1 else np.searchsorted(keys, suffixes)] = before
-            contexts, n = merged(table.filter(pa.array(kind == CONTEXT)))
-            place, level = (contexts >> np.uint64(2)).astype(np.int64), (contexts & np.uint64(3)).astype(np.int64)
-            totals = np.bincount(place, np.where(level == 0, n, 0), len(keys))
-            left = np.bincount(place, steps[level] * n, len(keys))
-            for name, values in (("counts", counts), ("totals", totals), ("left", np.where(totals > 0, left / np.maximum(totals, 1), 1))):
-                write_array(model.folder, f"{name}-{length}-{shard}", values.astype(np.float32))
+            places, seen = merged(table.filter(pa.array(kind == CONTEXT)))
+            contexts[places.astype(np.int64)] = seen
+            write_counts(model.folder, f"counts-{length}-{shard}", counts)
+            write_counts(model.folder, f"contexts-{length}-{shard}", contexts)
             return statistics(model, length, shard, keys, counts)
 
         return store
 
-    levels = [*model.levels, Level(np.zeros(int(model.levels[-1].parts[-1]), np.int64), np.zeros(0, np.int64), np.zeros(4))]
-    stats = saved(found.groupBy("shard").applyInArrow(store_longest, BLOBS), "ngram-stats")
+    stats = found.groupBy("shard").applyInArrow(store_longest, BLOBS)
+    for length in range(model.order - 1, 0, -1):
+        stats = stats.groupBy("shard").applyInArrow(store_shorter(length), BLOBS)
+    rows = np.array([np.frombuffer(row.keys, np.int64) for row in stats.select("keys").collect()])
+    levels = []
     for length in range(model.order, 0, -1):
-        rows = np.array([np.frombuffer(row.keys, np.int64) for row in stats.filter("shard < 0").select("keys").collect()])
-        levels[length - 1].sizes[rows[:, 0]] = rows[:, 1]
-        summed = rows[:, 2:].sum(axis=0)
-        steps = discounts(summed[1:5])
-        levels[length - 1] = levels[length - 1]._replace(discounts=steps)
-        if length > 1:
-            stats = stats.filter("shard >= 0").groupBy("shard").applyInArrow(store_shorter(length - 1, steps), BLOBS)
-            stats = saved(stats, "ngram-stats")
-    rest = steps @ [0, summed[1], summed[2], summed[3:6].sum()] / summed[6]
-    return model._replace(levels=tuple(levels), pairs=int(summed[6]), rest=float(rest))
+        shard, size, *seen = rows[rows[:, 0] == length, 1:].T
+        *seen, total = np.sum(seen, axis=1)
+        if length == model.order:
+            sizes = np.zeros(int(model.levels[-1].parts[-1]), np.int64)
+            sizes[shard] = size
+            level = Level(sizes, np.zeros(0, np.int64), discounts(np.array(seen[1:5])))
+        else:
+            level = model.levels[length - 1]._replace(discounts=discounts(np.array(seen[1:5])))
+        levels.insert(0, level)
+    rest = level.discounts @ [0, seen[1], seen[2], sum(seen[3:])] / total
+    return model._replace(levels=tuple(levels), pairs=int(total), rest=float(rest))
 
 
 def log_probabilities(model: Model, tokens: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -290,16 +295,17 @@ def log_probabilities(model: Model, tokens: np.ndarray, starts: np.ndarray) -> t
         return np.zeros(len(tokens) - len(starts)), np.zeros(len(tokens) - len(starts), np.int64)
     found = look_up(model, tokens, starts, model.order)
     for length, (grams, level) in enumerate(zip(found, model.levels), 1):
-        counts = gather(model, f"counts-{length}", "float32", grams.shard, grams.place).astype(np.float64)
-        kept = counts - level.discounts[np.minimum(counts, 3).astype(np.int64)]
+        counts = gather(model, f"counts-{length}", grams.shard, grams.place)[:, 0]
+        kept = counts - level.discounts[np.minimum(counts, 3)]
         if length == 1:
             chance = kept / model.pairs + model.rest / (model.words + 1)
         else:
-            totals, left = (gather(model, f"{name}-{length - 1}", "float32", shorter.shard, shorter.place) for name in ("totals", "left"))
-            left = np.where(shorter.place >= 0, left, 1)
-            chance = kept / np.maximum(totals, 1)[grams.context] + left[grams.context] * chance[grams.suffix]
+            contexts = gather(model, f"contexts-{length - 1}", shorter.shard, shorter.place, 4)
+            total = np.maximum(contexts[:, 0], 1)
+            left = np.where(contexts[:, 0] > 0, contexts[:, 1:] @ level.discounts[1:] / total, 1)
+            chance = kept / total[grams.context] + left[grams.context] * chance[grams.suffix]
         shorter = grams
-    seen = gather(model, "seen", "int64", found[0].shard, found[0].place)
+    seen = gather(model, "seen", found[0].shard, found[0].place)[:, 0]
     return np.delete(np.log10(chance)[grams.at], starts), np.delete(seen[found[0].at], starts)
 
 
