@@ -8,6 +8,7 @@ import uuid
 from functools import lru_cache
 
 import numpy as np
+import zstandard
 from pyarrow import fs
 
 
@@ -63,10 +64,10 @@ def counts_at(folder: str, name: str, places: np.ndarray) -> np.ndarray:
 
 
 def pack(values: np.ndarray) -> bytes:
-    """The bytes of ``values`` grouped by significance: sorted or small integers then compress well in a shuffle."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    """The bytes of ``values`` grouped by significance, which sorted or small integers make small, and compressed."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
 
 
 def unpack(data: memoryview | bytes, dtype: str) -> np.ndarray:
     size = np.dtype(dtype).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(dtype).ravel()
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(size, -1).T).view(dtype).ravel()

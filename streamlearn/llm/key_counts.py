@@ -12,7 +12,7 @@ from streamlearn.llm.array_files import pack, unpack
 from streamlearn.llm.words import text_chunks
 
 #: Keys that a task sums up before it sends them.
-BUFFER_KEYS = 1 << 22
+BUFFER_KEYS = 1 << 21
 BLOBS = "shard int, kind int, keys binary, counts binary"
 
 
@@ -28,6 +28,11 @@ def by_shard(shards: np.ndarray) -> Iterator[tuple[int, slice]]:
         yield int(shard), slice(start, end)
 
 
+def blob(shard: int, kind: int, keys: np.ndarray, counts: np.ndarray) -> tuple:
+    """A row with ascending keys, as their differences, and their counts."""
+    return shard, kind, pack(np.diff(keys, prepend=np.uint64(0))), pack(counts.astype(np.int64))
+
+
 def blobs(shards: np.ndarray, keys: np.ndarray, counts: np.ndarray, kind: int = 0) -> list[tuple]:
     """A row for each shard with its distinct keys in order and their summed counts."""
     if not len(keys):
@@ -36,7 +41,7 @@ def blobs(shards: np.ndarray, keys: np.ndarray, counts: np.ndarray, kind: int =
     shards, keys = shards[order], keys[order]
     starts = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]) | (shards[1:] != shards[:-1])]))
     shards, keys, counts = shards[starts], keys[starts], np.add.reduceat(counts[order].astype(np.int64), starts)
-    return [(shard, kind, pack(keys[part]), pack(counts[part])) for shard, part in by_shard(shards)]
+    return [blob(shard, kind, keys[part], counts[part]) for shard, part in by_shard(shards)]
 
 
 def blob_columns(rows: list[tuple]) -> list[pa.Array]:
@@ -68,7 +73,7 @@ def merged(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys of a shard's blobs, in order, and their summed counts."""
     if not table.num_rows:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    keys = np.concatenate([unpack(x.as_buffer(), "uint64") for x in table["keys"]])
+    keys = np.concatenate([np.cumsum(unpack(x.as_buffer(), "uint64"), dtype=np.uint64) for x in table["keys"]])
     counts = np.concatenate([unpack(x.as_buffer(), "int64") for x in table["counts"]])
     order = np.argsort(keys, kind="stable")
     keys, counts = keys[order], counts[order]

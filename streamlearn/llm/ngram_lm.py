@@ -5,8 +5,9 @@ as sorted arrays, cut into shards of bounded size that workers map into
 memory. For each length up to the model's order:
 
 * ``keys``: for single words, their 64-bit hashes; a word's place in that order
-  is its id. For longer n-grams, the place of all but the last word in its own
-  shard, then the last word's id.
+  is its id. A longer n-gram's key is the place of all but its last word in
+  their own shard, then the last word's id. Only these ids are stored, with the
+  place in ``starts`` from which each context's n-grams begin.
 * ``counts``: how often an n-gram of full length occurs; for shorter ones, how
   many distinct words stand before it.
 * ``contexts``, for all but the longest: the sum of the counts of the n-grams
@@ -31,8 +32,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamlearn.llm.array_files import counts_at, mapped_array, pack, write_array, write_counts
-from streamlearn.llm.key_counts import BLOBS, blob_columns, blobs, by_shard, counted, hash_shard, merged
+from streamlearn.llm.array_files import counts_at, mapped_array, write_array, write_counts
+from streamlearn.llm.key_counts import BLOBS, blob, blob_columns, blobs, by_shard, counted, hash_shard, merged
 from streamlearn.llm.words import split_words, text_chunks, word_hashes
 from streamlearn.session import ship_package, work_folder
 
@@ -99,18 +100,62 @@ def gather(model: Model, name: str, shards: np.ndarray, places: np.ndarray, widt
     return counts
 
 
+def write_keys(model: Model, length: int, shard: int, keys: np.ndarray) -> None:
+    """Store a shard's n-grams in the order of their keys."""
+    if length == 1:
+        write_array(model.folder, f"keys-1-{shard}", keys)
+    else:
+        contexts = model.levels[length - 2].sizes[context_shard(model, length, shard)]
+        sizes = np.bincount((keys >> HALF).astype(np.int64), minlength=contexts)
+        write_array(model.folder, f"starts-{length}-{shard}", np.concatenate([[0], np.cumsum(sizes)]).astype(np.uint32))
+        write_array(model.folder, f"keys-{length}-{shard}", keys.astype(np.uint32))
+
+
+def read_keys(model: Model, length: int, shard: int) -> np.ndarray:
+    if length == 1:
+        return mapped_array(model.folder, f"keys-1-{shard}", "uint64")
+    sizes = np.diff(mapped_array(model.folder, f"starts-{length}-{shard}", "uint32"))
+    return np.repeat(np.arange(len(sizes), dtype=np.uint64) << HALF, sizes) | mapped_array(model.folder, f"keys-{length}-{shard}", "uint32")
+
+
+def search(stored: np.ndarray, start: np.ndarray, end: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The place of each wanted value in its own ascending range of ``stored``, or -1."""
+    low, high = start.astype(np.int64), end.astype(np.int64)
+    places = np.full(len(wanted), -1)
+    left = np.flatnonzero(low < high)
+    while len(left):
+        middle = (low[left] + high[left]) >> 1
+        value, aim = stored[middle], wanted[left]
+        places[left[value == aim]] = middle[value == aim]
+        low[left] = np.where(value < aim, middle + 1, low[left])
+        high[left] = np.where(value < aim, high[left], np.where(value == aim, low[left], middle))
+        left = left[low[left] < high[left]]
+    return places
+
+
 def find(model: Model, length: int, shards: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The place of each key among the n-grams of its shard, or -1."""
     places = np.full(len(keys), -1)
     order = np.argsort(shards, kind="stable")
     for shard, part in by_shard(shards[order]):
-        if shard >= 0 and model.levels[length - 1].sizes[shard]:
-            stored, wanted = mapped_array(model.folder, f"keys-{length}-{shard}", "uint64"), keys[order[part]]
+        if shard < 0 or not model.levels[length - 1].sizes[shard]:
+            continue
+        stored = mapped_array(model.folder, f"keys-{length}-{shard}", "uint64" if length == 1 else "uint32")
+        wanted = keys[order[part]]
+        if length == 1:
             at = np.minimum(np.searchsorted(stored, wanted), len(stored) - 1)
             places[order[part]] = np.where(stored[at] == wanted, at, -1)
+        else:
+            starts, context = mapped_array(model.folder, f"starts-{length}-{shard}", "uint32"), (wanted >> HALF).astype(np.int64)
+            places[order[part]] = search(stored, starts[context], starts[context + 1], wanted.astype(np.uint32))
     return places
 
 
+def context_shard(model: Model, length: int, shard: int) -> int:
+    """The shard that holds the contexts of a shard's n-grams."""
+    return int(np.searchsorted(model.levels[length - 2].parts, shard, side="right")) - 1
+
+
 def first_word(model: Model, part: np.ndarray, parts: np.ndarray) -> np.ndarray:
     """The smallest id of a last word in one of the ``parts`` that hold a shard's continuations."""
     return -(-part * model.words // parts)
@@ -159,10 +204,10 @@ def without_first_word(model: Model, length: int, shard: int, keys: np.ndarray)
     words = []
     for n in range(length, 1, -1):
         first = model.levels[n - 2].parts
-        above = int(np.searchsorted(first, shard, side="right")) - 1
+        above = context_shard(model, n, shard)
         words.insert(0, (keys & LOW).astype(np.int64) + first_word(model, shard - first[above], first[above + 1] - first[above]))
         if n > 2:
-            keys = mapped_array(model.folder, f"keys-{n - 1}-{above}", "uint64")[(keys >> HALF).astype(np.int64)]
+            keys = read_keys(model, n - 1, above)[(keys >> HALF).astype(np.int64)]
         shard = above
     shards = np.searchsorted(model.first_id, words[0], side="right") - 1
     keys = places = words[0] - model.first_id[shards]
@@ -177,12 +222,12 @@ def statistics(model: Model, length: int, shard: int, keys: np.ndarray, counts:
     sizes = np.bincount(np.minimum(counts, 5), minlength=6)
     rows = [(-1, 0, np.array([length, shard, len(keys), *sizes, counts.sum()], np.int64).tobytes(), b"")]
     if length > 1:
-        above = int(np.searchsorted(model.levels[length - 2].parts, shard, side="right")) - 1
-        context = keys >> HALF
+        above, context = context_shard(model, length, shard), keys >> HALF
         starts = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]]))
-        seen = [np.add.reduceat(x, starts, dtype=np.int64) for x in (counts, counts == 1, counts == 2, counts > 2)]
-        places = context[starts, None] * np.uint64(4) + np.arange(4, dtype=np.uint64)
-        rows.append((above, CONTEXT, pack(places.ravel()), pack(np.stack(seen, axis=1).ravel())))
+        for place, counted_as in enumerate((counts, counts == 1, counts == 2, counts > 2)):
+            seen = np.add.reduceat(counted_as, starts, dtype=np.int64)
+            kept = seen > 0
+            rows.append(blob(above, CONTEXT, context[starts[kept]] << np.uint64(2) | np.uint64(place), seen[kept]))
         rows += blobs(*without_first_word(model, length, shard, keys), np.ones(len(keys), np.int8), SUFFIX)
     return pa.table(blob_columns(rows), ["shard", "kind", "keys", "counts"])
 
@@ -234,7 +279,7 @@ def _store_keys(found: DataFrame, model: Model, length: int, shards: int) -> tup
     """Stores the n-grams of a length; returns how many n-grams and how many tokens each shard has."""
     def store(table: pa.Table) -> pa.Table:
         shard, (keys, counts) = table["shard"][0].as_py(), merged(table)
-        write_array(model.folder, f"keys-{length}-{shard}", keys)
+        write_keys(model, length, shard, keys)
         if length == 1:
             write_counts(model.folder, f"seen-{shard}", counts)
         return pa.table({"shard": pa.array([shard], pa.int32()), "size": [len(keys)], "tokens": [int(counts.sum())]})
@@ -249,7 +294,7 @@ def _smooth(found: DataFrame, model: Model) -> Model:
     """Stores the longest n-grams, then counts and contexts of each shorter length, and sums up the whole model."""
     def store_longest(table: pa.Table) -> pa.Table:
         shard, (keys, counts) = table["shard"][0].as_py(), merged(table)
-        write_array(model.folder, f"keys-{model.order}-{shard}", keys)
+        write_keys(model, model.order, shard, keys)
         write_counts(model.folder, f"counts-{model.order}-{shard}", counts)
         return statistics(model, model.order, shard, keys, counts)
 
@@ -258,7 +303,7 @@ def _smooth(found: DataFrame, model: Model) -> Model:
             shard, kind = table["shard"][0].as_py(), table["kind"].to_numpy()
             if shard < 0:
                 return table
-            keys = mapped_array(model.folder, f"keys-{length}-{shard}", "uint64")
+            keys = read_keys(model, length, shard)
             suffixes, before = merged(table.filter(pa.array(kind == SUFFIX)))
             counts, contexts = np.zeros(len(keys), np.int64), np.zeros(4 * len(keys), np.int64)
             counts[suffixes.astype(np.int64) if length == 1 else np.searchsorted(keys, suffixes)] = before
