@@ -180,13 +180,15 @@ def look_up(model: Model, tokens: np.ndarray, starts: np.ndarray, length: int) -
     found = [Grams(shard, hashes, place, last, last, last)]
     while len(found) < length:
         shorter, n = found[-1], len(found) + 1
-        _, first, at = np.unique(shorter.at[before] << 32 | last, return_index=True, return_inverse=True)
-        context, word = shorter.at[before[first]], ids[last[first]]
+        pairs, at = np.unique(shorter.at[before] << 32 | last, return_inverse=True)
+        context, word = pairs >> 32, ids[pairs & 0xFFFFFFFF]
+        suffix = np.empty(len(pairs), np.int64)
+        suffix[at] = shorter.at
         known = np.flatnonzero((shorter.place[context] >= 0) & (word >= 0))
-        shard, key = np.full(len(first), -1), np.zeros(len(first), np.uint64)
+        shard, key = np.full(len(pairs), -1), np.zeros(len(pairs), np.uint64)
         shard[known], key[known] = continuation(model, n, shorter.shard[context[known]], shorter.place[context[known]], word[known])
-        place = find(model, n, shard, key) if n <= len(model.levels) else np.full(len(first), -1)
-        found.append(Grams(shard, key, place, context, shorter.at[first], at))
+        place = find(model, n, shard, key) if n <= len(model.levels) else np.full(len(pairs), -1)
+        found.append(Grams(shard, key, place, context, suffix, at))
     return found
 
 
