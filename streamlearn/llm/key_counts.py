@@ -37,7 +37,9 @@ def blobs(shards: np.ndarray, keys: np.ndarray, counts: np.ndarray, kind: int =
     """A row for each shard with its distinct keys in order and their summed counts."""
     if not len(keys):
         return []
-    order = np.lexsort((keys, shards))
+    order = np.argsort(keys)
+    # in the narrowest type, as NumPy sorts small integers in linear time
+    order = order[np.argsort(shards.astype(np.min_scalar_type(shards.max()))[order], kind="stable")]
     shards, keys = shards[order], keys[order]
     starts = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]) | (shards[1:] != shards[:-1])]))
     shards, keys, counts = shards[starts], keys[starts], np.add.reduceat(counts[order].astype(np.int64), starts)
