@@ -53,6 +53,11 @@ def strip_markers(text: Column, markers: Iterable[str] = MARKERS) -> Column:
     return text
 
 
+def hashtags(text: Column) -> Column:
+    """Distinct hashtags of a message outside its links, in lower case and without ``#``."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(strip_urls(text), F.lit("#([A-Za-z0-9_]+)"), F.lit(1)), F.lower))
+
+
 def shrink_whitespace(text: Column) -> Column:
     """Collapse whitespace runs to one space and trim both ends."""
     return F.trim(F.regexp_replace(text, "[" + WHITESPACE + "]+", " "))

@@ -56,10 +56,15 @@ def run_micro_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 @lru_cache(maxsize=8)
-def _trained(spark: SparkSession, folder: str) -> str:
+def training_run(spark: SparkSession, folder: str) -> str:
+    """The folder of a finished training run over the training feed."""
     out = work_folder(spark, "train")
     jobs.train_stream(spark, feed(spark, folder, "train"), out, preprocessor(spark, folder))
-    return os.path.join(out, "models")
+    return out
+
+
+def _trained(spark: SparkSession, folder: str) -> str:
+    return os.path.join(training_run(spark, folder), "models")
 
 
 def trained_models(spark: SparkSession, folder: str) -> ModelStore:
@@ -72,6 +77,41 @@ def train_stream(spark: SparkSession, folder: str) -> DataFrame:
     return trained_models(spark, folder).metrics()
 
 
+def training_service(spark: SparkSession, folder: str, first_triggers: int = 3) -> DataFrame:
+    """Classifiers and clustering trained together on the training feed by a service that is stopped and started again.
+
+    The stop is asked for during trigger ``first_triggers``. ``start_no`` tells
+    which start learned a batch; no other column depends on the stop.
+    """
+    out = work_folder(spark, "service")
+    start = lambda stop_after=None: jobs.training_service(
+        spark, feed(spark, folder, "train"), out, preprocessor(spark, folder), stop_after=stop_after)
+    last = start(first_triggers).agg(F.max("batch_no")).first()[0]
+    start_no = F.when(F.col("batch_no") <= F.lit(last), 1).otherwise(2).alias("start_no")
+    return start().select("batch_no", start_no, "n", "nb_accuracy", "sgd_accuracy", "pa_accuracy", "sse", "silhouette", "agreement")
+
+
+def stream_restart_equivalence(spark: SparkSession, folder: str, first_triggers: int = 3) -> DataFrame:
+    """Scores of an uninterrupted training run beside those of one that was stopped and started again."""
+    out = work_folder(spark, "restarted")
+    start = lambda stop_after=None: jobs.train_stream(
+        spark, feed(spark, folder, "train"), out, preprocessor(spark, folder), stop_after=stop_after)
+    start(first_triggers)
+    columns = ("nb", "sgd", "pa", "n")
+    restarted = side_by_side(start()).withColumnsRenamed({name: f"{name}_restarted" for name in columns})
+    both = side_by_side(train_stream(spark, folder)).join(restarted, ["batch_no", "metric"], "full")
+    return both.select("batch_no", "metric", *[c for name in columns[:3] for c in (name, f"{name}_restarted")], "n", "n_restarted")
+
+
+def sweep_member_parity(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy of the three classifiers trained alone beside the same settings trained within the sweep."""
+    swept = sweep_stream(spark, folder).groupBy("batch_no").agg(F.max("n").alias("n_swept"), *[
+        F.max(F.when(F.col("setting") == name, F.col("accuracy"))).alias(name) for name in ("nb_alpha_1", "sgd_l2", "pa_c_1")])
+    alone = side_by_side(train_stream(spark, folder)).where("metric = 'accuracy'")
+    return alone.join(swept, "batch_no", "full").select(
+        "batch_no", F.coalesce("n", "n_swept").alias("n"), "nb", "nb_alpha_1", "sgd", "sgd_l2", "pa", "pa_c_1")
+
+
 def train_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """The training feed learned as a backlog in batches of 1,000 records, with the classifiers side by side."""
     log = feed(spark, folder, "train", BULK_LINES)

@@ -174,16 +174,17 @@ class StopRequested(Exception):
 
 
 def _run(feed: Feed, handler, checkpoint: str, stop_marker: str | None = None,
-         processing_time: str | None = None) -> None:
+         processing_time: str | None = None, stop_after: int | None = None) -> None:
     """Run ``handler`` per trigger until the input is drained (or, with ``processing_time``, forever).
 
-    Once the path ``stop_marker`` exists, the trigger in progress is finished
-    and committed. The next one ends the query before it does anything, so
-    the next start begins with it. A line log is read up to its last line,
-    as fast as it is handled.
+    Once the path ``stop_marker`` exists, or ``stop_after`` triggers have
+    begun, the trigger in progress is finished and committed. The next one
+    ends the query before it does anything, so the next start begins with it.
+    A line log is read up to its last line, as fast as it is handled.
     """
-    spark, held = feed.sparkSession, []
-    stop_asked = lambda: stop_marker is not None and path_exists(spark, stop_marker)
+    spark, held, begun = feed.sparkSession, [], []
+    stop_asked = lambda: (stop_after is not None and len(begun) >= stop_after) or (
+        stop_marker is not None and path_exists(spark, stop_marker))
     log = feed if isinstance(feed, LineLog) else None
     if log:
         feed, handler, processing_time = log.numbers(), log.reading(handler), None
@@ -192,6 +193,7 @@ def _run(feed: Feed, handler, checkpoint: str, stop_marker: str | None = None,
         try:
             if stop_asked():
                 raise StopRequested(f"stopped before trigger {epoch_id}")
+            begun.append(epoch_id)
             handler(lines, epoch_id)
         except (StopRequested, EndOfLog):
             held.append(epoch_id)
@@ -216,14 +218,15 @@ def _run(feed: Feed, handler, checkpoint: str, stop_marker: str | None = None,
 
 def run_micro_batches(spark: SparkSession, feed: Feed, out: str, preprocessor: Preprocessor,
                       handler=None, stop_marker: str | None = None, processing_time: str | None = None,
-                      num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
+                      num_features: int = DEFAULT_NUM_FEATURES, stop_after: int | None = None) -> DataFrame:
     """Fire ``handler(batch_no, features, n, epoch_id)`` for every trigger with labelled records.
 
     Returns the epoch log: one row per (trigger, line) with the labelled
     record count and the batch number (null for empty triggers). The job
     stops when the input is drained, or after the current trigger once
-    ``stop_marker`` exists; ``processing_time`` (such as '3 seconds') runs
-    it as a continuing service instead.
+    ``stop_marker`` exists or ``stop_after`` triggers have begun;
+    ``processing_time`` (such as '3 seconds') runs it as a continuing service
+    instead.
     """
     step = FeedStep(spark, out, preprocessor, num_features)
 
@@ -241,7 +244,7 @@ def run_micro_batches(spark: SparkSession, feed: Feed, out: str, preprocessor: P
         finally:
             features.unpersist()
 
-    _run(feed, on_trigger, os.path.join(out, "checkpoint"), stop_marker, processing_time)
+    _run(feed, on_trigger, os.path.join(out, "checkpoint"), stop_marker, processing_time, stop_after)
     return step.epochs.table()
 
 
@@ -251,9 +254,11 @@ def _metrics_table(spark: SparkSession, path: str) -> DataFrame:
 
 def train_stream(spark: SparkSession, feed: Feed, out: str, preprocessor: Preprocessor,
                  num_features: int = DEFAULT_NUM_FEATURES, run_id: str = "train", cluster: bool = True,
-                 stop_marker: str | None = None, processing_time: str | None = None) -> DataFrame:
+                 stop_marker: str | None = None, processing_time: str | None = None,
+                 measure_clusters: bool = False, stop_after: int | None = None) -> DataFrame:
     """Per batch: NB, L2 SGD and PA learn the batch then are scored on it; every version is saved
-    (with the k-means centres when ``cluster``). Returns the train metrics."""
+    (with the k-means centres when ``cluster``). Returns the train metrics, with those of the
+    clustering when ``measure_clusters``."""
     store = ModelStore(spark, os.path.join(out, "models"), run_id, num_features)
     trainer = Trainer(num_features, standard_linear(num_features))
     km = K.KMeansModel(num_features) if cluster else None
@@ -274,13 +279,57 @@ def train_stream(spark: SparkSession, feed: Feed, out: str, preprocessor: Prepro
                 km.centres = K.seed_plus_plus(features, "row_key", num_features, k=km.k).centres
             K.update(km, features)
             extra.append(ModelStore.kmeans_model(km))
+            if measure_clusters:
+                rows += cluster_metrics(km, features, batch_no, n)
         store.save(trainer, batch_no, metrics=rows, extra=extra)
         loaded["v"] = batch_no
 
-    run_micro_batches(spark, feed, out, preprocessor, handler, stop_marker, processing_time, num_features)
+    run_micro_batches(spark, feed, out, preprocessor, handler, stop_marker, processing_time, num_features, stop_after)
     return store.metrics()
 
 
+def training_service(spark: SparkSession, feed: Feed, out: str, preprocessor: Preprocessor,
+                     num_features: int = DEFAULT_NUM_FEATURES, stop_marker: str | None = None,
+                     processing_time: str | None = "3 seconds", stop_after: int | None = None) -> DataFrame:
+    """Classifiers and clustering trained together on a live feed until a stop is asked for.
+
+    Each batch is learned by all four models, which are saved as one version.
+    The next start with the same ``out`` goes on with the next trigger, the
+    saved models and the numbering. Returns one row per batch learned so far:
+    the classifiers' accuracy beside the measures of the clustering.
+    """
+    metrics = train_stream(spark, feed, out, preprocessor, num_features, "service", True, stop_marker, processing_time, True, stop_after)
+    value = lambda model, metric, name: F.max(F.when((F.col("model_id") == model) & (F.col("metric") == metric), F.col("value"))).alias(name)
+    clusters = K.KMeansModel(num_features).model_id
+    return metrics.groupBy("batch_no").agg(
+        F.max("n").alias("n"), *[value(model, "accuracy", f"{model}_accuracy") for model in ("nb", "sgd", "pa")],
+        *[value(clusters, measure, measure) for measure in ("sse", "silhouette", "agreement")])
+
+
+def checked_classifiers(spark: SparkSession, out: str, preprocessor: Preprocessor, run_id: str = "train",
+                        num_features: int = DEFAULT_NUM_FEATURES) -> Trainer:
+    """The newest saved classifiers of a finished :func:`train_stream` run, once they have shown that they predict as when saved.
+
+    They are scored again on the last batch they learned. An error is raised
+    if any score differs from the one saved with them, as it would with lost
+    model files or other cleaning dictionaries.
+    """
+    store = ModelStore(spark, os.path.join(out, "models"), run_id, num_features)
+    trainer = Trainer(num_features, standard_linear(num_features))
+    latest = store.latest_common_version(trainer)
+    step = FeedStep(spark, out, preprocessor, num_features)
+    epoch = None if latest is None else step.epochs.table().where(F.col("batch_no") == latest).agg(F.max("epoch_id")).first()[0]
+    if epoch is None:
+        raise ValueError(f"run {run_id!r} under {out} has not finished a batch")
+    store.load_into(trainer, latest)
+    batch = step.labelled_features(spark.read.parquet(os.path.join(out, "records", f"epoch={epoch}")))
+    again = {(row["model_id"], row["metric"]): row["value"] for row in metric_rows(trainer.confusion_by(batch, []).toPandas(), latest)}
+    saved = store.metrics().where((F.col("batch_no") == latest) & F.col("model_id").isin(trainer.model_ids)).collect()
+    if again != {(row["model_id"], row["metric"]): row["value"] for row in saved}:
+        raise ValueError(f"the models of version {latest} do not predict as they did when saved")
+    return trainer
+
+
 class NumberedFeatures:
     """Labelled records as features, numbered from 0 over all triggers; each trigger's are replaced whole."""
 
@@ -404,6 +453,25 @@ CLUSTER_METRIC_SCHEMA = T.StructType([
 ])
 
 
+def cluster_metrics(km: K.KMeansModel, features: DataFrame, batch_no: int, n: int) -> list[dict]:
+    """SSE, silhouette and label agreement of a batch of ``n`` rows under the current centres."""
+    assigned = K.assign(km, features, ["row_key", "label", "features"])
+    agg = assigned.agg(F.sum("dist2").alias("sse"), F.count(F.lit(1)).alias("n"),
+                       F.avg(F.when(((F.col("cluster") == 1) & (F.col("label") == 4))
+                                    | ((F.col("cluster") == 0) & (F.col("label") == 0)), 1.0)
+                             .otherwise(0.0)).alias("agreement")).collect()[0]
+    if n <= SINGLE_TASK_ROWS:
+        sil = single_batch_silhouette(assigned, batch_no, km.k).collect()
+    else:
+        keyed = assigned.select(F.lit(batch_no).cast("long").alias("batch_no"),
+                                F.xxhash64("row_key").alias("row_key"), "cluster", "features")
+        sil = batch_silhouette(keyed).collect()
+    measures = {"sse": float(agg["sse"] or 0.0), "silhouette": sil[0]["silhouette"] if sil else None,
+                "agreement": float(agg["agreement"])}
+    return [{"batch_no": batch_no, "model_id": km.model_id, "metric": k, "value": v, "n": int(agg["n"])}
+            for k, v in measures.items()]
+
+
 def cluster_stream(spark: SparkSession, feed: Feed, out: str, preprocessor: Preprocessor,
                    num_features: int = DEFAULT_NUM_FEATURES, seed: int = 0,
                    stop_marker: str | None = None, processing_time: str | None = None) -> DataFrame:
@@ -422,22 +490,7 @@ def cluster_stream(spark: SparkSession, feed: Feed, out: str, preprocessor: Prep
             km.centres = K.seed_plus_plus(features, "row_key", num_features, k=km.k, seed=seed).centres
             km.counts = np.zeros(km.k, dtype=np.int64)
         K.update(km, features)
-        assigned = K.assign(km, features, ["row_key", "label", "features"])
-        agg = assigned.agg(F.sum("dist2").alias("sse"), F.count(F.lit(1)).alias("n"),
-                           F.avg(F.when(((F.col("cluster") == 1) & (F.col("label") == 4))
-                                        | ((F.col("cluster") == 0) & (F.col("label") == 0)), 1.0)
-                                 .otherwise(0.0)).alias("agreement")).collect()[0]
-        if n <= SINGLE_TASK_ROWS:
-            sil = single_batch_silhouette(assigned, batch_no, km.k).collect()
-        else:
-            keyed = assigned.select(F.lit(batch_no).cast("long").alias("batch_no"),
-                                    F.xxhash64("row_key").alias("row_key"), "cluster", "features")
-            sil = batch_silhouette(keyed).collect()
-        measures = {"sse": float(agg["sse"] or 0.0), "silhouette": sil[0]["silhouette"] if sil else None,
-                    "agreement": float(agg["agreement"])}
-        rows = [{"batch_no": batch_no, "model_id": km.model_id, "metric": k, "value": v, "n": int(agg["n"])}
-                for k, v in measures.items()]
-        store.save_models([ModelStore.kmeans_model(km)], batch_no, metrics=rows)
+        store.save_models([ModelStore.kmeans_model(km)], batch_no, metrics=cluster_metrics(km, features, batch_no, n))
         loaded["v"] = batch_no
 
     run_micro_batches(spark, feed, out, preprocessor, handler, stop_marker, processing_time, num_features)

@@ -160,3 +160,31 @@ def test_loaded_models_score_as_the_saved_ones(spark, tmp_path):
     test = jobs.score_stream(spark, stream(), (tmp_path / "test").as_uri(), _pre(), out + "/models", num_features=1 << 10).toPandas()
     last = lambda t: t[(t.batch_no == 2)].set_index(["model_id", "metric"]).value.sort_index()
     assert len(test) == len(train) and last(test).equals(last(train))
+
+
+def test_service_is_the_same_whether_stopped_or_not(spark, tmp_path):
+    landing = tempfile.mkdtemp()
+    _write_lines(landing, [0, 1, 2, 3, 4])
+    run = lambda name, **options: jobs.training_service(spark, jobs.wire_stream(spark, landing), (tmp_path / name).as_uri(), _pre(),
+                                                        num_features=1 << 10, processing_time=None, **options).toPandas()
+    whole = run("whole").sort_values("batch_no").reset_index(drop=True)
+    assert list(run("parts", stop_after=3).batch_no.sort_values()) == [0, 1]
+    assert run("parts").sort_values("batch_no").reset_index(drop=True).equals(whole) and len(whole) == 4
+    alone = jobs.train_stream(spark, jobs.wire_stream(spark, landing), (tmp_path / "alone").as_uri(), _pre(), num_features=1 << 10).toPandas()
+    accuracy = alone[alone.metric == "accuracy"].pivot(index="batch_no", columns="model_id", values="value")
+    for model in ("nb", "sgd", "pa"):
+        assert list(whole[f"{model}_accuracy"]) == list(accuracy[model])
+    clusters = jobs.cluster_stream(spark, jobs.wire_stream(spark, landing), (tmp_path / "clusters").as_uri(), _pre(), num_features=1 << 10).toPandas()
+    measures = ["batch_no", "n", "sse", "silhouette", "agreement"]
+    assert clusters.sort_values("batch_no").reset_index(drop=True)[measures].equals(whole[measures])
+
+
+def test_loaded_classifiers_must_predict_as_when_saved(spark, tmp_path):
+    landing, out = tempfile.mkdtemp(), (tmp_path / "train").as_uri()
+    _write_lines(landing, [0, 1])
+    jobs.train_stream(spark, jobs.wire_stream(spark, landing), out, _pre(), num_features=1 << 10)
+    assert jobs.checked_classifiers(spark, out, _pre(), num_features=1 << 10).bayes.rows_seen == 24
+    with pytest.raises(ValueError, match="do not predict"):
+        jobs.checked_classifiers(spark, out, Preprocessor(WORDS, {}), num_features=1 << 10)
+    with pytest.raises(ValueError, match="not finished"):
+        jobs.checked_classifiers(spark, (tmp_path / "none").as_uri(), _pre())
