@@ -12,7 +12,7 @@ other engines differ on the vertical tab, so the class is written out.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -63,9 +63,15 @@ def shrink_whitespace(text: Column) -> Column:
     return F.trim(F.regexp_replace(text, "[" + WHITESPACE + "]+", " "))
 
 
-def clean_text(text: Column) -> Column:
+#: What is removed from raw text, in this order.
+REMOVALS = (strip_urls, strip_mentions, strip_markers)
+
+
+def clean_text(text: Column, removals: Iterable[Callable[[Column], Column]] = REMOVALS) -> Column:
     """Links, mentions and markers removed, whitespace shrunk, in that order."""
-    return shrink_whitespace(strip_markers(strip_mentions(strip_urls(text))))
+    for remove in removals:
+        text = remove(text)
+    return shrink_whitespace(text)
 
 
 def tokenize(text: Column) -> Column:

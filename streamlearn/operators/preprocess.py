@@ -105,6 +105,10 @@ def lemma_changes(lemmas: DataFrame) -> DataFrame:
     return lemmas.select(F.col("form").alias("token"), F.col("lemma").alias("becomes"))
 
 
+#: Steps on words that can be left out.
+WORD_STEPS = ("remove_stopwords", "stem_corpus", "lemmatize_corpus")
+
+
 class Preprocessor:
     """Reusable cleaning step. Dictionaries are read once, when it is built.
 
@@ -113,6 +117,8 @@ class Preprocessor:
     mention-only message keeps its row with an empty array and ''.
     """
 
+    removals = T.REMOVALS
+
     def __init__(self, stopwords: list[str], lemmas: dict[str, str], stem_words: bool = True):
         self.stopwords = list(stopwords)
         self.lemmas = dict(lemmas)
@@ -128,9 +134,21 @@ class Preprocessor:
             return JoiningPreprocessor(stopwords, lemmas, stem_words)
         return cls(words, forms, stem_words)
 
+    @classmethod
+    def without(cls, step: str, stopwords: DataFrame, lemma_lines: DataFrame) -> "Preprocessor":
+        """:meth:`from_tables` with one step left out, named like its function: a removal of
+        :data:`~streamlearn.functions.text.REMOVALS`, or one of :data:`WORD_STEPS`."""
+        removals = tuple(remove for remove in T.REMOVALS if remove.__name__ != step)
+        if removals == T.REMOVALS and step not in WORD_STEPS:
+            raise ValueError(f"no cleaning step {step!r}")
+        made = cls.from_tables(stopwords.limit(0) if step == "remove_stopwords" else stopwords,
+                               lemma_lines.limit(0) if step == "lemmatize_corpus" else lemma_lines, step != "stem_corpus")
+        made.removals = removals
+        return made
+
     def finished_text(self, raw: Column) -> Column:
         """Final tokens as one space-separated string ('' when there are none)."""
-        clean = T.clean_text(F.coalesce(raw, F.lit("")))
+        clean = T.clean_text(F.coalesce(raw, F.lit("")), self.removals)
         kept = T.remove_stopwords_string(T.normalized_string(clean), self.stopwords)
         return F.coalesce(self._mapper(kept), F.lit(""))
 
@@ -153,7 +171,7 @@ class JoiningPreprocessor(Preprocessor):
 
     def transform(self, df: DataFrame, text_col: str = "tweet", tokens_col: str = "tokens",
                   out_text_col: str = "text") -> DataFrame:
-        clean = T.clean_text(F.coalesce(F.col(text_col), F.lit("")))
+        clean = T.clean_text(F.coalesce(F.col(text_col), F.lit("")), self.removals)
         rows = df.withColumn(tokens_col, T.split_tokens(T.normalized_string(clean)))
         words = rows.select(F.explode(tokens_col).alias("token")).distinct().join(self.dropped, "token", "left_anti")
         stems = words.select(F.col("token").alias("word"), (token_mapper()("token") if self.stem_words else F.col("token")).alias("token"))

@@ -50,17 +50,23 @@ class Corpus:
 
     def featurized(self, df: DataFrame | None = None, num_features: int = DEFAULT_NUM_FEATURES,
                    normalize: bool = True) -> DataFrame:
-        """Rows with ``features``: hashed counts of the final text, L2-normalised by default."""
-        rows = self.processed(df)
+        """Rows with ``features``: hashed counts of the final text, L2-normalised by default.
+
+        Rows that have their final ``text`` already are not cleaned again.
+        """
+        rows = df if df is not None and "text" in df.columns else self.processed(df)
         return rows.withColumn("features", hash_features(F.col("text"), num_features, normalize))
 
     def batched(self, split: str = "train", size: int = 5000) -> DataFrame:
         """Labelled rows of one split (id, label, text) with ``row_no`` and ``batch_no`` in corpus order."""
         return self.batched_counted(split, size)[0]
 
-    def batched_by_partition(self, split: str = "train", size: int = 5000) -> tuple[DataFrame, list[int]]:
-        """:meth:`batched` with a ``part`` column and the row offset at which each part starts."""
-        rows = self.labelled(split).select("tweet_id", "sentiment", "tweet", "label")
+    def batched_by_partition(self, split: str | DataFrame = "train", size: int = 5000) -> tuple[DataFrame, list[int]]:
+        """:meth:`batched` with a ``part`` column and the row offset at which each part starts.
+
+        Instead of a split's name, ``split`` may be the labelled rows themselves.
+        """
+        rows = self.labelled(split).select("tweet_id", "sentiment", "tweet", "label") if isinstance(split, str) else split
         numbered, offsets = number_rows_by_partition(rows, corpus_order())
         return numbered.withColumn("batch_no", F.floor((F.col("row_no") - 1) / F.lit(size)).cast("bigint")), offsets
 

@@ -37,7 +37,7 @@ ROW_GROUP_BYTES = 4 * 1024 * 1024
 
 
 class FeatureBlocks:
-    """Featurized labelled rows of one split, written once, readable batch by batch.
+    """Featurized labelled rows of one split, or given ones, written once, readable batch by batch.
 
     ``block`` is ``(row_no - 1) div block_size``; a batch of any size that is
     a multiple of ``block_size`` is a contiguous block range. Numbering
@@ -49,12 +49,12 @@ class FeatureBlocks:
     batch count.
     """
 
-    def __init__(self, corpus: Corpus, split: str, block_size: int,
+    def __init__(self, corpus: Corpus, split: str | DataFrame, block_size: int,
                  num_features: int = DEFAULT_NUM_FEATURES):
         spark = corpus.spark
         self.spark = spark
         self.block_size = block_size
-        self.path = work_folder(spark, f"features-{split}")
+        self.path = work_folder(spark, f"features-{split if isinstance(split, str) else 'rows'}")
         rows, offsets = corpus.batched_by_partition(split, block_size)
         self.offsets = offsets
         total = offsets[-1] if offsets else 0
