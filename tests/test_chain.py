@@ -13,6 +13,7 @@ WIDTH = 1 << 12
 #: Runs over more than a hundred batches, by name.
 RUNS = {
     "sgd_l1_update": partial(training.sgd_l1_update, size=10, num_features=WIDTH),
+    "pa_update": partial(training.pa_update, size=10, num_features=WIDTH),
 }
 
 
