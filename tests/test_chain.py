@@ -15,6 +15,7 @@ RUNS = {
     "sgd_l1_update": partial(training.sgd_l1_update, size=10, num_features=WIDTH),
     "pa_update": partial(training.pa_update, size=10, num_features=WIDTH),
     "sgd_l2_update": partial(training.sgd_l2_update, size=10, num_features=WIDTH),
+    "holdout_evaluation": partial(training.holdout_evaluation, size=10, num_features=WIDTH),
 }
 
 
