@@ -17,6 +17,7 @@ RUNS = {
     "sgd_l2_update": partial(training.sgd_l2_update, size=10, num_features=WIDTH),
     "holdout_evaluation": partial(training.holdout_evaluation, size=10, num_features=WIDTH),
     "choose_model": partial(training.choose_model, size=10, num_features=WIDTH),
+    "prequential_evaluation": partial(training.prequential_evaluation, size=10, num_features=WIDTH),
 }
 
 
