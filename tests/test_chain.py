@@ -18,6 +18,7 @@ RUNS = {
     "holdout_evaluation": partial(training.holdout_evaluation, size=10, num_features=WIDTH),
     "choose_model": partial(training.choose_model, size=10, num_features=WIDTH),
     "prequential_evaluation": partial(training.prequential_evaluation, size=10, num_features=WIDTH),
+    "batch_size_study": partial(training.batch_size_study, sizes=(10, 20), num_features=WIDTH),
 }
 
 
