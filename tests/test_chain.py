@@ -6,7 +6,7 @@ import pytest
 
 from streamlearn.operators import chain
 from streamlearn.operators.trainer import Trainer, metric_rows, standard_linear, sweep_linear
-from streamlearn.plans import cluster, training
+from streamlearn.plans import cluster, comparison, training
 from streamlearn.plans.corpus import Corpus
 
 WIDTH = 1 << 12
@@ -19,6 +19,7 @@ RUNS = {
     "choose_model": partial(training.choose_model, size=10, num_features=WIDTH),
     "prequential_evaluation": partial(training.prequential_evaluation, size=10, num_features=WIDTH),
     "batch_size_study": partial(training.batch_size_study, sizes=(10, 20), num_features=WIDTH),
+    "cross_validation": partial(comparison.cross_validation, size=10, num_features=WIDTH),
 }
 
 
