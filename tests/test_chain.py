@@ -26,6 +26,7 @@ RUNS = {
     "cluster_agreement": cluster.cluster_agreement,
     "export_centroids": cluster.export_centroids,
     "cluster_sizes": cluster.cluster_sizes,
+    "cluster_scatter": lambda spark, folder: cluster.ClusterRun(spark, folder).run(keep_rows=True).clusters(),
 }
 
 
