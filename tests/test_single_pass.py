@@ -1,9 +1,20 @@
 """Messages are cleaned once for all that a query does with them, in bounded memory."""
 
 import numpy as np
+import pytest
+
 from streamlearn.plans import cluster
 
 
+def _plan(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("query", [cluster.kmeans_assign])
+def test_rows_are_placed_by_stored_features(spark, small, query):
+    assert "ArrowEvalPython" not in _plan(query(spark, small, num_features=1 << 8))
+
+
 def test_singular_directions_take_few_passes(spark):
     matrix = np.random.default_rng(2).random((400, 60)) * np.linspace(1, 3, 60)
     rows = spark.createDataFrame([({j: float(v) for j, v in enumerate(row)},) for row in matrix], "features map<int,double>")
