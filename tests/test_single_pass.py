@@ -3,14 +3,14 @@
 import numpy as np
 import pytest
 
-from streamlearn.plans import cluster
+from streamlearn.plans import cluster, reduce
 
 
 def _plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("query", [cluster.kmeans_assign])
+@pytest.mark.parametrize("query", [cluster.kmeans_assign, reduce.incremental_pca])
 def test_rows_are_placed_by_stored_features(spark, small, query):
     assert "ArrowEvalPython" not in _plan(query(spark, small, num_features=1 << 8))
 
