@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from streamlearn.plans import cluster, reduce
+from streamlearn.plans import cluster, comparison, reduce
 
 
 def _plan(frame):
@@ -15,6 +15,13 @@ def test_rows_are_placed_by_stored_features(spark, small, query):
     assert "ArrowEvalPython" not in _plan(query(spark, small, num_features=1 << 8))
 
 
+def test_each_cleaning_is_counted_from_stored_texts(spark, small, monkeypatch):
+    plans, count = [], comparison.nb_counts
+    monkeypatch.setattr(comparison, "nb_counts", lambda rows: plans.append(_plan(rows)) or count(rows))
+    assert comparison.cleaning_ablation(spark, small, 1 << 12).count() == len(plans) == 7
+    assert not any("map_tokens" in plan for plan in plans)
+
+
 def test_singular_directions_take_few_passes(spark):
     matrix = np.random.default_rng(2).random((400, 60)) * np.linspace(1, 3, 60)
     rows = spark.createDataFrame([({j: float(v) for j, v in enumerate(row)},) for row in matrix], "features map<int,double>")
