@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from streamlearn.operators.preprocess import _stem_cached
 from streamlearn.plans import cluster, comparison, reduce
 
 
@@ -22,6 +23,10 @@ def test_each_cleaning_is_counted_from_stored_texts(spark, small, monkeypatch):
     assert not any("map_tokens" in plan for plan in plans)
 
 
+def test_a_worker_remembers_a_bounded_number_of_stems():
+    assert _stem_cached.cache_info().maxsize <= 1 << 17
+
+
 def test_singular_directions_take_few_passes(spark):
     matrix = np.random.default_rng(2).random((400, 60)) * np.linspace(1, 3, 60)
     rows = spark.createDataFrame([({j: float(v) for j, v in enumerate(row)},) for row in matrix], "features map<int,double>")
