@@ -1,3 +1,5 @@
+import time
+
 from pyspark.sql import functions as F
 
 from streamlearn.functions import text as T
@@ -75,3 +77,22 @@ def test_term_counts(spark):
 
     rows = spark.createDataFrame([(["b", "a", "b", "c", "b"],), ([],), (["x"],)], "words array<string>")
     assert [r[0] for r in rows.select(term_counts(F.col("words"))).collect()] == [{"a": 1, "b": 3, "c": 1}, {}, {"x": 1}]
+
+
+def test_deleting_punctuation_takes_no_longer_than_other_patterns(spark):
+    # Made-up messages for the test.
+    words = F.concat_ws(" ", *[F.hex(F.xxhash64("id", F.lit(i))) for i in range(8)])
+    rows = spark.range(100_000).select(F.concat(words, F.lit(" - end!")).alias("text")).cache()
+    rows.count()
+
+    def seconds(column):
+        taken = []
+        for _ in range(3):
+            start = time.perf_counter()
+            rows.select(column).write.format("noop").mode("overwrite").save()
+            taken.append(time.perf_counter() - start)
+        return min(taken)
+
+    spelled_out = F.regexp_replace("text", "[^A-Za-z0-9_ ]", "")
+    assert seconds(F.regexp_replace("text", "[^" + T.WORD_CHARS + " ]", "")) < 0.6 * seconds(spelled_out)
+    rows.unpersist()
