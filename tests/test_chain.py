@@ -1,3 +1,4 @@
+import time
 import uuid
 from functools import partial
 
@@ -64,3 +65,18 @@ def test_batches_are_judged_by_what_was_learned_before(spark, small):
             expected |= {(batch_no, r["metric"], r["model_id"]): r["value"] for r in metric_rows(trainer.confusion_by(batch, []).toPandas(), batch_no)}
         trainer.learn(batch, blocks.rows_in(first, last))
     assert {(r.batch_no, r.metric, m): r[m] for r in found for m in ("nb", "sgd", "pa")} == expected and expected
+
+
+class _Clock:
+    """Notes when it took each batch."""
+
+    def step(self, batch):
+        start = time.time()
+        time.sleep(2)
+        return {"start": start, "end": time.time()}, None
+
+
+def test_learners_work_side_by_side(spark, small):
+    blocks = training.FeatureBlocks(Corpus(spark, small), "train", 10_000, WIDTH)
+    (one,), (other,) = chain.learn_in_order([blocks.course(_Clock(), 10_000) for _ in range(2)])
+    assert max(one["start"], other["start"]) < min(one["end"], other["end"])
