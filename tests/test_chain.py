@@ -21,6 +21,7 @@ RUNS = {
     "prequential_evaluation": partial(training.prequential_evaluation, size=10, num_features=WIDTH),
     "batch_size_study": partial(training.batch_size_study, sizes=(10, 20), num_features=WIDTH),
     "cross_validation": partial(comparison.cross_validation, size=10, num_features=WIDTH),
+    "replay_train_table": partial(training.replay_train_table, size=10, num_features=WIDTH),
     "kmeans_update": cluster.kmeans_update,
     "cluster_sse": cluster.cluster_sse,
     "centroid_drift": cluster.centroid_drift,
