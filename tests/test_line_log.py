@@ -5,6 +5,7 @@ import os
 from datetime import UTC, datetime, timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from streamlearn.operators.preprocess import Preprocessor
@@ -92,3 +93,29 @@ def test_equal_lines_of_a_text_file_have_ids_of_their_own(spark, tmp_path):
     (tmp_path / "in" / "b.txt").write_text(payload(1))
     assert run().select("line_id").distinct().count() == 4
     assert run().count() == 6 + 6 + 11 + 6
+
+
+def test_triggers_are_counted_together_and_each_once(spark, lines, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "SPAN_TRIGGERS", 4)
+    counted = []
+    count_span = jobs.FeedStep.count_span
+
+    def failing_once(step, feed, last):
+        counted.append((step.epochs.next_epoch, last))
+        if len(counted) == 3:
+            raise RuntimeError("made up for the test: lost while its triggers are committed")
+        count_span(step, feed, last)
+
+    monkeypatch.setattr(jobs.FeedStep, "count_span", failing_once)
+    run = lambda **options: jobs.run_micro_batches(spark, log(lines, 1), str(tmp_path / "out"), pre(), num_features=D, **options)
+    assert run(stop_after=2).count() == 2
+    with pytest.raises(StreamingQueryException):
+        run()
+    found = run().orderBy("epoch_id").collect()
+    assert counted == [(0, 1), (2, 5), (6, 8), (6, 8)]
+    labelled = [3 if i == 4 else i for i in range(9)]
+    sizes = [0 if i == 5 else labelled[i] * 5 % 14 for i in range(9)]
+    assert [(r.epoch_id, r.line_id, r.n) for r in found] == [(i, i, n) for i, n in enumerate(sizes)]
+    assert [r.batch_no for r in found] == [None if n == 0 else sum(m > 0 for m in sizes[:i]) for i, n in enumerate(sizes)]
+    assert spark.read.parquet(str(tmp_path / "out" / "records")).count() == decode_envelopes(lines, ["line_id"])[0].count()
+    assert run().count() == 9
