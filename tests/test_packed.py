@@ -1,9 +1,12 @@
 """Batches packed by all tasks before one task learns them in order."""
 
+import pickle
+
 import numpy as np
 import pytest
 
 from streamlearn.operators import kmeans as K
+from streamlearn.operators.bayes import BayesSteps, NaiveBayes
 from streamlearn.operators.linear import LinearModel, LinearSteps
 from streamlearn.operators.packed import joined, pack_batches, unpack_batches
 from streamlearn.plans.corpus import Corpus
@@ -53,3 +56,13 @@ def test_the_learning_task_reads_whole_batches(spark, small, size):
     packed = course.spans.read(0)
     assert packed.select("batch_no").distinct().count() == -(-blocks.total_rows // size)
     assert packed.count() < blocks.total_rows / 5
+
+
+def test_naive_bayes_steps_know_how_many_buckets_have_which_count(spark):
+    steps = BayesSteps(NaiveBayes(WIDTH))
+    for batch in _batches(pack_batches(_rows(spark).coalesce(1)))[1]:
+        steps.step(batch)
+        for c, counts in steps.model.counts.items():
+            assert steps.tally[c] == dict(zip(*(x.tolist() for x in np.unique(counts, return_counts=True))))
+        assert steps.judgement(batch) == BayesSteps(steps.model).judgement(batch)
+    assert pickle.loads(pickle.dumps(steps)).tally == steps.tally
